@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH_DAY = date(1970, 1, 1)
+
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
@@ -79,5 +81,5 @@ def week_start(day: Column | str) -> Column:
 def on_any_of(day: Column, days: Collection[date | None]) -> Column:
     """Whether a date is among ``days``, where None stands for the null date. Never null."""
     # Day numbers, because date literals before 1582 would be read in the Julian calendar.
-    numbers = [(known - date(1970, 1, 1)).days for known in days if known is not None]
+    numbers = [(known - EPOCH_DAY).days for known in days if known is not None]
     return F.when(day.isNull(), None in days).otherwise(F.unix_date(day).isin(numbers))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, MapType
 
 from assayline.schemas import BOOLEAN, EVENT, STRING, record
 
@@ -15,6 +15,9 @@ _STRICT_JSON = {
 # How JSON text spells the doubles for which it has no number.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
+# Possessive, and content with an unclosed string, so that any text is matched in linear time.
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -35,16 +38,26 @@ def body_of(parsed: Column) -> Column:
     return F.when(parsed["complete"], parsed["body"])
 
 
-def json_type(variant_schema: Column) -> Column:
-    """JSON's own name for a type that ``schema_of_variant`` reports."""
+def read_member_tags(text: Column) -> Column:
+    """Like ``read_json``, with a map as the body whose values reveal their JSON types.
+
+    Read as text, the string "1" and the number 1 look alike. So every string, member names
+    included, first gains a leading apostrophe; ``json_type`` then needs only a value's first
+    character. Variants would keep the type too, but reject an object that repeats a name.
+    """
+    marked = F.regexp_replace(text, _STRING_LITERAL, "\"'$1")
+    return read_json(marked, MapType(STRING, STRING))
+
+
+def json_type(initial: Column) -> Column:
+    """JSON's name for the type of a value from ``read_member_tags``, given its first character."""
     return (
-        F.when(variant_schema == "STRING", "string")
-        .when(variant_schema.isin("BIGINT", "DOUBLE"), "number")
-        .when(variant_schema.startswith("DECIMAL"), "number")
-        .when(variant_schema == "BOOLEAN", "boolean")
-        .when(variant_schema.startswith("ARRAY"), "array")
-        .when(variant_schema.startswith("OBJECT"), "object")
-        .otherwise("null")
+        F.when(initial.isNull(), "null")
+        .when(initial == "'", "string")
+        .when(initial == "[", "array")
+        .when(initial == "{", "object")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
     )
 
 
@@ -60,7 +73,8 @@ def json_integer(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A variant's value as a double if it is a JSON number, else null."""
-    return F.when(json_type(F.schema_of_variant(value)) == "number", value.try_cast("double"))
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
 
 
 def json_double(value: Column) -> Column:

@@ -23,16 +23,21 @@ def segment_users(silver: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
             *step_counts(), F.count_distinct("session_id").alias("session_count")
         )
     )
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-
     point = [F.log1p(name) for name in ACTIVITY]
-    points = users.groupBy(*ACTIVITY).count().withColumn("point", array_to_vector(F.array(*point)))
-    k_means = KMeans(k=segments, featuresCol="point", weightCol="count", maxIter=100, seed=seed)
-    centres = sorted((centre.tolist() for centre in k_means.fit(points).clusterCenters()), key=sum)
-
+    points = users.groupBy(F.array(*point).alias("point")).count()
+    centres = sorted(_centres(points, segments, seed), key=sum)
     distances = F.array(
         *(sum((value - mean) ** 2 for value, mean in zip(point, centre)) for centre in centres)
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return users.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """The k-means centres. If there are no more points than segments, each point is one."""
+    few = [row.point for row in points.take(segments + 1)]
+    if len(few) <= segments:
+        return few or [[0.0] * len(ACTIVITY)]
+    k_means = KMeans(k=segments, weightCol="count", maxIter=100, seed=seed)
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+    return [centre.tolist() for centre in model.clusterCenters()]

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
 from assayline.functions import payload
 from assayline.functions.measures import is_finite
@@ -22,30 +21,31 @@ def payload_members(messages: DataFrame) -> DataFrame:
     """
     text = F.make_valid_utf8(F.col("msg_value").cast("string"))
     members = payload.body_of(F.col("parsed"))
-    schemas = F.transform(F.map_values(members), lambda value: F.schema_of_variant(value))
+    initials = F.transform(F.map_values(members), lambda value: F.substring(value, 1, 1))
     shapes = (
-        messages.withColumn("parsed", payload.read_json(text, MapType(STRING, VariantType())))
-        .select(F.map_keys(members).alias("names"), schemas.alias("schemas"), "msg_timestamp")
-        .groupBy("names", "schemas")
+        messages.withColumn("parsed", payload.read_member_tags(text))
+        .select(F.map_keys(members).alias("names"), initials.alias("initials"), "msg_timestamp")
+        .groupBy("names", "initials")
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_timestamp").alias("first"),
             F.max("msg_timestamp").alias("last"),
         )
     )
-    name, index = F.col("field_name"), F.col("index")
+    name, index = F.col("marked_name"), F.col("index")
     last_of_its_name = F.size("names") - F.array_position(F.reverse("names"), name) == index
-    kind = F.when(name.isNull(), "unreadable").otherwise(payload.json_type(F.col("schemas")[index]))
+    initial = F.col("initials")[index]
+    kind = F.when(name.isNull(), "unreadable").otherwise(payload.json_type(initial))
     return (
-        shapes.select("*", F.posexplode_outer("names").alias("index", "field_name"))
+        shapes.select("*", F.posexplode_outer("names").alias("index", "marked_name"))
         .where(F.col("names").isNull() | last_of_its_name)
-        .groupBy(name, kind.alias("json_type"))
+        .groupBy(F.substr(name, F.lit(2)).alias("field_name"), kind.alias("json_type"))
         .agg(
             F.sum("messages").alias("message_count"),
             F.min("first").alias("first_seen"),
             F.max("last").alias("last_seen"),
         )
-        .withColumn("declared", name.isin(EVENT.names).eqNullSafe(True))
+        .withColumn("declared", F.col("field_name").isin(EVENT.names).eqNullSafe(True))
     )
 
 

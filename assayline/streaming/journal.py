@@ -8,12 +8,13 @@ lives inside the checkpoint folder, so the two are kept, or lost and rebuilt, to
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assayline.functions.clock import EPOCH_DAY
 from assayline.sources.table import Table
 from assayline.streaming.runner import start
 
@@ -38,9 +39,11 @@ def file_batch(entries: DataFrame, checkpoint: str, batch_id: int) -> Filed:
         rebalance=True,
     )
     seen = Observation()
-    days = F.collect_set("event_date").alias("days")
-    written = journal.replace_partitions(entries.observe(seen, days))
-    return Filed(journal, written, seen.get["days"] if written else [])
+    # Day numbers, because an observed date before 1583 would pass through the Julian calendar.
+    numbers = F.collect_set(F.unix_date("event_date")).alias("days")
+    written = journal.replace_partitions(entries.observe(seen, numbers))
+    days = [EPOCH_DAY + timedelta(days=number) for number in seen.get["days"]] if written else []
+    return Filed(journal, written, days)
 
 
 def start_daily_view(

@@ -73,7 +73,8 @@ def _log_rows(
     spark: SparkSession, stream: str, reports: list[str], trigger_seconds: float
 ) -> DataFrame:
     def over_state(metric: str) -> Column:
-        return F.aggregate(f"stateOperators.{metric}", F.lit(0).cast("long"), lambda a, b: a + b)
+        total = F.aggregate(f"stateOperators.{metric}", F.lit(0).cast("long"), lambda a, b: a + b)
+        return F.when(F.size("stateOperators") > 0, total)
 
     interval_ms = F.lit(int(trigger_seconds * 1000)).cast("long")
     watermark = F.col("eventTime.watermark")

@@ -30,6 +30,14 @@ def add_topic(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--topic", help="the topic's name; optional for a folder")
 
 
+def add_topic_source(parser: ArgumentParser, required: bool = True) -> None:
+    """Add the arguments of ``add_topic``, for a command that reads the topic."""
+    add_topic(parser, required)
+    parser.add_argument(
+        "--max-messages-per-batch", type=int, metavar="N", help="take a broker's backlog in parts"
+    )
+
+
 def topic_name(args: Namespace) -> str:
     """The topic's name, where a command cannot do without one."""
     if not args.topic:
@@ -38,10 +46,11 @@ def topic_name(args: Namespace) -> str:
 
 
 def topic_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The stream of messages that the arguments of ``add_topic`` name."""
+    """The stream of messages that the arguments of ``add_topic_source`` name."""
     if args.messages_path:
         return folder_stream(spark, args.messages_path, args.topic)
-    return broker_stream(spark, args.bootstrap_servers, topic_name(args))
+    servers = args.bootstrap_servers
+    return broker_stream(spark, servers, topic_name(args), args.max_messages_per_batch)
 
 
 def add_trigger(parser: ArgumentParser, default_seconds: int) -> None:

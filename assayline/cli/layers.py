@@ -3,6 +3,7 @@
 from argparse import Namespace
 from collections.abc import Mapping
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.cli.arguments import (
     UsageError,
     add_command,
-    add_topic,
+    add_topic_source,
     add_trigger,
     topic_stream,
     trigger,
@@ -22,8 +23,9 @@ from assayline.operators.gate import ROW_RULES, STRICT_RULES
 from assayline.sources import lake
 from assayline.streaming import aggregates, checkouts, dedup, sales, validation, visits
 from assayline.streaming.bronze import INGEST_TRIGGER_SECONDS, start_ingest
+from assayline.streaming.catchup import drain_day_by_day
 from assayline.streaming.progress import progress_table, supervise_and_log
-from assayline.streaming.runner import supervise
+from assayline.streaming.runner import DRAIN, supervise
 from assayline.streaming.silver import SILVER_TRIGGER_SECONDS, LateEvents, start_silver
 
 _FOLLOW_TRIGGER_SECONDS = 60
@@ -43,7 +45,7 @@ _LIVE_TABLES = {
 def register(commands) -> None:
     """Add this module's commands."""
     parser = add_command(commands, "ingest", _ingest, "bronze", "checkpoint")
-    add_topic(parser)
+    add_topic_source(parser)
     add_trigger(parser, INGEST_TRIGGER_SECONDS)
 
     parser = add_command(commands, "silver", _silver, "bronze", "silver", "quarantine")
@@ -52,7 +54,16 @@ def register(commands) -> None:
     parser.add_argument(
         "--quarantine-once", action="store_true", help="skip rejects that Quarantine already holds"
     )
+    parser.add_argument(
+        "--lookback-days",
+        type=int,
+        metavar="N",
+        help="search only this many earlier load days for repeats (default: all)",
+    )
     parser.add_argument("--checkpoint-path", metavar="PATH", help="required when streaming")
+    parser.add_argument(
+        "--catch-up", action="store_true", help="first stream the stored load days one by one"
+    )
     parser.add_argument("--watermark-minutes", type=int, default=WATERMARK_MINUTES)
     parser.add_argument(
         "--late-events", type=LateEvents, choices=list(LateEvents), default=LateEvents.DROP
@@ -73,11 +84,14 @@ def register(commands) -> None:
     parser.add_argument("--since", required=True, type=datetime.fromisoformat, metavar="ISO_TIME")
 
     parser = add_command(commands, "run", _run, "lake")
-    add_topic(parser, required=False)
+    add_topic_source(parser, required=False)
     parser.add_argument("--no-gate", action="store_true", help="refresh Gold even if checks fail")
 
     parser = add_command(commands, "follow", _follow, "source", "target", "checkpoint")
     parser.add_argument("table", choices=_LIVE_TABLES)
+    parser.add_argument(
+        "--max-bytes-per-batch", type=int, metavar="N", help="take a backlog in parts"
+    )
     add_trigger(parser, _FOLLOW_TRIGGER_SECONDS)
 
 
@@ -93,24 +107,29 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
     bronze = lake.bronze_table(spark, args.bronze_path)
     target = lake.silver_table(spark, args.silver_path)
     quarantine = lake.quarantine_table(spark, args.quarantine_path)
-    rules = STRICT_RULES if args.strict else ROW_RULES
+    options = {
+        "rules": STRICT_RULES if args.strict else ROW_RULES,
+        "quarantine_once": args.quarantine_once,
+        "lookback_days": args.lookback_days,
+    }
     if args.mode == "batch":
-        silver.load(bronze.required().read(), target, quarantine, rules, args.quarantine_once)
+        silver.load(bronze.required().read(), target, quarantine, **options)
         return
     if not args.checkpoint_path:
         raise UsageError("--mode streaming needs --checkpoint-path")
-    streams = start_silver(
-        bronze.stream(),
-        target,
-        quarantine,
-        args.checkpoint_path,
-        trigger(args),
+
+    start = partial(
+        start_silver,
+        silver=target,
+        quarantine=quarantine,
+        checkpoints=args.checkpoint_path,
         watermark_minutes=args.watermark_minutes,
         late_events=args.late_events,
-        rules=rules,
-        quarantine_once=args.quarantine_once,
+        **options,
     )
-    _await(spark, streams._asdict(), args)
+    if args.catch_up:
+        drain_day_by_day(bronze, partial(start, trigger_seconds=DRAIN))
+    _await(spark, start(bronze.stream(), trigger_seconds=trigger(args))._asdict(), args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -166,7 +185,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from a stream of Bronze or Silver."""
     source, layout, start = _LIVE_TABLES[args.table]
-    stream = source(spark, args.source_path).stream()
+    stream = source(spark, args.source_path).stream(maxBytesPerTrigger=args.max_bytes_per_batch)
     query = start(stream, layout(spark, args.target_path), args.checkpoint_path, trigger(args))
     _await(spark, {args.table: query}, args)
 

@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assayline.functions.integers import floor_div
+
 EPOCH_DAY = date(1970, 1, 1)
 
 MINUTE_MS = 60_000
@@ -24,11 +26,6 @@ MIN_EVENT_MS = -62_135_596_800_000
 MAX_EVENT_MS = 253_402_300_799_999
 
 
-def floor_div(value: Column, width: int) -> Column:
-    """Exact integer division towards minus infinity, so times before 1970 bucket correctly."""
-    return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
-
-
 def has_event_time() -> Column:
     """Whether ``event_ts`` is a usable time. As a filter it reaches the file scan."""
     return F.col("event_ts").between(MIN_EVENT_MS, MAX_EVENT_MS)

@@ -42,10 +42,13 @@ def read_member_tags(text: Column) -> Column:
     """Like ``read_json``, with a map as the body whose values reveal their JSON types.
 
     Read as text, the string "1" and the number 1 look alike. So every string, member names
-    included, first gains a leading apostrophe; ``json_type`` then needs only a value's first
+    included, first gains a leading space; ``json_type`` then needs only a value's first
     character. Variants would keep the type too, but reject an object that repeats a name.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, "\"'$1")
+    after_opening_quotes = F.regexp_replace(text, _STRING_LITERAL, '" $1')
+    # Without escapes no quote lies inside a string, and a space after a closing one is harmless.
+    after_all_quotes = F.replace(text, F.lit('"'), F.lit('" '))
+    marked = F.when(text.contains("\\"), after_opening_quotes).otherwise(after_all_quotes)
     return read_json(marked, MapType(STRING, STRING))
 
 
@@ -53,7 +56,7 @@ def json_type(initial: Column) -> Column:
     """JSON's name for the type of a value from ``read_member_tags``, given its first character."""
     return (
         F.when(initial.isNull(), "null")
-        .when(initial == "'", "string")
+        .when(initial == " ", "string")
         .when(initial == "[", "array")
         .when(initial == "{", "object")
         .when(initial.isin("t", "f"), "boolean")

@@ -16,14 +16,9 @@ TARGET_FILE_BYTES = 128 << 20
 
 
 def file_layout(table: Table) -> DataFrame:
-    """Each partition's number of data ``files`` and their ``bytes``. No column is decoded."""
-    (partition,) = table.partition_by
-    if not table.exists():
-        return table.read().select(partition, F.lit(0).alias("files"), F.lit(0).alias("bytes"))
-    files = table.read().select(partition, "_metadata.file_name", "_metadata.file_size").distinct()
-    return files.groupBy(partition).agg(
-        F.count("*").alias("files"), F.sum("file_size").alias("bytes")
-    )
+    """Each partition's number of data ``files`` and their ``bytes``."""
+    by_partition = table.files().groupBy(*table.partition_by)
+    return by_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(
@@ -43,9 +38,10 @@ def compact(
         for partition, files, size in layout.collect()
         if ceil(size / target_bytes) < files
     }
+    stored = table.evolved(wanted)
 
     def merge(partition) -> None:
-        table.rewrite(table.read_evolved([partition]).coalesce(wanted[partition]))
+        table.rewrite(stored.read([partition]).coalesce(wanted[partition]))
 
     concurrently(table.spark, [partial(merge, partition) for partition in wanted])
     log.info("Compacted %d partitions of %s", len(wanted), table.path)

@@ -11,7 +11,7 @@ from assayline.functions.clock import utc_date
 from assayline.operators.dedup import absent_from, first_per_message, narrow_to
 from assayline.operators.gate import ROW_RULES, Rule, rejected_rows
 from assayline.schemas import DATE, LONG, POSITION, STRING, record
-from assayline.sources.scratch import materialize
+from assayline.sources.scratch import cached, materialize
 from assayline.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -37,11 +37,13 @@ def append_all(rejected: DataFrame, quarantine: Table) -> int:
 
 def append_new(rejected: DataFrame, quarantine: Table) -> int:
     """Append one row for each rejected message that Quarantine lacks, so re-runs add nothing."""
-    size = rejected.count()
     added = 0
-    if size:
-        stored = narrow_to(quarantine.read(), rejected, POSITION, size)
-        added = quarantine.append(absent_from(first_per_message(rejected), stored, POSITION))
+    with cached(rejected):
+        size = rejected.count()
+        if size:
+            stored = narrow_to(quarantine.read(), rejected, POSITION, size)
+            held = stored.select(*POSITION).distinct()
+            added = quarantine.append(absent_from(first_per_message(rejected), held, POSITION))
     log.info("Quarantine gained %d of %d rejected rows", added, size)
     return added
 

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.jobs.silver import EVENT_KEY, insert
+from assayline.jobs.silver import EVENT_KEY, with_load_time
 from assayline.operators.dedup import absent_from, earliest_copies, first_per_message, narrow_to
 from assayline.operators.gate import is_valid, valid_rows
 from assayline.operators.skew import lookup
@@ -57,7 +57,7 @@ def replay(quarantined: DataFrame, silver: Table) -> DataFrame:
     valid = valid_rows(repaired)
     stored_ids = narrow_to(stored, valid, EVENT_KEY, valid.count())
     rescued = materialize(absent_from(earliest_copies(valid), stored_ids, EVENT_KEY))
-    inserted = insert(rescued.withColumn("rescued", F.lit(True)), silver)
+    inserted = silver.append(with_load_time(rescued).withColumn("rescued", F.lit(True)))
     log.info("Replay rescued %d events", inserted)
 
     winners = rescued.select("event_id", *(F.col(name).alias(f"won_{name}") for name in POSITION))

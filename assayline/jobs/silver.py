@@ -5,9 +5,10 @@ load can be run again, also after it stopped in the middle of a write.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from assayline.sources.table import Table
 log = logging.getLogger(__name__)
 
 EVENT_KEY = ["event_id"]
+BACKFILL_DAYS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -39,27 +41,33 @@ class LoadCounts(MergeCounts):
     quarantined: int
 
 
-def insert(events: DataFrame, silver: Table) -> int:
-    """Append events that Silver is known to lack, stamped with the time of the write."""
-    return silver.append(events.withColumn("silver_load_ts", F.current_timestamp()))
+def with_load_time(events: DataFrame) -> DataFrame:
+    """Stamp Bronze rows with the time of their write, which makes them Silver rows."""
+    return events.withColumn("silver_load_ts", F.current_timestamp())
 
 
-def merge(valid: DataFrame, silver: Table, stored_ids: DataFrame | None = None) -> MergeCounts:
-    """Insert the earliest copy of each event that Silver lacks, creating Silver if absent.
+def merge(
+    bronze: DataFrame,
+    silver: Table,
+    rules: Sequence[Rule] = ROW_RULES,
+    lookback_days: int | None = None,
+) -> MergeCounts:
+    """Insert the earliest valid copy of each event that Silver lacks, creating Silver if absent.
 
     Choosing the copy and checking it against Silver share one shuffle of the new rows. Of Silver
-    only the ids are read, and a caller who knows a smaller set that suffices passes that instead.
+    only the ids are read, by default from every load day. A caller who knows that no event is
+    sent again after more than ``lookback_days`` can keep that cost from growing with history.
     """
-    size = valid.count()
-    if size == 0:
-        return MergeCounts(0, 0)
-    clean = Observation()
-    events = earliest_copies(valid).observe(clean, F.count("*").alias("rows"))
+    stored = None
     if silver.exists():
-        stored = silver.read() if stored_ids is None else stored_ids
-        events = absent_from(events, narrow_to(stored, valid, EVENT_KEY, size), EVENT_KEY)
-    inserted = insert(events, silver)
-    return MergeCounts(clean.get["rows"], inserted)
+        size, first_day = bronze.select(F.count("*"), F.min("ingest_date")).first()
+        if size == 0:
+            return MergeCounts(0, 0)
+        searched = _days_to_search(silver, first_day, lookback_days)
+        stored = narrow_to(silver.read(searched), bronze, EVENT_KEY, size)
+    elif bronze.isEmpty():
+        return MergeCounts(0, 0)
+    return _insert_absent(valid_rows(bronze, rules), stored, silver.append)
 
 
 def load(
@@ -67,7 +75,9 @@ def load(
     silver: Table,
     quarantine: Table,
     rules: Sequence[Rule] = ROW_RULES,
+    *,
     quarantine_once: bool = False,
+    lookback_days: int | None = None,
 ) -> LoadCounts:
     """Merge the valid rows of ``bronze`` into Silver and append the others to Quarantine.
 
@@ -78,7 +88,7 @@ def load(
     merged, quarantined = concurrently(
         silver.spark,
         [
-            lambda: merge(valid_rows(bronze, rules), silver),
+            lambda: merge(bronze, silver, rules, lookback_days),
             lambda: append(rejects(bronze, rules), quarantine),
         ],
     )
@@ -91,24 +101,60 @@ def backfill(
     bronze: DataFrame,
     silver: Table,
     quarantine: Table,
-    days: Sequence[date],
+    days: Iterable[date],
     rules: Sequence[Rule] = ROW_RULES,
-) -> list[MergeCounts]:
-    """Merge the given load days one after another. Any of them may have been loaded before.
+    days_at_once: int = BACKFILL_DAYS_AT_ONCE,
+) -> dict[date, MergeCounts]:
+    """Merge each of the given load days on its own. Any of them may have been loaded before.
 
-    The rest of Silver cannot change meanwhile, so it is searched once for all days together.
-    Each merge then checks only those matches and the partitions being loaded.
+    An event that Silver lacks goes to the earliest of the days with a valid copy. That is settled
+    first, on ids alone, so Silver is searched only once and no day has to wait for another.
     """
-    in_range = F.col("ingest_date").isin(list(days))
-    valid = valid_rows(bronze.where(in_range), rules)
-    elsewhere = narrow_to(silver.read().where(~in_range), valid, EVENT_KEY, valid.count())
-    incoming_ids = valid.select(EVENT_KEY).distinct()
-    known = materialize(elsewhere.select(EVENT_KEY).join(incoming_ids, EVENT_KEY, "left_semi"))
-
-    merges = []
-    for day in days:
-        stored_ids = known.unionByName(silver.read(days).select(EVENT_KEY))
-        merges.append(merge(valid.where(F.col("ingest_date") == day), silver, stored_ids))
-        log.info("Backfill of %s inserted %d events", day, merges[-1].inserted)
-    append_new(rejects(bronze.where(in_range), rules), quarantine)
-    return merges
+    days = sorted(set(days))
+    rows = bronze.where(F.col("ingest_date").isin(days))
+    valid = valid_rows(rows, rules)
+    stored = narrow_to(silver.read(), rows, EVENT_KEY, rows.count())
+    taken = materialize(_taken_ids(valid, stored))
+
+    def merge_day(day: date) -> MergeCounts:
+        counts = _insert_absent(
+            valid.where(F.col("ingest_date") == day),
+            taken.where(F.lit(day).between(F.col("taken_from"), F.col("last_day"))),
+            partial(silver.append_to_partition, day),
+        )
+        log.info("Backfill of %s inserted %d events", day, counts.inserted)
+        return counts
+
+    merges = concurrently(silver.spark, [partial(merge_day, day) for day in days], days_at_once)
+    append_new(rejects(rows, rules), quarantine)
+    return dict(zip(days, merges))
+
+
+def _insert_absent(
+    valid: DataFrame, stored: DataFrame | None, append: Callable[[DataFrame], int]
+) -> MergeCounts:
+    clean = Observation()
+    events = earliest_copies(valid).observe(clean, F.count("*").alias("rows"))
+    if stored is not None:
+        events = absent_from(events, stored, EVENT_KEY)
+    inserted = append(with_load_time(events))
+    return MergeCounts(clean.get["rows"], inserted)
+
+
+def _days_to_search(silver: Table, first_day: date, lookback_days: int | None) -> list[str] | None:
+    if lookback_days is None:
+        return None
+    earliest = str(first_day - timedelta(days=lookback_days))
+    return [day for day in silver.partitions() if day >= earliest]
+
+
+def _taken_ids(valid: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids that load days from ``taken_from`` to ``last_day`` bring but must not insert."""
+    taken_from = F.when(F.col("stored"), F.col("first_day")).otherwise(F.date_add("first_day", 1))
+    return (
+        valid.groupBy("event_id")
+        .agg(F.min("ingest_date").alias("first_day"), F.max("ingest_date").alias("last_day"))
+        .join(stored.select("event_id", F.lit(True).alias("stored")), "event_id", "left")
+        .select("event_id", taken_from.alias("taken_from"), "last_day")
+        .where(F.col("taken_from") <= F.col("last_day"))
+    )

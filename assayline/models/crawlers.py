@@ -8,7 +8,8 @@ themselves do not shift it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import MINUTE_MS, floor_div
+from assayline.functions.clock import MINUTE_MS
+from assayline.functions.integers import floor_div
 from assayline.functions.measures import has_session, step_counts
 from assayline.sources.scratch import materialize
 

@@ -29,7 +29,8 @@ def score_sessions(silver: DataFrame, first_test_day: date) -> DataFrame:
     Returns ``session_id``, whether the session ``purchased``, and the predicted ``probability``.
     """
     sessions = materialize(_first_events(silver, first_test_day))
-    rate, usual_price = sessions.where("is_training").agg(F.avg("label"), F.avg("log_price")).first()
+    averages = sessions.where("is_training").agg(F.avg("label"), F.avg("log_price"))
+    rate, usual_price = averages.first()
     if rate in (None, 0, 1):
         probability = F.lit(rate or 0.0)
     else:

@@ -5,27 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayline.operators.ordered import top_per_group
 from assayline.schemas import POSITION
 
-# Keys travel as 8-byte hashes, so a row count bounds the size of the broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+# Keys travel as 8-byte hashes, so this count bounds a broadcast to about 64 MB in memory.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """For each key, the one row that comes first in ``order``.
 
-    This is an aggregate rather than a window: each task reduces its own copies before the
-    shuffle, so an id on a third of all rows sends one row per task.
+    Each task keeps only its own first copy before the shuffle, so an id on a third of all rows
+    sends one row per task.
     """
-    others = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*rows.columns)
+    return top_per_group(rows, keys, order, 1).drop("place")
 
 
 def earliest_copies(events: DataFrame) -> DataFrame:
     """One row per event id: the lowest offset, then partition, then the first load of it."""
-    offset = F.col("kafka_offset")
-    order = [offset.isNull(), offset, "kafka_partition", "bronze_load_ts"]
+    order = [F.asc_nulls_last("kafka_offset"), "kafka_partition", "bronze_load_ts"]
     return first_per_key(events, ["event_id"], order)
 
 

@@ -28,23 +28,30 @@ def parse_events(rows: DataFrame, text: str = "event_raw") -> DataFrame:
     JSON object makes all of them null. Sound payloads take one typed pass. Only those with a
     misfit are read a second time, member by member, which is slower but judges each on its own.
     """
-    typed, untyped = F.col("_typed"), F.col("_untyped")
-    sound = typed["misfit"].isNull()
+    typed = F.col("_typed")
+    untyped = F.array(payload.read_json(F.col(text), _UNTYPED_EVENT))
+    # Passed through a one-element array, the second reading is computed once for all members.
+    event = F.when(typed["misfit"].isNull(), payload.body_of(typed)).otherwise(
+        F.transform(untyped, _well_typed_members)[0]
+    )
+    return (
+        rows.withColumn("_typed", payload.read_json(F.col(text), EVENT))
+        .withColumn("_event", event)
+        .withColumns({name: F.col("_event")[name] for name in EVENT.names})
+        .drop("_typed", "_event")
+    )
 
+
+def _well_typed_members(untyped: Column) -> Column:
     def member(name: str) -> Column:
         kind, value = EVENT[name].dataType, payload.body_of(untyped)[name]
         if kind == DOUBLE:
             value = payload.json_double(value)
         elif kind != STRING:
             value = payload.json_integer(value).try_cast(kind)
-        return F.when(sound, payload.body_of(typed)[name]).otherwise(value)
+        return value.alias(name)
 
-    return (
-        rows.withColumn("_typed", payload.read_json(F.col(text), EVENT))
-        .withColumn("_untyped", F.when(~sound, payload.read_json(F.col(text), _UNTYPED_EVENT)))
-        .withColumns({name: member(name) for name in EVENT.names})
-        .drop("_typed", "_untyped")
-    )
+    return F.struct(*map(member, EVENT.names))
 
 
 def bronze_rows(messages: DataFrame, loaded_at: Column) -> DataFrame:

@@ -7,7 +7,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import HOUR_MS, floor_div, utc_date
+from assayline.functions.clock import HOUR_MS, utc_date
+from assayline.functions.integers import floor_div
 from assayline.jobs.compaction import compact, file_layout
 from assayline.jobs.payloads import reparse
 from assayline.plans.rehearsal import rows_per, scratch_lake, scratch_paths

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from assayline.functions.clock import on_any_of
 from assayline.jobs import gold, medallion, silver
-from assayline.operators.gate import valid_rows
 from assayline.plans.rehearsal import scratch_lake
 from assayline.sources.scratch import materialize
 from assayline.sources.snapshot import Snapshot
@@ -59,7 +58,7 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     lake = scratch_lake(spark, silver=snapshot.silver)
     gold.refresh_sales(lake.silver.read(), lake.sales)
     started = datetime.now(UTC)
-    silver.merge(valid_rows(snapshot.bronze.read()), lake.silver)
+    silver.merge(snapshot.bronze.read(), lake.silver)
     days = gold.refresh_changed_days(lake.silver.read(), lake.sales, started, datetime.now(UTC))
     stored = lake.sales.read().drop("avg_order_value")
     return stored.withColumn("rewritten", on_any_of(F.col("event_date"), days))

@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayline.plans.rehearsal import load_days, scratch_lake, scratch_paths
+from assayline.plans.rehearsal import scratch_lake, scratch_paths, state_sized_for
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table
 from assayline.sources.topic import folder_stream
 from assayline.streaming import aggregates, checkouts, dedup, progress, sales, visits
 from assayline.streaming.bronze import INGEST_TRIGGER_SECONDS, start_ingest
+from assayline.streaming.catchup import drain_day_by_day
 from assayline.streaming.runner import DRAIN, supervise
 from assayline.streaming.silver import SILVER_TRIGGER_SECONDS, start_silver
 
 
 def stream_dedup_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate Bronze a load day at a time; show when and how often each id was emitted."""
-    bronze = Snapshot(spark, folder).bronze.read()
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, bronze=Snapshot(spark, folder).bronze)
     emitted = dedup.deduplicated_table(spark, *scratch_paths(spark, "emitted"))
-    for day in load_days(bronze):
-        lake.bronze.append(bronze.where(F.col("ingest_date") == day))
-        supervise(dedup.start_dedup(lake.bronze.stream(), emitted, lake.checkpoints, DRAIN))
+    with state_sized_for(lake.bronze, len(lake.bronze.partitions())):
+        drain_day_by_day(
+            lake.bronze, lambda day: [dedup.start_dedup(day, emitted, lake.checkpoints, DRAIN)]
+        )
     by_id = emitted.read().groupBy("event_id")
     return by_id.agg(F.min("ingest_date").alias("first_date"), F.count("*").alias("times_emitted"))
 
@@ -63,13 +64,13 @@ def stream_cart_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
 def stream_progress_log(spark: SparkSession, folder: str) -> DataFrame:
     """Stream stored Bronze into Silver, ingest the topic, and stream on; log every micro-batch."""
     snapshot = Snapshot(spark, folder)
-    lake = scratch_lake(spark, bronze=snapshot.bronze)
+    lake = scratch_lake(spark)
     log = progress.progress_table(spark, *scratch_paths(spark, "progress"))
 
     def drain_bronze() -> None:
-        streams = start_silver(
-            lake.bronze.stream(), lake.silver, lake.quarantine, lake.checkpoints, DRAIN
-        )
+        bronze = snapshot.bronze.stream().unionByName(lake.bronze.stream())
+        with state_sized_for(snapshot.bronze):
+            streams = start_silver(bronze, lake.silver, lake.quarantine, lake.checkpoints, DRAIN)
         progress.supervise_and_log(streams._asdict(), log, SILVER_TRIGGER_SECONDS)
 
     drain_bronze()
@@ -88,5 +89,7 @@ def _follow_silver(
 ) -> Table:
     path, checkpoint = scratch_paths(spark, "table", "checkpoint")
     table = define_table(spark, path)
-    supervise(start_job(Snapshot(spark, folder).silver.stream(), table, checkpoint, DRAIN))
+    silver = Snapshot(spark, folder).silver
+    with state_sized_for(silver):
+        supervise(start_job(silver.stream(), table, checkpoint, DRAIN))
     return table

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.reports import drift, lateness, loads, products
+from assayline.reports import drift, lateness, loads, products, resends, sales
 from assayline.sources.snapshot import Snapshot
 
 
@@ -22,6 +22,12 @@ def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     return loads.offset_gaps(Snapshot(spark, folder).bronze.read())
 
 
+def ingest_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, the messages that Bronze still lacks and how long they have waited."""
+    snapshot = Snapshot(spark, folder)
+    return loads.waiting_messages(snapshot.topic.read(), snapshot.bronze.read())
+
+
 def heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that dominate Bronze, such as stuck senders and shared accounts."""
     return loads.dominant_ids(Snapshot(spark, folder).bronze.read())
@@ -37,6 +43,17 @@ def watermark_sizing(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.watermark_losses(Snapshot(spark, folder).bronze.read())
 
 
+def merge_lookback_sizing(spark: SparkSession, folder: str) -> DataFrame:
+    """The re-sent events that each candidate lookback of the Silver merge would miss."""
+    snapshot = Snapshot(spark, folder)
+    return resends.lookback_misses(snapshot.bronze.read(), snapshot.silver.read())
+
+
+def sales_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's orders build up over later loads, to tell when Gold sales are final."""
+    return sales.settlement(Snapshot(spark, folder).silver.read())
+
+
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The members and types in the topic's payloads, against the declared schema."""
     return drift.payload_members(Snapshot(spark, folder).topic.read())

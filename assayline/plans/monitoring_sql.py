@@ -1,7 +1,7 @@
 """The monitoring reports' results in DuckDB SQL."""
 
 from assayline.plans.bronze_sql import json_object
-from assayline.plans.common_sql import HAS_TIME, VALID, rounded_ratio, utc
+from assayline.plans.common_sql import EVENT_DATE, HAS_TIME, VALID, rounded_ratio, utc
 from assayline.schemas import EVENT, STRING
 
 ROW_FATES_PER_DAY = f"""
@@ -38,6 +38,40 @@ WINDOW by_offset AS (PARTITION BY kafka_partition ORDER BY kafka_offset)
 QUALIFY missing_count > 0
 """
 
+WAITING_MESSAGES = f"""
+WITH loaded AS (SELECT DISTINCT kafka_partition, kafka_offset, true AS held FROM bronze_events),
+ends AS (SELECT kafka_partition, max(kafka_offset) AS last_offset FROM loaded GROUP BY 1)
+SELECT kafka_partition, count(*) AS topic_messages,
+       count(*) FILTER (held IS NULL) AS waiting_messages,
+       count(*) FILTER (held IS NULL AND kafka_offset < last_offset) AS overtaken_messages,
+       min({utc("msg_timestamp")}) FILTER (held IS NULL) AS oldest_waiting,
+       (max(epoch_us(msg_timestamp)) - epoch_us(oldest_waiting)) / 1000000 AS wait_seconds
+FROM (SELECT msg_partition AS kafka_partition, msg_offset AS kafka_offset, msg_timestamp
+      FROM topic_messages)
+LEFT JOIN loaded USING (kafka_partition, kafka_offset) LEFT JOIN ends USING (kafka_partition)
+GROUP BY kafka_partition
+"""
+
+LOOKBACK_MISSES = f"""
+WITH resent AS (
+    SELECT max(copy.ingest_date - stored.ingest_date) AS gap
+    FROM (SELECT * FROM bronze_events WHERE {VALID}) AS copy
+    JOIN silver_history AS stored USING (event_id) GROUP BY event_id)
+SELECT lookback_days, (SELECT count(*) FROM resent) AS resent_events,
+       (SELECT count(*) FROM resent WHERE gap > lookback_days) AS missed_events,
+       (SELECT CAST(max(gap) AS INT) FROM resent) AS longest_gap_days
+FROM (SELECT unnest([0, 1, 3, 7, 14, 30, 90]) AS lookback_days)
+"""
+
+ORDERS_BY_LOAD_DELAY = f"""
+SELECT *, sum(orders) OVER (PARTITION BY event_date ORDER BY days_later)
+          / sum(orders) OVER (PARTITION BY event_date) AS settled_share
+FROM (SELECT {EVENT_DATE} AS event_date, CAST(ingest_date - {EVENT_DATE} AS INT) AS days_later,
+             count(*) AS orders,
+             sum(IF(isfinite(price * quantity), price * quantity, 0)) AS revenue
+      FROM silver_history WHERE event_type = 'purchase' AND {HAS_TIME} GROUP BY ALL)
+"""
+
 WATERMARK_LOSSES = f"""
 WITH fronts AS (
     SELECT event_id, event_ts, max(event_ts) OVER (

@@ -1,6 +1,7 @@
 """Loading Silver, in batch mode and as a stream."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,19 @@ from assayline.functions.clock import event_time
 from assayline.jobs.gold import loaded_between
 from assayline.jobs.payloads import export
 from assayline.jobs.silver import backfill, load
-from assayline.plans.rehearsal import load_days, rows_per, scratch_lake, scratch_paths
+from assayline.plans.rehearsal import (
+    load_days,
+    rows_per,
+    scratch_lake,
+    scratch_paths,
+    state_sized_for,
+)
 from assayline.reports.lateness import account_for_stream
 from assayline.schemas import EVENT, POSITION
 from assayline.sources.lake import Lake
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table
-from assayline.streaming.progress import first_watermark
+from assayline.streaming.catchup import drain_day_by_day
 from assayline.streaming.runner import DRAIN, supervise
 from assayline.streaming.silver import SilverStreams, start_silver
 
@@ -44,7 +51,8 @@ def silver_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     bronze = snapshot.bronze.read()
     days = load_days(bronze)
     started = datetime.now(UTC)
-    backfill(bronze, lake.silver, lake.quarantine, days + days[:1])
+    for merged_days in (days, days[:1]):
+        backfill(bronze, lake.silver, lake.quarantine, merged_days)
     inserted = lake.silver.read(days).where(loaded_between(started, datetime.now(UTC)))
     return inserted.select(*_EVENT_AND_ORIGIN)
 
@@ -64,12 +72,9 @@ def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_stream_restarts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream Bronze a load day at a time, stopping after each; account for every row."""
-    bronze = Snapshot(spark, folder).bronze.read()
-    lake = scratch_lake(spark)
-    watermarks = {}
-    for day in load_days(bronze):
-        lake.bronze.append(bronze.where(F.col("ingest_date") == day))
-        watermarks[day] = first_watermark(_drain(lake.bronze, lake).silver)
+    lake = scratch_lake(spark, bronze=Snapshot(spark, folder).bronze)
+    with state_sized_for(lake.bronze, len(lake.bronze.partitions())):
+        watermarks = drain_day_by_day(lake.bronze, partial(_start_draining, lake))
     return account_for_stream(
         lake.bronze.read(), lake.silver.read(), lake.quarantine.read(), watermarks
     )
@@ -101,7 +106,10 @@ def event_payload_export(spark: SparkSession, folder: str) -> DataFrame:
     return export(Snapshot(spark, folder).silver.read(), *scratch_paths(spark, "messages")).read()
 
 
-def _drain(bronze: Table, lake: Lake) -> SilverStreams:
-    streams = start_silver(bronze.stream(), lake.silver, lake.quarantine, lake.checkpoints, DRAIN)
-    supervise(*streams)
-    return streams
+def _start_draining(lake: Lake, bronze: DataFrame) -> SilverStreams:
+    return start_silver(bronze, lake.silver, lake.quarantine, lake.checkpoints, DRAIN)
+
+
+def _drain(bronze: Table, lake: Lake) -> None:
+    with state_sized_for(bronze):
+        supervise(*_start_draining(lake, bronze.stream()))

@@ -45,14 +45,16 @@ def attribute_purchases(silver: DataFrame, within_ms: int = 7 * DAY_MS) -> DataF
 
     Among views of the same time the greatest event id wins. Without a view its columns are null.
     """
-    timed = silver.where(has_event_time())
-    purchases = timed.where(is_purchase()).select(*_INTEREST, "event_ts", "event_id")
-    views = timed.where(is_view() & F.col("product_id").isNotNull())
-    views = narrow_to(views, purchases, _INTEREST, purchases.count()).select(
-        *_INTEREST, "event_ts", F.struct("event_ts", "event_id", "device").alias("view")
+    timed = silver.where((is_view() | is_purchase()) & has_event_time())
+    purchases = timed.where(is_purchase())
+    view = F.when(is_view(), F.struct("event_ts", "event_id", "device"))
+    steps = (
+        narrow_to(timed, purchases, _INTEREST, purchases.count())
+        .where(is_purchase() | F.col("product_id").isNotNull())
+        .select(*_INTEREST, "event_ts", F.when(is_purchase(), F.col("event_id")), view)
+        .toDF(*_INTEREST, "event_ts", "event_id", "view")
     )
-    # A view's own event_id column stays null, which sorts it before purchases of the same time.
-    steps = views.unionByName(purchases, allowMissingColumns=True)
+    # A view's own event_id column is null, which sorts it before purchases of the same time.
     matched = running(steps, _INTEREST, ["event_ts", "event_id", "view.event_id"], {"view": F.max})
 
     lag = F.col("event_ts") - F.col("view_before.event_ts")

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import MINUTE_MS, WATERMARK_MINUTES, floor_div
+from assayline.functions.clock import MINUTE_MS, WATERMARK_MINUTES
+from assayline.functions.integers import floor_div, shift_left
 from assayline.functions.measures import percentage
-from assayline.operators.dedup import earliest_copies
+from assayline.operators.dedup import absent_from, earliest_copies, narrow_to
 from assayline.operators.gate import is_valid, valid_rows
 from assayline.operators.ordered import running_in_blocks
 from assayline.operators.skew import lookup
 from assayline.schemas import POSITION
 from assayline.sources.scratch import materialize
 
-OFFSETS_PER_BLOCK = 65_536
+OFFSETS_PER_BLOCK = 1 << 22
+_OFFSETS_PER_WORD = 64
 
 _ID_COLUMNS = ("event_id", "user_id", "session_id", "product_id")
 # With this many counters, an estimate is off by less than 0.0004 of all rows.
@@ -56,22 +58,18 @@ def repeated_events(bronze: DataFrame, watermark_minutes: int = WATERMARK_MINUTE
     """The event ids on several rows, with their numbers of messages, partitions and payloads.
 
     More rows than messages means a reload, several messages a re-send, and several payloads a
-    conflict. A cheap count finds the few repeated ids, and only their rows are compared.
+    conflict. A count of id hashes finds the few candidates, and only their rows are compared.
     Payloads are compared by the SHA-256 digest of their whole text.
     """
-    repeated = materialize(
-        bronze.dropna(subset="event_id")
-        .groupBy("event_id")
-        .count()
-        .where(F.col("count") > 1)
-        .select("event_id")
-    )
-    copies = bronze.select(
-        "event_id", *POSITION, "kafka_ingest_ts", F.unhex(F.sha2("event_raw", 256)).alias("digest")
+    identified = bronze.dropna(subset="event_id").withColumn("id_hash", F.xxhash64("event_id"))
+    candidates = materialize(
+        identified.groupBy("id_hash").count().where(F.col("count") > 1).drop("count")
     )
+    digest = F.unhex(F.sha2("event_raw", 256)).alias("digest")
+    copies = identified.select("id_hash", "event_id", *POSITION, "kafka_ingest_ts", digest)
     spread_micros = F.unix_micros("last_seen") - F.unix_micros("first_seen")
     return (
-        lookup(copies, repeated, ["event_id"])
+        lookup(copies, candidates, ["id_hash"])
         .groupBy("event_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -81,28 +79,89 @@ def repeated_events(bronze: DataFrame, watermark_minutes: int = WATERMARK_MINUTE
             F.min("kafka_ingest_ts").alias("first_seen"),
             F.max("kafka_ingest_ts").alias("last_seen"),
         )
+        .where(F.col("row_count") > 1)
         .withColumn("beyond_watermark", spread_micros > watermark_minutes * MINUTE_MS * 1000)
     )
 
 
 def offset_gaps(bronze: DataFrame) -> DataFrame:
-    """The runs of offsets missing between two stored messages of a topic partition."""
-    offset = F.col("kafka_offset")
-    messages = (
-        bronze.groupBy(*POSITION)
+    """The runs of offsets missing between two stored messages of a topic partition.
+
+    The gaps are found from bitmaps, and arrival times are then fetched for their edges alone.
+    """
+    gaps = materialize(_offsets_around_gaps(bronze))
+    edges = gaps.withColumn("kafka_offset", F.explode(F.array("before", "after")))
+    arrivals = (
+        narrow_to(bronze, edges, POSITION, 2 * gaps.count())
+        .groupBy(*POSITION)
         .agg(F.min("kafka_ingest_ts").alias("seen"))
-        .withColumn("message", F.struct("kafka_offset", "seen"))
     )
-    block = floor_div(offset, OFFSETS_PER_BLOCK)
-    ordered = running_in_blocks(messages, ["kafka_partition"], [offset], block, {"message": F.max})
-    previous = F.col("message_before.kafka_offset")
-    return ordered.where(offset - previous > 1).select(
-        "kafka_partition",
-        (previous + 1).alias("gap_start"),
-        (offset - 1).alias("gap_end"),
-        (offset - previous - 1).alias("missing_count"),
-        F.col("message_before.seen").alias("seen_before"),
-        F.col("seen").alias("seen_after"),
+    return (
+        edges.join(arrivals, list(POSITION))
+        .groupBy(
+            "kafka_partition",
+            (F.col("before") + 1).alias("gap_start"),
+            (F.col("after") - 1).alias("gap_end"),
+            (F.col("after") - F.col("before") - 1).alias("missing_count"),
+        )
+        .agg(
+            F.min_by("seen", "kafka_offset").alias("seen_before"),
+            F.max_by("seen", "kafka_offset").alias("seen_after"),
+        )
+    )
+
+
+def _offsets_around_gaps(bronze: DataFrame) -> DataFrame:
+    """The stored offsets just ``before`` and ``after`` each gap. One bit per offset is shuffled."""
+    offset = F.col("kafka_offset")
+    bit = F.pmod(offset, F.lit(_OFFSETS_PER_WORD))
+    stored = F.filter(
+        F.sequence("word_start", F.col("word_start") + (_OFFSETS_PER_WORD - 1)),
+        lambda _, place: F.bit_get("word", place) == 1,
+    )
+    words = (
+        bronze.groupBy("kafka_partition", (offset - bit).alias("word_start"))
+        .agg(F.bit_or(shift_left(F.lit(1), bit)).alias("word"))
+        .withColumn("last", F.array_max(stored))
+    )
+    block = floor_div(F.col("word_start"), OFFSETS_PER_BLOCK)
+    neighbours = F.arrays_zip(F.concat(F.array("last_before"), "offsets"), "offsets")
+    return (
+        running_in_blocks(words, ["kafka_partition"], ["word_start"], block, {"last": F.max})
+        .withColumn("offsets", stored)
+        .select("kafka_partition", F.inline(neighbours).alias("before", "after"))
+        .where(F.col("after") - F.col("before") > 1)
+    )
+
+
+def waiting_messages(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per topic partition, the messages that Bronze lacks and how long the oldest has waited.
+
+    ``overtaken_messages`` are those of them below an offset that Bronze has. An ingest will not
+    come back for these unless it is started with a new checkpoint. The wait is measured up to
+    the partition's newest message.
+    """
+    offered = messages.select("msg_partition", "msg_offset", "msg_timestamp").toDF(*POSITION, "at")
+    lowest = offered.select(F.min("kafka_offset")).first()[0]
+    loaded = bronze.where(F.col("kafka_offset") >= F.lit(lowest)).select(*POSITION).distinct()
+    ends = materialize(loaded.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("end")))
+    waiting = (
+        absent_from(lookup(offered, ends, ["kafka_partition"], "left"), loaded, POSITION)
+        .groupBy("kafka_partition")
+        .agg(
+            F.count("*").alias("waiting_messages"),
+            F.count_if(F.col("kafka_offset") < F.col("end")).alias("overtaken_messages"),
+            F.min("at").alias("oldest_waiting"),
+        )
+    )
+    wait_micros = F.unix_micros("newest") - F.unix_micros("oldest_waiting")
+    return (
+        offered.groupBy("kafka_partition")
+        .agg(F.count("*").alias("topic_messages"), F.max("at").alias("newest"))
+        .join(waiting, "kafka_partition", "left")
+        .fillna(0)
+        .withColumn("wait_seconds", wait_micros / 1_000_000)
+        .drop("newest")
     )
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import HOUR_MS, floor_div
+from assayline.functions.clock import HOUR_MS
+from assayline.functions.integers import floor_div
 from assayline.operators.dedup import first_per_message
 from assayline.operators.gate import STRICT_RULES, is_valid, reject_reasons, rejected_rows
 from assayline.operators.ordered import top_per_group

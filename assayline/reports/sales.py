@@ -89,6 +89,26 @@ def rolling_revenue(silver: DataFrame) -> DataFrame:
     )
 
 
+def settlement(silver: DataFrame) -> DataFrame:
+    """How each day's orders build up over the load days, to tell when its Gold rows are final.
+
+    ``days_later`` is the distance from event day to load day, negative for clocks that run ahead.
+    ``settled_share`` is the share of the day's orders that had been loaded by then. The windows
+    run after aggregation, over one row per load day.
+    """
+    whole_day = Window.partitionBy("event_date")
+    so_far = whole_day.orderBy("days_later")
+    return (
+        silver.where(is_purchase() & has_event_time())
+        .groupBy(
+            event_date().alias("event_date"),
+            F.datediff("ingest_date", event_date()).alias("days_later"),
+        )
+        .agg(F.count("*").alias("orders"), F.sum(finite_amount()).alias("revenue"))
+        .withColumn("settled_share", F.sum("orders").over(so_far) / F.sum("orders").over(whole_day))
+    )
+
+
 def best_sellers(silver: DataFrame, catalog: DataFrame, limit: int = 10) -> DataFrame:
     """The products that sold the most units in each week and category, with their titles."""
     weekly = (

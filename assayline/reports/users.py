@@ -1,9 +1,10 @@
 """How many users there are, who comes back, and which ids belong together."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import DAY_MS, event_date, floor_div, has_event_time, week_start
+from assayline.functions.clock import DAY_MS, event_date, has_event_time, week_start
+from assayline.functions.integers import floor_div, shift_left
 from assayline.functions.measures import has_session, is_purchase, user_sketch
 from assayline.operators.graph import connected_components
 from assayline.operators.skew import lookup
@@ -22,13 +23,9 @@ def active_users(silver: DataFrame) -> DataFrame:
     """
     day = floor_div(F.col("event_ts"), DAY_MS)
     block, bit = floor_div(day, _BLOCK_DAYS), F.pmod(day, F.lit(_BLOCK_DAYS))
-
-    def shifted(word: Column, places: Column) -> Column:
-        return F.call_function("shiftleft", word.cast("long"), places.cast("int"))
-
     marks = F.array(
-        F.struct(block.alias("block"), shifted(F.lit(1), bit + _BLOCK_DAYS).alias("days")),
-        F.struct((block + 1).alias("block"), shifted(F.lit(1), bit).alias("days")),
+        F.struct(block.alias("block"), shift_left(F.lit(1), bit + _BLOCK_DAYS).alias("days")),
+        F.struct((block + 1).alias("block"), shift_left(F.lit(1), bit).alias("days")),
     )
     words = (
         silver.where(has_event_time())
@@ -37,7 +34,7 @@ def active_users(silver: DataFrame) -> DataFrame:
         .agg(F.bit_or("days").alias("days"))
     )
     # With the day in question moved to the top bit, a period is that many leading bits.
-    up_to_day = shifted(F.col("days"), _BLOCK_DAYS - 1 - F.col("offset"))
+    up_to_day = shift_left(F.col("days"), _BLOCK_DAYS - 1 - F.col("offset"))
     counts = [
         F.count_if(F.shiftrightunsigned(up_to_day, 64 - days) != 0).alias(f"users_{days}d")
         for days in _ACTIVE_PERIODS

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +37,15 @@ def materialize(frame: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     path = f"{(folder or scratch_folder(spark, 'step')).path}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors inside the block; what one loses is recomputed.
+
+    Unlike ``materialize`` this leaves nothing behind, so it suits work repeated in every batch.
+    """
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

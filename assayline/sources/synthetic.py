@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import floor_div
+from assayline.functions.integers import floor_div
 from assayline.functions.payload import event_json, message_key
 from assayline.schemas import ADD_TO_CART, PAGE_VIEW, PURCHASE
 

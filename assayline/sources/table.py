@@ -2,24 +2,34 @@
 
 Tables are plain partitioned folders that any reader can open. Streams write to them through
 ``foreachBatch`` and never through Spark's file sink, whose private log would hide rows that a
-batch job adds to the same folder. Each partition must have one writer at a time.
+batch job adds to the same folder. A table takes one writing job at a time.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from secrets import randbits
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assayline.schemas import BINARY, LONG, STRING, TIMESTAMP, record
 from assayline.sources import storage
+from assayline.sources.staging import Stage, new_stage, pending_stages
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_WHOLE, _PARTIAL = "table", "partitions"
-_STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
+# The columns of Spark's binary file source.
+_BINARY_FILE = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+
+# Half the size of Spark's default codec on event data, at the same speed.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+# Names the folder in which a write collects its finished tasks. By default all writes share
+# one, and a write would publish the tasks of a killed predecessor along with its own.
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 class UnfinishedRewrite(RuntimeError):
@@ -57,7 +67,7 @@ class Table:
         names = storage.children(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """The declared columns of the rows stored now; no rows if the table is absent.
 
         ``partitions`` are values of the first partition column. Only their folders are listed.
@@ -67,49 +77,61 @@ class Table:
             return self._no_rows()
         return self._reader().schema(self.schema).load(paths).select(*self.schema.names)
 
-    def read_evolved(self, partitions: Iterable | None = None) -> DataFrame:
-        """Like ``read``, plus every column that some write has added; null in older rows."""
-        partitions = None if partitions is None else list(partitions)
-        declared = self.read(partitions)
-        if declared.isEmpty():
-            return declared
-        paths = self._paths(partitions)
-        found = self._reader().option("mergeSchema", "true").load(paths).schema
+    def evolved(self, partitions: Collection | None = None) -> "Table":
+        """This table with every column declared that some write has added to it."""
+        if self.files(partitions).isEmpty():
+            return self
+        found = self._reader().option("mergeSchema", "true").load(self._paths(partitions)).schema
         added = [field for field in found if field.name not in self.schema.names]
-        if not added:
-            return declared
-        return replace(self, schema=StructType([*self.schema, *added])).read(partitions)
+        return replace(self, schema=StructType([*self.schema, *added]))
+
+    def read_evolved(self, partitions: Collection | None = None) -> DataFrame:
+        """Like ``read``, plus every column that some write has added; null in older rows."""
+        return self.evolved(partitions).read(partitions)
+
+    def files(self, partitions: Collection | None = None) -> DataFrame:
+        """One row per data file, with its partition values and ``length``. None is opened."""
+        keys = StructType([self.schema[name] for name in self.partition_by])
+        listing = replace(self, schema=record(_BINARY_FILE, keys), format="binaryFile")
+        return listing.read(partitions).select(*self.partition_by, "length")
 
     def stream(self, **options) -> DataFrame:
         """The table's files, present and future, as a stream with the given source options.
 
         Without a limit such as ``maxBytesPerTrigger``, a micro-batch takes all new files.
         """
-        path = self.path
-        if storage.is_file(self.spark, path):
-            # A file stream watches a folder or a pattern, so the name becomes a pattern.
-            folder, separator, name = path.rpartition("/")
-            path = f"{folder}{separator}{{{name}}}"
-        elif not self.exists():
-            storage.make_folder(self.spark, path)
-        # Batches deliver partition columns last, also if the folder was empty at the start.
-        fields = sorted(self.schema, key=lambda field: field.name in self.partition_by)
-        reader = self.spark.readStream.format(self.format).schema(StructType(fields))
-        return reader.load(path, **options).select(*self.schema.names)
+        if storage.is_file(self.spark, self.path):
+            return self._stream(_as_pattern(self.path), **options)
+        if not self.exists():
+            storage.make_folder(self.spark, self.path)
+        return self._stream(self.path, **options)
+
+    def stream_partition(self, value) -> DataFrame:
+        """One partition as a stream. One checkpoint can be taken from partition to partition."""
+        folder = _as_pattern(self._folder(value))
+        # Spark would otherwise skip files written over a week before the newest it has seen.
+        return self._stream(folder, basePath=self.path, maxFileAge="36500d")
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, creating the table if it is absent. New columns are accepted."""
-        self._refuse_while_rewriting()
+        self._refuse_if_being_replaced(rows)
         return self._save(rows, "append")
 
+    def append_to_partition(self, value, rows: DataFrame) -> int:
+        """Add rows that all lie in one partition. Several partitions can be written at once."""
+        self._refuse_if_being_replaced(rows)
+        column, *deeper = self.partition_by
+        partition = replace(self, path=self._folder(value), partition_by=tuple(deeper))
+        return partition._save(rows.drop(column), "append")
+
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, schema included."""
-        self._refuse_while_rewriting()
+        self.finish_rewrites()
         return self._save(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall in. Doing so twice changes nothing more."""
-        self._refuse_while_rewriting()
+        self.finish_rewrites()
         return self._save(rows, "overwrite", scope="dynamic")
 
     def rewrite(self, rows: DataFrame, *, whole: bool = False) -> int:
@@ -118,13 +140,15 @@ class Table:
         The rows are staged beside the table first. Whenever the job stops, either the old
         files are untouched or a complete copy exists for ``finish_rewrites`` to publish.
         """
-        with self._staging(whole) as stage:
-            return stage._save(rows, "append")
+        publish = partial(self._publish, schema=rows.schema)
+        with new_stage(self.spark, self.path, whole, publish) as stage:
+            return replace(self, path=stage.path)._save(rows, "append")
 
     def finish_rewrites(self) -> None:
         """Publish what an interrupted ``rewrite`` staged. Call it before planning another."""
-        for name in self._pending_stages():
-            self._publish(f"{self._stages}/{name}", whole=name.startswith(_WHOLE))
+        for stage in pending_stages(self.spark, self.path):
+            schema = replace(self, path=stage.path).evolved().schema
+            stage.publish(partial(self._publish, schema=schema))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Update or insert ``rows`` by key, rewriting only the partitions they fall in.
@@ -134,54 +158,44 @@ class Table:
         self.finish_rewrites()
         if not self.exists():
             return self.append(rows)
-        with self._staging(whole=False) as stage:
-            written = stage._save(rows, "append")
-            changed, stored = stage.read(), self.read(stage.partitions())
+        publish = partial(self._publish, schema=self.schema)
+        with new_stage(self.spark, self.path, False, publish) as stage:
+            staged = replace(self, path=stage.path)
+            written = staged._save(rows, "append")
+            changed, stored = staged.read(), self.read(staged.partitions())
             same_key = [stored[key].eqNullSafe(changed[key]) for key in keys]
-            stage._save(stored.join(changed, same_key, "left_anti"), "append")
+            staged._save(stored.join(changed, same_key, "left_anti"), "append")
         return written
 
-    @contextmanager
-    def _staging(self, whole: bool) -> Iterator["Table"]:
-        """An empty twin of the table, whose rows are published when the block completes."""
-        self._refuse_while_rewriting()
-        folder = storage.OwnFolder(self.spark, self._stages, _WHOLE if whole else _PARTIAL)
-        try:
-            yield replace(self, path=folder.path)
-        except Exception:
-            folder.remove()
-            raise
-        storage.touch(self.spark, f"{folder.path}/{_STAGED}")
-        self._publish(folder.path, whole)
-        folder.remove()
-
-    @property
-    def _stages(self) -> str:
-        return f"{self.path.rstrip('/')}_rewrites"
-
-    def _pending_stages(self) -> list[str]:
-        return [
-            name
-            for name in storage.children(self.spark, self._stages)
-            if storage.exists(self.spark, f"{self._stages}/{name}/{_STAGED}")
-            and not storage.exists(self.spark, f"{self._stages}/{name}/{_PUBLISHED}")
-        ]
-
-    def _refuse_while_rewriting(self) -> None:
-        if any(name.startswith(_WHOLE) for name in self._pending_stages()):
-            raise UnfinishedRewrite(f"Run the interrupted maintenance of {self.path} again first.")
-
-    def _publish(self, stage: str, whole: bool) -> None:
-        staged = replace(self, path=stage).read_evolved()
-        replace(self, rebalance=False)._save(staged, "overwrite", "static" if whole else "dynamic")
-        storage.touch(self.spark, f"{stage}/{_PUBLISHED}")
-
-    def _paths(self, partitions: Iterable | None) -> list[str]:
+    def _publish(self, stage: Stage, schema: StructType) -> None:
+        staged = replace(self, path=stage.path, schema=schema).read()
+        scope = "static" if stage.whole else "dynamic"
+        replace(self, rebalance=False)._save(staged, "overwrite", scope)
+
+    def _refuse_if_being_replaced(self, rows: DataFrame) -> None:
+        for stage in pending_stages(self.spark, self.path):
+            if not stage.whole:
+                value = F.col(self.partition_by[0]).cast("string")
+                staged = replace(self, path=stage.path).partitions()
+                if rows.where(F.coalesce(value, F.lit(_NULL_PARTITION)).isin(staged)).isEmpty():
+                    continue
+            raise UnfinishedRewrite(f"Let the maintenance of {self.path} finish, or run it again.")
+
+    def _folder(self, value) -> str:
+        return f"{self.path}/{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
+
+    def _paths(self, partitions: Collection | None) -> list[str]:
         if partitions is None:
             return [self.path] if self.exists() else []
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        present = sorted(wanted.intersection(self.partitions()))
-        return [f"{self.path}/{self.partition_by[0]}={value}" for value in present]
+        folders = sorted(set(map(self._folder, partitions)))
+        return [folder for folder in folders if storage.exists(self.spark, folder)]
+
+    def _stream(self, path: str, **options) -> DataFrame:
+        # Batches deliver partition columns last, also if the folder was empty at the start.
+        fields = sorted(self.schema, key=lambda field: field.name in self.partition_by)
+        reader = self.spark.readStream.format(self.format).schema(StructType(fields))
+        given = {name: value for name, value in options.items() if value is not None}
+        return reader.load(path, **given).select(*self.schema.names)
 
     def _reader(self):
         reader = self.spark.read.format(self.format)
@@ -201,5 +215,13 @@ class Table:
             mode=mode,
             partitionBy=list(self.partition_by),
             partitionOverwriteMode=scope,
+            **_COMPRESSION,
+            **{_ATTEMPT_ID: randbits(31)},
         )
         return written.get["rows"]
+
+
+def _as_pattern(path: str) -> str:
+    """A pattern for just ``path``. A file stream takes any plain path for a table's root."""
+    folder, separator, name = path.rpartition("/")
+    return f"{folder}{separator}{{{name}}}"

@@ -26,18 +26,32 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _BROKER_NAMES.items()))
 
 
-def broker_stream(
-    spark: SparkSession, servers: str, topic: str, max_messages_per_batch: int | None = None
-) -> DataFrame:
-    """A broker's topic from its earliest offset. Messages that expired unread are skipped."""
+def broker_options(
+    servers: str, topic: str, tasks: int, max_messages_per_batch: int | None = None
+) -> dict[str, str]:
+    """The connector's options to read a topic from its earliest offset, skipping expired ones.
+
+    A batch is cut by offsets into at least ``tasks`` even parts, so a topic partition that holds
+    a third of the traffic is read by a third of the tasks and not by one.
+    """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "minPartitions": str(tasks),
     }
     if max_messages_per_batch:
         options["maxOffsetsPerTrigger"] = str(max_messages_per_batch)
+    return options
+
+
+def broker_stream(
+    spark: SparkSession, servers: str, topic: str, max_messages_per_batch: int | None = None
+) -> DataFrame:
+    """A broker's topic in the message schema, with a task for each core of the cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    options = broker_options(servers, topic, cores, max_messages_per_batch)
     return from_broker_records(spark.readStream.load(format="kafka", **options))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayline.functions.clock import HOUR_MS, event_date, floor_div, has_event_time
+from assayline.functions.clock import HOUR_MS, event_date, has_event_time
+from assayline.functions.integers import floor_div
 from assayline.functions.measures import is_cart, is_purchase
 from assayline.operators.dedup import narrow_to
 from assayline.schemas import LONG, STRING, record

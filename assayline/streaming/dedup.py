@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayline.functions.clock import WATERMARK_MINUTES, floor_div, watermark_clock
+from assayline.functions.clock import WATERMARK_MINUTES, watermark_clock
+from assayline.functions.integers import floor_div
 from assayline.schemas import BRONZE, LONG, record
 from assayline.sources.table import Table
 from assayline.streaming.runner import start

@@ -63,12 +63,6 @@ def supervise_and_log(
     supervise(*queries.values(), on_poll=log_finished_batches)
 
 
-def first_watermark(query: StreamingQuery) -> str | None:
-    """The watermark, as ISO text, under which the query's current run began."""
-    reports = query.recentProgress
-    return reports[0].eventTime.get("watermark") if reports else None
-
-
 def _log_rows(
     spark: SparkSession, stream: str, reports: list[str], trigger_seconds: float
 ) -> DataFrame:

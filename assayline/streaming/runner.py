@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,13 +15,8 @@ DRAIN = None
 
 _POLL_SECONDS = 0.25
 
-# Unless the session chooses otherwise, state lives on disk so that it can outgrow the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start(
@@ -41,11 +36,23 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with temporary_settings(spark, unset):
+    with temporary_settings(spark, _state_defaults(spark, trigger_seconds)):
         return writer.start(checkpointLocation=checkpoint)
 
 
+def _state_defaults(spark: SparkSession, trigger_seconds: float | None) -> dict[str, str]:
+    """How to keep state where the session has no opinion: on disk, so it can outgrow the heap.
+
+    A long-running query checkpoints only its changes, which keeps commits short. One that exits
+    when drained checkpoints whole files, or each run would replay all earlier runs' changes.
+    """
+    defaults = {
+        f"{_STATE_STORE}.providerClass": _ON_DISK,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(trigger_seconds is not DRAIN),
+    }
+    return {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+
+
 def supervise(*queries: StreamingQuery, on_poll: Callable[[], None] = lambda: None) -> None:
     """Wait for all queries. If one fails, stop the others and raise its error."""
     try:

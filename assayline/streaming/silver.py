@@ -1,5 +1,6 @@
 """Streaming Bronze into Silver and Quarantine, the same tables that batch loads write."""
 
+import logging
 from collections.abc import Sequence
 from enum import StrEnum
 from functools import partial
@@ -15,8 +16,8 @@ from assayline.functions.clock import (
     MINUTE_MS,
     WATERMARK_MINUTES,
     event_time,
-    floor_div,
 )
+from assayline.functions.integers import floor_div
 from assayline.jobs.quarantine import append_new, rejects
 from assayline.jobs.silver import merge
 from assayline.operators.gate import ROW_RULES, Rule, any_broken, valid_rows
@@ -24,6 +25,8 @@ from assayline.sources.table import Table
 from assayline.streaming.dedup import drop_nearby_resends
 from assayline.streaming.runner import AppendOnce, start
 
+log = logging.getLogger(__name__)
+
 SILVER_TRIGGER_SECONDS = 15
 LATE_REASON = "late_event"
 
@@ -71,6 +74,7 @@ def start_silver(
     late_events: LateEvents = LateEvents.DROP,
     rules: Sequence[Rule] = ROW_RULES,
     quarantine_once: bool = False,
+    lookback_days: int | None = None,
 ) -> SilverStreams:
     """Merge a Bronze stream's valid rows into Silver and append the others to Quarantine.
 
@@ -79,15 +83,16 @@ def start_silver(
     """
     if late_events == LateEvents.QUARANTINE:
         rules = (*rules, lateness_rule(rules, watermark_minutes))
-    valid = valid_rows(bronze, rules)
     if late_events == LateEvents.DROP:
-        # The merge reads its batch several times. Ending on the shuffle it needs anyway lets
-        # those reads share the shuffle files, so the state is updated only once.
-        valid = drop_nearby_resends(valid, watermark_minutes).repartition("event_id")
+        events = _shuffled_by_id(drop_nearby_resends(valid_rows(bronze, rules), watermark_minutes))
+    else:
+        events = bronze
 
-    merging = start(
-        valid, lambda batch, _: merge(batch, silver), f"{checkpoints}/silver", trigger_seconds
-    )
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = merge(batch.withColumnRenamed("_id", "event_id"), silver, rules, lookback_days)
+        log.info("Silver batch %d finished: %s", batch_id, counts)
+
+    merging = start(events, merge_batch, f"{checkpoints}/silver", trigger_seconds)
     try:
         rejecting = start_quarantine(
             bronze, quarantine, f"{checkpoints}/quarantine", trigger_seconds, rules, quarantine_once
@@ -117,3 +122,12 @@ def start_quarantine(
         append = AppendOnce(quarantine, "quarantined_ts")
     rejected = rejects(bronze, rules).withColumn("event_time", event_time())
     return start(rejected, lambda batch, _: append(batch), checkpoint, trigger_seconds)
+
+
+def _shuffled_by_id(events: DataFrame) -> DataFrame:
+    """End a stateful stream on the shuffle that the merge needs, with the event id as ``_id``.
+
+    The merge reads its batch more than once. Those reads share the shuffle files, so the state
+    is updated only once. A batch remembers its partitioning only by a renamed column.
+    """
+    return events.withColumnRenamed("event_id", "_id").repartition("_id")

@@ -67,8 +67,8 @@ def start_validation(
 
 def latest_verdicts(verdicts: Table) -> DataFrame:
     """The results after the most recent batch."""
-    history = verdicts.read()
-    return history.where(F.col("batch_id") == history.select(F.max("batch_id")).scalar())
+    batches = sorted(map(int, verdicts.partitions()))
+    return verdicts.read(batches[-1:])
 
 
 def _newly_repeated(batch: DataFrame, check: Unique, path: str, batch_id: int) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayline.functions.clock import DAY_MS, MINUTE_MS, event_date, floor_div, has_event_time
+from assayline.functions.clock import DAY_MS, MINUTE_MS, event_date, has_event_time
+from assayline.functions.integers import floor_div
 from assayline.functions.measures import is_purchase
 from assayline.schemas import DATE, LONG, STRING, record
 from assayline.sources.table import Table

@@ -16,6 +16,7 @@ _VALID_TYPES = [*schemas.EVENT_TYPES * 6, None]
 _BAD_TYPES = ["", "Purchase", " page_view ", "\tpurchase", "refund"]
 # The last two sort one way by code point and the other way in UTF-16.
 _ODD_TEXTS = ["", " ", "café", "café", "～", "\U0001f600"]
+_ODD_OR_NULL = [None, *_ODD_TEXTS]
 _PRICES = [0.0, 0.01, 4.99, 5.0, 5.01, 10.01, 19.99, 39.92, 40.0, 1234.56, 100_000.0, 100_000.01]
 _UNUSABLE_CLOCKS = [None, 2**63 - 1, -(2**63), MIN_EVENT_MS - 1, MAX_EVENT_MS + 1, START_MS * 1000]
 _ANCIENT_CLOCKS = [0, -1, START_MS // 1000, MIN_EVENT_MS + DAY_MS, -12_219_724_800_000]
@@ -75,7 +76,7 @@ def _fields(rng: random.Random, now_ms: int, valid: bool) -> dict:
         "event_type": rng.choice(_VALID_TYPES),
         "user_id": "guest" if hot else _sometimes(rng, f"u{rng.randrange(150)}", _ODD_TEXTS),
         "session_id": "kiosk" if hot else _sometimes(rng, f"s{rng.randrange(2500)}", [None, ""]),
-        "product_id": "p0" if hot else _sometimes(rng, f"p{rng.randrange(12)}", [None, *_ODD_TEXTS]),
+        "product_id": "p0" if hot else _sometimes(rng, f"p{rng.randrange(12)}", _ODD_OR_NULL),
         "category": _category(rng),
         "price": _sometimes(rng, rng.choice(_PRICES), [None, None, math.nan, math.inf], 0.05),
         "quantity": _sometimes(rng, rng.randint(1, 3), [None, 50, 51, 999]),

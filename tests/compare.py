@@ -48,7 +48,8 @@ def assert_matches_sql(
     expected = connect(folder).sql(sql).to_arrow_table()
     columns = [name for name in result.columns if name not in unstated]
     assert columns == [name for name in expected.column_names if name not in unstated]
-    actual_rows, expected_rows = plain_rows(result.toArrow(), columns), plain_rows(expected, columns)
+    actual_rows = plain_rows(result.toArrow(), columns)
+    expected_rows = plain_rows(expected, columns)
     for actual, wanted in zip(actual_rows, expected_rows):
         assert all(map(same_value, actual, wanted)), f"{columns}: {actual} is not {wanted}"
     assert len(actual_rows) == len(expected_rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assayline.jobs import gold, medallion, quarantine, silver
 from assayline.jobs.compaction import compact, file_layout
 from assayline.jobs.replay import replay
-from assayline.jobs.silver import LoadCounts
+from assayline.jobs.silver import LoadCounts, MergeCounts
 from assayline.jobs.validation import ValidationFailed
 from assayline.reports.funnel import build_funnel_conversion
 from assayline.reports.sales import build_sales_by_category
@@ -60,8 +60,10 @@ def test_a_load_that_died_in_mid_write_is_completed_by_a_rerun(spark, lake, at_a
 
 def test_in_a_backfill_an_earlier_day_beats_a_lower_offset(spark, lake):
     bronze = frame(spark, [*BRONZE_ROWS, event("b", 0, ingest_date=DAY_TWO)])
-    merges = silver.backfill(bronze, lake.silver, lake.quarantine, [DAY_ONE, DAY_TWO, DAY_ONE])
-    assert [merge.inserted for merge in merges] == [2, 1, 0]
+    merges = silver.backfill(bronze, lake.silver, lake.quarantine, [DAY_TWO, DAY_ONE])
+    assert merges == {DAY_ONE: MergeCounts(2, 2), DAY_TWO: MergeCounts(2, 1)}
+    replayed = silver.backfill(bronze, lake.silver, lake.quarantine, [DAY_ONE])
+    assert replayed == {DAY_ONE: MergeCounts(2, 0)}
     assert values(lake.silver.read(), "kafka_offset") == [2, 4, 5]
     assert values(lake.quarantine.read(), "kafka_offset") == [1]
 
@@ -164,7 +166,8 @@ def test_an_incremental_refresh_leaves_the_files_of_other_days_alone(spark, lake
     days = gold.refresh_changed_days(lake.silver.read(), lake.sales, since, datetime.now(UTC))
     assert set(days) == {DAY_ONE, None}
     assert lake.sales.read([DAY_TWO]).inputFiles() == untouched
-    assert values(lake.sales.read(), "*") == values(build_sales_by_category(lake.silver.read()), "*")
+    rebuilt = build_sales_by_category(lake.silver.read())
+    assert values(lake.sales.read(), "*") == values(rebuilt, "*")
 
 
 def test_the_gate_keeps_the_last_good_gold_tables(spark, lake):

@@ -25,7 +25,10 @@ def test_events_travel_from_the_generator_to_gold(spark, run, lake, tmp_path):
     topic, now = tmp_path / "topic", datetime.now(UTC)
     bronze, silver, quarantine = lake.bronze.path, lake.silver.path, lake.quarantine.path
     layers = {"bronze": bronze, "silver": silver, "quarantine": quarantine}
-    gold = {"gold_sales": lake.sales.path, "gold_funnel": lake.funnel.path}
+    sales = lake.sales.path
+    gold = {"gold_sales": sales, "gold_funnel": lake.funnel.path}
+    profiles = {"source": silver, "target": tmp_path / "users", "checkpoint": tmp_path / "c"}
+    catch_up = ["--mode=streaming", "--catch-up", "--once", "--lookback-days=1"]
     statuses = []
     for seed in ("--seed=1", "--seed=2"):
         statuses += [
@@ -36,15 +39,16 @@ def test_events_travel_from_the_generator_to_gold(spark, run, lake, tmp_path):
         run("compact", f"--before={now.date() + timedelta(days=2)}", table=bronze),
         run("silver", "--strict", **layers),
         run("silver", "--mode=streaming", "--once", checkpoint=tmp_path / "b", **layers),
+        run("silver", *catch_up, checkpoint=tmp_path / "d", **layers),
         run("backfill", str(now.date()), **layers),
         run("quarantine-dedupe", quarantine=quarantine),
         run("gold", "--gated", silver=silver, **gold),
         run("quarantine-replay", quarantine=quarantine, silver=silver),
-        run("gold-changes", f"--since={now.isoformat()}", silver=silver, gold_sales=lake.sales.path),
+        run("gold-changes", f"--since={now.isoformat()}", silver=silver, gold_sales=sales),
         run("quarantine-expire", quarantine=quarantine, audit=tmp_path / "audit"),
         run("reparse", bronze=bronze, target=tmp_path / "reparsed"),
         run("export", silver=silver, messages=tmp_path / "export"),
-        run("follow", "profiles", "--once", source=silver, target=tmp_path / "users", checkpoint=tmp_path / "c"),
+        run("follow", "profiles", "--once", **profiles),
     ]
     assert set(statuses) == {0}
 
@@ -56,7 +60,8 @@ def test_events_travel_from_the_generator_to_gold(spark, run, lake, tmp_path):
     assert set(values(file_layout(lake.bronze), "files")) == {1}
     rejected = values(lake.quarantine.read(), "kafka_partition", "kafka_offset")
     assert rejected and len(rejected) == len(set(rejected))
-    assert sum(values(lake.sales.read(), "orders")) == events.where("event_type = 'purchase'").count()
+    purchases = events.where("event_type = 'purchase'")
+    assert sum(values(lake.sales.read(), "orders")) == purchases.count()
     assert stored("export").count() == sum(values(stored("users"), "event_count")) == events.count()
 
 
@@ -70,8 +75,9 @@ def test_a_failed_validation_exits_with_1_unless_only_reporting(spark, run, lake
 
 
 def test_a_wrong_input_path_is_an_error_and_not_an_empty_table(run, lake):
+    gold = {"gold_sales": lake.sales.path, "gold_funnel": lake.funnel.path}
     with pytest.raises(FileNotFoundError):
-        run("gold", silver=lake.silver.path, gold_sales=lake.sales.path, gold_funnel=lake.funnel.path)
+        run("gold", silver=lake.silver.path, **gold)
 
 
 def test_streaming_needs_a_checkpoint(run):

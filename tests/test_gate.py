@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assayline.operators.gate import STRICT_RULES, Rule, apply_quality_rules, rejected_rows, valid_rows
+from assayline.operators.gate import (
+    STRICT_RULES,
+    Rule,
+    apply_quality_rules,
+    rejected_rows,
+    valid_rows,
+)
 from tests.rows import event, frame, values
 
 

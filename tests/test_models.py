@@ -127,14 +127,16 @@ def test_the_forecast_beats_the_daily_average(spark, folder, events):
     training, held_out = events[~events.is_test], events[events.is_test]
     average = training.groupby("category").bought.sum() / training.ingest_date.nunique()
     assert len(forecast) == 7 * forecast.category.nunique()
-    assert forecast.actual_orders.sum() == held_out[held_out.category.isin(forecast.category)].bought.sum()
+    in_catalog = held_out[held_out.category.isin(forecast.category)]
+    assert forecast.actual_orders.sum() == in_catalog.bought.sum()
     error = (forecast.forecast_orders - forecast.actual_orders).abs().sum()
     assert error < 0.9 * (forecast.category.map(average) - forecast.actual_orders).abs().sum()
 
 
 def test_the_forecast_learns_a_weekly_pattern_and_covers_unsold_categories(spark):
     days = [DAY_ONE + timedelta(days=step) for step in range(28)]
-    rows = [event(ingest_date=day) for day in days for _ in range(300 if day.weekday() > 4 else 100)]
+    orders = {day: 300 if day.weekday() > 4 else 100 for day in days}
+    rows = [event(ingest_date=day) for day in days for _ in range(orders[day])]
     catalog = frame(spark, [{"category": name} for name in ("garden", "toys", None)], CATALOG)
     forecast = forecast_orders(frame(spark, rows), catalog, days[-1] + timedelta(days=1))
     predicted = [row.forecast_orders for row in forecast.sort("category", "ingest_date").collect()]
@@ -155,7 +157,8 @@ def test_predictions_do_not_change_with_held_out_outcomes(spark, awkward_dir):
 
     def predictions(table) -> list[float]:
         sessions = score_sessions(table, first_day).sort("session_id").collect()
-        orders = forecast_orders(table, catalog, first_day).sort("category", "ingest_date").collect()
+        forecast = forecast_orders(table, catalog, first_day)
+        orders = forecast.sort("category", "ingest_date").collect()
         return [row[-1] for row in sessions + orders]
 
     assert predictions(silver.union(everyone_buys_last)) == pytest.approx(predictions(silver))

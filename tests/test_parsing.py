@@ -46,8 +46,9 @@ def test_a_repeated_name_keeps_its_last_value(spark):
 def test_text_that_is_no_complete_object_gives_no_fields(spark):
     whole = json.dumps({"event_id": "a", "price": "x", "client": {"app": "b"}, "quantity": 12})
     cut_off = [whole[:length] for length in range(len(whole))]
-    others = [None, "ping", "17", "null", f"[{whole}]", f"{whole} x", whole * 2, "{'event_id': 'a'}"]
-    assert not any(_parsed(spark, cut_off + others))
+    surrounded = [f"[{whole}]", f"{whole} x", whole * 2]
+    others = [None, "ping", "17", "null", "{'event_id': 'a'}"]
+    assert not any(_parsed(spark, cut_off + surrounded + others))
 
 
 def test_a_broker_record_becomes_one_bronze_row_whatever_its_bytes(spark):

@@ -62,6 +62,9 @@ STATED_RESULTS = {
     monitoring.load_reconciliation_daily: monitoring_sql.ROW_FATES_PER_DAY,
     monitoring.duplicate_event_report: monitoring_sql.REPEATED_EVENTS,
     monitoring.offset_gap_audit: monitoring_sql.OFFSET_GAPS,
+    monitoring.ingest_backlog: monitoring_sql.WAITING_MESSAGES,
+    monitoring.merge_lookback_sizing: monitoring_sql.LOOKBACK_MISSES,
+    monitoring.sales_settlement: monitoring_sql.ORDERS_BY_LOAD_DELAY,
     monitoring.watermark_sizing: monitoring_sql.WATERMARK_LOSSES,
     monitoring.payload_schema_drift: monitoring_sql.PAYLOAD_MEMBERS,
     monitoring.column_profile: monitoring_sql.COLUMN_PROFILES,
@@ -120,7 +123,8 @@ def test_streamed_silver_rows_are_stored_rows_or_whole_valid_copies(spark, snaps
 
 
 def test_stream_dedup_emits_each_id_first_when_it_is_on_time(spark, snapshot_dir):
-    emitted = {row[0]: row for row in live.stream_dedup_bounded_state(spark, snapshot_dir).collect()}
+    result = live.stream_dedup_bounded_state(spark, snapshot_dir)
+    emitted = {row.event_id: row for row in result.collect()}
     expected = connect(snapshot_dir).sql(live_sql.FIRST_EMISSIONS).fetchall()
     assert len(emitted) == len(expected)
     for event_id, first_date, most_emissions in expected:

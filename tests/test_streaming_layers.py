@@ -39,8 +39,8 @@ def ingest(topic, lake, checkpoint: str = "bronze") -> list[int]:
 def silver_streams(lake, *arrivals: dict, checkpoints: str = "", trigger=DRAIN, **options):
     if arrivals:
         lake.bronze.append(frame(lake.spark, arrivals))
-    folder = lake.checkpoints + checkpoints
-    return start_silver(lake.bronze.stream(), lake.silver, lake.quarantine, folder, trigger, **options)
+    bronze, folder = lake.bronze.stream(), lake.checkpoints + checkpoints
+    return start_silver(bronze, lake.silver, lake.quarantine, folder, trigger, **options)
 
 
 def test_an_ingest_that_died_in_mid_write_resumes_without_loss_or_repeats(topic, lake):

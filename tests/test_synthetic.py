@@ -13,7 +13,8 @@ from tests.rows import START, values
 
 def test_the_same_seed_gives_the_same_messages(spark):
     first, again, other = (
-        values(generate_messages(spark, 50, START, "t", seed=seed), "msg_value") for seed in (1, 1, 2)
+        values(generate_messages(spark, 50, START, "t", seed=seed), "msg_value")
+        for seed in (1, 1, 2)
     )
     assert first == again != other
 

@@ -59,6 +59,14 @@ def test_an_overwrite_whose_query_fails_leaves_the_old_aggregate(table, rows):
     assert contents(table) == [("a", 1, 1)]
 
 
+def test_an_append_does_not_publish_the_tasks_that_a_killed_write_left_behind(table, rows):
+    finished_task = replace(table, path=f"{table.path}/_temporary/0/task_20250106_0001_m_000000")
+    finished_task.append(rows(("a", 1, 1)))
+    assert contents(table) == []
+    table.append(rows(("a", 1, 1)))
+    assert contents(table) == [("a", 1, 1)]
+
+
 def test_added_columns_are_readable_and_survive_a_rewrite(table, rows):
     table.append(rows(("a", 1, 1)))
     table.append(rows(("b", 1, 2)).withColumn("note", F.lit("new")))
@@ -80,9 +88,8 @@ def test_a_rewrite_that_stops_while_publishing_is_finished_later(table, rows, wh
     with crash_in_publish(table), pytest.raises(Crash):
         table.rewrite(table.read().withColumn("value", F.col("value") * 10), whole=whole)
     assert len(contents(table)) == 1
-    if whole:
-        with pytest.raises(UnfinishedRewrite):
-            table.append(rows(("c", 1, 3)))
+    with pytest.raises(UnfinishedRewrite):
+        table.append(rows(("c", 1, 3)))
 
     table.finish_rewrites()
     table.append(rows(("c", 1, 3)))
@@ -90,6 +97,16 @@ def test_a_rewrite_that_stops_while_publishing_is_finished_later(table, rows, wh
     assert contents(table) == [("a", 1, 10), ("b", 1, 20), ("c", 1, 3)]
 
 
+def test_other_partitions_take_appends_while_one_is_being_rewritten(table, rows):
+    table.append(rows(("a", 1, 1), ("b", 1, 2)))
+    with crash_in_publish(table), pytest.raises(Crash):
+        table.rewrite(table.read())
+    table.append(rows(("c", 2, 3)))
+    table.append_to_partition(None, rows(("d", None, 4)))
+    table.finish_rewrites()
+    assert contents(table) == [("a", 1, 1), ("b", 1, 2), ("c", 2, 3), ("d", None, 4)]
+
+
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -19,6 +19,7 @@ from assayline.cli.arguments import (
 from assayline.functions.clock import WATERMARK_MINUTES
 from assayline.jobs import gold, medallion, silver
 from assayline.jobs.validation import ValidationFailed, sample_events, validate
+from assayline.operators.expectations import EXAMPLES_PER_CHECK, SILVER_SUITE, failure_examples
 from assayline.operators.gate import ROW_RULES, STRICT_RULES
 from assayline.sources import lake
 from assayline.streaming import aggregates, checkouts, dedup, sales, validation, visits
@@ -75,6 +76,7 @@ def register(commands) -> None:
 
     parser = add_command(commands, "validate", _validate, "silver")
     parser.add_argument("--sample-fraction", type=float, default=1.0)
+    parser.add_argument("--examples", action="store_true", help="show what broke each check")
     parser.add_argument("--report-only", action="store_true", help="exit with 0 on failure too")
 
     parser = add_command(commands, "gold", _gold, "silver", "gold-sales", "gold-funnel")
@@ -145,7 +147,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check Silver, or a seeded sample of it, against its suite of expectations."""
     events = lake.silver_table(spark, args.silver_path).required().read()
-    validate(sample_events(events, args.sample_fraction), fail_on_error=not args.report_only)
+    sample = sample_events(events, args.sample_fraction)
+    report = validate(sample)
+    failed = [check for check in SILVER_SUITE if check.check_name in report.failed]
+    if failed and args.examples:
+        examples = failure_examples(sample, failed).orderBy("check_name", "place")
+        examples.show(len(failed) * EXAMPLES_PER_CHECK, truncate=40)
+    if failed and not args.report_only:
+        raise ValidationFailed(report)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -185,7 +194,9 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from a stream of Bronze or Silver."""
     source, layout, start = _LIVE_TABLES[args.table]
-    stream = source(spark, args.source_path).stream(maxBytesPerTrigger=args.max_bytes_per_batch)
+    stream = source(spark, args.source_path).stream_each_row_once(
+        args.checkpoint_path, maxBytesPerTrigger=args.max_bytes_per_batch
+    )
     query = start(stream, layout(spark, args.target_path), args.checkpoint_path, trigger(args))
     _await(spark, {args.table: query}, args)
 

@@ -28,8 +28,8 @@ def compact(
 
     ``only`` is a condition on the partition column; use it to spare a partition that is still
     being written. Files are merged without a shuffle, and each partition is a rewrite of its
-    own, so a stopped run keeps what it finished. A file stream over the table sees the merged
-    files as new input, so its outputs must tolerate repeats.
+    own, so a stopped run keeps what it finished. A stream over the table sees the merged
+    files as new input, unless it comes from ``Table.stream_each_row_once``.
     """
     table.finish_rewrites()
     layout = file_layout(table) if only is None else file_layout(table).where(only)

@@ -65,8 +65,6 @@ def merge(
             return MergeCounts(0, 0)
         searched = _days_to_search(silver, first_day, lookback_days)
         stored = narrow_to(silver.read(searched), bronze, EVENT_KEY, size)
-    elif bronze.isEmpty():
-        return MergeCounts(0, 0)
     return _insert_absent(valid_rows(bronze, rules), stored, silver.append)
 
 

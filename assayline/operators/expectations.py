@@ -20,6 +20,8 @@ from assayline.functions.measures import percentage
 from assayline.operators.ordered import top_per_group
 from assayline.schemas import EVENT_TYPES
 
+EXAMPLES_PER_CHECK = 20
+
 
 @dataclass(frozen=True)
 class Expectation(ABC):
@@ -208,7 +210,9 @@ def evaluate(table: DataFrame, suite: Sequence[Expectation], by: Sequence[str] =
     return verdicts(add_tallies(tallies, by), suite, by)
 
 
-def failure_examples(table: DataFrame, suite: Sequence[Expectation], limit: int = 20) -> DataFrame:
+def failure_examples(
+    table: DataFrame, suite: Sequence[Expectation], limit: int = EXAMPLES_PER_CHECK
+) -> DataFrame:
     """Each check's most frequent unexpected values; ties go to the lower value."""
 
     def examples(check: Expectation) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assayline.operators.skew import lookup, prepare_lookup
@@ -62,26 +62,23 @@ def page_rank(
 
     The scores are proportional to the solution of ``mass = 1 + damping * inflow``. If no mass
     moves by more than e in a step, each is within the fraction e of that solution, so the
-    stopping rule is a guarantee. Both inputs are read in every step and should be stored.
+    stopping rule is a guarantee.
     """
     spark = nodes.sparkSession
-    jumps = nodes.select("node", F.lit(1.0).alias("mass"))
-    with_mass = prepare_lookup(edges, jumps, ["node"])
+    # A loop that carries no mass keeps every node in each step, along with its previous mass.
+    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("chance"))
+    masses, spent = nodes.select("node", F.lit(1.0).alias("mass")), None
+    with_mass = prepare_lookup(materialize(edges.unionByName(loops)), masses, ["node"])
+    new_mass = (1 + damping * F.sum(F.col("chance") * F.col("mass"))).alias("mass")
+    previous = F.max(F.when(F.col("node") == F.col("target"), F.col("mass"))).alias("previous")
 
-    def terms(masses: DataFrame) -> DataFrame:
-        flow = damping * F.col("chance") * F.col("mass")
-        return with_mass(masses).select("target", flow).toDF("node", "mass").unionByName(jumps)
+    def step(masses: DataFrame, *columns: Column) -> DataFrame:
+        return with_mass(masses).groupBy(F.col("target").alias("node")).agg(*columns)
 
-    masses, spent = jumps, None
     while True:
         for _ in range(_RANK_STEPS_PER_PASS - 1):
-            masses = terms(masses).groupBy("node").agg(F.sum("mass").alias("mass"))
-        last_step = (
-            terms(masses)
-            .unionByName(masses.toDF("node", "previous"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("mass").alias("mass"), F.sum("previous").alias("previous"))
-        )
+            masses = step(masses, new_mass)
+        last_step = step(masses, new_mass, previous)
         change = F.col("mass") - F.col("previous")
         measured, folder = Observation(), scratch_folder(spark, "rank")
         masses = materialize(

@@ -46,7 +46,7 @@ def stream_funnel_sliding(spark: SparkSession, folder: str) -> DataFrame:
 def stream_user_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One current profile per user: activity, spending and latest device."""
     table = _follow_silver(spark, folder, aggregates.profiles_table, aggregates.start_profiles)
-    return table.read().drop(*table.partition_by)
+    return aggregates.read_profiles(table)
 
 
 def stream_user_visits(spark: SparkSession, folder: str) -> DataFrame:

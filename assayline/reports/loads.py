@@ -176,17 +176,14 @@ def dominant_ids(bronze: DataFrame, share: float = 0.0015) -> DataFrame:
         F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_KEYS})").alias(name)
         for name in _ID_COLUMNS
     ]
-    frequent = [
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {_TRACKED_KEYS}), {listed})")
-        .alias(name)
-        for name in _ID_COLUMNS
-    ]
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_KEYS}), {listed})"
     return (
         bronze.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(F.count("*").alias("rows"), *sketches)
-        .agg(F.sum("rows").alias("total_rows"), *frequent)
-        .unpivot("total_rows", list(_ID_COLUMNS), "column_name", "frequent")
+        .unpivot("rows", list(_ID_COLUMNS), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), F.expr(frequent).alias("frequent"))
         .select("column_name", F.inline("frequent"), "total_rows")
         .toDF("column_name", "key_value", "estimated_rows", "total_rows")
         .dropna(subset="key_value")

@@ -107,9 +107,7 @@ def navigation_rank(silver: DataFrame) -> DataFrame:
         .agg(F.sum("arrived").alias("moves_in"), F.sum("left").alias("moves_out"))
         .fillna(0)
     )
-    edges = materialize(
-        lookup(moves, products.drop("moves_in"), ["node"]).select(
-            "node", "target", (F.col("count") / F.col("moves_out")).alias("chance")
-        )
+    edges = lookup(moves, products.drop("moves_in"), ["node"]).select(
+        "node", "target", (F.col("count") / F.col("moves_out")).alias("chance")
     )
     return products.join(page_rank(products, edges), "node").withColumnRenamed("node", "product_id")

@@ -21,7 +21,7 @@ def silver_table(spark: SparkSession, path: str) -> Table:
 def quarantine_table(spark: SparkSession, path: str) -> Table:
     """The rejected rows with their reasons and raw payloads, by month of rejection."""
     schema = schemas.record(schemas.QUARANTINE, quarantined_month=schemas.DATE)
-    return Table(spark, path, schema, ("quarantined_month",))
+    return Table(spark, path, schema, ("quarantined_month",), rebalance=True)
 
 
 def sales_table(spark: SparkSession, path: str) -> Table:

@@ -1,18 +1,23 @@
-"""A read-only export of an event store: one Parquet file or folder per table."""
+"""Read-only access to an event store: an export with a Parquet file per table, or a lake."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from assayline import schemas
+from assayline.sources.lake import Lake
 from assayline.sources.table import Table
 
 
 class Snapshot:
-    """The tables in ``folder``, as they stood between two runs. Using a missing one raises."""
+    """The tables in ``folder``. Using a missing one raises.
+
+    Where the folder has no export of a layer, it is taken for the root of a lake.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._lake = Lake.under(spark, folder)
 
     @property
     def topic(self) -> Table:
@@ -22,22 +27,25 @@ class Snapshot:
     @property
     def bronze(self) -> Table:
         """The rows that were ingested but not processed yet."""
-        return self._table("bronze_events", schemas.BRONZE)
+        return self._table("bronze_events", schemas.BRONZE, self._lake.bronze)
 
     @property
     def silver(self) -> Table:
         """Silver as earlier runs left it."""
-        return self._table("silver_history", schemas.SILVER)
+        return self._table("silver_history", schemas.SILVER, self._lake.silver)
 
     @property
     def quarantine(self) -> Table:
         """The rejects of earlier runs."""
-        return self._table("quarantine_history", schemas.QUARANTINE)
+        return self._table("quarantine_history", schemas.QUARANTINE, self._lake.quarantine)
 
     @property
     def catalog(self) -> Table:
         """The products that events should name."""
         return self._table("product_catalog", schemas.CATALOG)
 
-    def _table(self, name: str, schema: StructType) -> Table:
-        return Table(self._spark, f"{self._folder}/{name}.parquet", schema).required()
+    def _table(self, name: str, schema: StructType, in_lake: Table | None = None) -> Table:
+        export = Table(self._spark, f"{self._folder}/{name}.parquet", schema)
+        if in_lake and not export.exists() and in_lake.exists():
+            return in_lake
+        return export.required()

@@ -1,5 +1,6 @@
 """The few file system calls the jobs need, on any store that Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds by the store's own clock."""
+    store, location = _locate(spark, path)
+    return store.getFileStatus(location).getModificationTime()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     store, location = _locate(spark, path)
@@ -40,6 +47,20 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    spark._jvm.org.apache.hadoop.fs.FileUtil.write(*_locate(spark, path), text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; None if it is absent."""
+    store, location = _locate(spark, path)
+    if not store.exists(location):
+        return None
+    with closing(store.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it is absent."""
     store, location = _locate(spark, path)

@@ -24,6 +24,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The columns of Spark's binary file source.
 _BINARY_FILE = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
+# How the name of a data file starts if its rows were in the table before.
+_REWRITTEN = "rewritten"
+
 # Half the size of Spark's default codec on event data, at the same speed.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
@@ -41,7 +44,7 @@ class Table:
     """A table at ``path``. Every write returns the number of rows written.
 
     With ``rebalance``, rows are regrouped by partition before a write. That costs a shuffle
-    and suits aggregates, where each task would otherwise leave a tiny file in every partition.
+    and suits sparse rows, where each task would otherwise leave a tiny file in every partition.
     """
 
     spark: SparkSession
@@ -93,6 +96,8 @@ class Table:
         """One row per data file, with its partition values and ``length``. None is opened."""
         keys = StructType([self.schema[name] for name in self.partition_by])
         listing = replace(self, schema=record(_BINARY_FILE, keys), format="binaryFile")
+        if self.partition_by and not self.partitions():
+            partitions = []
         return listing.read(partitions).select(*self.partition_by, "length")
 
     def stream(self, **options) -> DataFrame:
@@ -106,6 +111,19 @@ class Table:
             storage.make_folder(self.spark, self.path)
         return self._stream(self.path, **options)
 
+    def stream_each_row_once(self, checkpoint: str, **options) -> DataFrame:
+        """Like ``stream``, for jobs that would count a row again if compaction moved it.
+
+        Files rewritten since ``checkpoint`` was first used are skipped, so compaction must
+        spare the partitions that the stream has yet to read.
+        """
+        first_use = f"{checkpoint}/first_used"
+        storage.touch(self.spark, first_use)
+        since = F.timestamp_millis(F.lit(storage.modified_ms(self.spark, first_use)))
+        rewritten = F.col("_metadata.file_name").startswith(_REWRITTEN)
+        recent = F.col("_metadata.file_modification_time") > since
+        return self.stream(**options).where(~(rewritten & recent))
+
     def stream_partition(self, value) -> DataFrame:
         """One partition as a stream. One checkpoint can be taken from partition to partition."""
         folder = _as_pattern(self._folder(value))
@@ -170,7 +188,7 @@ class Table:
     def _publish(self, stage: Stage, schema: StructType) -> None:
         staged = replace(self, path=stage.path, schema=schema).read()
         scope = "static" if stage.whole else "dynamic"
-        replace(self, rebalance=False)._save(staged, "overwrite", scope)
+        replace(self, rebalance=False)._save(staged, "overwrite", scope, _REWRITTEN)
 
     def _refuse_if_being_replaced(self, rows: DataFrame) -> None:
         for stage in pending_stages(self.spark, self.path):
@@ -205,19 +223,18 @@ class Table:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*columns).limit(0)
 
-    def _save(self, rows: DataFrame, mode: str, scope: str = "static") -> int:
+    def _save(self, rows: DataFrame, mode: str, scope: str = "static", prefix: str = "part") -> int:
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            self.path,
-            format=self.format,
-            mode=mode,
-            partitionBy=list(self.partition_by),
-            partitionOverwriteMode=scope,
+        options = {
             **_COMPRESSION,
-            **{_ATTEMPT_ID: randbits(31)},
-        )
+            _ATTEMPT_ID: randbits(31),
+            "mapreduce.output.basename": prefix,
+            "partitionOverwriteMode": scope,
+        }
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.save(self.path, self.format, mode, list(self.partition_by), **options)
         return written.get["rows"]
 
 

@@ -5,20 +5,17 @@ each batch hands over the new totals of the keys it changed. Writing totals, not
 makes a retried batch harmless.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.functions.clock import MIN_EVENT_MS, date_of_ms, event_ms, event_time, has_event_time
 from assayline.functions.measures import conversion_rate, finite_amount, is_purchase, step_counts
-from assayline.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
+from assayline.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from assayline.sources.table import Table
+from assayline.streaming.batches import batch_table, current_rows, upsert_batch
 from assayline.streaming.runner import start
 
-PROFILE_BUCKETS = 32
-
 
 def sliding_funnel_table(spark: SparkSession, path: str) -> Table:
     """The funnel per device and one-hour window, by the month in which the window starts."""
@@ -59,12 +56,15 @@ def start_sliding_funnel(
     silver: DataFrame, funnel: Table, checkpoint: str, trigger_seconds: float | None
 ) -> StreamingQuery:
     """Keep ``funnel`` current, windows that are still open included."""
-    keys = ["window_start", "device"]
-    return _start_upserts(sliding_funnel(silver), funnel, keys, checkpoint, trigger_seconds)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        funnel.upsert(changed, ["window_start", "device"])
+
+    return start(sliding_funnel(silver), handle, checkpoint, trigger_seconds, output_mode="update")
 
 
 def profiles_table(spark: SparkSession, path: str) -> Table:
-    """One row per user, by a hash bucket of the user id."""
+    """The users' profiles, by the micro-batch that wrote them. Read it with ``read_profiles``."""
     schema = record(
         user_id=STRING,
         event_count=LONG,
@@ -74,9 +74,13 @@ def profiles_table(spark: SparkSession, path: str) -> Table:
         last_ts=LONG,
         last_device=STRING,
         last_country=STRING,
-        bucket=INT,
     )
-    return Table(spark, path, schema, ("bucket",), rebalance=True)
+    return batch_table(spark, path, schema)
+
+
+def read_profiles(profiles: Table) -> DataFrame:
+    """Each user's current profile."""
+    return current_rows(profiles, ["user_id"])
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
@@ -96,7 +100,6 @@ def user_profiles(events: DataFrame) -> DataFrame:
                 "last_ts": F.col("latest.event_ts"),
                 "last_device": F.col("latest.device"),
                 "last_country": F.col("latest.country"),
-                "bucket": F.pmod(F.hash("user_id"), F.lit(PROFILE_BUCKETS)),
             }
         )
         .drop("latest")
@@ -107,17 +110,8 @@ def start_profiles(
     silver: DataFrame, profiles: Table, checkpoint: str, trigger_seconds: float | None
 ) -> StreamingQuery:
     """Keep ``profiles`` current. An older event that arrives later never counts as the latest."""
-    return _start_upserts(user_profiles(silver), profiles, ["user_id"], checkpoint, trigger_seconds)
 
-
-def _start_upserts(
-    totals: DataFrame,
-    table: Table,
-    keys: Sequence[str],
-    checkpoint: str,
-    trigger_seconds: float | None,
-) -> StreamingQuery:
     def handle(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, keys)
+        upsert_batch(profiles, changed, ["user_id"], batch_id)
 
-    return start(totals, handle, checkpoint, trigger_seconds, output_mode="update")
+    return start(user_profiles(silver), handle, checkpoint, trigger_seconds, output_mode="update")

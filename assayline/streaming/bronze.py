@@ -10,8 +10,10 @@ from assayline.operators.dedup import absent_from, narrow_to
 from assayline.operators.parsing import bronze_rows
 from assayline.schemas import INT, LONG, POSITION, record
 from assayline.sources import storage
+from assayline.sources.scratch import cached
 from assayline.sources.table import Table
-from assayline.streaming.runner import AppendOnce, start
+from assayline.streaming.appends import AppendOnce
+from assayline.streaming.runner import start
 
 INGEST_TRIGGER_SECONDS = 10
 
@@ -30,16 +32,19 @@ def start_ingest(
     from its start, and exactly the messages that Bronze already holds are skipped.
     """
     held = _offsets_held_at_first_start(bronze, checkpoint)
-    append = AppendOnce(bronze, "bronze_load_ts")
+    append = AppendOnce(bronze, "bronze_load_ts", checkpoint)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _without_stored(batch, bronze, held) if held else batch
-        append(bronze_rows(fresh, F.col("loaded_at")))
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        append(bronze_rows(batch, F.col("loaded_at")), batch_id)
+
+    def recover(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            ingest(_without_stored(batch, bronze, held), batch_id)
 
     stamped = messages.select(
         "msg_value", *_MESSAGE_POSITION, "msg_timestamp", F.current_timestamp().alias("loaded_at")
     )
-    return start(stamped, handle, checkpoint, trigger_seconds)
+    return start(stamped, recover if held else ingest, checkpoint, trigger_seconds)
 
 
 def _offsets_held_at_first_start(bronze: Table, checkpoint: str) -> dict[int, int]:

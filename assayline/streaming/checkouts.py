@@ -12,6 +12,7 @@ from assayline.functions.measures import is_cart, is_purchase
 from assayline.operators.dedup import narrow_to
 from assayline.schemas import LONG, STRING, record
 from assayline.sources.table import Table
+from assayline.streaming.batches import batch_table, write_batch
 from assayline.streaming.journal import file_batch
 from assayline.streaming.runner import start
 
@@ -28,9 +29,8 @@ def checkouts_table(spark: SparkSession, path: str) -> Table:
         session_id=STRING,
         product_id=STRING,
         lag_ms=LONG,
-        batch_id=LONG,
     )
-    return Table(spark, path, schema, ("batch_id",))
+    return batch_table(spark, path, schema)
 
 
 def match_checkouts(carts: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def start_checkouts(
         pairs = match_checkouts(
             new.where(is_cart()), new.unionByName(old).where(is_purchase())
         ).unionByName(match_checkouts(old.where(is_cart()), new.where(is_purchase())))
-        checkouts.replace_partitions(pairs.withColumn("batch_id", F.lit(batch_id)))
+        write_batch(checkouts, pairs, batch_id)
 
     steps = (
         silver.where((is_cart() | is_purchase()) & has_event_time())

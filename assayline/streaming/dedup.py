@@ -6,14 +6,17 @@ consecutive offsets in one topic partition: it bounds the rows of any id, and si
 keyed by user, it usually holds both an event and its prompt re-send.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.functions.clock import WATERMARK_MINUTES, watermark_clock
 from assayline.functions.integers import floor_div
-from assayline.schemas import BRONZE, LONG, record
+from assayline.schemas import BRONZE
 from assayline.sources.table import Table
+from assayline.streaming.batches import batch_table, write_batch
 from assayline.streaming.runner import start
 
 LANE_OFFSETS = 65_536
@@ -41,7 +44,7 @@ def drop_resends(events: DataFrame, watermark_minutes: int = WATERMARK_MINUTES)
 
 def deduplicated_table(spark: SparkSession, path: str) -> Table:
     """The Bronze rows that ``start_dedup`` let through, by micro-batch."""
-    return Table(spark, path, record(BRONZE, batch_id=LONG), ("batch_id",))
+    return batch_table(spark, path, BRONZE)
 
 
 def start_dedup(
@@ -52,9 +55,5 @@ def start_dedup(
     watermark_minutes: int = WATERMARK_MINUTES,
 ) -> StreamingQuery:
     """Append each event id's first row to ``output``, without ever reading that table."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        output.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-
-    identified = bronze.where(F.col("event_id").isNotNull())
-    return start(drop_resends(identified, watermark_minutes), handle, checkpoint, trigger_seconds)
+    firsts = drop_resends(bronze.where(F.col("event_id").isNotNull()), watermark_minutes)
+    return start(firsts, partial(write_batch, output), checkpoint, trigger_seconds)

@@ -1,14 +1,11 @@
-"""Starting and watching streaming queries, and appending their batches exactly once."""
+"""Starting and watching streaming queries."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.session import temporary_settings
-from assayline.sources.table import Table
 
 # In place of a trigger interval: process what the source holds now, then stop.
 DRAIN = None
@@ -63,32 +60,3 @@ def supervise(*queries: StreamingQuery, on_poll: Callable[[], None] = lambda: No
     finally:
         for query in queries:
             query.stop()
-
-
-class AppendOnce:
-    """Appends one run's micro-batches to a table so that a repeated batch adds no row twice.
-
-    ``stamp`` names a column filled by ``current_timestamp()`` in the streaming plan. Spark keeps
-    that time in the checkpoint, so it identifies a batch's rows across attempts. It must also
-    decide the table partition. Only the first batch of a run can be a repeat; later ones are
-    appended without reading the table.
-    """
-
-    def __init__(self, table: Table, stamp: str):
-        self._table = table
-        self._stamp = stamp
-        self._may_be_repeat = table.exists()
-
-    def __call__(self, batch: DataFrame) -> int:
-        first = batch.select(*self._table.partition_by, F.unix_micros(self._stamp)).first()
-        if first is None:
-            return 0
-        if self._may_be_repeat:
-            partition, micros = first
-            stored = replace(self._table, schema=batch.schema).read([partition])
-            written = stored.where(F.col(self._stamp) == F.timestamp_micros(F.lit(micros)))
-            if not written.isEmpty():
-                batch = batch.exceptAll(written)
-        appended = self._table.append(batch)
-        self._may_be_repeat = False
-        return appended

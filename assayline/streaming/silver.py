@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from enum import StrEnum
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +21,11 @@ from assayline.functions.integers import floor_div
 from assayline.jobs.quarantine import append_new, rejects
 from assayline.jobs.silver import merge
 from assayline.operators.gate import ROW_RULES, Rule, any_broken, valid_rows
+from assayline.sources.scratch import cached
 from assayline.sources.table import Table
+from assayline.streaming.appends import AppendOnce
 from assayline.streaming.dedup import drop_nearby_resends
-from assayline.streaming.runner import AppendOnce, start
+from assayline.streaming.runner import start
 
 log = logging.getLogger(__name__)
 
@@ -83,13 +85,15 @@ def start_silver(
     """
     if late_events == LateEvents.QUARANTINE:
         rules = (*rules, lateness_rule(rules, watermark_minutes))
-    if late_events == LateEvents.DROP:
+    events, stateful = bronze, late_events == LateEvents.DROP
+    if stateful:
         events = _shuffled_by_id(drop_nearby_resends(valid_rows(bronze, rules), watermark_minutes))
-    else:
-        events = bronze
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = merge(batch.withColumnRenamed("_id", "event_id"), silver, rules, lookback_days)
+        batch = batch.withColumnRenamed("_id", "event_id")
+        rereads_source = not stateful and silver.exists()
+        with cached(batch) if rereads_source else nullcontext():
+            counts = merge(batch, silver, rules, lookback_days)
         log.info("Silver batch %d finished: %s", batch_id, counts)
 
     merging = start(events, merge_batch, f"{checkpoints}/silver", trigger_seconds)
@@ -116,12 +120,14 @@ def start_quarantine(
     Every rejected row is stored once. With ``once_per_message``, only messages that Quarantine
     lacks are, which also holds when Bronze files are read again after a compaction.
     """
-    if once_per_message:
-        append = partial(append_new, quarantine=quarantine)
-    else:
-        append = AppendOnce(quarantine, "quarantined_ts")
+
+    def append_absent(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, quarantine)
+
+    append_each = AppendOnce(quarantine, "quarantined_ts", checkpoint)
+    handle = append_absent if once_per_message else append_each
     rejected = rejects(bronze, rules).withColumn("event_time", event_time())
-    return start(rejected, lambda batch, _: append(batch), checkpoint, trigger_seconds)
+    return start(rejected, handle, checkpoint, trigger_seconds)
 
 
 def _shuffled_by_id(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from assayline.operators.dedup import narrow_to
 from assayline.operators.expectations import SILVER_SUITE, Expectation, RowExpectation, Unique
 from assayline.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
 from assayline.sources.table import Table
+from assayline.streaming.batches import batch_table, stored_batches, write_batch
 from assayline.streaming.runner import start
 
 
@@ -26,9 +27,8 @@ def verdicts_table(spark: SparkSession, path: str) -> Table:
         unexpected_percent=DOUBLE,
         success=BOOLEAN,
         suite_passed=BOOLEAN,
-        batch_id=LONG,
     )
-    return Table(spark, path, schema, ("batch_id",))
+    return batch_table(spark, path, schema)
 
 
 def start_validation(
@@ -56,10 +56,10 @@ def start_validation(
             tallies.append(added.toDF(expectations.unexpected_column(index)))
 
         counts = record(**{name: LONG for tally in tallies for name in tally.columns})
-        totals = _batch_table(batch.sparkSession, f"{checkpoint}/totals", counts)
+        totals = batch_table(batch.sparkSession, f"{checkpoint}/totals", counts)
         before = totals.read([batch_id - 1]).drop("batch_id")
-        _put(totals, expectations.add_tallies([before, *tallies]), batch_id)
-        _put(verdicts, expectations.verdicts(totals.read([batch_id]), suite), batch_id)
+        write_batch(totals, expectations.add_tallies([before, *tallies]), batch_id)
+        write_batch(verdicts, expectations.verdicts(totals.read([batch_id]), suite), batch_id)
 
     checked = dict.fromkeys(name for check in suite for name in check.columns)
     return start(stream.select(*checked), handle, checkpoint, trigger_seconds)
@@ -67,15 +67,14 @@ def start_validation(
 
 def latest_verdicts(verdicts: Table) -> DataFrame:
     """The results after the most recent batch."""
-    batches = sorted(map(int, verdicts.partitions()))
-    return verdicts.read(batches[-1:])
+    return verdicts.read(stored_batches(verdicts)[-1:])
 
 
 def _newly_repeated(batch: DataFrame, check: Unique, path: str, batch_id: int) -> DataFrame:
     """Per key, the rows that this batch makes unexpected, an earlier single row included."""
     counts = batch.where(check.present(batch)).groupBy(*check.columns).count()
-    seen = _batch_table(batch.sparkSession, path, counts.schema)
-    size = _put(seen, counts, batch_id)
+    seen = batch_table(batch.sparkSession, path, counts.schema)
+    size = write_batch(seen, counts, batch_id)
 
     def repeated(rows: Column) -> Column:
         return F.when(rows > 1, rows).otherwise(0)
@@ -87,11 +86,3 @@ def _newly_repeated(batch: DataFrame, check: Unique, path: str, batch_id: int) -
         .agg((repeated(F.sum("count")) - repeated(earlier)).alias("added"))
         .select("added")
     )
-
-
-def _batch_table(spark: SparkSession, path: str, columns) -> Table:
-    return Table(spark, path, record(columns, batch_id=LONG), ("batch_id",))
-
-
-def _put(table: Table, rows: DataFrame, batch_id: int) -> int:
-    return table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))

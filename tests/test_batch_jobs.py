@@ -1,6 +1,7 @@
 """The batch jobs: what they store, and that running them again is safe."""
 
 import math
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -58,6 +59,36 @@ def test_a_load_that_died_in_mid_write_is_completed_by_a_rerun(spark, lake, at_a
     assert values(lake.silver.read(), "event_id") == ["a", "b", "c"]
 
 
+def test_an_empty_load_is_harmless(spark, lake):
+    for _ in range(2):
+        assert silver.load(lake.bronze.read(), lake.silver, lake.quarantine) == LoadCounts(0, 0, 0)
+    assert lake.silver.read().isEmpty() and not compact(lake.silver)
+
+
+def test_a_load_of_nothing_but_rejects_inserts_nothing(spark, lake):
+    bronze = frame(spark, [event(None)])
+    for _ in range(2):
+        assert silver.load(bronze, lake.silver, lake.quarantine) == LoadCounts(0, 0, 1)
+    assert lake.silver.read().isEmpty()
+
+
+@pytest.mark.parametrize(("lookback_days", "inserted"), [(None, 0), (3, 0), (2, 1)])
+def test_a_merge_searches_only_as_far_back_as_it_is_told(spark, lake, lookback_days, inserted):
+    silver.merge(frame(spark, [event("a")]), lake.silver)
+    resent = frame(spark, [event("a", ingest_date=DAY_ONE + timedelta(days=3))])
+    assert silver.merge(resent, lake.silver, lookback_days=lookback_days).inserted == inserted
+
+
+def test_a_backfill_that_lost_an_early_day_ends_as_if_it_had_not(spark, lake):
+    bronze = frame(spark, [*BRONZE_ROWS, event("b", 0, ingest_date=DAY_TWO)])
+    first_day = replace(lake.silver, path=f"{lake.silver.path}/ingest_date={DAY_ONE}")
+    with crash_in_write(first_day, after_rows=0), pytest.raises(Crash):
+        silver.backfill(bronze, lake.silver, lake.quarantine, [DAY_ONE, DAY_TWO])
+    assert values(lake.silver.read(), "kafka_offset") == [5]
+    silver.backfill(bronze, lake.silver, lake.quarantine, [DAY_ONE, DAY_TWO])
+    assert values(lake.silver.read(), "kafka_offset") == [2, 4, 5]
+
+
 def test_in_a_backfill_an_earlier_day_beats_a_lower_offset(spark, lake):
     bronze = frame(spark, [*BRONZE_ROWS, event("b", 0, ingest_date=DAY_TWO)])
     merges = silver.backfill(bronze, lake.silver, lake.quarantine, [DAY_TWO, DAY_ONE])

@@ -65,10 +65,12 @@ def test_events_travel_from_the_generator_to_gold(spark, run, lake, tmp_path):
     assert stored("export").count() == sum(values(stored("users"), "event_count")) == events.count()
 
 
-def test_a_failed_validation_exits_with_1_unless_only_reporting(spark, run, lake):
+def test_a_failed_validation_exits_with_1_unless_only_reporting(spark, run, lake, capsys):
     lake.silver.append(frame(spark, [event(event_ts=None)], SILVER))
     lake.bronze.append(frame(spark, [event("b")]))
     assert run("validate", silver=lake.silver.path) == 1
+    assert run("validate", "--examples", silver=lake.silver.path) == 1
+    assert "event_ts_not_null" in capsys.readouterr().out
     assert run("validate", "--report-only", "--sample-fraction=0.99", silver=lake.silver.path) == 0
     assert run("run", lake=lake.bronze.path.removesuffix("/bronze")) == 1
     assert not lake.sales.exists()
@@ -88,3 +90,10 @@ def test_streaming_needs_a_checkpoint(run):
 def test_a_ready_made_query_is_shown_by_name(run, data_dir, capsys):
     assert run("query", "funnel_rate_averages", snapshot=f"{data_dir}/sf0.001") == 0
     assert "avg_view_to_cart_rate" in capsys.readouterr().out
+
+
+def test_a_ready_made_query_also_reads_a_lake(spark, run, lake, tmp_path):
+    lake.bronze.append(frame(spark, [event(offset=3), event(offset=9)]))
+    root, output = lake.bronze.path.removesuffix("/bronze"), str(tmp_path / "gaps")
+    assert run("query", "offset_gap_audit", snapshot=root, output=output) == 0
+    assert values(spark.read.parquet(output), "gap_start", "gap_end") == [(4, 8)]

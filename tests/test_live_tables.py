@@ -4,14 +4,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from assayline.jobs.compaction import compact
 from assayline.plans import live_sql, quality_sql
 from assayline.plans.live import stream_progress_log
+from assayline.schemas import SILVER
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table
-from assayline.streaming import aggregates, checkouts, sales, validation, visits
+from assayline.streaming import aggregates, batches, checkouts, sales, validation, visits
 from assayline.streaming.runner import DRAIN, supervise
 from tests.compare import assert_matches_sql
 from tests.faults import crash_in_write
+from tests.rows import event, frame, values
 
 
 def deliver_with_a_crash(source: Table, inbox: Table, target: Table, start, checkpoint) -> None:
@@ -41,16 +44,55 @@ def follow(spark, tmp_path):
     [
         (sales.hourly_sales_table, sales.start_hourly_sales, live_sql.HOURLY_SALES),
         (aggregates.sliding_funnel_table, aggregates.start_sliding_funnel, live_sql.SLIDING_FUNNEL),
-        (aggregates.profiles_table, aggregates.start_profiles, live_sql.USER_PROFILES),
         (checkouts.checkouts_table, checkouts.start_checkouts, live_sql.CHECKOUTS),
     ],
-    ids=["sales", "funnel", "profiles", "checkouts"],
+    ids=["sales", "funnel", "checkouts"],
 )
 def test_table_follows_silver(spark, awkward_dir, follow, define_table, start, sql):
     table = follow(Snapshot(spark, awkward_dir).silver, define_table, start)
     assert_matches_sql(table.read().drop(*table.partition_by), sql, awkward_dir)
 
 
+@pytest.mark.parametrize(("fold_after", "stored"), [(1, [1, 2]), (100, [0, 1, 2])])
+def test_profiles_follow_silver(spark, awkward_dir, follow, monkeypatch, fold_after, stored):
+    monkeypatch.setattr(batches, "BATCHES_BETWEEN_FOLDS", fold_after)
+    silver = Snapshot(spark, awkward_dir).silver
+    table = follow(silver, aggregates.profiles_table, aggregates.start_profiles)
+    assert batches.stored_batches(table) == stored
+    assert_matches_sql(aggregates.read_profiles(table), live_sql.USER_PROFILES, awkward_dir)
+
+
+def test_compaction_makes_a_live_table_neither_miss_nor_recount_rows(spark, lake, tmp_path):
+    profiles = aggregates.profiles_table(spark, str(tmp_path / "profiles"))
+
+    def events_counted() -> list[int]:
+        silver = lake.silver.stream_each_row_once(lake.checkpoints)
+        supervise(aggregates.start_profiles(silver, profiles, lake.checkpoints, DRAIN))
+        return values(aggregates.read_profiles(profiles), "event_count")
+
+    def load(*event_ids: str) -> None:
+        for event_id in event_ids:
+            lake.silver.append(frame(spark, [event(event_id)], SILVER))
+
+    load("a", "b")
+    assert compact(lake.silver)
+    load("c")
+    assert events_counted() == [3]
+    assert compact(lake.silver)
+    load("d")
+    assert events_counted() == [4]
+
+
+def test_a_new_checkpoint_is_refused_a_table_with_later_batches(spark, tmp_path):
+    rows = spark.range(1)
+    table = batches.batch_table(spark, str(tmp_path / "table"), rows.schema)
+    for batch_id in (0, 0, 1):
+        batches.write_batch(table, rows, batch_id)
+    with pytest.raises(batches.ForeignCheckpoint):
+        batches.write_batch(table, rows, 0)
+    assert table.read().count() == 2
+
+
 def test_late_events_join_visits(spark, awkward_dir, follow):
     table = follow(Snapshot(spark, awkward_dir).silver, visits.visits_table, visits.start_visits)
     assert_matches_sql(visits.read_visits(table), live_sql.USER_VISITS, awkward_dir)

@@ -95,3 +95,15 @@ def test_member_report_counts_a_repeated_name_once_and_an_empty_object_not_at_al
         ("object", "", 1),
         ("unreadable", None, 2),
     ]
+
+
+def test_member_report_tells_quoted_values_from_others_despite_escapes(spark):
+    texts = [json.dumps({'say "hi" ': "1", "path": "\\", "n": 1}), '{" n": "[1]", "n": ""}']
+    messages = frame(spark, [message(text, n) for n, text in enumerate(texts)], MESSAGE)
+    assert values(payload_members(messages), "field_name", "json_type") == [
+        (" n", "string"),
+        ("n", "number"),
+        ("n", "string"),
+        ("path", "string"),
+        ('say "hi" ', "string"),
+    ]

@@ -1,6 +1,7 @@
 """The Bronze and Silver streams across restarts, crashes and lost checkpoints."""
 
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 from assayline.jobs import medallion, silver
 from assayline.jobs.compaction import compact
 from assayline.schemas import MESSAGE
-from assayline.sources.topic import folder_stream, message_table
+from assayline.sources.topic import broker_options, folder_stream, message_table
 from assayline.streaming.bronze import start_ingest
+from assayline.streaming.catchup import drain_day_by_day
 from assayline.streaming.dedup import deduplicated_table, start_dedup
 from assayline.streaming.progress import progress_table, supervise_and_log
 from assayline.streaming.runner import DRAIN, supervise
 from assayline.streaming.silver import LateEvents, start_silver
 from tests.faults import crash_in_write
-from tests.rows import at, event, frame, message, values
+from tests.rows import DAY_ONE, at, event, frame, message, values
 
 
 @pytest.fixture
@@ -43,6 +45,17 @@ def silver_streams(lake, *arrivals: dict, checkpoints: str = "", trigger=DRAIN,
     return start_silver(bronze, lake.silver, lake.quarantine, folder, trigger, **options)
 
 
+def test_a_broker_is_read_from_the_start_in_even_parts_despite_expired_offsets():
+    assert broker_options("hosts", "shop", tasks=64, max_messages_per_batch=1000) == {
+        "kafka.bootstrap.servers": "hosts",
+        "subscribe": "shop",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "minPartitions": "64",
+        "maxOffsetsPerTrigger": "1000",
+    }
+
+
 def test_an_ingest_that_died_in_mid_write_resumes_without_loss_or_repeats(topic, lake):
     send(topic, 0, 1, 2)
     send(topic, 7, name="another topic")
@@ -108,6 +121,24 @@ def test_silver_keeps_out_repeats_whose_state_has_expired_and_logs_late_rows(spa
     ]
 
 
+def test_a_stream_catches_up_day_by_day_and_then_follows_the_table(spark, lake):
+    def loaded_on(day: int, event_id: str | None, **changes) -> dict:
+        when = {"ingest_date": DAY_ONE + timedelta(days=day), "event_ts": at(days=day)}
+        return event(event_id, **when | changes)
+
+    late = loaded_on(1, "late", event_ts=at(days=-1))
+    lake.bronze.append(frame(spark, [loaded_on(1, "b"), late]))
+    lake.bronze.append(frame(spark, [loaded_on(0, "a"), loaded_on(0, None)]))
+    watermarks = drain_day_by_day(
+        lake.bronze,
+        lambda day: start_silver(day, lake.silver, lake.quarantine, lake.checkpoints, DRAIN),
+    )
+    assert list(watermarks.values()) == ["1970-01-01T00:00:00.000Z", "2025-01-05T23:00:00.000Z"]
+    supervise(*silver_streams(lake, loaded_on(2, "c")))
+    assert values(lake.silver.read(), "event_id") == ["a", "b", "c"]
+    assert lake.quarantine.read().count() == 1
+
+
 def test_replaying_bronze_with_a_new_checkpoint_changes_no_silver_row(lake):
     supervise(*silver_streams(lake, event("a", 1), event("a", 2), event("b", 3, event_ts=None)))
     stored = values(lake.silver.read(), "*")

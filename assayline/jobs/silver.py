@@ -6,7 +6,7 @@ load can be run again, also after it stopped in the middle of a write.
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from assayline.jobs.quarantine import append_all, append_new, rejects
 from assayline.operators.dedup import absent_from, earliest_copies, narrow_to
 from assayline.operators.gate import ROW_RULES, Rule, valid_rows
-from assayline.session import concurrently
+from assayline.operators.skew import never_broadcast
+from assayline.session import concurrently, shuffle_partitions
 from assayline.sources.scratch import materialize
 from assayline.sources.table import Table
 
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 EVENT_KEY = ["event_id"]
 BACKFILL_DAYS_AT_ONCE = 4
+MAX_SMALL_FILES_PER_DAY = 256
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ def load(
     merged, quarantined = concurrently(
         silver.spark,
         [
-            lambda: merge(bronze, silver, rules, lookback_days),
+            lambda: merge(bronze, _with_few_files(silver, bronze), rules, lookback_days),
             lambda: append(rejects(bronze, rules), quarantine),
         ],
     )
@@ -136,9 +138,23 @@ def _insert_absent(
     if stored is not None:
         events = absent_from(events, stored, EVENT_KEY)
     inserted = append(with_load_time(events))
+    if inserted == 0:
+        # Spark prunes a plan that turns out empty, and the observation may have gone with it.
+        return MergeCounts(valid.select(EVENT_KEY).distinct().count(), 0)
     return MergeCounts(clean.get["rows"], inserted)
 
 
+def _with_few_files(silver: Table, bronze: DataFrame) -> Table:
+    """Silver, set to regroup rows by load day if merging ``bronze`` would litter it with files.
+
+    After the shuffle by id, every task writes a file into every day. With many tasks and more
+    than the two days around a midnight, a second shuffle costs less than those files would.
+    """
+    if shuffle_partitions(silver.spark) <= MAX_SMALL_FILES_PER_DAY:
+        return silver
+    return replace(silver, rebalance=bronze.select("ingest_date").distinct().count() > 2)
+
+
 def _days_to_search(silver: Table, first_day: date, lookback_days: int | None) -> list[str] | None:
     if lookback_days is None:
         return None
@@ -148,11 +164,12 @@ def _days_to_search(silver: Table, first_day: date, lookback_days: int | None) -
 
 def _taken_ids(valid: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids that load days from ``taken_from`` to ``last_day`` bring but must not insert."""
+    stored_ids = stored.select("event_id", F.lit(True).alias("stored"))
     taken_from = F.when(F.col("stored"), F.col("first_day")).otherwise(F.date_add("first_day", 1))
     return (
         valid.groupBy("event_id")
         .agg(F.min("ingest_date").alias("first_day"), F.max("ingest_date").alias("last_day"))
-        .join(stored.select("event_id", F.lit(True).alias("stored")), "event_id", "left")
+        .join(never_broadcast(stored_ids), "event_id", "left")
         .select("event_id", taken_from.alias("taken_from"), "last_day")
         .where(F.col("taken_from") <= F.col("last_day"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.measures import is_cart, is_purchase
 from assayline.operators.ordered import running, top_per_group
-from assayline.operators.skew import lookup
+from assayline.operators.skew import lookup, never_broadcast
 from assayline.sources.scratch import materialize
 
 # How much interest in a product each funnel step shows; any other event counts 1.
@@ -37,7 +37,7 @@ def recommend(events: DataFrame, limit: int = 10) -> DataFrame:
     products = materialize(
         seen.groupBy("product_id")
         .agg(F.sum("interest").alias("popularity"))
-        .join(_usual_categories(named), "product_id")
+        .join(never_broadcast(_usual_categories(named)), "product_id")
     )
     tastes = (
         lookup(seen, products.select("product_id", "category"), ["product_id"])
@@ -57,7 +57,7 @@ def recommend(events: DataFrame, limit: int = 10) -> DataFrame:
         lookup(slots, materialize(_ranked_shelves(products)), ["shelf", "rank"])
         .groupBy("user_id", "product_id")
         .agg(F.max(score).alias("score"))
-        .join(seen, ["user_id", "product_id"], "left_anti")
+        .join(never_broadcast(seen), ["user_id", "product_id"], "left_anti")
     )
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], limit)
     return best.select("user_id", "place", "product_id", "score")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.operators.ordered import top_per_group
+from assayline.operators.skew import never_broadcast
 from assayline.schemas import POSITION
 
 # Keys travel as 8-byte hashes, so this count bounds a broadcast to about 64 MB in memory.
@@ -47,4 +48,5 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str], size: in
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key ``stored`` lacks. Only the key columns of ``stored`` are read."""
-    return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    stored_keys = never_broadcast(stored.select(*keys))
+    return rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)

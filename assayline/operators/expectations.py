@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from assayline.functions.measures import percentage
+from assayline.operators.dedup import absent_from
 from assayline.operators.ordered import top_per_group
 from assayline.schemas import EVENT_TYPES
 
@@ -133,7 +134,7 @@ class ExistsIn(Expectation):
     def offenders(self, table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         keys = dict.fromkeys([*by, *self.columns])
         used = table.where(self.present(table)).groupBy(*keys).count()
-        return used.join(self.targets.toDF(*self.columns).distinct(), self.columns, "left_anti")
+        return absent_from(used, self.targets.toDF(*self.columns).distinct(), self.columns)
 
 
 # What Silver must satisfy before Gold may be built from it.

@@ -43,6 +43,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that the join shuffles it.
+
+    Left alone, Spark judges a few columns by a share of the compressed file size, and would
+    broadcast millions of ids that take twenty times as much in memory.
+    """
+    return table.hint("merge")
+
+
 def prepare_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
@@ -56,14 +65,14 @@ def prepare_lookup(
         return lambda other: rows.join(F.broadcast(other), keys, how)
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return lambda other: rows.join(other.hint("merge"), keys, how)
+        return lambda other: rows.join(never_broadcast(other), keys, how)
 
     salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
 
     def join(other: DataFrame) -> DataFrame:
         copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return salted.join(never_broadcast(copies), [*keys, "_salt"], how).drop("_salt")
 
     return join
 

@@ -162,3 +162,10 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
 FROM items AS a JOIN items AS b ON a.session_id = b.session_id AND a.product_id < b.product_id
 GROUP BY 1, 2, 4, 5
 """
+
+CONSECUTIVE_VIEWS = f"""
+SELECT lag(product_id) OVER (PARTITION BY session_id ORDER BY event_ts, event_id) AS origin,
+       product_id AS target
+FROM silver_history
+WHERE event_type = 'page_view' AND product_id IS NOT NULL AND session_id <> '' AND {HAS_TIME}
+"""

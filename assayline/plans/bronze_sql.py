@@ -87,3 +87,9 @@ SELECT ingest_date, count(*) AS row_count,
        CAST(coalesce(sum(strlen(event_raw)), 0) AS BIGINT) AS raw_bytes
 FROM bronze_events GROUP BY ALL
 """
+
+FILES_PER_LOAD_DAY = """
+SELECT ingest_date, count(DISTINCT epoch_us(bronze_load_ts) // 3600000000) AS files_before,
+       1 AS files_after
+FROM bronze_events GROUP BY ingest_date
+"""

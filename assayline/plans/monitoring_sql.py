@@ -38,6 +38,20 @@ WINDOW by_offset AS (PARTITION BY kafka_partition ORDER BY kafka_offset)
 QUALIFY missing_count > 0
 """
 
+ROWS_PER_ID = """
+SELECT name AS column_name, value AS key_value, count(*) AS exact_rows
+FROM (UNPIVOT bronze_events ON event_id, user_id, session_id, product_id) GROUP BY ALL
+"""
+
+LAGS_PER_DAY = f"""
+SELECT ingest_date, 'to_broker' AS stage,
+       list((epoch_us(kafka_ingest_ts) - event_ts * 1000) / 1000) AS lags
+FROM bronze_events WHERE {HAS_TIME} GROUP BY ingest_date
+UNION ALL
+SELECT ingest_date, 'to_bronze', list((epoch_us(bronze_load_ts) - epoch_us(kafka_ingest_ts)) / 1000)
+FROM bronze_events GROUP BY ingest_date
+"""
+
 WAITING_MESSAGES = f"""
 WITH loaded AS (SELECT DISTINCT kafka_partition, kafka_offset, true AS held FROM bronze_events),
 ends AS (SELECT kafka_partition, max(kafka_offset) AS last_offset FROM loaded GROUP BY 1)

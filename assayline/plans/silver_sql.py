@@ -2,6 +2,7 @@
 
 from assayline.plans.common_sql import (
     EVENT_COLUMNS,
+    EVENT_TIME,
     HAS_TIME,
     NEW_EVENTS,
     VALID,
@@ -25,6 +26,13 @@ SELECT event_id, false AS is_new FROM silver_history
 UNION ALL SELECT event_id, true FROM {NEW_EVENTS}
 """
 
+_STREAMED_COLUMNS = f"{EVENT_COLUMNS}, kafka_partition, kafka_offset, ingest_date, {EVENT_TIME}"
+
+STORED_ROWS_AND_VALID_COPIES = f"""
+SELECT {_STREAMED_COLUMNS} AS event_time, false AS is_new FROM silver_history
+UNION ALL SELECT {_STREAMED_COLUMNS}, true FROM bronze_events WHERE {VALID}
+"""
+
 STREAMED_ROWS_PER_DAY = f"""
 WITH judged AS (
     SELECT ingest_date, event_id, {VALID} AS valid, IF({HAS_TIME}, event_ts, NULL) AS clock

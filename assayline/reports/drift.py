@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayline.functions import payload
 from assayline.functions.measures import is_finite
 from assayline.operators.ordered import cumulative_counts, holds_median
+from assayline.operators.skew import never_broadcast
 from assayline.schemas import DOUBLE, EVENT, STRING
 
 MIX_COLUMNS = ("event_type", "category", "country", "device")
@@ -110,7 +111,7 @@ def mix_distances(
     day_rows = current.groupBy("ingest_date").agg(F.count("*").alias("row_count"))
     compared = (
         value_counts(current, ["ingest_date"], "seen")
-        .join(value_counts(baseline, [], "usual"), "cell", "left")
+        .join(never_broadcast(value_counts(baseline, [], "usual")), "cell", "left")
         .join(day_rows, "ingest_date")
         .withColumn("baseline_rows", baseline.select(F.greatest(F.count("*"), F.lit(1))).scalar())
     )

@@ -9,7 +9,7 @@ from assayline.functions.measures import percentage
 from assayline.operators.dedup import absent_from, earliest_copies, narrow_to
 from assayline.operators.gate import is_valid, valid_rows
 from assayline.operators.ordered import running_in_blocks
-from assayline.operators.skew import lookup
+from assayline.operators.skew import lookup, never_broadcast
 from assayline.schemas import POSITION
 from assayline.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     stored = silver.select("event_id", F.lit(True).alias("stored"))
     winners = (
         earliest_copies(copies)
-        .join(stored, "event_id", "left")
+        .join(never_broadcast(stored), "event_id", "left")
         .groupBy("ingest_date")
         .agg(F.count("*").alias("winners"), F.count("stored").alias("already_stored_rows"))
     )
@@ -97,7 +97,7 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
         .agg(F.min("kafka_ingest_ts").alias("seen"))
     )
     return (
-        edges.join(arrivals, list(POSITION))
+        edges.join(never_broadcast(arrivals), list(POSITION))
         .groupBy(
             "kafka_partition",
             (F.col("before") + 1).alias("gap_start"),

@@ -8,7 +8,7 @@ from assayline.functions.measures import amount, has_session, is_finite, is_purc
 from assayline.operators.cooccurrence import cooccurrence_counts
 from assayline.operators.graph import page_rank
 from assayline.operators.ordered import cumulative_counts, holds_median, running
-from assayline.operators.skew import lookup
+from assayline.operators.skew import lookup, never_broadcast
 from assayline.sources.scratch import materialize
 
 
@@ -110,4 +110,5 @@ def navigation_rank(silver: DataFrame) -> DataFrame:
     edges = lookup(moves, products.drop("moves_in"), ["node"]).select(
         "node", "target", (F.col("count") / F.col("moves_out")).alias("chance")
     )
-    return products.join(page_rank(products, edges), "node").withColumnRenamed("node", "product_id")
+    scores = never_broadcast(page_rank(products, edges))
+    return products.join(scores, "node").withColumnRenamed("node", "product_id")

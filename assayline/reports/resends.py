@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.dedup import narrow_to
 from assayline.operators.gate import valid_rows
+from assayline.operators.skew import never_broadcast
 
 CANDIDATE_LOOKBACK_DAYS = (0, 1, 3, 7, 14, 30, 90)
 
@@ -32,5 +33,5 @@ def lookback_misses(
         )
         for days in candidates
     ]
-    resent = latest.join(stored, "event_id")
+    resent = latest.join(never_broadcast(stored), "event_id")
     return resent.agg(F.array(*misses).alias("misses")).select(F.inline("misses"))

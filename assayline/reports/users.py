@@ -7,7 +7,7 @@ from assayline.functions.clock import DAY_MS, event_date, has_event_time, week_s
 from assayline.functions.integers import floor_div, shift_left
 from assayline.functions.measures import has_session, is_purchase, user_sketch
 from assayline.operators.graph import connected_components
-from assayline.operators.skew import lookup
+from assayline.operators.skew import lookup, never_broadcast
 from assayline.sources.scratch import materialize
 
 _BLOCK_DAYS = 32
@@ -117,7 +117,7 @@ def identity_groups(silver: DataFrame) -> DataFrame:
     return (
         silver.select("user_id")
         .distinct()
-        .join(linked, "user_id", "left")
+        .join(never_broadcast(linked), "user_id", "left")
         .select(
             "user_id",
             F.coalesce("group_id", "user_id").alias("group_id"),

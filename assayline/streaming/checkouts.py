@@ -10,6 +10,7 @@ from assayline.functions.clock import HOUR_MS, event_date, has_event_time
 from assayline.functions.integers import floor_div
 from assayline.functions.measures import is_cart, is_purchase
 from assayline.operators.dedup import narrow_to
+from assayline.operators.skew import never_broadcast
 from assayline.schemas import LONG, STRING, record
 from assayline.sources.table import Table
 from assayline.streaming.batches import batch_table, write_batch
@@ -51,7 +52,7 @@ def match_checkouts(carts: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     lag = F.col("event_ts") - F.col("cart_ts")
     return (
-        carted.join(bought, [*_ITEM, "hour"])
+        carted.join(never_broadcast(bought), [*_ITEM, "hour"])
         .where(lag.between(0, CHECKOUT_WITHIN_MS))
         .select("cart_event_id", "purchase_event_id", *_ITEM, lag.alias("lag_ms"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.operators import expectations
 from assayline.operators.dedup import narrow_to
 from assayline.operators.expectations import SILVER_SUITE, Expectation, RowExpectation, Unique
+from assayline.operators.skew import never_broadcast
 from assayline.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
 from assayline.sources.table import Table
 from assayline.streaming.batches import batch_table, stored_batches, write_batch
@@ -79,10 +80,13 @@ def _newly_repeated(batch: DataFrame, check: Unique, path: str, batch_id: int) -
     def repeated(rows: Column) -> Column:
         return F.when(rows > 1, rows).otherwise(0)
 
-    earlier = F.sum(F.when(F.col("batch_id") < batch_id, F.col("count")))
-    return (
-        narrow_to(seen.read(), seen.read([batch_id]), check.columns, size)
+    new = seen.read([batch_id])
+    earlier = seen.read([number for number in stored_batches(seen) if number < batch_id])
+    known = (
+        narrow_to(earlier, new, check.columns, size)
         .groupBy(*check.columns)
-        .agg((repeated(F.sum("count")) - repeated(earlier)).alias("added"))
-        .select("added")
+        .agg(F.sum("count").alias("before"))
     )
+    before = F.zeroifnull("before")
+    added = repeated(before + F.col("count")) - repeated(before)
+    return new.join(never_broadcast(known), check.columns, "left").select(added)

@@ -1,7 +1,9 @@
 """The Spark session and the data that tests share."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,15 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory) -> str:
+    """A snapshot whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_table(table).slice(0, 0), folder / table.name)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch) -> None:
     """Lower the size limits, so that small inputs take the paths meant for large, skewed ones."""

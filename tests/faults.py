@@ -1,4 +1,4 @@
-"""Making a job die in the middle of a write."""
+"""Making a job die in the middle of a write, or lose its executors."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,3 +29,17 @@ def crash_in_write(table: Table, after_rows: int | None = None) -> Iterator[None
 def crash_in_publish(table: Table):
     """Let a rewrite of ``table`` die with the old rows gone and only one new row in place."""
     return crash_in_write(table, after_rows=1)
+
+
+@contextmanager
+def executors_lost_before_write(table: Table) -> Iterator[None]:
+    """Forget all shuffle output before each write to ``table``, as losing the executors would."""
+    save, spark_env = Table._save, table.spark.sparkContext._jsc.sc().env()
+
+    def lose_and_save(self: Table, *args, **kwargs) -> int:
+        if self.path == table.path:
+            spark_env.mapOutputTracker().removeOutputsOnExecutor(spark_env.executorId())
+        return save(self, *args, **kwargs)
+
+    with patch.object(Table, "_save", lose_and_save):
+        yield

@@ -15,6 +15,7 @@ from assayline.jobs.validation import ValidationFailed
 from assayline.reports.funnel import build_funnel_conversion
 from assayline.reports.sales import build_sales_by_category
 from assayline.schemas import QUARANTINE, SILVER
+from assayline.session import temporary_settings
 from tests.faults import Crash, crash_in_publish, crash_in_write
 from tests.rows import DAY_ONE, START, at, event, frame, values
 
@@ -59,6 +60,15 @@ def test_a_load_that_died_in_mid_write_is_completed_by_a_rerun(spark, lake, at_a
     assert values(lake.silver.read(), "event_id") == ["a", "b", "c"]
 
 
+def test_a_wide_load_of_many_days_leaves_few_files(spark, lake, monkeypatch):
+    monkeypatch.setattr(silver, "MAX_SMALL_FILES_PER_DAY", 4)
+    rows = [event(f"e{n}", n, ingest_date=DAY_ONE + timedelta(days=n % 3)) for n in range(90)]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loads = [silver.load(frame(spark, rows), lake.silver, lake.quarantine) for _ in range(2)]
+    assert loads == [LoadCounts(90, 90, 0), LoadCounts(90, 0, 0)]
+    assert values(file_layout(lake.silver), "files") == [1, 1, 1]
+
+
 def test_an_empty_load_is_harmless(spark, lake):
     for _ in range(2):
         assert silver.load(lake.bronze.read(), lake.silver, lake.quarantine) == LoadCounts(0, 0, 0)

@@ -14,7 +14,7 @@ from assayline.operators.graph import connected_components
 from assayline.operators.ordered import cumulative_counts, holds_median, running
 from assayline.operators.skew import hot_key_test, lookup
 from assayline.plans.analytics import product_navigation_rank
-from assayline.plans.common_sql import HAS_TIME
+from assayline.plans.analytics_sql import CONSECUTIVE_VIEWS
 from assayline.schemas import DOUBLE, LONG, STRING, record
 from tests.compare import connect
 from tests.rows import event, frame, values
@@ -109,13 +109,7 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 
 
 def test_navigation_rank_is_the_stationary_distribution_of_the_walk(spark, snapshot_dir):
-    steps = connect(snapshot_dir).sql(
-        f"""SELECT lag(product_id) OVER (PARTITION BY session_id ORDER BY event_ts, event_id),
-                   product_id
-            FROM silver_history
-            WHERE event_type = 'page_view' AND product_id IS NOT NULL AND session_id <> ''
-              AND {HAS_TIME}"""
-    )
+    steps = connect(snapshot_dir).sql(CONSECUTIVE_VIEWS)
     index = {name: n for n, name in enumerate({target for _, target in steps.fetchall()})}
     size = len(index)
     moves = np.zeros((size, size))

@@ -24,7 +24,7 @@ from assayline.plans import (
     silver,
     silver_sql,
 )
-from assayline.plans.common_sql import EVENT_COLUMNS, EVENT_TIME, HAS_TIME, VALID
+from assayline.plans.common_sql import EVENT_COLUMNS
 from tests.compare import assert_matches_sql, connect, plain_rows
 
 STATED_RESULTS = {
@@ -108,16 +108,31 @@ def test_query_matches_its_sql(spark, snapshot_dir, query):
         assert result.where(F.col(name).isNull()).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        bronze.bronze_compaction,
+        silver.silver_daily_backfill,
+        silver.silver_stream_restarts,
+        quarantine.quarantine_rerun_safe_append,
+        quarantine.quarantine_stream_append,
+        gold.medallion_stream_run,
+        monitoring.heavy_hitter_keys,
+        analytics.product_navigation_rank,
+        live.stream_user_profile,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_empty_tables_give_an_empty_result(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_streamed_silver_rows_are_stored_rows_or_whole_valid_copies(spark, snapshot_dir):
     result = silver.silver_stream_upsert(spark, snapshot_dir)
     assert_matches_sql(
         result.select("event_id", "is_new"), silver_sql.STORED_AND_NEW_IDS, snapshot_dir
     )
-    columns = f"{EVENT_COLUMNS}, kafka_partition, kafka_offset, ingest_date, {EVENT_TIME}"
-    candidates = connect(snapshot_dir).sql(
-        f"""SELECT {columns} AS event_time, false AS is_new FROM silver_history
-            UNION ALL SELECT {columns}, true FROM bronze_events WHERE {VALID}"""
-    )
+    candidates = connect(snapshot_dir).sql(silver_sql.STORED_ROWS_AND_VALID_COPIES)
     allowed = set(map(repr, plain_rows(candidates.to_arrow_table(), result.columns)))
     assert set(map(repr, plain_rows(result.toArrow(), result.columns))) <= allowed
 
@@ -136,10 +151,7 @@ def test_compaction_leaves_one_file_a_day_and_the_same_contents(spark, snapshot_
     result = bronze.bronze_compaction(spark, snapshot_dir)
     file_counts = ["files_before", "files_after"]
     assert_matches_sql(result, bronze_sql.CONTENTS_PER_LOAD_DAY, snapshot_dir, file_counts)
-    hours = connect(snapshot_dir).sql(
-        """SELECT ingest_date, count(DISTINCT epoch_us(bronze_load_ts) // 3600000000), 1
-           FROM bronze_events GROUP BY 1"""
-    )
+    hours = connect(snapshot_dir).sql(bronze_sql.FILES_PER_LOAD_DAY)
     assert sorted(result.select("ingest_date", *file_counts).collect()) == sorted(hours.fetchall())
 
 
@@ -191,10 +203,7 @@ def test_heavy_hitters_include_all_frequent_ids_and_no_rare_one(spark, data_dir)
     found = monitoring.heavy_hitter_keys(spark, folder).collect()
     duck = connect(folder)
     [(total,)] = duck.sql("SELECT count(*) FROM bronze_events").fetchall()
-    counts = duck.sql(
-        """SELECT name, value, count(*)
-           FROM (UNPIVOT bronze_events ON event_id, user_id, session_id, product_id) GROUP BY ALL"""
-    )
+    counts = duck.sql(monitoring_sql.ROWS_PER_ID)
     exact = {row[:2]: row[2] for row in counts.fetchall()}
     assert {key for key in exact if exact[key] >= 0.002 * total} <= {row[:2] for row in found}
     for row in found:
@@ -204,15 +213,7 @@ def test_heavy_hitters_include_all_frequent_ids_and_no_rare_one(spark, data_dir)
 
 
 def test_lag_percentiles_are_lags_of_nearly_the_right_rank(spark, snapshot_dir):
-    stages = connect(snapshot_dir).sql(
-        f"""SELECT ingest_date, 'to_broker',
-                   list((epoch_us(kafka_ingest_ts) - event_ts * 1000) / 1000)
-            FROM bronze_events WHERE {HAS_TIME} GROUP BY 1
-            UNION ALL
-            SELECT ingest_date, 'to_bronze',
-                   list((epoch_us(bronze_load_ts) - epoch_us(kafka_ingest_ts)) / 1000)
-            FROM bronze_events GROUP BY 1"""
-    )
+    stages = connect(snapshot_dir).sql(monitoring_sql.LAGS_PER_DAY)
     exact = {row[:2]: row[2] for row in stages.fetchall()}
     found = monitoring.ingest_lag_percentiles(spark, snapshot_dir).collect()
     assert len(found) == len(exact)

@@ -17,7 +17,7 @@ from assayline.streaming.dedup import deduplicated_table, start_dedup
 from assayline.streaming.progress import progress_table, supervise_and_log
 from assayline.streaming.runner import DRAIN, supervise
 from assayline.streaming.silver import LateEvents, start_silver
-from tests.faults import crash_in_write
+from tests.faults import crash_in_write, executors_lost_before_write
 from tests.rows import DAY_ONE, at, event, frame, message, values
 
 
@@ -121,6 +121,13 @@ def test_silver_keeps_out_repeats_whose_state_has_expired_and_logs_late_rows(spa
     ]
 
 
+def test_a_batch_whose_deduplication_is_recomputed_loses_no_event(lake):
+    with executors_lost_before_write(lake.silver):
+        supervise(*silver_streams(lake, event("a", 1)))
+        supervise(*silver_streams(lake, event("a", 2), event("b", 3), event("b", 4), event("c", 5)))
+    assert values(lake.silver.read(), "event_id") == ["a", "b", "c"]
+
+
 def test_a_stream_catches_up_day_by_day_and_then_follows_the_table(spark, lake):
     def loaded_on(day: int, event_id: str | None, **changes) -> dict:
         when = {"ingest_date": DAY_ONE + timedelta(days=day), "event_ts": at(days=day)}

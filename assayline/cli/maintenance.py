@@ -23,6 +23,9 @@ def register(commands) -> None:
         metavar="YYYY-MM-DD",
         help="the first load day to leave alone (default: yesterday, which may still be written)",
     )
+    parser.add_argument(
+        "--sort-by", nargs="+", default=(), metavar="COLUMN", help="order the rows of each file"
+    )
 
     add_command(commands, "reparse", _reparse, "bronze", "target")
     add_topic(add_command(commands, "export", _export, "silver"))
@@ -36,7 +39,8 @@ def register(commands) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of Bronze's or Silver's past load days."""
     before = args.before or datetime.now(UTC).date() - timedelta(days=1)
-    compact(bronze_table(spark, args.table_path).required(), F.col("ingest_date") < before)
+    table = bronze_table(spark, args.table_path).required()
+    compact(table, F.col("ingest_date") < before, args.sort_by)
 
 
 def _reparse(spark: SparkSession, args: Namespace) -> None:

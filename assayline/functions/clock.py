@@ -6,6 +6,8 @@ bigint. A value outside the years 1 to 9999 has no event time, and never raises
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ WATERMARK_MINUTES = 60
 MIN_EVENT_MS = -62_135_596_800_000
 MAX_EVENT_MS = 253_402_300_799_999
 
+# A longer chain of alternatives costs more to plan and test than it can save.
+_MAX_PUSHED_RANGES = 32
+
 
 def has_event_time() -> Column:
     """Whether ``event_ts`` is a usable time. As a filter it reaches the file scan."""
@@ -80,3 +85,15 @@ def on_any_of(day: Column, days: Collection[date | None]) -> Column:
     # Day numbers, because date literals before 1582 would be read in the Julian calendar.
     numbers = [(known - EPOCH_DAY).days for known in days if known is not None]
     return F.when(day.isNull(), None in days).otherwise(F.unix_date(day).isin(numbers))
+
+
+def on_event_days(days: Collection[date | None]) -> Column:
+    """A filter for the events of ``days``, as ranges of ``event_ts`` that reach the file scan."""
+    numbers = {(day - EPOCH_DAY).days for day in days if day is not None}
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    if len(starts) > _MAX_PUSHED_RANGES:
+        return on_any_of(event_date(), days)
+    time = F.col("event_ts")
+    ranges = [(time >= start * DAY_MS) & (time < end * DAY_MS) for start, end in zip(starts, ends)]
+    return reduce(or_, ranges, (time.isNull() | ~has_event_time()) & F.lit(None in days))

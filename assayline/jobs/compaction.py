@@ -1,6 +1,7 @@
 """Merging the small files that a stream leaves behind, without changing a row."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 from math import ceil
 
@@ -22,14 +23,20 @@ def file_layout(table: Table) -> DataFrame:
 
 
 def compact(
-    table: Table, only: Column | None = None, target_bytes: int = TARGET_FILE_BYTES
+    table: Table,
+    only: Column | None = None,
+    sort_by: Sequence[str] = (),
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> list:
     """Rewrite each partition that would fit in fewer files, and return those partitions.
 
     ``only`` is a condition on the partition column; use it to spare a partition that is still
-    being written. Files are merged without a shuffle, and each partition is a rewrite of its
-    own, so a stopped run keeps what it finished. A stream over the table sees the merged
-    files as new input, unless it comes from ``Table.stream_each_row_once``.
+    being written. ``sort_by`` orders the rows of each new file, so that filters on those columns
+    skip most of its pages.
+
+    Files are merged without a shuffle, and each partition is a rewrite of its own, so a stopped
+    run keeps what it finished. A stream over the table sees the merged files as new input,
+    unless it comes from ``Table.stream_each_row_once``.
     """
     table.finish_rewrites()
     layout = file_layout(table) if only is None else file_layout(table).where(only)
@@ -41,7 +48,8 @@ def compact(
     stored = table.evolved(wanted)
 
     def merge(partition) -> None:
-        table.rewrite(stored.read([partition]).coalesce(wanted[partition]))
+        rows = stored.read([partition]).coalesce(wanted[partition])
+        table.rewrite(rows.sortWithinPartitions(*table.partition_by, *sort_by))
 
     concurrently(table.spark, [partial(merge, partition) for partition in wanted])
     log.info("Compacted %d partitions of %s", len(wanted), table.path)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import event_date, on_any_of
+from assayline.functions.clock import event_date, on_event_days
 from assayline.functions.measures import is_purchase
 from assayline.jobs.validation import ValidationReport, validate
 from assayline.reports.funnel import build_funnel_conversion
@@ -85,7 +85,7 @@ def refresh_changed_days(
     added = silver.where(is_purchase() & loaded_between(since, until))
     days = [row[0] for row in added.select(event_date()).distinct().collect()]
     if days:
-        changed = silver.where(on_any_of(event_date(), days))
+        changed = silver.where(on_event_days(days))
         sales.replace_partitions(build_sales_by_category(changed))
     log.info("Gold sales rewritten for %d days", len(days))
     return days

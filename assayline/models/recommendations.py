@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from assayline.functions.measures import is_cart, is_purchase
 from assayline.operators.ordered import running, top_per_group
-from assayline.operators.skew import lookup, never_broadcast
+from assayline.operators.skew import fits_broadcast, lookup, never_broadcast
+from assayline.session import shuffle_partitions
 from assayline.sources.scratch import materialize
 
 # How much interest in a product each funnel step shows; any other event counts 1.
@@ -39,6 +40,9 @@ def recommend(events: DataFrame, limit: int = 10) -> DataFrame:
         .agg(F.sum("interest").alias("popularity"))
         .join(never_broadcast(_usual_categories(named)), "product_id")
     )
+    if fits_broadcast(products):
+        # Few products bound every user's candidates, so all that follows can share one shuffle.
+        seen = seen.repartition(shuffle_partitions(events.sparkSession), "user_id")
     tastes = (
         lookup(seen, products.select("product_id", "category"), ["product_id"])
         .withColumn("shelf", F.explode(_shelves()))
@@ -55,9 +59,11 @@ def recommend(events: DataFrame, limit: int = 10) -> DataFrame:
     score = F.col("taste") * F.col("shelf_share") + _PRIOR_INTEREST * F.col("overall_share")
     unseen = (
         lookup(slots, materialize(_ranked_shelves(products)), ["shelf", "rank"])
+        .select("user_id", "product_id", score.alias("score"))
+        .unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(never_broadcast(seen), ["user_id", "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.max("interest").alias("interest"))
+        .where(F.col("interest").isNull())
     )
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], limit)
     return best.select("user_id", "place", "product_id", "score")

@@ -21,7 +21,7 @@ def stream_dedup_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate Bronze a load day at a time; show when and how often each id was emitted."""
     lake = scratch_lake(spark, bronze=Snapshot(spark, folder).bronze)
     emitted = dedup.deduplicated_table(spark, *scratch_paths(spark, "emitted"))
-    with state_sized_for(lake.bronze, len(lake.bronze.partitions())):
+    with state_sized_for(lake.bronze, day_by_day=True):
         drain_day_by_day(
             lake.bronze, lambda day: [dedup.start_dedup(day, emitted, lake.checkpoints, DRAIN)]
         )

@@ -2,19 +2,16 @@
 
 from contextlib import AbstractContextManager
 from datetime import date
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.jobs.quarantine import with_month
-from assayline.session import shuffle_partitions, temporary_settings
-from assayline.sources import storage
+from assayline.session import temporary_settings
 from assayline.sources.lake import Lake
 from assayline.sources.scratch import scratch_folder
 from assayline.sources.table import Table
-
-_LEAST_BYTES_PER_STATE_STORE = 1 << 20
+from assayline.streaming import state
 
 
 def scratch_lake(
@@ -41,16 +38,11 @@ def scratch_paths(spark: SparkSession, *names: str) -> list[str]:
     return [f"{root}/{name}" for name in names]
 
 
-def state_sized_for(source: Table, batches: int = 1) -> AbstractContextManager:
-    """Let streams started in the block keep no more state stores than ``source`` can fill.
-
-    Spark merges a batch job's small shuffle partitions, but a stream pays for each in every
-    batch. A snapshot's size is known, so a small one gets fewer than the session's number.
-    """
-    spark = source.spark
-    batch_bytes = storage.size_in_bytes(spark, source.path) / max(batches, 1)
-    stores = min(ceil(batch_bytes / _LEAST_BYTES_PER_STATE_STORE), shuffle_partitions(spark))
-    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(max(stores, 1))})
+def state_sized_for(source: Table, *, day_by_day: bool = False) -> AbstractContextManager:
+    """Fit the state of the streams started in the block to ``source``, whose size is known."""
+    batches = [[day] for day in source.partitions()] if day_by_day else [None]
+    largest = max(map(source.size_in_bytes, batches), default=0)
+    return temporary_settings(source.spark, state.for_known_input(source.spark, largest))
 
 
 def load_days(bronze: DataFrame) -> list[date]:

@@ -73,7 +73,7 @@ def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def silver_stream_restarts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream Bronze a load day at a time, stopping after each; account for every row."""
     lake = scratch_lake(spark, bronze=Snapshot(spark, folder).bronze)
-    with state_sized_for(lake.bronze, len(lake.bronze.partitions())):
+    with state_sized_for(lake.bronze, day_by_day=True):
         watermarks = drain_day_by_day(lake.bronze, partial(_start_draining, lake))
     return account_for_stream(
         lake.bronze.read(), lake.silver.read(), lake.quarantine.read(), watermarks

@@ -70,6 +70,10 @@ class Table:
         names = storage.children(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def size_in_bytes(self, partitions: Collection | None = None) -> int:
+        """The stored size of the table, or of some values of its first partition column."""
+        return sum(storage.size_in_bytes(self.spark, path) for path in self._paths(partitions))
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The declared columns of the rows stored now; no rows if the table is absent.
 
@@ -233,8 +237,8 @@ class Table:
             "partitionOverwriteMode": scope,
         }
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.save(self.path, self.format, mode, list(self.partition_by), **options)
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        rows.write.save(self.path, self.format, mode, list(self.partition_by), **options)
         return written.get["rows"]
 
 

@@ -2,19 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.session import temporary_settings
+from assayline.streaming import state
 
 # In place of a trigger interval: process what the source holds now, then stop.
 DRAIN = None
 
 _POLL_SECONDS = 0.25
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start(
     stream: DataFrame,
@@ -33,23 +31,10 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    with temporary_settings(spark, _state_defaults(spark, trigger_seconds)):
+    with temporary_settings(spark, state.for_any_input(spark, trigger_seconds is not DRAIN)):
         return writer.start(checkpointLocation=checkpoint)
 
 
-def _state_defaults(spark: SparkSession, trigger_seconds: float | None) -> dict[str, str]:
-    """How to keep state where the session has no opinion: on disk, so it can outgrow the heap.
-
-    A long-running query checkpoints only its changes, which keeps commits short. One that exits
-    when drained checkpoints whole files, or each run would replay all earlier runs' changes.
-    """
-    defaults = {
-        f"{_STATE_STORE}.providerClass": _ON_DISK,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(trigger_seconds is not DRAIN),
-    }
-    return {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-
-
 def supervise(*queries: StreamingQuery, on_poll: Callable[[], None] = lambda: None) -> None:
     """Wait for all queries. If one fails, stop the others and raise its error."""
     try:

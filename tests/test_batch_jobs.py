@@ -160,6 +160,13 @@ def test_compaction_that_died_neither_loses_nor_doubles_rows_when_run_again(spar
     assert values(file_layout(lake.bronze), "ingest_date", "files") == [(DAY_ONE, 1), (DAY_TWO, 3)]
 
 
+def test_compaction_can_order_the_rows_of_its_files(spark, lake):
+    for hour in (2, 0, 1):
+        lake.silver.append(frame(spark, [event(str(hour), event_ts=at(hours=hour))], SILVER))
+    compact(lake.silver, sort_by=["event_type", "event_ts"])
+    assert [row.event_id for row in lake.silver.read().collect()] == ["0", "1", "2"]
+
+
 def test_sales_count_only_purchases_and_each_buyer_once(spark):
     rows = [
         event(price=7.5, quantity=2, user_id="ann"),

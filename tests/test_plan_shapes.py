@@ -3,11 +3,13 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayline.functions.clock import event_date, on_event_days
 from assayline.jobs.silver import merge
 from assayline.operators.dedup import narrow_to
 from assayline.operators.expectations import SILVER_SUITE, evaluate
@@ -19,8 +21,10 @@ from assayline.reports.sales import build_sales_by_category
 from assayline.session import temporary_settings
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table
+from assayline.streaming import state
 from assayline.streaming.runner import DRAIN, supervise
 from assayline.streaming.silver import start_silver
+from tests.rows import DAY_ONE, values
 
 
 @pytest.fixture
@@ -96,6 +100,23 @@ def test_gold_reads_only_the_columns_and_rows_it_needs(snapshot):
     assert columns_read(sales) == columns_read(funnel) | measures
 
 
+@pytest.mark.parametrize(("step", "pushed"), [(1, True), (2, False)])
+@pytest.mark.parametrize("odd_days", [[], [None], [date.min, date(1969, 12, 31), date.max]])
+def test_runs_of_event_days_reach_the_scan(spark, awkward_dir, step, pushed, odd_days):
+    days = [DAY_ONE + timedelta(days=5 + n * step) for n in range(40)] + odd_days
+    events = Snapshot(spark, awkward_dir).silver.read()
+    chosen = events.where(on_event_days(days))
+    expected = [name for name, day in values(events, "event_id", event_date()) if day in days]
+    assert values(chosen, "event_id") == expected
+    assert ("PushedFilters" in plan_of(chosen)) == pushed
+
+
+def test_state_is_kept_on_the_heap_only_for_a_known_small_input(spark):
+    small, large = (str(state.for_known_input(spark, size)) for size in (1 << 10, 1 << 40))
+    assert "RocksDB" in large and "RocksDB" in str(state.for_any_input(spark, long_running=True))
+    assert "RocksDB" not in small
+
+
 def test_the_suite_scans_once_for_all_row_checks_and_once_for_ids(snapshot):
     row_checks, ids = steps(plan_of(evaluate(snapshot.silver.read(), SILVER_SUITE)), "Scan")
     assert "event_raw" not in columns_read(row_checks)

@@ -53,6 +53,13 @@ def topic_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return broker_stream(spark, servers, topic_name(args), args.max_messages_per_batch)
 
 
+def add_quarantine_once(parser: ArgumentParser) -> None:
+    """Add the switch that keeps Quarantine at one row per message."""
+    parser.add_argument(
+        "--quarantine-once", action="store_true", help="skip rejects that Quarantine already holds"
+    )
+
+
 def add_trigger(parser: ArgumentParser, default_seconds: int) -> None:
     """Add the pace of a stream, and where to log its progress."""
     parser.add_argument(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.cli.arguments import (
     UsageError,
     add_command,
+    add_quarantine_once,
     add_topic_source,
     add_trigger,
     topic_stream,
@@ -52,9 +53,7 @@ def register(commands) -> None:
     parser = add_command(commands, "silver", _silver, "bronze", "silver", "quarantine")
     parser.add_argument("--mode", choices=["batch", "streaming"], default="batch")
     parser.add_argument("--strict", action="store_true", help="require type, session and time too")
-    parser.add_argument(
-        "--quarantine-once", action="store_true", help="skip rejects that Quarantine already holds"
-    )
+    add_quarantine_once(parser)
     parser.add_argument(
         "--lookback-days",
         type=int,
@@ -87,6 +86,7 @@ def register(commands) -> None:
 
     parser = add_command(commands, "run", _run, "lake")
     add_topic_source(parser, required=False)
+    add_quarantine_once(parser)
     parser.add_argument("--no-gate", action="store_true", help="refresh Gold even if checks fail")
 
     parser = add_command(commands, "follow", _follow, "source", "target", "checkpoint")
@@ -180,14 +180,14 @@ def _gold_changes(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole chain to Gold: as streams if a topic is given, else in batch from Bronze."""
     tables = lake.Lake.under(spark, args.lake_path)
-    gate = not args.no_gate
+    options = {"gate": not args.no_gate, "quarantine_once": args.quarantine_once}
     if args.messages_path or args.bootstrap_servers:
-        report = medallion.run_streams(topic_stream(spark, args), tables, gate=gate)
+        report = medallion.run_streams(topic_stream(spark, args), tables, **options)
     else:
         tables.bronze.required()
-        report = medallion.run_batch(tables, gate=gate)
+        report = medallion.run_batch(tables, **options)
     medallion.summarize(tables, report).show(vertical=True)
-    if gate and not report.passed:
+    if not report.passed and not args.no_gate:
         raise ValidationFailed(report)
 
 

@@ -22,17 +22,19 @@ _NO_NEGATIVE_PRICE = Between("price", 0, float("inf"), name="price_not_negative"
 _GUARANTEES = {"event_id_unique", "event_type_in_set", _NO_NEGATIVE_PRICE.check_name}
 
 
-def run_batch(lake: Lake, *, gate: bool = True) -> ValidationReport:
+def run_batch(lake: Lake, *, gate: bool = True, quarantine_once: bool = False) -> ValidationReport:
     """Load Bronze into Silver, validate the stored result, and rebuild Gold from it.
 
     A failed check keeps Gold as it was, unless ``gate`` is off. A Silver table that holds a
     repeated id, an unknown type or a negative price always raises ``ValidationFailed``.
     """
-    silver.load(lake.bronze.read(), lake.silver, lake.quarantine)
+    silver.load(lake.bronze.read(), lake.silver, lake.quarantine, quarantine_once=quarantine_once)
     return _validate_and_refresh(lake, gate)
 
 
-def run_streams(messages: DataFrame, lake: Lake, *, gate: bool = True) -> ValidationReport:
+def run_streams(
+    messages: DataFrame, lake: Lake, *, gate: bool = True, quarantine_once: bool = False
+) -> ValidationReport:
     """Drain the topic into Bronze, then Bronze into Silver, and finish as ``run_batch`` does.
 
     Each stage resumes from its own checkpoint. What has piled up since the last run is one
@@ -46,6 +48,7 @@ def run_streams(messages: DataFrame, lake: Lake, *, gate: bool = True) -> Valida
         lake.checkpoints,
         DRAIN,
         late_events=LateEvents.KEEP,
+        quarantine_once=quarantine_once,
     )
     supervise(*streams)
     return _validate_and_refresh(lake, gate)

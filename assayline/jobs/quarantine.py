@@ -65,8 +65,9 @@ def expire(
 ) -> DataFrame:
     """Remove the rows quarantined more than ``keep_days`` before ``as_of``.
 
-    The audit table is written first, so no removal goes unrecorded. Returns, per day of
-    quarantine, the rows there were, those removed, and those found in the table afterwards.
+    The audit table is written first, so no removal goes unrecorded. Only the month around the
+    cutoff is rewritten. Returns, per day of quarantine, the rows there were, those removed, and
+    those found in the table afterwards.
     """
     quarantine.finish_rewrites()
     cutoff = as_of.astimezone(UTC) - timedelta(days=keep_days)
@@ -87,12 +88,11 @@ def expire(
         .where(F.col("removed") > 0)
         .collect()
     )
-    # A write replaces only partitions it has rows for, so emptying one takes a full rewrite.
-    if any(month.removed == month.before for month in months):
-        quarantine.rewrite(quarantine.read_evolved().where(~expired), whole=True)
-    elif months:
-        touched = [month.quarantined_month for month in months]
-        quarantine.rewrite(quarantine.read_evolved(touched).where(~expired))
+    for month in months:
+        if month.removed == month.before:
+            quarantine.empty_partition(month.quarantined_month)
+        else:
+            quarantine.rewrite(quarantine.read_evolved([month.quarantined_month]).where(~expired))
     log.info("Quarantine lost %d expired rows", sum(month.removed for month in months))
 
     kept = quarantine.read().groupBy(day).agg(F.count("*").alias("rows_kept"))

@@ -9,74 +9,130 @@ from assayline.sources.snapshot import Snapshot
 
 
 def funnel_rate_averages(spark: SparkSession, folder: str) -> DataFrame:
-    """The means of the daily conversion rates."""
+    """The means of the daily conversion rates.
+
+    A quick plausibility check after a load. Days with a rate above 1 are counted, as they hint at
+    lost events or wrong clocks.
+    """
     daily = funnel.build_funnel_conversion(Snapshot(spark, folder).silver.read())
     return funnel.average_rates(daily)
 
 
 def funnel_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily funnel by country and device, with subtotals."""
+    """The daily funnel by country and device, with subtotals.
+
+    It shows where a change in conversion comes from. ``segment_level`` tells a subtotal from a
+    null in the data.
+    """
     return funnel.segmented_funnel(Snapshot(spark, folder).silver.read())
 
 
 def session_ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """The sessions that go from view to cart to purchase in that order, per day."""
+    """The sessions that go from view to cart to purchase in that order, per day.
+
+    The Gold funnel counts rows and ignores order. This one follows each session, and measures the
+    time from first view to purchase.
+    """
     return funnel.session_funnel(Snapshot(spark, folder).silver.read())
 
 
 def sales_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's rolling seven-day revenue against the week before."""
+    """Each category's rolling seven-day revenue against the week before.
+
+    Whole weeks cancel out the weekend peak, so the ratio shows the trend. Days without purchases
+    count as 0.
+    """
     return sales.rolling_revenue(Snapshot(spark, folder).silver.read())
 
 
 def sales_approx_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sales with subtotals and estimated distinct buyers."""
+    """Daily sales with subtotals and estimated distinct buyers.
+
+    Distinct buyers do not add up across days or categories. Sketches do, to within about 1%, so no
+    user id is shuffled.
+    """
     return sales.sales_with_subtotals(Snapshot(spark, folder).silver.read())
 
 
 def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best-selling products of each category and week."""
+    """The ten best-selling products of each category and week.
+
+    Products are ranked by units, so that one wrong price cannot put a product on top. Unknown
+    products stay, without a title.
+    """
     snapshot = Snapshot(spark, folder)
     return sales.best_sellers(snapshot.silver.read(), snapshot.catalog.read())
 
 
 def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
-    """The cart additions that no purchase of the product followed within a day."""
+    """The cart additions that no purchase of the product followed within a day.
+
+    These are the candidates for a reminder, with the value at stake. Carts too recent to judge are
+    left out.
+    """
     return journeys.unsettled_carts(Snapshot(spark, folder).silver.read())
 
 
 def purchase_last_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Each purchase with the buyer's latest view of the product in the week before."""
+    """Each purchase with the buyer's latest view of the product in the week before.
+
+    It credits the sale to a view and its device, across sessions. A purchase without such a view
+    stays, with nulls.
+    """
     return journeys.attribute_purchases(Snapshot(spark, folder).silver.read())
 
 
 def active_users_rolling(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact daily, weekly and four-weekly active users."""
+    """Exact daily, weekly and four-weekly active users.
+
+    Each period ends on the row's date and counts a user once, so their ratios show how regularly
+    users return.
+    """
     return users.active_users(Snapshot(spark, folder).silver.read())
 
 
 def user_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each weekly cohort come back, and how many buy."""
+    """How many of each weekly cohort come back, and how many buy.
+
+    A user belongs to the week of their first event. Comparing cohorts tells growth through new
+    users from loyalty.
+    """
     return users.weekly_retention(Snapshot(spark, folder).silver.read())
 
 
 def user_reach_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of users per day and category, and estimate weekly reach from those alone."""
+    """Store a sketch of users per day and category, and estimate weekly reach from those alone.
+
+    Sketches can be merged, so the users of any period can be estimated later without reading
+    Silver again.
+    """
     summaries = reach_table(spark, *scratch_paths(spark, "reach"))
     summaries.overwrite(users.daily_reach(Snapshot(spark, folder).silver.read()))
     return users.weekly_reach(summaries.read())
 
 
 def identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of user ids that shared sessions connect."""
+    """The groups of user ids that shared sessions connect.
+
+    One person may appear under several ids. Links are followed over any number of steps, and a
+    group is named after its least id.
+    """
     return users.identity_groups(Snapshot(spark, folder).silver.read())
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    """The products bought in the same session, with their lift."""
+    """The products bought in the same session, with their lift.
+
+    A lift above 1 means that two products meet more often than their popularity explains, which
+    suggests a bundle.
+    """
     return products.bought_together(Snapshot(spark, folder).silver.read())
 
 
 def product_navigation_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """How central each product is in shoppers' paths from page to page."""
+    """How central each product is in shoppers' paths from page to page.
+
+    The score is PageRank over consecutive views, so it favours the pages that well-visited pages
+    lead to. Scores add up to 1.
+    """
     return products.navigation_rank(Snapshot(spark, folder).silver.read())

@@ -25,7 +25,11 @@ _ROWS_PER_HOURLY_FILE = 250_000
 
 
 def bronze_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic into an empty Bronze table, and return that table."""
+    """Stream the topic into an empty Bronze table, and return that table.
+
+    Each message gives one row, however broken, with its raw text and broker position. So no sender
+    can stop the ingest, and a parsing mistake can be undone later.
+    """
     lake = scratch_lake(spark)
     _drain(Snapshot(spark, folder).topic, lake)
     return lake.bronze.read()
@@ -34,7 +38,8 @@ def bronze_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_backfill_once(spark: SparkSession, folder: str) -> DataFrame:
     """Run the drain-and-exit ingest three times on one checkpoint; show what each run added.
 
-    The topic's latest day arrives after the first run, and nothing after the second.
+    A scheduled ingest needs no cluster between runs. The topic's latest day arrives after the
+    first run, and nothing after the second.
     """
     messages = Snapshot(spark, folder).topic.read()
     latest_day = messages.select(utc_date(F.max("msg_timestamp"))).first()[0]
@@ -70,7 +75,11 @@ def bronze_backfill_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_lost_checkpoint_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the topic into stored Bronze without a checkpoint; show what was skipped and added."""
+    """Ingest the topic into stored Bronze without a checkpoint; show what was skipped and added.
+
+    Without its checkpoint the ingest starts from the topic's oldest message. Positions that Bronze
+    holds are skipped, so nothing is loaded twice and earlier gaps are filled.
+    """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark, bronze=snapshot.bronze)
     stored = rows_per(lake.bronze.read(), "kafka_partition", "stored_rows")
@@ -95,13 +104,21 @@ def bronze_lost_checkpoint_recovery(spark: SparkSession, folder: str) -> DataFra
 
 
 def bronze_reparse_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Read Bronze's raw payloads under the evolved schema into a new table, and return it."""
+    """Read Bronze's raw payloads under the evolved schema into a new table, and return it.
+
+    This gains members that were never declared, such as the coupon and the client's app, and
+    numbers that senders put in quotes. Bronze itself stays as it arrived.
+    """
     table = reparse(Snapshot(spark, folder).bronze.read(), *scratch_paths(spark, "reparsed"))
     return table.read().drop("ingest_date")
 
 
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Store Bronze in hourly files and compact it; show each day's contents and file counts."""
+    """Store Bronze in hourly files and compact it; show each day's contents and file counts.
+
+    A stream leaves a few files per batch, which slows every later scan. Each day is merged into
+    files of about 128 MB, and its counts show that no row changed.
+    """
     bronze = scratch_lake(spark).bronze
     bronze.append(_in_hourly_files(Snapshot(spark, folder).bronze.read()))
     before = materialize(file_layout(bronze))

@@ -15,21 +15,33 @@ from assayline.sources.topic import folder_stream
 
 
 def gold_sales_by_category_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the Gold table of sales per day and category, and return it."""
+    """Rebuild the Gold table of sales per day and category, and return it.
+
+    Dashboards read revenue, orders, distinct buyers and average order value from here instead of
+    scanning Silver.
+    """
     sales = scratch_lake(spark).sales
     gold.refresh_sales(Snapshot(spark, folder).silver.read(), sales)
     return sales.read()
 
 
 def gold_funnel_conversion_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the Gold table of the daily funnel, and return it."""
+    """Rebuild the Gold table of the daily funnel, and return it.
+
+    It counts views, cart additions and purchases, with the rates between them. A rate is null on a
+    day without the step it starts from.
+    """
     funnel = scratch_lake(spark).funnel
     gold.refresh_funnel(Snapshot(spark, folder).silver.read(), funnel)
     return funnel.read()
 
 
 def gold_gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Attempt a gated refresh from Silver's complete rows, then from all; show Gold after each."""
+    """Attempt a gated refresh from Silver's complete rows, then from all; show Gold after each.
+
+    Rows without a time or product fail validation. If Silver has any, the second attempt must
+    leave the tables of the first untouched.
+    """
     events = Snapshot(spark, folder).silver.read()
     lake = scratch_lake(spark)
 
@@ -53,7 +65,11 @@ def gold_gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build Gold sales, merge Bronze into Silver, and rewrite only the days that changed."""
+    """Build Gold sales, merge Bronze into Silver, and rewrite only the days that changed.
+
+    A late purchase changes a past day. Such days are marked ``rewritten``, and all figures equal
+    those of a full rebuild.
+    """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark, silver=snapshot.silver)
     gold.refresh_sales(lake.silver.read(), lake.sales)
@@ -65,13 +81,21 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def medallion_batch_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run Bronze through Silver and validation to Gold, whatever the verdict; summarise the run."""
+    """Run Bronze through Silver and validation to Gold, whatever the verdict; summarise the run.
+
+    The summary is counted from the tables that the run wrote, so it shows what readers will find
+    there.
+    """
     lake = replace(scratch_lake(spark), bronze=Snapshot(spark, folder).bronze)
     return medallion.summarize(lake, medallion.run_batch(lake, gate=False))
 
 
 def medallion_stream_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic through all layers, and return Gold sales: empty if validation failed."""
+    """Stream the topic through all layers, and return Gold sales: empty if validation failed.
+
+    This is the deployed chain. Each stream has its own checkpoint, so running it again changes no
+    layer.
+    """
     lake = scratch_lake(spark)
     medallion.run_streams(folder_stream(spark, Snapshot(spark, folder).topic.path), lake)
     return lake.sales.read()

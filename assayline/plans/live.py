@@ -18,7 +18,11 @@ from assayline.streaming.silver import SILVER_TRIGGER_SECONDS, start_silver
 
 
 def stream_dedup_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicate Bronze a load day at a time; show when and how often each id was emitted."""
+    """Deduplicate Bronze a load day at a time; show when and how often each id was emitted.
+
+    This serves consumers that have no table to check ids against. Ids are forgotten as the
+    watermark passes, so a far later re-send is emitted again.
+    """
     lake = scratch_lake(spark, bronze=Snapshot(spark, folder).bronze)
     emitted = dedup.deduplicated_table(spark, *scratch_paths(spark, "emitted"))
     with state_sized_for(lake.bronze, day_by_day=True):
@@ -30,13 +34,21 @@ def stream_dedup_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sales_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly sales table kept current from the Silver stream."""
+    """The hourly sales table kept current from the Silver stream.
+
+    A late purchase corrects its own hour, however long ago that was, and buyers are counted
+    exactly across batches.
+    """
     table = _follow_silver(spark, folder, sales.hourly_sales_table, sales.start_hourly_sales)
     return table.read().drop(*table.partition_by)
 
 
 def stream_funnel_sliding(spark: SparkSession, folder: str) -> DataFrame:
-    """The funnel per device over the last hour, moving every 15 minutes."""
+    """The funnel per device over the last hour, moving every 15 minutes.
+
+    A broken checkout on one kind of device shows here within minutes rather than in the next day's
+    Gold.
+    """
     table = _follow_silver(
         spark, folder, aggregates.sliding_funnel_table, aggregates.start_sliding_funnel
     )
@@ -44,25 +56,41 @@ def stream_funnel_sliding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_user_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """One current profile per user: activity, spending and latest device."""
+    """One current profile per user: activity, spending and latest device.
+
+    The latest event is judged by event time, so an old event that arrives late never replaces a
+    newer device or country.
+    """
     table = _follow_silver(spark, folder, aggregates.profiles_table, aggregates.start_profiles)
     return aggregates.read_profiles(table)
 
 
 def stream_user_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's visits, cut where they were inactive for over 30 minutes."""
+    """Each user's visits, cut where they were inactive for over 30 minutes.
+
+    Senders' session ids can last for weeks and say little about visits. A late event may join two
+    visits into one.
+    """
     table = _follow_silver(spark, folder, visits.visits_table, visits.start_visits)
     return visits.read_visits(table)
 
 
 def stream_cart_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    """Cart additions matched with the purchases that follow within an hour."""
+    """Cart additions matched with the purchases that follow within an hour.
+
+    A match needs the same session and product, and either event may arrive first. The lags show
+    how long checkout takes.
+    """
     table = _follow_silver(spark, folder, checkouts.checkouts_table, checkouts.start_checkouts)
     return table.read().drop(*table.partition_by)
 
 
 def stream_progress_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream stored Bronze into Silver, ingest the topic, and stream on; log every micro-batch."""
+    """Stream stored Bronze into Silver, ingest the topic, and stream on; log every micro-batch.
+
+    Durations beyond the trigger interval, growing state and late drops are the early signs of a
+    stream in trouble.
+    """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark)
     log = progress.progress_table(spark, *scratch_paths(spark, "progress"))

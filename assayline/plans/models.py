@@ -13,29 +13,49 @@ from assayline.sources.snapshot import Snapshot
 
 
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each held-out session's chance of a purchase, given only its first event."""
+    """Each held-out session's chance of a purchase, given only its first event.
+
+    The score is known as soon as a visitor arrives, in time to act on it. The true outcome is
+    returned beside it.
+    """
     silver = Snapshot(spark, folder).silver.read()
     return score_sessions(silver, holdout_start(silver))
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten new products for each user seen before the held-out week."""
+    """Ten new products for each user seen before the held-out week.
+
+    They are the popular products of the categories that the user has shown interest in, leaving
+    out all they have met.
+    """
     silver = Snapshot(spark, folder).silver.read()
     return recommend(silver.where(F.col("ingest_date") < holdout_start(silver)))
 
 
 def orders_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's forecast and actual orders on the held-out days."""
+    """Each category's forecast and actual orders on the held-out days.
+
+    The forecast knows the weekly pattern and the growth. A load far below it is probably
+    incomplete.
+    """
     snapshot = Snapshot(spark, folder)
     silver = snapshot.silver.read()
     return forecast_orders(silver, snapshot.catalog.read(), holdout_start(silver))
 
 
 def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Users in five segments by how much they browse, add to the cart and buy."""
+    """Users in five segments by how much they browse, add to the cart and buy.
+
+    Segments come from k-means and are numbered from the least to the most active, so they can be
+    addressed differently.
+    """
     return segment_users(Snapshot(spark, folder).silver.read())
 
 
 def unusual_session_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's score for crawler-like behaviour."""
+    """Each session's score for crawler-like behaviour.
+
+    Crawlers view many pages fast and buy nothing, which drags conversion rates down.
+    ``is_unusual`` marks the sessions to leave out.
+    """
     return score_crawling(Snapshot(spark, folder).silver.read())

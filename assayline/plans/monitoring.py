@@ -7,81 +7,138 @@ from assayline.sources.snapshot import Snapshot
 
 
 def load_reconciliation_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Per load day, the Bronze rows quarantined, duplicate, already stored and inserted."""
+    """Per load day, the Bronze rows quarantined, duplicate, already stored and inserted.
+
+    The four add up to the day's rows, which proves that a merge into Silver loses nothing.
+    """
     snapshot = Snapshot(spark, folder)
     return loads.reconcile(snapshot.bronze.read(), snapshot.silver.read())
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The events that Bronze holds more than once: re-sent, reloaded or in conflict."""
+    """The events that Bronze holds more than once: re-sent, reloaded or in conflict.
+
+    More rows than messages points to the ingest, several messages to a retrying sender, and
+    several payloads to an id that is used for different events.
+    """
     return loads.repeated_events(Snapshot(spark, folder).bronze.read())
 
 
 def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranges of offsets that the ingest skipped."""
+    """The ranges of offsets that the ingest skipped.
+
+    The ingest carries on when messages expire unread. The arrival times around each gap tell which
+    period is incomplete.
+    """
     return loads.offset_gaps(Snapshot(spark, folder).bronze.read())
 
 
 def ingest_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic partition, the messages that Bronze still lacks and how long they have waited."""
+    """Per topic partition, the messages that Bronze still lacks and how long they have waited.
+
+    It shows whether the ingest keeps up before the broker lets messages expire.
+    """
     snapshot = Snapshot(spark, folder)
     return loads.waiting_messages(snapshot.topic.read(), snapshot.bronze.read())
 
 
 def heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that dominate Bronze, such as stuck senders and shared accounts."""
+    """The ids that dominate Bronze, such as stuck senders and shared accounts.
+
+    Such ids distort per-user figures and overload plain joins. Counts are estimates, off by less
+    than 0.1% of all rows.
+    """
     return loads.dominant_ids(Snapshot(spark, folder).bronze.read())
 
 
 def ingest_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """How long events take to reach the broker and then Bronze, per load day."""
+    """How long events take to reach the broker and then Bronze, per load day.
+
+    The median, 95th and 99th percentile of each stage tell slow senders from a slow ingest.
+    Percentiles are approximate; the maximum is exact.
+    """
     return lateness.lag_percentiles(Snapshot(spark, folder).bronze.read())
 
 
 def watermark_sizing(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows and whole events that each candidate watermark would lose."""
+    """The rows and whole events that each candidate watermark would lose.
+
+    A longer delay loses less but keeps more state. An event is lost only if all its copies are
+    late.
+    """
     return lateness.watermark_losses(Snapshot(spark, folder).bronze.read())
 
 
 def merge_lookback_sizing(spark: SparkSession, folder: str) -> DataFrame:
-    """The re-sent events that each candidate lookback of the Silver merge would miss."""
+    """The re-sent events that each candidate lookback of the Silver merge would miss.
+
+    Searching all of Silver is the dearest part of a small merge. This shows how much history is
+    enough.
+    """
     snapshot = Snapshot(spark, folder)
     return resends.lookback_misses(snapshot.bronze.read(), snapshot.silver.read())
 
 
 def sales_settlement(spark: SparkSession, folder: str) -> DataFrame:
-    """How each day's orders build up over later loads, to tell when Gold sales are final."""
+    """How each day's orders build up over later loads, to tell when Gold sales are final.
+
+    Events arrive up to days late, so the latest sales figures keep rising for a while.
+    """
     return sales.settlement(Snapshot(spark, folder).silver.read())
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The members and types in the topic's payloads, against the declared schema."""
+    """The members and types in the topic's payloads, against the declared schema.
+
+    Parsing ignores unknown members and nulls mistyped ones without a word. This shows them, and
+    since when they are sent.
+    """
     return drift.payload_members(Snapshot(spark, folder).topic.read())
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, distinct values, ranges and lengths of each event column, per load day."""
+    """Nulls, distinct values, ranges and lengths of each event column, per load day.
+
+    A column that suddenly goes null or changes its unit stands out against the days before. All
+    counts are exact.
+    """
     return drift.profile_columns(Snapshot(spark, folder).bronze.read())
 
 
 def value_mix_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each new day's types, categories, countries and devices are from stored Silver."""
+    """How far each new day's types, categories, countries and devices are from stored Silver.
+
+    Every row can be valid while the mix is wrong. A day has drifted if over a tenth of its rows
+    would have to change value to match.
+    """
     snapshot = Snapshot(spark, folder)
     return drift.mix_distances(snapshot.bronze.read(), snapshot.silver.read())
 
 
 def price_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each category's new prices are from those in stored Silver."""
+    """How far each category's new prices are from those in stored Silver.
+
+    The measure is the exact Kolmogorov-Smirnov distance, from 0 to 1. Both medians show in which
+    direction prices moved.
+    """
     snapshot = Snapshot(spark, folder)
     return drift.price_distances(snapshot.bronze.read(), snapshot.silver.read())
 
 
 def product_reference_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The purchases that do not refer properly to a product of the catalog."""
+    """The purchases that do not refer properly to a product of the catalog.
+
+    The product is missing, unknown or of another category. Each row's amount shows how much
+    revenue Gold may file wrongly.
+    """
     snapshot = Snapshot(spark, folder)
     return products.unsound_purchases(snapshot.silver.read(), snapshot.catalog.read())
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The prices that pass the row rules but are far from their product's median."""
+    """The prices that pass the row rules but are far from their product's median.
+
+    Over eight times too high or too low usually means a wrong unit, and one such row can distort a
+    day's revenue.
+    """
     return products.outlying_prices(Snapshot(spark, folder).silver.read())

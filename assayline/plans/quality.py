@@ -29,52 +29,86 @@ _OUTCOME = ("considered_count", "unexpected_count", "success")
 
 
 def quality_gate_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """Every Bronze row with all the row rules it breaks."""
+    """Every Bronze row with all the row rules it breaks.
+
+    Nothing is dropped or changed, so this shows exactly how a load would split the rows.
+    """
     flagged = apply_quality_rules(Snapshot(spark, folder).bronze.read())
     return flagged.select(*POSITION, "event_id", "_reject_reasons", "_is_valid")
 
 
 def quality_gate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The Bronze rows that the strict gate rejects, marking those that only it rejects."""
+    """The Bronze rows that the strict gate rejects, marking those that only it rejects.
+
+    The strict gate also demands a type, a session and a time. Use this to see what switching it on
+    would cost.
+    """
     return strict_rejects(Snapshot(spark, folder).bronze.read())
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows each rule rejects per load day."""
+    """How many rows each rule rejects per load day.
+
+    Rows that fail one rule alone are counted apart, as those are what mending that one fault would
+    win back.
+    """
     return daily_reasons(Snapshot(spark, folder).bronze.read())
 
 
 def reject_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each hour's reject rate against that of the 24 hours before it."""
+    """Each hour's reject rate against that of the 24 hours before it.
+
+    An hour with at least five rejects and over four times the earlier rate raises an alert, which
+    usually points to a faulty release of a sender.
+    """
     return hourly_alerts(Snapshot(spark, folder).bronze.read())
 
 
 def silver_validation_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver's expectation suite on the whole table, with the overall verdict."""
+    """Silver's expectation suite on the whole table, with the overall verdict.
+
+    It checks what row rules cannot: unique ids, and that nearly all prices and quantities are
+    plausible. Every check runs, whichever fails.
+    """
     return _validated(Snapshot(spark, folder).silver.read()).drop("check_name")
 
 
 def silver_validation_sampled(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver's expectation suite on a seeded fifth of the table."""
+    """Silver's expectation suite on a seeded fifth of the table.
+
+    A cheaper, repeatable look at a huge table. Counts are the sample's own, and rare faults such
+    as one repeated id can be missed.
+    """
     sample = sample_events(Snapshot(spark, folder).silver.read(), SAMPLE_FRACTION)
     return _validated(sample).select(*_CHECK, "element_count", *_OUTCOME)
 
 
 def validation_by_ingest_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver's expectation suite on each load day alone, to find the loads that broke it."""
+    """Silver's expectation suite on each load day alone, to find the loads that broke it.
+
+    Each day is judged by its own rows, so a bad day cannot hide in the tolerance of a large table.
+    """
     results = evaluate(Snapshot(spark, folder).silver.read(), SILVER_SUITE, by=["ingest_date"])
     return results.select("ingest_date", *_CHECK, *_OUTCOME)
 
 
 def validation_failure_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty most frequent offending values in Bronze, for each check that has values."""
+    """The twenty most frequent offending values in Bronze, for each check that has values.
+
+    A count says that a check failed; the values, such as a stuck id or prices sent in cents, say
+    why.
+    """
     suite = [check for check in SILVER_SUITE if not isinstance(check, NotNull)]
     examples = failure_examples(Snapshot(spark, folder).bronze.read(), suite)
     return examples.select(*_CHECK, "place", "text_value", "number_value", "occurrences")
 
 
 def validation_any_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A suite for a table of order lines, with a composite key and a link to their orders."""
+    """A suite for a table of order lines, with a composite key and a link to their orders.
+
+    It shows that a suite is a plain list of checks, which works on any table and not only on
+    events.
+    """
     order_keys = spark.read.parquet(f"{folder}/orders.parquet").select("o_orderkey")
     suite = [
         NotNull("l_shipdate", name="ship_date_present"),
@@ -89,7 +123,11 @@ def validation_any_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_validation_running(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the suite's verdict current over a stream of Bronze, and return the last one."""
+    """Keep the suite's verdict current over a stream of Bronze, and return the last one.
+
+    Counts are carried from batch to batch, so a fault shows within one trigger. An id repeated in
+    a later batch makes its first row unexpected too.
+    """
     path, checkpoint = scratch_paths(spark, "verdicts", "checkpoint")
     verdicts = verdicts_table(spark, path)
     bronze = Snapshot(spark, folder).bronze.stream()

@@ -30,7 +30,11 @@ from assayline.streaming.silver import (
 
 
 def quarantine_batch_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append Bronze's rejected rows to the existing Quarantine table, and return that table."""
+    """Append Bronze's rejected rows to the existing Quarantine table, and return that table.
+
+    Quarantine is an audit trail: every rejection is kept with all its reasons and the raw payload,
+    even if it repeats an earlier one.
+    """
     snapshot = Snapshot(spark, folder)
     quarantine = scratch_lake(spark, quarantine=snapshot.quarantine).quarantine
     append_all(rejects(snapshot.bronze.read()), quarantine)
@@ -38,7 +42,11 @@ def quarantine_batch_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_stream_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream Bronze's rejected rows into batch-written Quarantine, and return the wider table."""
+    """Stream Bronze's rejected rows into batch-written Quarantine, and return the wider table.
+
+    Streamed rows add ``event_time``, which is null in older rows. Both kinds stay readable
+    together, and a restart appends no row twice.
+    """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark, quarantine=snapshot.quarantine)
     supervise(start_quarantine(snapshot.bronze.stream(), lake.quarantine, lake.checkpoints, DRAIN))
@@ -46,7 +54,11 @@ def quarantine_stream_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_event_routing(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream Bronze into Silver with late events quarantined, and return those late rows."""
+    """Stream Bronze into Silver with late events quarantined, and return those late rows.
+
+    An event is late if it was loaded more than an hour after it happened. Unlike a watermark, this
+    depends on no other row and leaves a record.
+    """
     lake = scratch_lake(spark)
     streams = start_silver(
         Snapshot(spark, folder).bronze.stream(),
@@ -68,12 +80,20 @@ def stream_late_event_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight newest quarantined messages for each reject reason."""
+    """The eight newest quarantined messages for each reject reason.
+
+    A first look at what is going wrong. A message that was quarantined several times is shown
+    once.
+    """
     return newest_per_reason(Snapshot(spark, folder).quarantine.read())
 
 
 def quarantine_rerun_safe_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Clear Quarantine's repeats and load Bronze's rejects twice; return a row per message."""
+    """Clear Quarantine's repeats and load Bronze's rejects twice; return a row per message.
+
+    Plain re-runs inflate Quarantine and every count taken from it. Keyed by broker position, the
+    second load adds nothing.
+    """
     snapshot = Snapshot(spark, folder)
     quarantine = scratch_lake(spark, quarantine=snapshot.quarantine).quarantine
     drop_repeats(quarantine)
@@ -87,13 +107,21 @@ def quarantine_rerun_safe_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair quarantined messages and merge the rescued into Silver; give each one's outcome."""
+    """Repair quarantined messages and merge the rescued into Silver; give each one's outcome.
+
+    Event types are trimmed and lower-cased, and a missing user is taken from a session that has
+    only one. Quarantine is left as it is, as the audit trail.
+    """
     snapshot = Snapshot(spark, folder)
     return replay(snapshot.quarantine.read(), scratch_lake(spark, silver=snapshot.silver).silver)
 
 
 def quarantine_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Expire rows 180 days older than Quarantine's newest; count what each day lost and kept."""
+    """Expire rows 180 days older than Quarantine's newest; count what each day lost and kept.
+
+    Rejects hold raw payloads and should not be kept for ever. The counts go to an audit table
+    before any row is removed.
+    """
     quarantine = scratch_lake(spark, quarantine=Snapshot(spark, folder).quarantine).quarantine
     newest = quarantine.read().select(F.unix_micros(F.max("quarantined_ts"))).first()[0]
     as_of = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest or 0)

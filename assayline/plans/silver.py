@@ -30,14 +30,22 @@ _EVENT_AND_ORIGIN = (*EVENT.names, *POSITION, "ingest_date")
 
 
 def silver_batch_initial_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Create Silver and Quarantine from Bronze, and return Silver."""
+    """Create Silver and Quarantine from Bronze, and return Silver.
+
+    The row rules come first and the earliest valid copy of each id is kept, so a broken copy never
+    hides a good one.
+    """
     lake = scratch_lake(spark)
     load(Snapshot(spark, folder).bronze.read(), lake.silver, lake.quarantine)
     return lake.silver.read()
 
 
 def silver_batch_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge Bronze into the existing Silver table, and return that table."""
+    """Merge Bronze into the existing Silver table, and return that table.
+
+    Only ids that Silver lacks are inserted and stored rows never change, so the load can be
+    repeated at any time.
+    """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark, silver=snapshot.silver)
     load(snapshot.bronze.read(), lake.silver, lake.quarantine)
@@ -45,7 +53,11 @@ def silver_batch_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge Bronze one load day at a time, replay the first day, and return the new events."""
+    """Merge Bronze one load day at a time, replay the first day, and return the new events.
+
+    A day is a unit of work that can fail and be run again alone. An id goes to its earliest day,
+    and the replay shows that a repeated day inserts nothing.
+    """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark, silver=snapshot.silver)
     bronze = snapshot.bronze.read()
@@ -58,7 +70,11 @@ def silver_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream Bronze into the existing Silver table, and return it with its new rows marked."""
+    """Stream Bronze into the existing Silver table, and return it with its new rows marked.
+
+    Re-sends are dropped with state that a 60-minute watermark bounds. Each batch is then merged by
+    id, which also stops re-sends that the state has forgotten.
+    """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark, silver=snapshot.silver)
     started = datetime.now(UTC)
@@ -71,7 +87,11 @@ def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_stream_restarts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream Bronze a load day at a time, stopping after each; account for every row."""
+    """Stream Bronze a load day at a time, stopping after each; account for every row.
+
+    A watermark drops late rows without a trace. Here each day's input is split into quarantined,
+    late, inserted and duplicate rows, so the loss can be seen.
+    """
     lake = scratch_lake(spark, bronze=Snapshot(spark, folder).bronze)
     with state_sized_for(lake.bronze, day_by_day=True):
         watermarks = drain_day_by_day(lake.bronze, partial(_start_draining, lake))
@@ -81,7 +101,11 @@ def silver_stream_restarts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_backfill_then_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all but the latest day in batch mode and stream the rest; count both tables by day."""
+    """Load all but the latest day in batch mode and stream the rest; count both tables by day.
+
+    This is how a store goes live: history in bulk, then a stream that takes over the same Silver
+    and Quarantine tables.
+    """
     bronze = Snapshot(spark, folder).bronze.read()
     lake = scratch_lake(spark)
     is_latest = F.col("ingest_date").isin(load_days(bronze)[-1:])
@@ -102,7 +126,11 @@ def silver_backfill_then_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_payload_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write Silver's events to a folder as keyed JSON messages, and return those messages."""
+    """Write Silver's events to a folder as keyed JSON messages, and return those messages.
+
+    They are built from the clean columns and parse back to the same values, so they can feed
+    another system or refill a topic.
+    """
     return export(Snapshot(spark, folder).silver.read(), *scratch_paths(spark, "messages")).read()
 
 

@@ -106,6 +106,7 @@ def account_for_stream(
 
     ``watermarks`` holds the watermark that each day ran under. Late rows are counted against it
     rather than taken from Spark's drop counter, which counts twice when a stage is recomputed.
+    Silver's running size is a window over one row per day.
     """
     by_day = F.create_map(*map(F.lit, chain(*watermarks.items()))).cast("map<date, timestamp>")
     late = is_valid() & (watermark_clock() <= by_day[F.col("ingest_date")])

@@ -142,9 +142,7 @@ class Table:
     def append_to_partition(self, value, rows: DataFrame) -> int:
         """Add rows that all lie in one partition. Several partitions can be written at once."""
         self._refuse_if_being_replaced(rows)
-        column, *deeper = self.partition_by
-        partition = replace(self, path=self._folder(value), partition_by=tuple(deeper))
-        return partition._save(rows.drop(column), "append")
+        return self._save_in_partition(value, rows, "append")
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, schema included."""
@@ -156,6 +154,11 @@ class Table:
         self.finish_rewrites()
         return self._save(rows, "overwrite", scope="dynamic")
 
+    def empty_partition(self, value) -> None:
+        """Replace one partition with no rows, which ``replace_partitions`` cannot express."""
+        self.finish_rewrites()
+        self._save_in_partition(value, self._no_rows(), "overwrite")
+
     def rewrite(self, rows: DataFrame, *, whole: bool = False) -> int:
         """Replace partitions, or the ``whole`` table, with rows that derive from the table itself.
 
@@ -227,6 +230,11 @@ class Table:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*columns).limit(0)
 
+    def _save_in_partition(self, value, rows: DataFrame, mode: str) -> int:
+        column, *deeper = self.partition_by
+        partition = replace(self, path=self._folder(value), partition_by=tuple(deeper))
+        return partition._save(rows.drop(column), mode)
+
     def _save(self, rows: DataFrame, mode: str, scope: str = "static", prefix: str = "part") -> int:
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)

@@ -4,7 +4,8 @@ The same layout makes an upsert cheap. A batch stores the new version of each ke
 touches nothing else; the newest version of a key is its current row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +39,24 @@ def write_batch(table: Table, rows: DataFrame, batch_id: int) -> int:
     return table.replace_partitions(_in_batch(rows, batch_id))
 
 
-def upsert_batch(table: Table, changed: DataFrame, keys: Sequence[str], batch_id: int) -> int:
-    """Update or insert rows by key, at a cost that follows the batch and not the table.
+def earlier_rows(table: Table, batch_id: int) -> DataFrame:
+    """The rows of all batches before this one."""
+    return table.read([number for number in stored_batches(table) if number < batch_id])
+
 
-    Now and then the table is first rewritten without its outdated versions.
+def fold_earlier(table: Table, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Once they are many, replace the earlier batches by one that holds their combined rows.
+
+    Call it before writing the batch, as rows of an earlier attempt at it are dropped too.
     """
     table.finish_rewrites()
     if len(stored_batches(table)) > BATCHES_BETWEEN_FOLDS:
-        table.rewrite(_in_batch(current_rows(table, keys), batch_id - 1), whole=True)
+        table.rewrite(_in_batch(combine(earlier_rows(table, batch_id)), batch_id - 1), whole=True)
+
+
+def upsert_batch(table: Table, changed: DataFrame, keys: Sequence[str], batch_id: int) -> int:
+    """Update or insert rows by key, at a cost that follows the batch and not the table."""
+    fold_earlier(table, batch_id, partial(_newest_versions, keys=keys))
     return write_batch(table, changed, batch_id)
 
 
@@ -53,9 +64,11 @@ def current_rows(table: Table, keys: Sequence[str]) -> DataFrame:
     """One row per key of a table that ``upsert_batch`` keeps."""
     batches = stored_batches(table)
     rows = table.read(batches)
-    if len(batches) > 1:
-        rows = first_per_key(rows, keys, [F.desc("batch_id")])
-    return rows.drop("batch_id")
+    return (_newest_versions(rows, keys) if len(batches) > 1 else rows).drop("batch_id")
+
+
+def _newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return first_per_key(rows, keys, [F.desc("batch_id")])
 
 
 def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -12,7 +12,7 @@ from assayline.operators.expectations import SILVER_SUITE, Expectation, RowExpec
 from assayline.operators.skew import never_broadcast
 from assayline.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
 from assayline.sources.table import Table
-from assayline.streaming.batches import batch_table, stored_batches, write_batch
+from assayline.streaming import batches
 from assayline.streaming.runner import start
 
 
@@ -29,7 +29,7 @@ def verdicts_table(spark: SparkSession, path: str) -> Table:
         success=BOOLEAN,
         suite_passed=BOOLEAN,
     )
-    return batch_table(spark, path, schema)
+    return batches.batch_table(spark, path, schema)
 
 
 def start_validation(
@@ -57,10 +57,11 @@ def start_validation(
             tallies.append(added.toDF(expectations.unexpected_column(index)))
 
         counts = record(**{name: LONG for tally in tallies for name in tally.columns})
-        totals = batch_table(batch.sparkSession, f"{checkpoint}/totals", counts)
+        totals = batches.batch_table(batch.sparkSession, f"{checkpoint}/totals", counts)
         before = totals.read([batch_id - 1]).drop("batch_id")
-        write_batch(totals, expectations.add_tallies([before, *tallies]), batch_id)
-        write_batch(verdicts, expectations.verdicts(totals.read([batch_id]), suite), batch_id)
+        batches.write_batch(totals, expectations.add_tallies([before, *tallies]), batch_id)
+        results = expectations.verdicts(totals.read([batch_id]), suite)
+        batches.write_batch(verdicts, results, batch_id)
 
     checked = dict.fromkeys(name for check in suite for name in check.columns)
     return start(stream.select(*checked), handle, checkpoint, trigger_seconds)
@@ -68,25 +69,26 @@ def start_validation(
 
 def latest_verdicts(verdicts: Table) -> DataFrame:
     """The results after the most recent batch."""
-    return verdicts.read(stored_batches(verdicts)[-1:])
+    return verdicts.read(batches.stored_batches(verdicts)[-1:])
 
 
 def _newly_repeated(batch: DataFrame, check: Unique, path: str, batch_id: int) -> DataFrame:
     """Per key, the rows that this batch makes unexpected, an earlier single row included."""
-    counts = batch.where(check.present(batch)).groupBy(*check.columns).count()
-    seen = batch_table(batch.sparkSession, path, counts.schema)
-    size = write_batch(seen, counts, batch_id)
+
+    def per_key(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*check.columns).agg(F.sum("count").alias("count"))
 
     def repeated(rows: Column) -> Column:
         return F.when(rows > 1, rows).otherwise(0)
 
+    arrivals = batch.where(check.present(batch)).groupBy(*check.columns).count()
+    seen = batches.batch_table(batch.sparkSession, path, arrivals.schema)
+    batches.fold_earlier(seen, batch_id, per_key)
+    size = batches.write_batch(seen, arrivals, batch_id)
+
     new = seen.read([batch_id])
-    earlier = seen.read([number for number in stored_batches(seen) if number < batch_id])
-    known = (
-        narrow_to(earlier, new, check.columns, size)
-        .groupBy(*check.columns)
-        .agg(F.sum("count").alias("before"))
-    )
+    earlier = narrow_to(batches.earlier_rows(seen, batch_id), new, check.columns, size)
+    known = never_broadcast(per_key(earlier).withColumnRenamed("count", "before"))
     before = F.zeroifnull("before")
     added = repeated(before + F.col("count")) - repeated(before)
-    return new.join(never_broadcast(known), check.columns, "left").select(added)
+    return new.join(known, check.columns, "left").select(added)

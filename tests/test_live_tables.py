@@ -98,7 +98,11 @@ def test_late_events_join_visits(spark, awkward_dir, follow):
     assert_matches_sql(visits.read_visits(table), live_sql.USER_VISITS, awkward_dir)
 
 
-def test_running_validation_finds_repeats_across_batches(spark, awkward_dir, follow):
+@pytest.mark.parametrize("fold_after", [1, 100])
+def test_running_validation_finds_repeats_across_batches(
+    spark, awkward_dir, follow, monkeypatch, fold_after
+):
+    monkeypatch.setattr(batches, "BATCHES_BETWEEN_FOLDS", fold_after)
     bronze = Snapshot(spark, awkward_dir).bronze
     table = follow(bronze, validation.verdicts_table, validation.start_validation)
     assert table.partitions() == ["0", "1", "2"]

@@ -23,6 +23,7 @@ from assayline.jobs.validation import ValidationFailed, sample_events, validate
 from assayline.operators.expectations import EXAMPLES_PER_CHECK, SILVER_SUITE, failure_examples
 from assayline.operators.gate import ROW_RULES, STRICT_RULES
 from assayline.sources import lake
+from assayline.sources.rewrites import stream_without_rewrites
 from assayline.streaming import aggregates, checkouts, dedup, sales, validation, visits
 from assayline.streaming.bronze import INGEST_TRIGGER_SECONDS, start_ingest
 from assayline.streaming.catchup import drain_day_by_day
@@ -194,8 +195,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from a stream of Bronze or Silver."""
     source, layout, start = _LIVE_TABLES[args.table]
-    stream = source(spark, args.source_path).stream_each_row_once(
-        args.checkpoint_path, maxBytesPerTrigger=args.max_bytes_per_batch
+    stream = stream_without_rewrites(
+        source(spark, args.source_path),
+        args.checkpoint_path,
+        maxBytesPerTrigger=args.max_bytes_per_batch,
     )
     query = start(stream, layout(spark, args.target_path), args.checkpoint_path, trigger(args))
     _await(spark, {args.table: query}, args)

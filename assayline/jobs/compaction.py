@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.session import concurrently
+from assayline.sources.rewrites import finish_rewrites, rewrite
 from assayline.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -36,9 +37,9 @@ def compact(
 
     Files are merged without a shuffle, and each partition is a rewrite of its own, so a stopped
     run keeps what it finished. A stream over the table sees the merged files as new input,
-    unless it comes from ``Table.stream_each_row_once``.
+    unless it comes from ``stream_without_rewrites``.
     """
-    table.finish_rewrites()
+    finish_rewrites(table)
     layout = file_layout(table) if only is None else file_layout(table).where(only)
     wanted = {
         partition: ceil(size / target_bytes)
@@ -49,7 +50,7 @@ def compact(
 
     def merge(partition) -> None:
         rows = stored.read([partition]).coalesce(wanted[partition])
-        table.rewrite(rows.sortWithinPartitions(*table.partition_by, *sort_by))
+        rewrite(table, rows.sortWithinPartitions(*table.partition_by, *sort_by))
 
     concurrently(table.spark, [partial(merge, partition) for partition in wanted])
     log.info("Compacted %d partitions of %s", len(wanted), table.path)

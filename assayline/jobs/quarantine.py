@@ -11,6 +11,7 @@ from assayline.functions.clock import utc_date
 from assayline.operators.dedup import absent_from, first_per_message, narrow_to
 from assayline.operators.gate import ROW_RULES, Rule, rejected_rows
 from assayline.schemas import DATE, LONG, POSITION, STRING, record
+from assayline.sources.rewrites import finish_rewrites, rewrite
 from assayline.sources.scratch import cached, materialize
 from assayline.sources.table import Table
 
@@ -50,8 +51,8 @@ def append_new(rejected: DataFrame, quarantine: Table) -> int:
 
 def drop_repeats(quarantine: Table) -> int:
     """Rewrite Quarantine with one row per message, and return how many rows it then has."""
-    quarantine.finish_rewrites()
-    return quarantine.rewrite(first_per_message(quarantine.read_evolved()), whole=True)
+    finish_rewrites(quarantine)
+    return rewrite(quarantine, first_per_message(quarantine.read_evolved()), whole=True)
 
 
 def expiry_audit_table(spark: SparkSession, path: str) -> Table:
@@ -69,7 +70,7 @@ def expire(
     cutoff is rewritten. Returns, per day of quarantine, the rows there were, those removed, and
     those found in the table afterwards.
     """
-    quarantine.finish_rewrites()
+    finish_rewrites(quarantine)
     cutoff = as_of.astimezone(UTC) - timedelta(days=keep_days)
     expired = F.col("quarantined_ts") < F.lit(cutoff)
     day = utc_date("quarantined_ts").alias("quarantined_date")
@@ -92,7 +93,7 @@ def expire(
         if month.removed == month.before:
             quarantine.empty_partition(month.quarantined_month)
         else:
-            quarantine.rewrite(quarantine.read_evolved([month.quarantined_month]).where(~expired))
+            rewrite(quarantine, quarantine.read_evolved([month.quarantined_month]).where(~expired))
     log.info("Quarantine lost %d expired rows", sum(month.removed for month in months))
 
     kept = quarantine.read().groupBy(day).agg(F.count("*").alias("rows_kept"))

@@ -5,18 +5,17 @@ Tables are plain partitioned folders that any reader can open. Streams write to
 batch job adds to the same folder. A table takes one writing job at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass, replace
-from functools import partial
 from secrets import randbits
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayline.schemas import BINARY, LONG, STRING, TIMESTAMP, record
 from assayline.sources import storage
-from assayline.sources.staging import Stage, new_stage, pending_stages
+from assayline.sources.staging import pending_stages
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -24,9 +23,6 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The columns of Spark's binary file source.
 _BINARY_FILE = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
-# How the name of a data file starts if its rows were in the table before.
-_REWRITTEN = "rewritten"
-
 # Half the size of Spark's default codec on event data, at the same speed.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
@@ -115,19 +111,6 @@ class Table:
             storage.make_folder(self.spark, self.path)
         return self._stream(self.path, **options)
 
-    def stream_each_row_once(self, checkpoint: str, **options) -> DataFrame:
-        """Like ``stream``, for jobs that would count a row again if compaction moved it.
-
-        Files rewritten since ``checkpoint`` was first used are skipped, so compaction must
-        spare the partitions that the stream has yet to read.
-        """
-        first_use = f"{checkpoint}/first_used"
-        storage.touch(self.spark, first_use)
-        since = F.timestamp_millis(F.lit(storage.modified_ms(self.spark, first_use)))
-        rewritten = F.col("_metadata.file_name").startswith(_REWRITTEN)
-        recent = F.col("_metadata.file_modification_time") > since
-        return self.stream(**options).where(~(rewritten & recent))
-
     def stream_partition(self, value) -> DataFrame:
         """One partition as a stream. One checkpoint can be taken from partition to partition."""
         folder = _as_pattern(self._folder(value))
@@ -137,7 +120,7 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, creating the table if it is absent. New columns are accepted."""
         self._refuse_if_being_replaced(rows)
-        return self._save(rows, "append")
+        return self.save(rows, "append")
 
     def append_to_partition(self, value, rows: DataFrame) -> int:
         """Add rows that all lie in one partition. Several partitions can be written at once."""
@@ -146,65 +129,51 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, schema included."""
-        self.finish_rewrites()
-        return self._save(rows, "overwrite")
+        self._refuse_if_being_replaced()
+        return self.save(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall in. Doing so twice changes nothing more."""
-        self.finish_rewrites()
-        return self._save(rows, "overwrite", scope="dynamic")
+        self._refuse_if_being_replaced(rows)
+        return self.save(rows, "overwrite", scope="dynamic")
 
     def empty_partition(self, value) -> None:
         """Replace one partition with no rows, which ``replace_partitions`` cannot express."""
-        self.finish_rewrites()
+        self._refuse_if_being_replaced()
         self._save_in_partition(value, self._no_rows(), "overwrite")
 
-    def rewrite(self, rows: DataFrame, *, whole: bool = False) -> int:
-        """Replace partitions, or the ``whole`` table, with rows that derive from the table itself.
+    def save(self, rows: DataFrame, mode: str, scope: str = "static", prefix: str = "part") -> int:
+        """The write behind all others, without their regard for unfinished rewrites.
 
-        The rows are staged beside the table first. Whenever the job stops, either the old
-        files are untouched or a complete copy exists for ``finish_rewrites`` to publish.
+        ``scope`` is Spark's partition overwrite mode, and ``prefix`` starts each file's name.
         """
-        publish = partial(self._publish, schema=rows.schema)
-        with new_stage(self.spark, self.path, whole, publish) as stage:
-            return replace(self, path=stage.path)._save(rows, "append")
-
-    def finish_rewrites(self) -> None:
-        """Publish what an interrupted ``rewrite`` staged. Call it before planning another."""
-        for stage in pending_stages(self.spark, self.path):
-            schema = replace(self, path=stage.path).evolved().schema
-            stage.publish(partial(self._publish, schema=schema))
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        options = {
+            **_COMPRESSION,
+            _ATTEMPT_ID: randbits(31),
+            "mapreduce.output.basename": prefix,
+            "partitionOverwriteMode": scope,
+        }
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        rows.write.save(self.path, self.format, mode, list(self.partition_by), **options)
+        return written.get["rows"]
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Update or insert ``rows`` by key, rewriting only the partitions they fall in.
+    def _save_in_partition(self, value, rows: DataFrame, mode: str) -> int:
+        column, *deeper = self.partition_by
+        partition = replace(self, path=self._folder(value), partition_by=tuple(deeper))
+        return partition.save(rows.drop(column), mode)
 
-        A key must always lie in the same partition. ``rows`` is computed only once.
-        """
-        self.finish_rewrites()
-        if not self.exists():
-            return self.append(rows)
-        publish = partial(self._publish, schema=self.schema)
-        with new_stage(self.spark, self.path, False, publish) as stage:
-            staged = replace(self, path=stage.path)
-            written = staged._save(rows, "append")
-            changed, stored = staged.read(), self.read(staged.partitions())
-            same_key = [stored[key].eqNullSafe(changed[key]) for key in keys]
-            staged._save(stored.join(changed, same_key, "left_anti"), "append")
-        return written
-
-    def _publish(self, stage: Stage, schema: StructType) -> None:
-        staged = replace(self, path=stage.path, schema=schema).read()
-        scope = "static" if stage.whole else "dynamic"
-        replace(self, rebalance=False)._save(staged, "overwrite", scope, _REWRITTEN)
-
-    def _refuse_if_being_replaced(self, rows: DataFrame) -> None:
+    def _refuse_if_being_replaced(self, rows: DataFrame | None = None) -> None:
+        """Raise if a pending rewrite covers a partition of ``rows``, or without them any at all."""
         for stage in pending_stages(self.spark, self.path):
-            if not stage.whole:
-                value = F.col(self.partition_by[0]).cast("string")
-                staged = replace(self, path=stage.path).partitions()
-                if rows.where(F.coalesce(value, F.lit(_NULL_PARTITION)).isin(staged)).isEmpty():
-                    continue
-            raise UnfinishedRewrite(f"Let the maintenance of {self.path} finish, or run it again.")
+            if stage.whole or rows is None or replace(self, path=stage.path)._covers_any(rows):
+                raise UnfinishedRewrite(f"Let the upkeep of {self.path} finish, or run it again.")
+
+    def _covers_any(self, rows: DataFrame) -> bool:
+        value = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
+        return not rows.where(value.isin(self.partitions())).isEmpty()
 
     def _folder(self, value) -> str:
         return f"{self.path}/{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
@@ -222,7 +191,7 @@ class Table:
         given = {name: value for name, value in options.items() if value is not None}
         return reader.load(path, **given).select(*self.schema.names)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.format)
         return reader.option("basePath", self.path) if self.partition_by else reader
 
@@ -230,25 +199,6 @@ class Table:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*columns).limit(0)
 
-    def _save_in_partition(self, value, rows: DataFrame, mode: str) -> int:
-        column, *deeper = self.partition_by
-        partition = replace(self, path=self._folder(value), partition_by=tuple(deeper))
-        return partition._save(rows.drop(column), mode)
-
-    def _save(self, rows: DataFrame, mode: str, scope: str = "static", prefix: str = "part") -> int:
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        options = {
-            **_COMPRESSION,
-            _ATTEMPT_ID: randbits(31),
-            "mapreduce.output.basename": prefix,
-            "partitionOverwriteMode": scope,
-        }
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        rows.write.save(self.path, self.format, mode, list(self.partition_by), **options)
-        return written.get["rows"]
-
 
 def _as_pattern(path: str) -> str:
     """A pattern for just ``path``. A file stream takes any plain path for a table's root."""

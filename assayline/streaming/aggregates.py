@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.functions.clock import MIN_EVENT_MS, date_of_ms, event_ms, event_time, has_event_time
 from assayline.functions.measures import conversion_rate, finite_amount, is_purchase, step_counts
 from assayline.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
+from assayline.sources.rewrites import upsert
 from assayline.sources.table import Table
 from assayline.streaming.batches import batch_table, current_rows, upsert_batch
 from assayline.streaming.runner import start
@@ -58,7 +59,7 @@ def start_sliding_funnel(
     """Keep ``funnel`` current, windows that are still open included."""
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        funnel.upsert(changed, ["window_start", "device"])
+        upsert(funnel, changed, ["window_start", "device"])
 
     return start(sliding_funnel(silver), handle, checkpoint, trigger_seconds, output_mode="update")
 

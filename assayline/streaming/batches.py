@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from assayline.operators.dedup import first_per_key
 from assayline.schemas import LONG, record
+from assayline.sources.rewrites import finish_rewrites, rewrite
 from assayline.sources.table import Table
 
 BATCHES_BETWEEN_FOLDS = 100
@@ -49,9 +50,9 @@ def fold_earlier(table: Table, batch_id: int, combine: Callable[[DataFrame], Dat
 
     Call it before writing the batch, as rows of an earlier attempt at it are dropped too.
     """
-    table.finish_rewrites()
+    finish_rewrites(table)
     if len(stored_batches(table)) > BATCHES_BETWEEN_FOLDS:
-        table.rewrite(_in_batch(combine(earlier_rows(table, batch_id)), batch_id - 1), whole=True)
+        rewrite(table, _in_batch(combine(earlier_rows(table, batch_id)), batch_id - 1), whole=True)
 
 
 def upsert_batch(table: Table, changed: DataFrame, keys: Sequence[str], batch_id: int) -> int:

@@ -85,18 +85,26 @@ def start_silver(
     """
     if late_events == LateEvents.QUARANTINE:
         rules = (*rules, lateness_rule(rules, watermark_minutes))
-    events, stateful = bronze, late_events == LateEvents.DROP
-    if stateful:
-        events = _shuffled_by_id(drop_nearby_resends(valid_rows(bronze, rules), watermark_minutes))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumnRenamed("_id", "event_id")
-        rereads_source = not stateful and silver.exists()
-        with cached(batch) if rereads_source else nullcontext():
-            counts = merge(batch, silver, rules, lookback_days)
+        counts = merge(batch, silver, rules, lookback_days)
         log.info("Silver batch %d finished: %s", batch_id, counts)
 
-    merging = start(events, merge_batch, f"{checkpoints}/silver", trigger_seconds)
+    def merge_from_shuffle(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.withColumnRenamed("_id", "event_id"), batch_id)
+
+    def merge_from_source(batch: DataFrame, batch_id: int) -> None:
+        # Only a merge into an existing table reads its batch more than once.
+        with cached(batch) if silver.exists() else nullcontext():
+            merge_batch(batch, batch_id)
+
+    if late_events == LateEvents.DROP:
+        firsts = drop_nearby_resends(valid_rows(bronze, rules), watermark_minutes)
+        events, handle = _shuffled_by_id(firsts), merge_from_shuffle
+    else:
+        events, handle = bronze, merge_from_source
+
+    merging = start(events, handle, f"{checkpoints}/silver", trigger_seconds)
     try:
         rejecting = start_quarantine(
             bronze, quarantine, f"{checkpoints}/quarantine", trigger_seconds, rules, quarantine_once

@@ -14,7 +14,7 @@ class Crash(Exception):
 @contextmanager
 def crash_in_write(table: Table, after_rows: int | None = None) -> Iterator[None]:
     """Let the next write to ``table`` store some or all of its rows, and then raise."""
-    save = Table._save
+    save = Table.save
 
     def save_and_crash(self: Table, rows, *args, **kwargs) -> int:
         if self.path != table.path:
@@ -22,7 +22,7 @@ def crash_in_write(table: Table, after_rows: int | None = None) -> Iterator[None
         save(self, rows if after_rows is None else rows.limit(after_rows), *args, **kwargs)
         raise Crash
 
-    with patch.object(Table, "_save", save_and_crash):
+    with patch.object(Table, "save", save_and_crash):
         yield
 
 
@@ -34,12 +34,12 @@ def crash_in_publish(table: Table):
 @contextmanager
 def executors_lost_before_write(table: Table) -> Iterator[None]:
     """Forget all shuffle output before each write to ``table``, as losing the executors would."""
-    save, spark_env = Table._save, table.spark.sparkContext._jsc.sc().env()
+    save, spark_env = Table.save, table.spark.sparkContext._jsc.sc().env()
 
     def lose_and_save(self: Table, *args, **kwargs) -> int:
         if self.path == table.path:
             spark_env.mapOutputTracker().removeOutputsOnExecutor(spark_env.executorId())
         return save(self, *args, **kwargs)
 
-    with patch.object(Table, "_save", lose_and_save):
+    with patch.object(Table, "save", lose_and_save):
         yield

@@ -8,6 +8,7 @@ from assayline.jobs.compaction import compact
 from assayline.plans import live_sql, quality_sql
 from assayline.plans.live import stream_progress_log
 from assayline.schemas import SILVER
+from assayline.sources.rewrites import stream_without_rewrites
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table
 from assayline.streaming import aggregates, batches, checkouts, sales, validation, visits
@@ -66,7 +67,7 @@ def test_compaction_makes_a_live_table_neither_miss_nor_recount_rows(spark, lake
     profiles = aggregates.profiles_table(spark, str(tmp_path / "profiles"))
 
     def events_counted() -> list[int]:
-        silver = lake.silver.stream_each_row_once(lake.checkpoints)
+        silver = stream_without_rewrites(lake.silver, lake.checkpoints)
         supervise(aggregates.start_profiles(silver, profiles, lake.checkpoints, DRAIN))
         return values(aggregates.read_profiles(profiles), "event_count")
 

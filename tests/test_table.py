@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from assayline.schemas import INT, STRING, record
+from assayline.sources.rewrites import finish_rewrites, rewrite, upsert
 from assayline.sources.scratch import materialize
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table, UnfinishedRewrite
@@ -70,14 +71,14 @@ def test_an_append_does_not_publish_the_tasks_that_a_killed_write_left_behind(ta
 def test_added_columns_are_readable_and_survive_a_rewrite(table, rows):
     table.append(rows(("a", 1, 1)))
     table.append(rows(("b", 1, 2)).withColumn("note", F.lit("new")))
-    table.rewrite(table.read_evolved())
+    rewrite(table, table.read_evolved())
     assert values(table.read_evolved(), "key", "note") == [("a", None), ("b", "new")]
 
 
 def test_upsert_updates_inserts_and_spares_other_partitions(table, rows):
-    table.upsert(rows(("a", 1, 1), (None, 1, 2), ("b", 1, 3), ("c", 2, 4)), ["key"])
+    upsert(table, rows(("a", 1, 1), (None, 1, 2), ("b", 1, 3), ("c", 2, 4)), ["key"])
     untouched = table.read([2]).inputFiles()
-    table.upsert(rows(("a", 1, 10), (None, 1, 20), ("d", 3, 5)), ["key"])
+    upsert(table, rows(("a", 1, 10), (None, 1, 20), ("d", 3, 5)), ["key"])
     assert values(table.read(), "value") == [3, 4, 5, 10, 20]
     assert table.read([2]).inputFiles() == untouched
 
@@ -86,24 +87,24 @@ def test_upsert_updates_inserts_and_spares_other_partitions(table, rows):
 def test_a_rewrite_that_stops_while_publishing_is_finished_later(table, rows, whole):
     table.append(rows(("a", 1, 1), ("b", 1, 2)))
     with crash_in_publish(table), pytest.raises(Crash):
-        table.rewrite(table.read().withColumn("value", F.col("value") * 10), whole=whole)
+        rewrite(table, table.read().withColumn("value", F.col("value") * 10), whole=whole)
     assert len(contents(table)) == 1
     with pytest.raises(UnfinishedRewrite):
         table.append(rows(("c", 1, 3)))
 
-    table.finish_rewrites()
+    finish_rewrites(table)
     table.append(rows(("c", 1, 3)))
-    table.finish_rewrites()
+    finish_rewrites(table)
     assert contents(table) == [("a", 1, 10), ("b", 1, 20), ("c", 1, 3)]
 
 
 def test_other_partitions_take_appends_while_one_is_being_rewritten(table, rows):
     table.append(rows(("a", 1, 1), ("b", 1, 2)))
     with crash_in_publish(table), pytest.raises(Crash):
-        table.rewrite(table.read())
+        rewrite(table, table.read())
     table.append(rows(("c", 2, 3)))
     table.append_to_partition(None, rows(("d", None, 4)))
-    table.finish_rewrites()
+    finish_rewrites(table)
     assert contents(table) == [("a", 1, 1), ("b", 1, 2), ("c", 2, 3), ("d", None, 4)]
 
 

@@ -1,8 +1,10 @@
 """Reading and writing JSON payloads. No text, however broken, raises an error."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from assayline.schemas import BOOLEAN, EVENT, STRING, record
 
@@ -22,24 +24,45 @@ INTEGER_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
-def read_json(text: Column, body: DataType) -> Column:
-    """Parse ``text`` into a struct of ``body``, ``complete`` and ``misfit``.
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def read_json(text: Column, kind: DataType) -> Column:
+    """``text`` as a value of ``kind``; null unless it is one JSON value that suits it in full."""
+    return computed_once(
+        _read_in_envelope(text, values=ArrayType(kind)),
+        lambda read: F.when(read["misfit"].isNull(), _only_value(read)),
+    )
+
+
+def read_json_partly(text: Column, kind: DataType) -> Column:
+    """Like ``read_json``, but a member that does not suit ``kind`` is the only one to be null."""
+    # Spark reads on after a syntax error as it does after a misfit. Skipping the text does not.
+    well_formed = _read_in_envelope(text)["complete"]
+    return computed_once(
+        _read_in_envelope(text, values=ArrayType(kind)),
+        lambda read: F.when(read["misfit"].isNull() | well_formed, _only_value(read)),
+    )
+
+
+def _read_in_envelope(text: Column, **wanted: DataType) -> Column:
+    """Parse ``text`` as the array ``values`` of an object whose last member is ``complete``.
 
-    ``from_json`` stops after the first value and would accept anything behind it. So the text
-    is placed in an envelope whose last member, ``complete``, is reached only if the text is one
-    whole JSON value. ``misfit`` is non-null if any part of it did not suit the type ``body``.
+    Alone, ``from_json`` stops after the first value and accepts anything behind it. ``misfit``
+    is non-null if it met any error.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, record(body=body, complete=BOOLEAN, misfit=STRING), _STRICT_JSON)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    return F.from_json(envelope, record(**wanted, complete=BOOLEAN, misfit=STRING), _STRICT_JSON)
 
 
-def body_of(parsed: Column) -> Column:
-    """The body from ``read_json``, null unless the text was complete."""
-    return F.when(parsed["complete"], parsed["body"])
+def _only_value(read: Column) -> Column:
+    return F.when(read["complete"] & (F.size(read["values"]) == 1), read["values"][0])
 
 
 def read_member_tags(text: Column) -> Column:
-    """Like ``read_json``, with a map as the body whose values reveal their JSON types.
+    """A JSON object as a map whose values reveal their JSON types; null for any other text.
 
     Read as text, the string "1" and the number 1 look alike. So every string, member names
     included, first gains a leading space; ``json_type`` then needs only a value's first

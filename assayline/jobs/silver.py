@@ -125,9 +125,10 @@ def backfill(
         log.info("Backfill of %s inserted %d events", day, counts.inserted)
         return counts
 
-    merges = concurrently(silver.spark, [partial(merge_day, day) for day in days], days_at_once)
-    append_new(rejects(rows, rules), quarantine)
-    return dict(zip(days, merges))
+    keep_rejects = partial(append_new, rejects(rows, rules), quarantine)
+    merges = [partial(merge_day, day) for day in days]
+    _, *counts = concurrently(silver.spark, [keep_rejects, *merges], days_at_once)
+    return dict(zip(days, counts))
 
 
 def _insert_absent(

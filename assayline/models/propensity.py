@@ -7,14 +7,14 @@ the lifts and the price. A value never seen before has no lift, and is scored li
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.measures import has_session, is_finite, is_purchase
 from assayline.operators.skew import lookup
-from assayline.sources.scratch import materialize
+from assayline.sources.scratch import cached, materialize
 
 _ATTRIBUTES = ("device", "country", "category", "event_type", "user_id")
 # A value's purchase rate starts out as if it rested on this many average sessions.
@@ -92,7 +92,10 @@ def _lift(name: str, rate: float) -> Column:
 def _fit_logistic(training: DataFrame, features: list[Column]) -> Column:
     """Fit ``label`` to the features, and return the fitted probability as an expression."""
     examples = training.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(regParam=_PENALTY, standardization=False).fit(examples)
+    # With few features, this solver needs a handful of passes where gradient steps need dozens.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3)
+    with cached(examples):
+        model = regression.fit(examples)
     weights = model.coefficients.toArray().tolist()
     margin = model.intercept + sum(weight * value for weight, value in zip(weights, features))
     return 1 / (1 + F.exp(-margin))

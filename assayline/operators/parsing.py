@@ -28,23 +28,17 @@ def parse_events(rows: DataFrame, text: str = "event_raw") -> DataFrame:
     JSON object makes all of them null. Sound payloads take one typed pass. Only those with a
     misfit are read a second time, member by member, which is slower but judges each on its own.
     """
-    typed = F.col("_typed")
-    untyped = F.array(payload.read_json(F.col(text), _UNTYPED_EVENT))
-    # Passed through a one-element array, the second reading is computed once for all members.
-    event = F.when(typed["misfit"].isNull(), payload.body_of(typed)).otherwise(
-        F.transform(untyped, _well_typed_members)[0]
-    )
-    return (
-        rows.withColumn("_typed", payload.read_json(F.col(text), EVENT))
-        .withColumn("_event", event)
-        .withColumns({name: F.col("_event")[name] for name in EVENT.names})
-        .drop("_typed", "_event")
+    untyped = payload.read_json_partly(F.col(text), _UNTYPED_EVENT)
+    event = F.coalesce(
+        payload.read_json(F.col(text), EVENT), payload.computed_once(untyped, _well_typed_members)
     )
+    members = {name: F.col("_event")[name] for name in EVENT.names}
+    return rows.withColumn("_event", event).withColumns(members).drop("_event")
 
 
 def _well_typed_members(untyped: Column) -> Column:
     def member(name: str) -> Column:
-        kind, value = EVENT[name].dataType, payload.body_of(untyped)[name]
+        kind, value = EVENT[name].dataType, untyped[name]
         if kind == DOUBLE:
             value = payload.json_double(value)
         elif kind != STRING:
@@ -73,8 +67,8 @@ def reparse_payloads(bronze: DataFrame) -> DataFrame:
     ``coupon``, ``client_app`` and ``client_build`` are new. ``recovered`` marks the rows that
     gain a price, quantity or time which the ingest had to leave null.
     """
-    body = payload.body_of(F.col("_evolved"))
-    texts = payload.read_json(F.col("event_raw"), _LABEL_TEXTS)["body"]
+    body = F.col("_evolved")
+    texts = payload.read_json_partly(F.col("event_raw"), _LABEL_TEXTS)
 
     def whole(text: Column) -> Column:
         return payload.matching(text, payload.INTEGER_TEXT).try_cast("long")
@@ -97,7 +91,7 @@ def reparse_payloads(bronze: DataFrame) -> DataFrame:
         "event_ts": whole(body["event_ts"]),
     }
     reparsed = bronze.withColumn(
-        "_evolved", payload.read_json(F.col("event_raw"), _EVOLVED_EVENT)
+        "_evolved", payload.read_json_partly(F.col("event_raw"), _EVOLVED_EVENT)
     ).select(
         *POSITION,
         "event_id",

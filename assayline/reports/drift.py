@@ -21,11 +21,10 @@ def payload_members(messages: DataFrame) -> DataFrame:
     are first counted by shape, so only the few distinct shapes are taken apart.
     """
     text = F.make_valid_utf8(F.col("msg_value").cast("string"))
-    members = payload.body_of(F.col("parsed"))
-    initials = F.transform(F.map_values(members), lambda value: F.substring(value, 1, 1))
+    initials = F.transform(F.map_values("members"), lambda value: F.substring(value, 1, 1))
     shapes = (
-        messages.withColumn("parsed", payload.read_member_tags(text))
-        .select(F.map_keys(members).alias("names"), initials.alias("initials"), "msg_timestamp")
+        messages.withColumn("members", payload.read_member_tags(text))
+        .select(F.map_keys("members").alias("names"), initials.alias("initials"), "msg_timestamp")
         .groupBy("names", "initials")
         .agg(
             F.count("*").alias("messages"),

@@ -66,6 +66,7 @@ def columns_read(scan: str) -> set[str]:
 def test_parsing_needs_neither_a_shuffle_nor_python(snapshot):
     plan = plan_of(bronze_rows(snapshot.topic.read(), F.current_timestamp()))
     assert not steps(plan, "Exchange") and "Python" not in plan
+    assert plan.count("from_json(") == 3
 
 
 def test_the_row_rules_reach_the_scan(snapshot):

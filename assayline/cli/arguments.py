@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +10,17 @@ from assayline.sources.topic import broker_stream, folder_stream
 from assayline.streaming.runner import DRAIN
 
 
+class Commands(Protocol):
+    """What ``ArgumentParser.add_subparsers`` returns."""
+
+    def add_parser(self, name: str, **options) -> ArgumentParser: ...
+
+
 class UsageError(ValueError):
     """The arguments are each valid but do not go together."""
 
 
-def add_command(commands, name: str, run: Callable, *paths: str) -> ArgumentParser:
+def add_command(commands: Commands, name: str, run: Callable, *paths: str) -> ArgumentParser:
     """Add a command described by the docstring of ``run``, with a required ``--X-path`` each."""
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.cli.arguments import (
+    Commands,
     UsageError,
     add_command,
     add_quarantine_once,
@@ -45,7 +46,7 @@ _LIVE_TABLES = {
 }
 
 
-def register(commands) -> None:
+def register(commands: Commands) -> None:
     """Add this module's commands."""
     parser = add_command(commands, "ingest", _ingest, "bronze", "checkpoint")
     add_topic_source(parser)

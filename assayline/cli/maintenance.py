@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from assayline.cli.arguments import add_command, add_topic, topic_name
+from assayline.cli.arguments import Commands, add_command, add_topic, topic_name
 from assayline.jobs import payloads, quarantine
 from assayline.jobs.compaction import compact
 from assayline.jobs.replay import replay
@@ -14,7 +14,7 @@ from assayline.sources.lake import bronze_table, quarantine_table, silver_table
 from assayline.sources.topic import publish
 
 
-def register(commands) -> None:
+def register(commands: Commands) -> None:
     """Add this module's commands."""
     parser = add_command(commands, "compact", _compact, "table")
     parser.add_argument(

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from assayline.cli.arguments import add_command, add_topic, topic_name
+from assayline.cli.arguments import Commands, add_command, add_topic, topic_name
 from assayline.plans.catalog import named_queries
 from assayline.sources import synthetic
 from assayline.sources.scratch import scratch_folder
@@ -15,7 +15,7 @@ from assayline.sources.topic import message_table, publish
 from assayline.streaming.runner import start, supervise
 
 
-def register(commands) -> None:
+def register(commands: Commands) -> None:
     """Add this module's commands."""
     parser = add_command(commands, "generate", _generate)
     add_topic(parser)

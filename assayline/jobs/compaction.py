@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assayline.session import concurrently
 from assayline.sources.rewrites import finish_rewrites, rewrite
-from assayline.sources.table import Table
+from assayline.sources.table import Partition, Table
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def compact(
     only: Column | None = None,
     sort_by: Sequence[str] = (),
     target_bytes: int = TARGET_FILE_BYTES,
-) -> list:
+) -> list[Partition]:
     """Rewrite each partition that would fit in fewer files, and return those partitions.
 
     ``only`` is a condition on the partition column; use it to spare a partition that is still
@@ -48,7 +48,7 @@ def compact(
     }
     stored = table.evolved(wanted)
 
-    def merge(partition) -> None:
+    def merge(partition: Partition) -> None:
         rows = stored.read([partition]).coalesce(wanted[partition])
         rewrite(table, rows.sortWithinPartitions(*table.partition_by, *sort_by))
 

@@ -28,7 +28,7 @@ class GoldCounts:
 
 def refresh_sales(silver: DataFrame, sales: Table) -> int:
     """Rebuild the whole sales table, leaving nothing of an earlier refresh."""
-    written = sales.overwrite(build_sales_by_category(silver))
+    written = sales.overwrite(_sales_to_store(silver))
     log.info("Gold sales rebuilt with %d rows", written)
     return written
 
@@ -86,6 +86,12 @@ def refresh_changed_days(
     days = [row[0] for row in added.select(event_date()).distinct().collect()]
     if days:
         changed = silver.where(on_event_days(days))
-        sales.replace_partitions(build_sales_by_category(changed))
+        sales.replace_partitions(_sales_to_store(changed))
     log.info("Gold sales rewritten for %d days", len(days))
     return days
+
+
+def _sales_to_store(silver: DataFrame) -> DataFrame:
+    """Sales with each day in one task. Going by size, one task would write every day's file."""
+    cores = silver.sparkSession.sparkContext.defaultParallelism
+    return build_sales_by_category(silver).repartition(cores, "event_date")

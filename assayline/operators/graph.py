@@ -9,6 +9,7 @@ from assayline.operators.skew import lookup, prepare_lookup
 from assayline.sources.scratch import materialize, scratch_folder
 
 _RANK_STEPS_PER_PASS = 6
+_RESCALED_RANK_PASSES = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def page_rank(
     def step(masses: DataFrame, *columns: Column) -> DataFrame:
         return with_mass(masses).groupBy(F.col("target").alias("node")).agg(*columns)
 
-    while True:
+    for number in count():
         for _ in range(_RANK_STEPS_PER_PASS - 1):
             masses = step(masses, new_mass)
         last_step = step(masses, new_mass, previous)
@@ -98,6 +99,8 @@ def page_rank(
         # Dividing by the total can double the error, hence the margin.
         if not state["nodes"] or state["largest_change"] <= 0.45 * tolerance:
             return masses.select("node", (F.col("mass") / F.lit(state["total"])).alias("score"))
-        # The total mass converges slowest, so the inflows are scaled to where it stops growing.
-        scale = state["nodes"] / (state["nodes"] - state["gain"])
-        masses = masses.withColumn("mass", 1 + (F.col("mass") - 1) * scale)
+        # The total mass converges slowest, so early passes scale the inflows to where it stops
+        # growing. The later, plain passes are certain to converge on any graph.
+        if number < _RESCALED_RANK_PASSES:
+            scale = state["nodes"] / (state["nodes"] - state["gain"])
+            masses = masses.withColumn("mass", 1 + (F.col("mass") - 1) * scale)

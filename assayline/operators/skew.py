@@ -68,7 +68,8 @@ def prepare_lookup(
         return lambda other: rows.join(never_broadcast(other), keys, how)
 
     salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # The task's number spreads rows that are all alike, and is the same when the task is retried.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
 
     def join(other: DataFrame) -> DataFrame:
         copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -26,7 +26,7 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
 
 def sales_table(spark: SparkSession, path: str) -> Table:
     """Sales per event day and category, by event day."""
-    return Table(spark, path, schemas.GOLD_SALES, ("event_date",), rebalance=True)
+    return Table(spark, path, schemas.GOLD_SALES, ("event_date",))
 
 
 def funnel_table(spark: SparkSession, path: str) -> Table:

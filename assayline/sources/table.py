@@ -7,6 +7,7 @@ batch job adds to the same folder. A table takes one writing job at a time.
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from datetime import date
 from secrets import randbits
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -17,6 +18,9 @@ from assayline.schemas import BINARY, LONG, STRING, TIMESTAMP, record
 from assayline.sources import storage
 from assayline.sources.staging import pending_stages
 
+# A value of a table's first partition column, or its spelling in a folder name.
+type Partition = date | int | str | None
+
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -66,11 +70,11 @@ class Table:
         names = storage.children(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def size_in_bytes(self, partitions: Collection | None = None) -> int:
+    def size_in_bytes(self, partitions: Collection[Partition] | None = None) -> int:
         """The stored size of the table, or of some values of its first partition column."""
         return sum(storage.size_in_bytes(self.spark, path) for path in self._paths(partitions))
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The declared columns of the rows stored now; no rows if the table is absent.
 
         ``partitions`` are values of the first partition column. Only their folders are listed.
@@ -80,7 +84,7 @@ class Table:
             return self._no_rows()
         return self._reader().schema(self.schema).load(paths).select(*self.schema.names)
 
-    def evolved(self, partitions: Collection | None = None) -> "Table":
+    def evolved(self, partitions: Collection[Partition] | None = None) -> "Table":
         """This table with every column declared that some write has added to it."""
         if self.files(partitions).isEmpty():
             return self
@@ -88,11 +92,11 @@ class Table:
         added = [field for field in found if field.name not in self.schema.names]
         return replace(self, schema=StructType([*self.schema, *added]))
 
-    def read_evolved(self, partitions: Collection | None = None) -> DataFrame:
+    def read_evolved(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Like ``read``, plus every column that some write has added; null in older rows."""
         return self.evolved(partitions).read(partitions)
 
-    def files(self, partitions: Collection | None = None) -> DataFrame:
+    def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """One row per data file, with its partition values and ``length``. None is opened."""
         keys = StructType([self.schema[name] for name in self.partition_by])
         listing = replace(self, schema=record(_BINARY_FILE, keys), format="binaryFile")
@@ -111,7 +115,7 @@ class Table:
             storage.make_folder(self.spark, self.path)
         return self._stream(self.path, **options)
 
-    def stream_partition(self, value) -> DataFrame:
+    def stream_partition(self, value: Partition) -> DataFrame:
         """One partition as a stream. One checkpoint can be taken from partition to partition."""
         folder = _as_pattern(self._folder(value))
         # Spark would otherwise skip files written over a week before the newest it has seen.
@@ -122,7 +126,7 @@ class Table:
         self._refuse_if_being_replaced(rows)
         return self.save(rows, "append")
 
-    def append_to_partition(self, value, rows: DataFrame) -> int:
+    def append_to_partition(self, value: Partition, rows: DataFrame) -> int:
         """Add rows that all lie in one partition. Several partitions can be written at once."""
         self._refuse_if_being_replaced(rows)
         return self._save_in_partition(value, rows, "append")
@@ -137,7 +141,7 @@ class Table:
         self._refuse_if_being_replaced(rows)
         return self.save(rows, "overwrite", scope="dynamic")
 
-    def empty_partition(self, value) -> None:
+    def empty_partition(self, value: Partition) -> None:
         """Replace one partition with no rows, which ``replace_partitions`` cannot express."""
         self._refuse_if_being_replaced()
         self._save_in_partition(value, self._no_rows(), "overwrite")
@@ -160,7 +164,7 @@ class Table:
         rows.write.save(self.path, self.format, mode, list(self.partition_by), **options)
         return written.get["rows"]
 
-    def _save_in_partition(self, value, rows: DataFrame, mode: str) -> int:
+    def _save_in_partition(self, value: Partition, rows: DataFrame, mode: str) -> int:
         column, *deeper = self.partition_by
         partition = replace(self, path=self._folder(value), partition_by=tuple(deeper))
         return partition.save(rows.drop(column), mode)
@@ -175,10 +179,10 @@ class Table:
         value = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
         return not rows.where(value.isin(self.partitions())).isEmpty()
 
-    def _folder(self, value) -> str:
+    def _folder(self, value: Partition) -> str:
         return f"{self.path}/{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
 
-    def _paths(self, partitions: Collection | None) -> list[str]:
+    def _paths(self, partitions: Collection[Partition] | None) -> list[str]:
         if partitions is None:
             return [self.path] if self.exists() else []
         folders = sorted(set(map(self._folder, partitions)))

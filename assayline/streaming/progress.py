@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from assayline.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, record
 from assayline.sources.table import Table
@@ -49,20 +50,29 @@ def supervise_and_log(
 
     def log_finished_batches() -> None:
         for name, query in queries.items():
-            # An idle stream reports too, but without having run a batch.
-            finished = [
+            reports = [
                 report
-                for report in query.recentProgress
-                if report.batchId > logged[name] and "addBatch" in report.durationMs
+                for report in _reports_after(query, logged[name])
+                # An idle stream reports too, but without having run a batch.
+                if "addBatch" in report.durationMs
             ]
-            if finished:
-                reports = [report.json for report in finished]
-                progress.append(_log_rows(progress.spark, name, reports, trigger_seconds))
-                logged[name] = finished[-1].batchId
+            if reports:
+                texts = [report.json for report in reports]
+                progress.append(_log_rows(progress.spark, name, texts, trigger_seconds))
+                logged[name] = reports[-1].batchId
 
     supervise(*queries.values(), on_poll=log_finished_batches)
 
 
+def _reports_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """The reports on later batches. The long history is fetched only if one was missed."""
+    latest = query.lastProgress
+    if latest is None:
+        return []
+    reports = query.recentProgress if latest.batchId > batch_id + 1 else [latest]
+    return [report for report in reports if report.batchId > batch_id]
+
+
 def _log_rows(
     spark: SparkSession, stream: str, reports: list[str], trigger_seconds: float
 ) -> DataFrame:

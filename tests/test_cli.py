@@ -65,6 +65,25 @@ def test_events_travel_from_the_generator_to_gold(spark, run, lake, tmp_path):
     assert stored("export").count() == sum(values(stored("users"), "event_count")) == events.count()
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("deduplicated", 2),
+        ("verdicts", 16),
+        ("hourly-sales", 1),
+        ("funnel", 4),
+        ("visits", 1),
+        ("checkouts", 1),
+    ],
+)
+def test_a_live_table_takes_a_backlog_in_parts(spark, run, lake, tmp_path, name, rows):
+    for step in ("purchase", "add_to_cart"):
+        lake.silver.append(frame(spark, [event(step, event_type=step)], SILVER))
+    paths = {"source": lake.silver.path, "target": tmp_path / name, "checkpoint": lake.checkpoints}
+    assert run("follow", name, "--once", "--max-bytes-per-batch=1", **paths) == 0
+    assert spark.read.parquet(str(paths["target"])).count() == rows
+
+
 def test_a_failed_validation_exits_with_1_unless_only_reporting(spark, run, lake, capsys):
     lake.silver.append(frame(spark, [event(event_ts=None)], SILVER))
     lake.bronze.append(frame(spark, [event("b")]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.cooccurrence import cooccurrence_counts
 from assayline.operators.dedup import earliest_copies
-from assayline.operators.graph import connected_components
+from assayline.operators.graph import connected_components, page_rank
 from assayline.operators.ordered import cumulative_counts, holds_median, running
 from assayline.operators.skew import hot_key_test, lookup
 from assayline.plans.analytics import product_navigation_rank
@@ -108,6 +108,17 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     ]
 
 
+def test_page_rank_on_a_crowd_that_funnels_into_a_dead_end(spark):
+    steps = [(n, n + 1, 1.0) for n in range(5)] + [(n, 0, 1.0) for n in range(6, 300)]
+    edges = table(spark, steps, node=LONG, target=LONG, chance=DOUBLE)
+    masses = [1 + 0.85 * 294]
+    while len(masses) < 6:
+        masses.append(1 + 0.85 * masses[-1])
+    exact = np.array(masses + [1] * 294)
+    scores = values(page_rank(spark.range(300).toDF("node"), edges), "node", "score")
+    assert [score for _, score in scores] == pytest.approx(exact / exact.sum(), rel=0.001)
+
+
 def test_navigation_rank_is_the_stationary_distribution_of_the_walk(spark, snapshot_dir):
     steps = connect(snapshot_dir).sql(CONSECUTIVE_VIEWS)
     index = {name: n for n, name in enumerate({target for _, target in steps.fetchall()})}

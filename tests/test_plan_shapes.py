@@ -136,9 +136,11 @@ def test_only_what_is_measured_small_is_broadcast(snapshot, request):
     assert broadcasts() == [0, 0]
 
 
-def test_a_key_on_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_huge):
+@pytest.mark.parametrize("other_columns", [["id"], []], ids=["distinct", "identical"])
+def test_a_key_on_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_huge, other_columns):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
-    rows, table = spark.range(30_000).select("id", key), spark.range(30_000).toDF("key")
+    rows = spark.range(30_000, numPartitions=64).select(*other_columns, key)
+    table = spark.range(30_000).toDF("key")
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(rows, table, ["key"]).select(F.spark_partition_id().alias("task"))
         loads = [row["count"] for row in joined.groupBy("task").count().collect()]

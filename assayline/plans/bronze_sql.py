@@ -18,16 +18,18 @@ def _digits(path: str, pattern: str = "-?[0-9]+") -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {text} END"
 
 
-PARSED_MESSAGES = f"""
-SELECT body ->> 'event_id' AS event_id, body ->> 'event_type' AS event_type,
+PARSED_FIELDS = f"""
+       body ->> 'event_id' AS event_id, body ->> 'event_type' AS event_type,
        body ->> 'user_id' AS user_id, body ->> 'session_id' AS session_id,
        body ->> 'product_id' AS product_id, body ->> 'category' AS category,
        CAST(CASE WHEN (body ->> 'price') IN ('NaN', 'Infinity', '-Infinity') THEN body ->> 'price'
                  ELSE {_typed("price", "DOUBLE", "BIGINT", "UBIGINT")} END AS DOUBLE) AS price,
        try_cast({_typed("quantity", "BIGINT", "UBIGINT")} AS INT) AS quantity,
        body ->> 'country' AS country, body ->> 'device' AS device,
-       try_cast({_typed("event_ts", "BIGINT", "UBIGINT")} AS BIGINT) AS event_ts,
-       event_raw, msg_timestamp AS kafka_ingest_ts,
+       try_cast({_typed("event_ts", "BIGINT", "UBIGINT")} AS BIGINT) AS event_ts"""
+
+PARSED_MESSAGES = f"""
+SELECT {PARSED_FIELDS}, event_raw, msg_timestamp AS kafka_ingest_ts,
        msg_partition AS kafka_partition, msg_offset AS kafka_offset
 FROM (SELECT *, decode(msg_value) AS event_raw, {json_object("decode(msg_value)")} AS body
       FROM topic_messages)

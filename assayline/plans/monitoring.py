@@ -60,6 +60,15 @@ def ingest_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.lag_percentiles(Snapshot(spark, folder).bronze.read())
 
 
+def clock_fault_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and users with each kind of wrong clock, per load day.
+
+    Such rows pass the row rules, but land on the wrong Gold day. One clock that runs far ahead
+    makes a watermark drop every event after it.
+    """
+    return lateness.clock_faults(Snapshot(spark, folder).bronze.read())
+
+
 def watermark_sizing(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and whole events that each candidate watermark would lose.
 
@@ -96,6 +105,14 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.payload_members(Snapshot(spark, folder).topic.read())
 
 
+def bronze_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where Bronze's stored fields differ from today's reading of their raw payloads.
+
+    Run it after a change to the parser or to Spark, to find the load days that need a replay.
+    """
+    return drift.parse_differences(Snapshot(spark, folder).bronze.read())
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, ranges and lengths of each event column, per load day.
 

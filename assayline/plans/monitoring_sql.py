@@ -1,6 +1,6 @@
 """The monitoring reports' results in DuckDB SQL."""
 
-from assayline.plans.bronze_sql import json_object
+from assayline.plans.bronze_sql import PARSED_FIELDS, json_object
 from assayline.plans.common_sql import EVENT_DATE, HAS_TIME, VALID, rounded_ratio, utc
 from assayline.schemas import EVENT, STRING
 
@@ -195,3 +195,32 @@ SELECT event_id, product_id, price, median_price,
 FROM priced JOIN medians USING (product_id)
 WHERE median_price > 0 AND (price > 8 * median_price OR price < median_price / 8)
 """
+
+PARSE_DIFFERENCES = f"""
+WITH compared AS (
+    SELECT stored, {PARSED_FIELDS}
+    FROM (SELECT stored, {json_object("event_raw")} AS body FROM bronze_events AS stored))
+""" + "UNION ALL".join(
+    f"""
+SELECT stored.ingest_date, '{name}' AS column_name, count(*) AS row_count,
+       count({name}) FILTER (stored.{name} IS NULL) AS gained_rows,
+       count(stored.{name}) FILTER ({name} IS NULL) AS lost_rows,
+       count(*) FILTER (stored.{name} <> {name}) AS changed_rows
+FROM compared GROUP BY 1
+"""
+    for name in EVENT.names
+)
+
+CLOCK_FAULTS = f"""
+SELECT ingest_date,
+       CASE WHEN event_ts IS NULL THEN 'missing'
+            WHEN event_ts::HUGEINT * 1000 BETWEEN earliest AND latest THEN 'in_seconds'
+            WHEN event_ts BETWEEN earliest * 1000 AND latest * 1000 THEN 'in_microseconds'
+            WHEN NOT {HAS_TIME} THEN 'out_of_range'
+            WHEN event_ts < earliest THEN 'long_past' ELSE 'ahead' END AS fault,
+       count(*) AS row_count, count(DISTINCT user_id) AS user_count
+FROM (SELECT *, epoch_ms(kafka_ingest_ts) - 604800000 AS earliest,
+             epoch_ms(kafka_ingest_ts) + 3600000 AS latest
+      FROM bronze_events)
+WHERE (event_ts BETWEEN earliest AND latest) IS NOT TRUE GROUP BY ALL
+"""

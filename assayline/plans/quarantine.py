@@ -16,7 +16,7 @@ from assayline.jobs.quarantine import (
 )
 from assayline.jobs.replay import replay
 from assayline.plans.rehearsal import scratch_lake, scratch_paths
-from assayline.reports.rejects import newest_per_reason
+from assayline.reports.rejects import lost_orders, newest_per_reason
 from assayline.schemas import POSITION, QUARANTINE, TIMESTAMP, record
 from assayline.sources.snapshot import Snapshot
 from assayline.streaming.runner import DRAIN, supervise
@@ -88,6 +88,15 @@ def quarantine_preview(spark: SparkSession, folder: str) -> DataFrame:
     return newest_per_reason(Snapshot(spark, folder).quarantine.read())
 
 
+def quarantine_lost_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected purchases of which Silver has no good copy, per load day and reason.
+
+    This is the revenue that Gold misses, and so the measure of which fault to mend first.
+    """
+    snapshot = Snapshot(spark, folder)
+    return lost_orders(snapshot.quarantine.read(), snapshot.silver.read())
+
+
 def quarantine_rerun_safe_append(spark: SparkSession, folder: str) -> DataFrame:
     """Clear Quarantine's repeats and load Bronze's rejects twice; return a row per message.
 

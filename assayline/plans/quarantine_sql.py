@@ -68,3 +68,15 @@ FROM (SELECT written, written < max(written) OVER () - INTERVAL 4320 HOUR AS exp
       FROM (SELECT {utc("quarantined_ts")} AS written FROM quarantine_history))
 GROUP BY ALL
 """
+
+LOST_ORDERS = """
+SELECT ingest_date, _reject_reasons[1] AS reason, count(*) AS rejected_messages,
+       count(*) FILTER (lost) AS lost_messages,
+       sum(IF(lost AND amount > 0 AND isfinite(amount), amount, 0)) AS lost_value
+FROM (SELECT *, price * quantity AS amount,
+             (event_id IN (SELECT event_id FROM silver_history)) IS NOT TRUE AS lost
+      FROM quarantine_history WHERE event_type = 'purchase'
+      QUALIFY row_number() OVER (
+          PARTITION BY kafka_partition, kafka_offset ORDER BY quarantined_ts, bronze_load_ts) = 1)
+GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayline.functions import payload
 from assayline.functions.measures import is_finite
 from assayline.operators.ordered import cumulative_counts, holds_median
+from assayline.operators.parsing import parse_events
 from assayline.operators.skew import never_broadcast
 from assayline.schemas import DOUBLE, EVENT, STRING
 
@@ -49,6 +50,32 @@ def payload_members(messages: DataFrame) -> DataFrame:
     )
 
 
+def parse_differences(bronze: DataFrame) -> DataFrame:
+    """Per load day and event column, the rows that would differ if their payload were read today.
+
+    A value is gained if only the new reading has one, lost if only the stored row has one, and
+    changed if they have different ones.
+    """
+
+    def differences(name: str) -> Column:
+        stored, today = F.col("stored")[name], F.col(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(stored.isNull() & today.isNotNull()).alias("gained_rows"),
+            F.count_if(stored.isNotNull() & today.isNull()).alias("lost_rows"),
+            F.count_if(stored != today).alias("changed_rows"),
+        )
+
+    rows = bronze.select("ingest_date", "event_raw", F.struct(*EVENT.names).alias("stored"))
+    return (
+        parse_events(rows)
+        .groupBy("ingest_date")
+        .agg(F.array(*map(differences, EVENT.names)).alias("columns"))
+        .select("ingest_date", F.inline("columns"))
+    )
+
+
 def profile_columns(bronze: DataFrame) -> DataFrame:
     """Per load day and event column: nulls, exact distinct values, extremes and longest text.
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.clock import (
+    DAY_MS,
     MINUTE_MS,
+    WATERMARK_MINUTES,
     event_ms,
     has_event_time,
     utc_date,
@@ -24,6 +26,9 @@ CANDIDATE_DELAYS_MINUTES = (5, 15, 60, 240, 1440, 4320)
 # A percentile's rank is off by at most the inverse of this.
 _PERCENTILE_ACCURACY = 2_000
 
+# An event that claims to be older than this at arrival has a wrong clock rather than a delay.
+_LONGEST_DELAY_MS = 7 * DAY_MS
+
 
 def lag_percentiles(bronze: DataFrame) -> DataFrame:
     """Per load day, the milliseconds from sender to broker and from broker to Bronze."""
@@ -60,6 +65,30 @@ def lag_percentiles(bronze: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(bronze: DataFrame, watermark_minutes: int = WATERMARK_MINUTES) -> DataFrame:
+    """Per load day, the rows and users with each kind of wrong clock, judged by broker arrival.
+
+    Only ``ahead`` harms other rows: such a clock moves the watermark past punctual events.
+    """
+    sent, arrived = F.col("event_ts"), F.unix_millis("kafka_ingest_ts")
+    earliest, latest = arrived - _LONGEST_DELAY_MS, arrived + watermark_minutes * MINUTE_MS
+    fault = (
+        F.when(sent.isNull(), "missing")
+        .when(sent.between(earliest, latest), None)
+        .when((sent * 1e3).between(earliest, latest), "in_seconds")
+        .when((sent / 1e3).between(earliest, latest), "in_microseconds")
+        .when(~has_event_time(), "out_of_range")
+        .when(sent > latest, "ahead")
+        .otherwise("long_past")
+    )
+    return (
+        bronze.withColumn("fault", fault)
+        .dropna(subset="fault")
+        .groupBy("ingest_date", "fault")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
+    )
+
+
 def watermark_losses(
     bronze: DataFrame, delays_minutes: Sequence[int] = CANDIDATE_DELAYS_MINUTES
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from assayline.functions.clock import HOUR_MS
 from assayline.functions.integers import floor_div
-from assayline.operators.dedup import first_per_message
+from assayline.functions.measures import finite_amount, is_purchase
+from assayline.operators.dedup import first_per_message, narrow_to
 from assayline.operators.gate import STRICT_RULES, is_valid, reject_reasons, rejected_rows
 from assayline.operators.ordered import top_per_group
+from assayline.operators.skew import never_broadcast
 from assayline.schemas import POSITION
 
 
@@ -82,3 +84,32 @@ def newest_per_reason(quarantine: DataFrame, limit: int = 8) -> DataFrame:
         by_reason.dropna(subset="reason"), ["reason"], [F.desc("kafka_ingest_ts"), *POSITION], limit
     )
     return newest.select("reason", "place", *shown)
+
+
+def lost_orders(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per load day and first reason, the rejected purchase messages, and those missing in Silver.
+
+    A message is not lost if a good copy of its event arrived. ``lost_value`` adds up the lost
+    messages' amounts where those are positive and finite.
+    """
+    columns = [*POSITION, "event_id", "ingest_date", "bronze_load_ts", "quarantined_ts"]
+    purchases = quarantine.where(is_purchase()).select(
+        *columns,
+        F.get("_reject_reasons", 0).alias("reason"),
+        F.greatest(finite_amount(), F.lit(0.0)).alias("value"),
+    )
+    stored = narrow_to(silver, purchases, ["event_id"], purchases.count())
+    stored_ids = never_broadcast(stored.select("event_id", F.lit(True).alias("stored")))
+    lost = F.col("stored").isNull()
+    return (
+        first_per_message(purchases)
+        .groupBy("event_id", "ingest_date", "reason")
+        .agg(F.count("*").alias("messages"), F.sum("value").alias("value"))
+        .join(stored_ids, "event_id", "left")
+        .groupBy("ingest_date", "reason")
+        .agg(
+            F.sum("messages").alias("rejected_messages"),
+            F.sum(F.when(lost, F.col("messages")).otherwise(0)).alias("lost_messages"),
+            F.sum(F.when(lost, F.col("value")).otherwise(0.0)).alias("lost_value"),
+        )
+    )

@@ -57,6 +57,16 @@ def test_propensity_ranks_sessions_better_than_their_device_does(spark, folder,
     )
 
 
+def test_a_session_is_scored_even_if_all_training_sessions_look_alike(spark):
+    later = DAY_ONE + timedelta(days=1)
+    blank = {"event_type": None, "device": None, "price": None}
+    rows = [event("a", session_id=name, user_id=name, **blank) for name in "wxyz"]
+    rows += [event("b", session_id="w"), event("c", session_id="new", ingest_date=later, **blank)]
+    (scored,) = score_sessions(frame(spark, rows), later).collect()
+    assert (scored.session_id, scored.purchased) == ("new", False)
+    assert 0 < scored.probability < 0.5
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, folder, events):
     touched = events.dropna(subset="product_id")[["user_id", "product_id", "is_test"]]
     training = touched[~touched.is_test].drop_duplicates()

@@ -41,6 +41,7 @@ STATED_RESULTS = {
     quarantine.quarantine_stream_append: quarantine_sql.STORED_AND_STREAMED_REJECTS,
     quarantine.stream_late_event_routing: quarantine_sql.LATE_ROWS,
     quarantine.quarantine_preview: quarantine_sql.NEWEST_PER_REASON,
+    quarantine.quarantine_lost_orders: quarantine_sql.LOST_ORDERS,
     quarantine.quarantine_rerun_safe_append: quarantine_sql.ONE_ROW_PER_MESSAGE,
     quarantine.quarantine_replay: quarantine_sql.REPLAY_OUTCOMES,
     quarantine.quarantine_retention: quarantine_sql.EXPIRED_ROWS_PER_DAY,
@@ -65,6 +66,8 @@ STATED_RESULTS = {
     monitoring.ingest_backlog: monitoring_sql.WAITING_MESSAGES,
     monitoring.merge_lookback_sizing: monitoring_sql.LOOKBACK_MISSES,
     monitoring.sales_settlement: monitoring_sql.ORDERS_BY_LOAD_DELAY,
+    monitoring.clock_fault_report: monitoring_sql.CLOCK_FAULTS,
+    monitoring.bronze_parse_audit: monitoring_sql.PARSE_DIFFERENCES,
     monitoring.watermark_sizing: monitoring_sql.WATERMARK_LOSSES,
     monitoring.payload_schema_drift: monitoring_sql.PAYLOAD_MEMBERS,
     monitoring.column_profile: monitoring_sql.COLUMN_PROFILES,
@@ -198,8 +201,9 @@ def test_sketches_come_close_to_exact_user_counts(spark, snapshot_dir, query, sq
             assert abs(row[name] - true_count) <= max(1, 0.03 * true_count)
 
 
-def test_heavy_hitters_include_all_frequent_ids_and_no_rare_one(spark, data_dir):
-    folder = f"{data_dir}/sf0.1"
+@pytest.mark.parametrize("odd", [False, True], ids=["sample", "awkward"])
+def test_heavy_hitters_include_all_frequent_ids_and_no_rare_one(spark, data_dir, awkward_dir, odd):
+    folder = awkward_dir if odd else f"{data_dir}/sf0.1"
     found = monitoring.heavy_hitter_keys(spark, folder).collect()
     duck = connect(folder)
     [(total,)] = duck.sql("SELECT count(*) FROM bronze_events").fetchall()

@@ -137,7 +137,7 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Merge the given load days of Bronze into Silver, one after another."""
+    """Merge the given load days of Bronze into Silver, each as a write of its own."""
     silver.backfill(
         lake.bronze_table(spark, args.bronze_path).required().read(args.days),
         lake.silver_table(spark, args.silver_path),

@@ -11,6 +11,7 @@ from assayline.operators.dedup import narrow_to
 from assayline.operators.expectations import SILVER_SUITE, Expectation, RowExpectation, Unique
 from assayline.operators.skew import never_broadcast
 from assayline.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
+from assayline.sources.scratch import cached
 from assayline.sources.table import Table
 from assayline.streaming import batches
 from assayline.streaming.runner import start
@@ -46,20 +47,12 @@ def start_validation(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tallies = [expectations.tally_rows(batch, suite)]
-        for index, check in enumerate(suite):
-            if isinstance(check, RowExpectation):
-                continue
-            if isinstance(check, Unique):
-                added = _newly_repeated(batch, check, f"{checkpoint}/keys_{index}", batch_id)
-            else:
-                added = check.offenders(batch).select("count")
-            tallies.append(added.toDF(expectations.unexpected_column(index)))
-
-        counts = record(**{name: LONG for tally in tallies for name in tally.columns})
-        totals = batches.batch_table(batch.sparkSession, f"{checkpoint}/totals", counts)
-        before = totals.read([batch_id - 1]).drop("batch_id")
-        batches.write_batch(totals, expectations.add_tallies([before, *tallies]), batch_id)
+        with cached(batch):
+            tallies = _tallies(batch, suite, checkpoint, batch_id)
+            counts = record(**{name: LONG for tally in tallies for name in tally.columns})
+            totals = batches.batch_table(batch.sparkSession, f"{checkpoint}/totals", counts)
+            before = totals.read([batch_id - 1]).drop("batch_id")
+            batches.write_batch(totals, expectations.add_tallies([before, *tallies]), batch_id)
         results = expectations.verdicts(totals.read([batch_id]), suite)
         batches.write_batch(verdicts, results, batch_id)
 
@@ -72,6 +65,22 @@ def latest_verdicts(verdicts: Table) -> DataFrame:
     return verdicts.read(batches.stored_batches(verdicts)[-1:])
 
 
+def _tallies(
+    batch: DataFrame, suite: Sequence[Expectation], checkpoint: str, batch_id: int
+) -> list[DataFrame]:
+    """What one batch adds to the counts of each check."""
+    tallies = [expectations.tally_rows(batch, suite)]
+    for index, check in enumerate(suite):
+        if isinstance(check, RowExpectation):
+            continue
+        if isinstance(check, Unique):
+            added = _newly_repeated(batch, check, f"{checkpoint}/keys_{index}", batch_id)
+        else:
+            added = check.offenders(batch).select("count")
+        tallies.append(added.toDF(expectations.unexpected_column(index)))
+    return tallies
+
+
 def _newly_repeated(batch: DataFrame, check: Unique, path: str, batch_id: int) -> DataFrame:
     """Per key, the rows that this batch makes unexpected, an earlier single row included."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.operators.skew import lookup
+from assayline.operators.skew import lookup, never_broadcast
 from assayline.session import shuffle_partitions
 
 CHUNK_ITEMS = 256
@@ -32,7 +32,7 @@ def cooccurrence_counts(members: DataFrame) -> DataFrame:
     partners = split.select("set_id", "chunk", "items").toDF("set_id", "partner", "partners")
     tiles = split.withColumn(
         "partner", F.explode(F.sequence(F.lit(0), F.col("chunk_count") - 1))
-    ).join(partners, ["set_id", "partner"])
+    ).join(never_broadcast(partners), ["set_id", "partner"])
 
     units = (
         whole.select("items", F.col("items").alias("partners"))

@@ -81,7 +81,8 @@ def start_silver(
     """Merge a Bronze stream's valid rows into Silver and append the others to Quarantine.
 
     Each batch goes through the same merge as a batch load. That keeps out a repeat whose state
-    has expired, and makes a retried batch, or a replay with a new checkpoint, harmless.
+    has expired, and makes a retried batch, or a replay with a new checkpoint, harmless. The first
+    batch creates Silver if it is absent, and later empty ones are skipped.
     """
     if late_events == LateEvents.QUARANTINE:
         rules = (*rules, lateness_rule(rules, watermark_minutes))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.schemas import STRING
+from assayline.schemas import BINARY, STRING
 from assayline.session import shuffle_partitions
 
 HOT_KEY_ROWS = 50_000
@@ -13,7 +13,7 @@ HOT_KEY_SAMPLE = 0.001
 # No key beyond this many heavier ones can hold even 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_FIELD = 16
 
 
@@ -38,8 +38,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table of flat columns is small enough to send to every executor."""
-    texts = [field.name for field in table.schema if field.dataType == STRING]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
+    for field in table.schema:
+        if field.dataType in (STRING, BINARY):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 

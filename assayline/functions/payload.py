@@ -1,12 +1,13 @@
 """Reading and writing JSON payloads. No text, however broken, raises an error."""
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from assayline.schemas import BOOLEAN, EVENT, STRING, record
+from assayline.schemas import EVENT, STRING, record
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -14,6 +15,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# A member name that no sender can know, and so none can forge.
+_SEAL = f"seal{token_hex(8)}"
+
 # How JSON text spells the doubles for which it has no number.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
@@ -29,54 +33,61 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def read_json(text: Column, kind: DataType) -> Column:
-    """``text`` as a value of ``kind``; null unless it is one JSON value that suits it in full."""
-    return computed_once(
-        _read_in_envelope(text, values=ArrayType(kind)),
-        lambda read: F.when(read["misfit"].isNull(), _only_value(read)),
-    )
-
-
-def read_json_partly(text: Column, kind: DataType) -> Column:
-    """Like ``read_json``, but a member that does not suit ``kind`` is the only one to be null."""
-    # Spark reads on after a syntax error as it does after a misfit. Skipping the text does not.
-    well_formed = _read_in_envelope(text)["complete"]
-    return computed_once(
-        _read_in_envelope(text, values=ArrayType(kind)),
-        lambda read: F.when(read["misfit"].isNull() | well_formed, _only_value(read)),
-    )
+def read_json(text: Column, kind: StructType | MapType) -> Column:
+    """``text`` as a value of ``kind``; null unless it is one JSON object that suits it in full.
 
-
-def _read_in_envelope(text: Column, **wanted: DataType) -> Column:
-    """Parse ``text`` as the array ``values`` of an object whose last member is ``complete``.
-
-    Alone, ``from_json`` stops after the first value and accepts anything behind it. ``misfit``
-    is non-null if it met any error.
+    Alone, ``from_json`` stops after the first value and accepts anything behind it. So the text is
+    read as the first element of an array, whose second element must turn out to be the seal.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    return F.from_json(envelope, record(**wanted, complete=BOOLEAN, misfit=STRING), _STRICT_JSON)
+    is_record = isinstance(kind, StructType)
+    element = record(kind, **{_SEAL: STRING}) if is_record else kind
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    schema = record(**{_SEAL: ArrayType(element)}, misfit=STRING)
 
+    def only_value(read: Column) -> Column:
+        value, seal = F.get(read[_SEAL], 0), F.get(read[_SEAL], 1)[_SEAL]
+        sound = read["misfit"].isNull() & seal.isNotNull()
+        return F.when(sound, value.dropFields(_SEAL) if is_record else value)
 
-def _only_value(read: Column) -> Column:
-    return F.when(read["complete"] & (F.size(read["values"]) == 1), read["values"][0])
+    return computed_once(F.from_json(envelope, schema, _STRICT_JSON), only_value)
 
 
-def read_member_tags(text: Column) -> Column:
-    """A JSON object as a map whose values reveal their JSON types; null for any other text.
+def _tagged(text: Column) -> Column:
+    """JSON text in which every string, member names included, has gained a leading space.
 
-    Read as text, the string "1" and the number 1 look alike. So every string, member names
-    included, first gains a leading space; ``json_type`` then needs only a value's first
-    character. Variants would keep the type too, but reject an object that repeats a name.
+    Read as text, the string "1" and the number 1 look alike; after tagging, a value's first
+    character tells its type. Variants would keep the type too, but reject an object that
+    repeats a name.
     """
     after_opening_quotes = F.regexp_replace(text, _STRING_LITERAL, '" $1')
     # Without escapes no quote lies inside a string, and a space after a closing one is harmless.
     after_all_quotes = F.replace(text, F.lit('"'), F.lit('" '))
-    marked = F.when(text.contains("\\"), after_opening_quotes).otherwise(after_all_quotes)
-    return read_json(marked, MapType(STRING, STRING))
+    return F.when(text.contains("\\"), after_opening_quotes).otherwise(after_all_quotes)
+
+
+def read_member_tags(text: Column) -> Column:
+    """A JSON object as a map of tagged names to tagged values; null for any other text."""
+    return read_json(_tagged(text), MapType(STRING, STRING))
+
+
+def read_tagged(text: Column, *names: str) -> Column:
+    """The tagged values of the named members of a JSON object; null for any other text."""
+    return read_json(_tagged(text), text_record(*names, tag=" ")).cast(text_record(*names))
+
+
+def json_members(value: Column, *names: str) -> Column:
+    """Like ``read_tagged``, for a tagged value that may be an object itself."""
+    nested = F.from_json(F.when(value.startswith("{"), value), text_record(*names, tag=" "))
+    return nested.cast(text_record(*names))
+
+
+def text_record(*names: str, tag: str = "") -> StructType:
+    """A schema that suits any JSON values of the named members, as it takes each as text."""
+    return record(**{tag + name: STRING for name in names})
 
 
 def json_type(initial: Column) -> Column:
-    """JSON's name for the type of a value from ``read_member_tags``, given its first character."""
+    """JSON's name for the type of a tagged value, given its first character."""
     return (
         F.when(initial.isNull(), "null")
         .when(initial == " ", "string")
@@ -88,19 +99,19 @@ def json_type(initial: Column) -> Column:
 
 
 def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A tagged value's text if it is a JSON string, else null."""
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2)))
 
 
 def json_integer(value: Column) -> Column:
-    """A variant's value if it is a JSON integer of at most 64 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    """A tagged value's digits if it is a JSON integer, else null."""
+    return matching(value, INTEGER_TEXT)
 
 
 def json_number(value: Column) -> Column:
-    """A variant's value as a double if it is a JSON number, else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    """A tagged value as a double if it is a JSON number, else null."""
+    # A number beyond the range of a double has become the name of an infinity, in quotes.
+    return F.when(~value.startswith(" "), F.btrim(value, F.lit('"')).try_cast("double"))
 
 
 def json_double(value: Column) -> Column:

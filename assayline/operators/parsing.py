@@ -2,23 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from assayline.functions import payload
 from assayline.functions.clock import utc_date
-from assayline.schemas import BRONZE, DOUBLE, EVENT, POSITION, STRING, record
+from assayline.schemas import BRONZE, DOUBLE, EVENT, POSITION, STRING
 
-# A variant takes any JSON value and remembers its type, so reading into one cannot fail.
-_ANY = VariantType()
-
-_UNTYPED_EVENT = record(
-    **{field.name: STRING if field.dataType == STRING else _ANY for field in EVENT}
-)
-
-_EVOLVED_EVENT = record(
-    price=_ANY, quantity=STRING, event_ts=STRING, coupon=_ANY, client=record(app=_ANY, build=STRING)
-)
-_LABEL_TEXTS = record(coupon=STRING, client=record(app=STRING))
+_NUMBERS = [field.name for field in EVENT if field.dataType != STRING]
 
 
 def parse_events(rows: DataFrame, text: str = "event_raw") -> DataFrame:
@@ -28,7 +17,10 @@ def parse_events(rows: DataFrame, text: str = "event_raw") -> DataFrame:
     JSON object makes all of them null. Sound payloads take one typed pass. Only those with a
     misfit are read a second time, member by member, which is slower but judges each on its own.
     """
-    untyped = payload.read_json_partly(F.col(text), _UNTYPED_EVENT)
+    untyped = F.struct(
+        payload.read_json(F.col(text), payload.text_record(*EVENT.names)).alias("texts"),
+        payload.read_tagged(F.col(text), *_NUMBERS).alias("numbers"),
+    )
     event = F.coalesce(
         payload.read_json(F.col(text), EVENT), payload.computed_once(untyped, _well_typed_members)
     )
@@ -38,7 +30,8 @@ def parse_events(rows: DataFrame, text: str = "event_raw") -> DataFrame:
 
 def _well_typed_members(untyped: Column) -> Column:
     def member(name: str) -> Column:
-        kind, value = EVENT[name].dataType, untyped[name]
+        kind = EVENT[name].dataType
+        value = untyped["texts" if kind == STRING else "numbers"][name]
         if kind == DOUBLE:
             value = payload.json_double(value)
         elif kind != STRING:
@@ -67,40 +60,44 @@ def reparse_payloads(bronze: DataFrame) -> DataFrame:
     ``coupon``, ``client_app`` and ``client_build`` are new. ``recovered`` marks the rows that
     gain a price, quantity or time which the ingest had to leave null.
     """
-    body = F.col("_evolved")
-    texts = payload.read_json_partly(F.col("event_raw"), _LABEL_TEXTS)
-
-    def whole(text: Column) -> Column:
-        return payload.matching(text, payload.INTEGER_TEXT).try_cast("long")
-
-    def label(value: Column, text: Column) -> Column:
-        # A variant forgets how an unusual number was spelled; only then is the text consulted.
-        return F.coalesce(
-            payload.json_string(value),
-            payload.json_integer(value).cast("string"),
-            F.when(
-                payload.json_number(value).isNotNull(),
-                payload.matching(text, payload.INTEGER_TEXT),
-            ),
-        )
 
-    quoted_price = payload.matching(payload.json_string(body["price"]), payload.DECIMAL_TEXT)
-    numbers = {
-        "price": F.coalesce(payload.json_number(body["price"]), quoted_price.cast("double")),
-        "quantity": whole(body["quantity"]),
-        "event_ts": whole(body["event_ts"]),
-    }
-    reparsed = bronze.withColumn(
-        "_evolved", payload.read_json_partly(F.col("event_raw"), _EVOLVED_EVENT)
-    ).select(
-        *POSITION,
-        "event_id",
-        *(value.alias(name) for name, value in numbers.items()),
-        label(body["coupon"], texts["coupon"]).alias("coupon"),
-        label(body["client"]["app"], texts["client"]["app"]).alias("client_app"),
-        whole(body["client"]["build"]).alias("client_build"),
-        F.struct(*numbers).alias("_ingested"),
-        "ingest_date",
+    def label(value: Column) -> Column:
+        return F.coalesce(payload.json_string(value), payload.json_integer(value))
+
+    body, client = F.col("_body"), F.col("_client")
+    members = payload.read_tagged(F.col("event_raw"), *_NUMBERS, "coupon", "client")
+    reparsed = (
+        bronze.withColumn("_body", members)
+        .withColumn("_client", payload.json_members(body["client"], "app", "build"))
+        .select(
+            *POSITION,
+            "event_id",
+            *_tolerant_numbers(body),
+            label(body["coupon"]).alias("coupon"),
+            label(client["app"]).alias("client_app"),
+            _tolerant_integer(client["build"]).alias("client_build"),
+            F.struct(*_NUMBERS).alias("_ingested"),
+            "ingest_date",
+        )
     )
-    gained = " OR ".join(f"({name} IS NOT NULL AND _ingested.{name} IS NULL)" for name in numbers)
+    gained = " OR ".join(f"({name} IS NOT NULL AND _ingested.{name} IS NULL)" for name in _NUMBERS)
     return reparsed.withColumn("recovered", F.expr(gained)).drop("_ingested")
+
+
+def reparsed_numbers(text: Column) -> Column:
+    """A struct of the price, quantity and time that ``reparse_payloads`` reads from a payload."""
+    body = payload.read_tagged(text, *_NUMBERS)
+    return payload.computed_once(body, lambda members: F.struct(*_tolerant_numbers(members)))
+
+
+def _tolerant_numbers(body: Column) -> list[Column]:
+    quoted_price = payload.matching(payload.json_string(body["price"]), payload.DECIMAL_TEXT)
+    return [
+        F.coalesce(payload.json_number(body["price"]), quoted_price.cast("double")).alias("price"),
+        _tolerant_integer(body["quantity"]).alias("quantity"),
+        _tolerant_integer(body["event_ts"]).alias("event_ts"),
+    ]
+
+
+def _tolerant_integer(value: Column) -> Column:
+    return payload.json_integer(F.coalesce(payload.json_string(value), value)).try_cast("long")

@@ -40,7 +40,19 @@ def test_each_member_is_judged_on_its_own(spark):
 
 def test_a_repeated_name_keeps_its_last_value(spark):
     texts = ['{"quantity": 1, "quantity": 2}', '{"quantity": 1, "quantity": "2"}']
-    assert _parsed(spark, texts) == [{"quantity": 2}, {}]
+    texts += ['{"price":1,"price":{"a":1,"a":2}}', '{"price": {"a": 1, "a": 2}, "price": 1e999}']
+    assert _parsed(spark, texts) == [{"quantity": 2}, {}, {}, {"price": math.inf}]
+
+
+def test_text_that_closes_the_parsers_brackets_itself_is_unreadable(spark):
+    sound = '{"event_id":"x","user_id":"u","price":5}'
+    endings = ['],"tags":["a"', '],"complete":true} junk', f'],"values":[{sound}', ",{}]}", ",null"]
+    texts = [sound + ending for ending in endings]
+    assert not any(_parsed(spark, texts))
+    rows = frame(spark, [event(event_raw=text) for text in texts])
+    assert set(values(reparse_payloads(rows), "price")) == {None}
+    messages = frame(spark, [message(text, n) for n, text in enumerate(texts)], MESSAGE)
+    assert values(payload_members(messages), "json_type", "message_count") == [("unreadable", 5)]
 
 
 def test_text_that_is_no_complete_object_gives_no_fields(spark):

@@ -40,7 +40,7 @@ def _signed(sets: Sets, bands: np.ndarray, similarity: Similarity) -> tuple[np.n
     """The signatures by which each set meets the sets of the given band."""
     limits = band_limits(similarity)[bands]
     differences = similarity.largest_partner(limits) - limits
-    partitions = differences // 2 + differences // 32 + 2
+    partitions = (differences + 1) // 2 + differences // 32 + 2
     owners = owners_of(partitions)
 
     cells = np.repeat(CELLS * offsets_of(partitions)[:-1], sets.sizes)

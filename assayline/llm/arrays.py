@@ -1,7 +1,5 @@
 """Numpy helpers for ragged data: many short runs of values, laid end to end in one array."""
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 

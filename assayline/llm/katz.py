@@ -137,7 +137,8 @@ class KatzModel:
             questions = texts.where(F.col("kind") == "tokens").mapInArrow(
                 partial(_ask_for_tokens, route, summary.order), BLOCKS
             )
-            answers = route.homes.gather(questions, partial(_answer, route, summary), BLOCKS, tables)
+            answer = partial(_answer, route, summary)
+            answers = route.homes.gather(questions, answer, BLOCKS, tables)
             return chunks.gather(answers, partial(_score_chunk, route, summary), _SCORES, texts)
 
         with workspace(self.spark) as keep:

@@ -114,7 +114,7 @@ class Linker:
 
 
 def _with_slices(members: DataFrame, counted: DataFrame, name: str) -> DataFrame:
-    """Add how many slices the ``counted`` members of each group fill; without any, it is left out."""
+    """Add how many slices each group's ``counted`` members fill. Groups without any go."""
     slices = counted.groupBy("leader").agg(F.ceil(F.sum("weight") / SLICE_BYTES).alias(name))
     return lookup(members, slices, ["leader"])
 

@@ -84,10 +84,13 @@ class _Shingling:
 
     def family_test(self, payloads: pa.ChunkedArray, sizes: np.ndarray) -> LinkTest:
         """Passes every similar pair of bitmaps, and few others."""
-        bitmaps, allowed = Bitmaps.from_column(payloads), self.similarity.most_differences
-        return lambda one, other: (
-            bitmaps.least_differences(one, other) <= _FAMILY_SLACK * allowed(sizes[one] + sizes[other])
-        )
+        bitmaps = Bitmaps.from_column(payloads)
+
+        def test(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            allowed = self.similarity.most_differences(sizes[one] + sizes[other])
+            return bitmaps.least_differences(one, other) <= _FAMILY_SLACK * allowed
+
+        return test
 
     def exact_test(self, payloads: pa.ChunkedArray, sizes: np.ndarray) -> LinkTest:
         """Passes exactly the similar pairs of whole sets."""
@@ -182,12 +185,13 @@ def _scatter_signatures(
     for signed in shingling.signed(batches):
         keys, doc_ids = columns_of(signed, "key", "doc_id")
         places = index.get_indexer(keys)
-        led = {"leader": crowded["leader"].take(places[places >= 0]), "doc_id": doc_ids[places >= 0]}
+        is_led = places >= 0
+        led = {"leader": crowded["leader"].take(places[is_led]), "doc_id": doc_ids[is_led]}
         members = summed(pa.table(led), ["leader", "doc_id"])
         anywhere = np.repeat(mix(doc_ids[:1]), members.num_rows)
         yield from buckets.scatter("members", members, anywhere).to_batches()
 
-        keys, doc_ids = keys[places < 0], doc_ids[places < 0]
+        keys, doc_ids = keys[~is_led], doc_ids[~is_led]
         records = pa.table({"key": keys >> (63 - _SIGNATURE_BITS), "doc_id": doc_ids})
         yield from buckets.scatter("signatures", records, keys, ["doc_id"]).to_batches()
 

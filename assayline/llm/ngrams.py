@@ -106,7 +106,8 @@ class GramBuckets:
     def answer(self, asked: pa.Table, length: int, values: dict) -> pa.Table:
         """The blocks that return ``values`` to those who asked."""
         answers = pa.table({"number": asked["number"]} | values)
-        return self.askers.scatter(f"answer{length}", answers, np.asarray(asked["asker"]), ["number"])
+        askers = np.asarray(asked["asker"])
+        return self.askers.scatter(f"answer{length}", answers, askers, ["number"])
 
     def answers(self, received: Received, grams: Grams) -> dict[str, np.ndarray]:
         """The values that came back for ``grams``, in their order."""

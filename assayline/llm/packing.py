@@ -83,12 +83,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) ->
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
@@ -97,7 +98,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _pack_level(items: DataFrame, partitions: int, level: int, capacity: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), ("item", "ascending"), ("part", "ascending")])
+        order = [("length", "descending"), ("item", "ascending"), ("part", "ascending")]
+        rows = rows.sort_by(order)
         lengths = rows["length"].to_pylist()
         if lengths[0] > capacity or lengths[-1] < 1:
             raise ValueError(f"A piece must have 1 to {capacity} tokens.")

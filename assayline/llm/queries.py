@@ -100,7 +100,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def most_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Search all documents with the whole text of every hundredth, for its ten best matches."""
     docs = read_table(spark, folder, "documents")
-    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    queries = docs.selectExpr("doc_id AS query_id", "text").where("query_id % 100 = 0")
     return SearchIndex.build(docs).search(queries, k=10)
 
 
@@ -114,7 +114,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the labelled documents, and judge for every document whether it is toxic."""
     corpus = Corpus.of(read_table(spark, folder, "documents"))
     scores = toxicity_chain(corpus, read_table(spark, folder, "labels")).score(corpus)
-    return scores.select("doc_id", (F.col("p_toxic") > 0.5).alias("toxic"), "p_toxic", "p_low_quality")
+    toxic = (F.col("p_toxic") > 0.5).alias("toxic")
+    return scores.select("doc_id", toxic, "p_toxic", "p_low_quality")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,7 +147,8 @@ def _parents(sources: DataFrame) -> DataFrame:
         claim(F.col("turn"), source, F.when(level == 1, 0).otherwise(level)),
         F.when(is_nested, claim(source, F.col("inner.source"), F.lit(1))),
     )
-    evidence = sources.withColumn("inner", inner).select("conv_id", F.inline(F.array_compact(claims)))
+    nested = sources.withColumn("inner", inner)
+    evidence = nested.select("conv_id", F.inline(F.array_compact(claims)))
     return first_per_key(evidence, _MESSAGE, ["doubt", F.desc("parent_turn")]).drop("doubt")
 
 

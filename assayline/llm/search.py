@@ -107,9 +107,11 @@ class SearchIndex:
 
         is_scout = F.pmod(F.xxhash64("shard"), F.lit(SCOUTS_ONE_IN)) == 0
         early = hits_in(self.shards.where(is_scout), block)
-        last = dict(_best(early, k).where(F.col("place") == k).select("query_id", "score").collect())
+        kth = _best(early, k).where(F.col("place") == k)
+        last = dict(kth.select("query_id", "score").collect())
         floors = np.array([last.get(query, 0.0) for query in block.ids.tolist()])
-        return early.unionByName(hits_in(self.shards.where(~is_scout), replace(block, floors=floors)))
+        later = hits_in(self.shards.where(~is_scout), replace(block, floors=floors))
+        return early.unionByName(later)
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:

@@ -126,7 +126,8 @@ def _scatter(
         # witness than that one. Only its verdict travels, so copies cannot flood a bucket.
         is_repeat = doc_ids > _lowest_per_class(passages.dictionary_encode().indices, doc_ids)
         records = spans.drop_columns("end").append_column("passage", passages)
-        yield from buckets.scatter("open", records.filter(~is_repeat), keys[~is_repeat]).to_batches()
+        records, keys = records.filter(~is_repeat), keys[~is_repeat]
+        yield from buckets.scatter("open", records, keys).to_batches()
         anywhere = np.repeat(mix(doc_ids[:1]), is_repeat.sum())
         yield from buckets.scatter("repeats", spans.filter(is_repeat), anywhere).to_batches()
 

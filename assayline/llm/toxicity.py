@@ -77,7 +77,8 @@ class ClassifierChain:
             in_turn = Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("doc_id"), "doc_id")
             entries = F.sum(F.octet_length("markers") / 4).over(in_turn).alias("entries")
             within = rows.select("doc_id", entries).where(F.col("entries") <= training.max_entries)
-            table = rows.join(F.broadcast(within), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+            used = rows.join(F.broadcast(within), "doc_id", "left_semi")
+            table = used.toArrow().sort_by("doc_id")
 
         found, sizes = from_binary(table["markers"], np.int32)
         presence = Presence(owners_of(sizes), found, table.num_rows, len(markers))

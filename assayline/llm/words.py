@@ -63,7 +63,8 @@ class Words:
         data, sizes = from_binary(pc.binary_join_element_wise(texts, nothing, space), np.uint8)
         # The padding lets eight bytes be read at once from the start of any word.
         padded = b"".join((data, b" " * 8))
-        edges = np.flatnonzero(np.diff(np.frombuffer(padded.translate(letters), bool), prepend=False))
+        is_letter = np.frombuffer(padded.translate(letters), bool)
+        edges = np.flatnonzero(np.diff(is_letter, prepend=False))
         starts = edges[::2].copy()
         counts = np.diff(np.searchsorted(starts, offsets_of(sizes)))
         data = np.frombuffer(padded.lower() if lower else padded, np.uint8)
@@ -87,7 +88,7 @@ class Words:
         return hashes
 
     def passages(self, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """The bytes of ``sizes`` words from each of the ``firsts``, with the gap after each word."""
+        """The bytes of ``sizes`` words from each of the ``firsts``, with the gaps after them."""
         spans = np.diff(self.starts, prepend=0, append=len(self.data) - 8)
         data, lengths = from_binary(
             to_binary(self.data, spans).take(ranges(firsts + 1, sizes)), np.uint8

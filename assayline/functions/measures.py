@@ -1,5 +1,7 @@
 """Funnel and money measures, defined once so that every table and report agrees."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ def is_purchase() -> Column:
     return F.col("event_type") == PURCHASE
 
 
+def intended_type() -> Column:
+    """The event type without surrounding spaces and in lower case, as its sender meant it."""
+    # ASCII only: full case mapping could turn a look-alike letter into a known type's.
+    return F.translate(F.trim("event_type"), ascii_uppercase, ascii_lowercase)
+
+
 def has_session() -> Column:
     """Whether the row names a session. Null and empty ids tie no rows together."""
     return F.col("session_id") != ""

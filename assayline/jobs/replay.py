@@ -2,11 +2,11 @@
 
 import logging
 from dataclasses import replace
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayline.functions.measures import intended_type
 from assayline.jobs.silver import EVENT_KEY, with_load_time
 from assayline.operators.dedup import absent_from, earliest_copies, first_per_message, narrow_to
 from assayline.operators.gate import is_valid, valid_rows
@@ -31,11 +31,7 @@ def session_owners(events: DataFrame) -> DataFrame:
 
 def repair(messages: DataFrame, owners: DataFrame) -> DataFrame:
     """Trim and lower-case event types, and fill in a missing user from the session's owner."""
-    fixes = {
-        # ASCII only: full case mapping could turn a look-alike letter into a known type's.
-        "event_type": F.translate(F.trim("event_type"), ascii_uppercase, ascii_lowercase),
-        "user_id": F.coalesce("user_id", "owner"),
-    }
+    fixes = {"event_type": intended_type(), "user_id": F.coalesce("user_id", "owner")}
     return lookup(messages, owners, ["session_id"], "left").withColumns(fixes).select(BRONZE.names)
 
 

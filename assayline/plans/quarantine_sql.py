@@ -70,13 +70,18 @@ GROUP BY ALL
 """
 
 LOST_ORDERS = """
+WITH purchases AS (
+    SELECT *, coalesce(price * quantity > 0 AND isfinite(price * quantity), false) AS valued,
+           (event_id IN (SELECT event_id FROM silver_history)) IS NOT TRUE AS lost
+    FROM quarantine_history
+    WHERE regexp_full_match(event_type, ' *[pP][uU][rR][cC][hH][aA][sS][eE] *')
+    QUALIFY row_number() OVER (
+        PARTITION BY kafka_partition, kafka_offset ORDER BY quarantined_ts, bronze_load_ts) = 1)
 SELECT ingest_date, _reject_reasons[1] AS reason, count(*) AS rejected_messages,
        count(*) FILTER (lost) AS lost_messages,
-       sum(IF(lost AND amount > 0 AND isfinite(amount), amount, 0)) AS lost_value
-FROM (SELECT *, price * quantity AS amount,
-             (event_id IN (SELECT event_id FROM silver_history)) IS NOT TRUE AS lost
-      FROM quarantine_history WHERE event_type = 'purchase'
-      QUALIFY row_number() OVER (
-          PARTITION BY kafka_partition, kafka_offset ORDER BY quarantined_ts, bronze_load_ts) = 1)
+       sum(IF(lost AND valued AND (event_id IS NULL OR nth = 1), price * quantity, 0)) AS lost_value
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY event_id, valued ORDER BY kafka_offset, kafka_partition) AS nth
+      FROM purchases)
 GROUP BY ALL
 """

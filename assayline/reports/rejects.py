@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from assayline.functions.clock import HOUR_MS
 from assayline.functions.integers import floor_div
-from assayline.functions.measures import finite_amount, is_purchase
+from assayline.functions.measures import finite_amount, intended_type
 from assayline.operators.dedup import first_per_message, narrow_to
 from assayline.operators.gate import STRICT_RULES, is_valid, reject_reasons, rejected_rows
 from assayline.operators.ordered import top_per_group
 from assayline.operators.skew import never_broadcast
-from assayline.schemas import POSITION
+from assayline.schemas import POSITION, PURCHASE
 
 
 def strict_rejects(bronze: DataFrame) -> DataFrame:
@@ -89,11 +89,12 @@ def newest_per_reason(quarantine: DataFrame, limit: int = 8) -> DataFrame:
 def lost_orders(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     """Per load day and first reason, the rejected purchase messages, and those missing in Silver.
 
-    A message is not lost if a good copy of its event arrived. ``lost_value`` adds up the lost
-    messages' amounts where those are positive and finite.
+    A type that a replay would mend to a purchase counts as one. A message is not lost if a good
+    copy of its event arrived. ``lost_value`` values each lost event once, as Gold would: by its
+    earliest message with a positive, finite amount. Each message without an id is its own event.
     """
     columns = [*POSITION, "event_id", "ingest_date", "bronze_load_ts", "quarantined_ts"]
-    purchases = quarantine.where(is_purchase()).select(
+    purchases = quarantine.where(intended_type() == PURCHASE).select(
         *columns,
         F.get("_reject_reasons", 0).alias("reason"),
         F.greatest(finite_amount(), F.lit(0.0)).alias("value"),
@@ -101,11 +102,17 @@ def lost_orders(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     stored = narrow_to(silver, purchases, ["event_id"], purchases.count())
     stored_ids = never_broadcast(stored.select("event_id", F.lit(True).alias("stored")))
     lost = F.col("stored").isNull()
+    copy = F.struct("kafka_offset", "kafka_partition", "value")
+    earliest = F.min(F.when(F.col("value") > 0, copy)).alias("earliest")
+    # After the first grouping, even a stuck id has only one row for each day and reason.
+    holds_earliest = F.col("earliest") == F.min("earliest").over(Window.partitionBy("event_id"))
+    value = F.when(F.col("event_id").isNull(), F.col("all_copies"))
     return (
         first_per_message(purchases)
         .groupBy("event_id", "ingest_date", "reason")
-        .agg(F.count("*").alias("messages"), F.sum("value").alias("value"))
+        .agg(F.count("*").alias("messages"), F.sum("value").alias("all_copies"), earliest)
         .join(stored_ids, "event_id", "left")
+        .withColumn("value", value.when(holds_earliest, F.col("earliest.value")).otherwise(0.0))
         .groupBy("ingest_date", "reason")
         .agg(
             F.sum("messages").alias("rejected_messages"),

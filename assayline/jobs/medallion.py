@@ -56,7 +56,7 @@ def run_streams(
 
 def _validate_and_refresh(lake: Lake, gate: bool) -> ValidationReport:
     stored = lake.silver.read()
-    report = validate(stored, (*SILVER_SUITE, _NO_NEGATIVE_PRICE))
+    report = validate(stored, (*SILVER_SUITE, _NO_NEGATIVE_PRICE), with_offenders=True)
     if _GUARANTEES.intersection(report.failed):
         raise ValidationFailed(report)
     if report.passed or not gate:

@@ -2,24 +2,27 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from assayline.operators.expectations import SILVER_SUITE, Expectation, evaluate
+from assayline.operators.expectations import SILVER_SUITE, Expectation, evaluate, failure_examples
 from assayline.schemas import POSITION
 
 log = logging.getLogger(__name__)
 
 SAMPLE_SEED = 42
+_LONGEST_SHOWN_VALUE = 60
 
 
 @dataclass(frozen=True)
 class ValidationReport:
-    """The results of one suite, a row per check."""
+    """The results of one suite, a row per check, and perhaps the most frequent ``offenders``."""
 
     checks: tuple[Row, ...]
+    offenders: tuple[Row, ...] = ()
 
     @property
     def rows(self) -> int:
@@ -46,9 +49,16 @@ class ValidationReport:
                     f"  failed  {check.check_name}: {check.unexpected_count} of "
                     f"{check.considered_count} rows ({check.unexpected_percent:.3g}%)"
                 )
+            lines += [_shown(row) for row in self.offenders if row.check_name == check.check_name]
         return "\n".join(lines)
 
 
+def _shown(offender: Row) -> str:
+    value = offender.number_value if offender.text_value is None else offender.text_value
+    text = "no value" if value is None else repr(value)[:_LONGEST_SHOWN_VALUE]
+    return f"            {offender.occurrences} x {text}"
+
+
 class ValidationFailed(RuntimeError):
     """A table broke checks that a job cannot go on without."""
 
@@ -65,15 +75,49 @@ def report_on(results: DataFrame) -> ValidationReport:
 
 
 def validate(
-    table: DataFrame, suite: Sequence[Expectation] = SILVER_SUITE, *, fail_on_error: bool = False
+    table: DataFrame,
+    suite: Sequence[Expectation] = SILVER_SUITE,
+    *,
+    fail_on_error: bool = False,
+    with_offenders: bool = False,
 ) -> ValidationReport:
-    """Run the whole suite, whatever fails first. With ``fail_on_error``, a failure then raises."""
-    report = report_on(evaluate(table, suite))
+    """Run the whole suite, whatever fails first. With ``fail_on_error``, a failure then raises.
+
+    ``with_offenders`` adds the values that broke each failed check, which costs nothing on a pass.
+    """
+    report = ValidationReport(tuple(evaluate(table, suite).collect()))
+    if with_offenders and not report.passed:
+        failed = [check for check in suite if check.check_name in report.failed]
+        examples = failure_examples(table, failed).collect()
+        report = replace(report, offenders=tuple(sorted(examples, key=lambda row: row.place)))
+    log.info("%s", report)
     if fail_on_error and not report.passed:
         raise ValidationFailed(report)
     return report
 
 
+def offending_rows(
+    table: DataFrame,
+    report: ValidationReport,
+    shown: Sequence[str],
+    suite: Sequence[Expectation] = SILVER_SUITE,
+) -> DataFrame:
+    """The ``shown`` columns of each row that broke a failed check, with the check's totals."""
+    results = {result.check_name: result for result in report.checks}
+
+    def rows_for(check: Expectation) -> DataFrame:
+        result = results[check.check_name]
+        totals = ("considered_count", "unexpected_count")
+        return (table.limit(0) if result.success else check.unexpected_rows(table)).select(
+            *check.labels(),
+            *shown,
+            *check.value_columns(table),
+            *(F.lit(result[name]).cast("long").alias(name) for name in totals),
+        )
+
+    return reduce(DataFrame.unionByName, map(rows_for, suite))
+
+
 def sample_events(events: DataFrame, fraction: float, seed: int = SAMPLE_SEED) -> DataFrame:
     """Take each event with probability ``fraction``; 1 takes the whole table.
 

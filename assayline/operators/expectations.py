@@ -19,7 +19,9 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 from assayline.functions.measures import percentage
 from assayline.operators.dedup import absent_from
 from assayline.operators.ordered import top_per_group
+from assayline.operators.skew import lookup
 from assayline.schemas import EVENT_TYPES
+from assayline.sources.scratch import materialize
 
 EXAMPLES_PER_CHECK = 20
 
@@ -60,10 +62,32 @@ class Expectation(ABC):
         """Whether the check applies to a row."""
         return self.present(table)
 
+    def labels(self) -> list[Column]:
+        """The columns that name the check in a result."""
+        return [
+            F.lit(self.check_name).alias("check_name"),
+            F.lit(self.kind).alias("expectation"),
+            F.lit(", ".join(self.columns)).alias("column_name"),
+        ]
+
+    def value_columns(self, table: DataFrame) -> list[Column]:
+        """A row's checked value as ``text_value`` or ``number_value``; both null if it has none."""
+        text, number = F.concat_ws(", ", *self.columns), F.lit(None)
+        if isinstance(self.on, str) and isinstance(table.schema[self.on].dataType, NumericType):
+            text, number = F.lit(None), F.col(self.on)
+        return [
+            F.when(self.present(table), text).cast("string").alias("text_value"),
+            F.when(self.present(table), number).cast("double").alias("number_value"),
+        ]
+
     @abstractmethod
     def offenders(self, table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The values that break the check, with their ``count`` of rows, per group ``by``."""
 
+    def unexpected_rows(self, table: DataFrame) -> DataFrame:
+        """The rows that break the check."""
+        return lookup(table, materialize(self.offenders(table)), self.columns, "left_semi")
+
 
 class RowExpectation(Expectation):
     """A check that can judge each row alone."""
@@ -73,7 +97,10 @@ class RowExpectation(Expectation):
         """Whether a row is considered and breaks the check."""
 
     def offenders(self, table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        return table.where(self.unexpected(table)).groupBy(*by, *self.columns).count()
+        return self.unexpected_rows(table).groupBy(*by, *self.columns).count()
+
+    def unexpected_rows(self, table: DataFrame) -> DataFrame:
+        return table.where(self.unexpected(table))
 
 
 class NotNull(RowExpectation):
@@ -187,7 +214,7 @@ def verdicts(tally: DataFrame, suite: Sequence[Expectation], by: Sequence[str] =
         successes.append(success)
         results.append(
             F.struct(
-                *_labels(check),
+                *check.labels(),
                 F.col("element_count"),
                 considered.alias("considered_count"),
                 unexpected.alias("unexpected_count"),
@@ -217,24 +244,11 @@ def failure_examples(
     """Each check's most frequent unexpected values; ties go to the lower value."""
 
     def examples(check: Expectation) -> DataFrame:
-        text, number = F.concat_ws(", ", *check.columns), F.lit(None)
-        if isinstance(check.on, str) and isinstance(table.schema[check.on].dataType, NumericType):
-            text, number = F.lit(None), F.col(check.on)
+        occurrences = F.col("count").alias("occurrences")
         return check.offenders(table).select(
-            *_labels(check),
-            text.cast("string").alias("text_value"),
-            number.cast("double").alias("number_value"),
-            F.col("count").alias("occurrences"),
+            *check.labels(), *check.value_columns(table), occurrences
         )
 
     values = reduce(DataFrame.unionByName, map(examples, suite))
     order = [F.desc("occurrences"), "text_value", "number_value"]
     return top_per_group(values, ["check_name"], order, limit)
-
-
-def _labels(check: Expectation) -> list[Column]:
-    return [
-        F.lit(check.check_name).alias("check_name"),
-        F.lit(check.kind).alias("expectation"),
-        F.lit(", ".join(check.columns)).alias("column_name"),
-    ]

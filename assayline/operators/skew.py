@@ -16,6 +16,8 @@ MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_FIELD = 16
 
+TILE_ROWS = 1_000
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds on the rows of hot keys, or None if no key is hot.
@@ -86,3 +88,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Both sides may be read more than once, so materialize one that is expensive to compute.
     """
     return prepare_lookup(rows, table, keys, how)(table)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have many distinct rows on both sides.
+
+    Each side of such a key is cut into slices, and every pair of slices is a tile that may go to
+    any task. Both sides are read more than once.
+    """
+    keys, sides = list(keys), {"_left": left, "_right": right}
+    marked = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()]
+    slices = [F.ceil(F.count_if(F.col("_side") == side) / TILE_ROWS).alias(side) for side in sides]
+    tiled = marked[0].union(marked[1]).groupBy(keys).agg(*slices).where("_left * _right > 1")
+    tasks, tile = shuffle_partitions(left.sparkSession), [*keys, *sides]
+
+    def copies(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own], tiled, keys, "left")
+            .fillna(1, list(sides))
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # Left to itself, Spark would merge small partitions, however many pairs they give.
+            .repartition(tasks, *tile)
+        )
+
+    lefts, rights = copies("_left", "_right"), copies("_right", "_left")
+    return lefts.join(never_broadcast(rights), tile).drop(*sides)

@@ -6,9 +6,21 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayline.sources import lake
+from assayline.sources.table import FORMATS, Table
 from assayline.sources.topic import broker_stream, folder_stream
 from assayline.streaming.runner import DRAIN
 
+# The layout of the table that each ``--X-path`` names.
+_LAYOUTS = {
+    "bronze": lake.bronze_table,
+    "silver": lake.silver_table,
+    "quarantine": lake.quarantine_table,
+    "gold-sales": lake.sales_table,
+    "gold-funnel": lake.funnel_table,
+}
+_PATHS_WITH_A_FORMAT = {*_LAYOUTS, "lake", "table", "source"}
+
 
 class Commands(Protocol):
     """What ``ArgumentParser.add_subparsers`` returns."""
@@ -26,9 +38,21 @@ def add_command(commands: Commands, name: str, run: Callable, *paths: str) -> Ar
     parser.set_defaults(run=run)
     for path in paths:
         parser.add_argument(f"--{path}-path", required=True, metavar="PATH")
+    if _PATHS_WITH_A_FORMAT.intersection(paths):
+        parser.add_argument("--table-format", choices=FORMATS, default=FORMATS[0])
     return parser
 
 
+def layer(spark: SparkSession, args: Namespace, name: str) -> Table:
+    """The table at the command's ``--<name>-path``."""
+    return _LAYOUTS[name](spark, getattr(args, f"{name}_path".replace("-", "_")), args.table_format)
+
+
+def whole_lake(spark: SparkSession, args: Namespace) -> lake.Lake:
+    """The tables under the command's ``--lake-path``."""
+    return lake.Lake.under(spark, args.lake_path, args.table_format)
+
+
 def add_topic(parser: ArgumentParser, required: bool = True) -> None:
     """Add the choice between a broker and a folder of messages."""
     where = parser.add_mutually_exclusive_group(required=required)

@@ -2,10 +2,10 @@
 
 from argparse import Namespace
 from collections.abc import Mapping
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.cli.arguments import (
@@ -15,16 +15,17 @@ from assayline.cli.arguments import (
     add_quarantine_once,
     add_topic_source,
     add_trigger,
+    layer,
     topic_stream,
     trigger,
+    whole_lake,
 )
 from assayline.functions.clock import WATERMARK_MINUTES
 from assayline.jobs import gold, medallion, silver
 from assayline.jobs.validation import ValidationFailed, sample_events, validate
-from assayline.operators.expectations import EXAMPLES_PER_CHECK, SILVER_SUITE, failure_examples
 from assayline.operators.gate import ROW_RULES, STRICT_RULES
 from assayline.sources import lake
-from assayline.sources.rewrites import stream_without_rewrites
+from assayline.sources.followers import follow, unread_by
 from assayline.streaming import aggregates, checkouts, dedup, sales, validation, visits
 from assayline.streaming.bronze import INGEST_TRIGGER_SECONDS, start_ingest
 from assayline.streaming.catchup import drain_day_by_day
@@ -56,12 +57,6 @@ def register(commands: Commands) -> None:
     parser.add_argument("--mode", choices=["batch", "streaming"], default="batch")
     parser.add_argument("--strict", action="store_true", help="require type, session and time too")
     add_quarantine_once(parser)
-    parser.add_argument(
-        "--lookback-days",
-        type=int,
-        metavar="N",
-        help="search only this many earlier load days for repeats (default: all)",
-    )
     parser.add_argument("--checkpoint-path", metavar="PATH", help="required when streaming")
     parser.add_argument(
         "--catch-up", action="store_true", help="first stream the stored load days one by one"
@@ -83,8 +78,7 @@ def register(commands: Commands) -> None:
     parser = add_command(commands, "gold", _gold, "silver", "gold-sales", "gold-funnel")
     parser.add_argument("--gated", action="store_true", help="refresh only if Silver is valid")
 
-    parser = add_command(commands, "gold-changes", _gold_changes, "silver", "gold-sales")
-    parser.add_argument("--since", required=True, type=datetime.fromisoformat, metavar="ISO_TIME")
+    add_command(commands, "gold-changes", _gold_changes, "silver", "gold-sales", "checkpoint")
 
     parser = add_command(commands, "run", _run, "lake")
     add_topic_source(parser, required=False)
@@ -101,20 +95,19 @@ def register(commands: Commands) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic into Bronze; with a new checkpoint, skip what Bronze already holds."""
-    bronze = lake.bronze_table(spark, args.bronze_path)
+    bronze = layer(spark, args, "bronze")
     query = start_ingest(topic_stream(spark, args), bronze, args.checkpoint_path, trigger(args))
     _await(spark, {"bronze": query}, args)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Split Bronze by the row rules into Silver and Quarantine, in batch or streaming mode."""
-    bronze = lake.bronze_table(spark, args.bronze_path)
-    target = lake.silver_table(spark, args.silver_path)
-    quarantine = lake.quarantine_table(spark, args.quarantine_path)
+    bronze = layer(spark, args, "bronze")
+    target = layer(spark, args, "silver")
+    quarantine = layer(spark, args, "quarantine")
     options = {
         "rules": STRICT_RULES if args.strict else ROW_RULES,
         "quarantine_once": args.quarantine_once,
-        "lookback_days": args.lookback_days,
     }
     if args.mode == "batch":
         silver.load(bronze.required().read(), target, quarantine, **options)
@@ -139,49 +132,39 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge the given load days of Bronze into Silver, each as a write of its own."""
     silver.backfill(
-        lake.bronze_table(spark, args.bronze_path).required().read(args.days),
-        lake.silver_table(spark, args.silver_path),
-        lake.quarantine_table(spark, args.quarantine_path),
+        layer(spark, args, "bronze").required().read(args.days),
+        layer(spark, args, "silver"),
+        layer(spark, args, "quarantine"),
         args.days,
     )
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check Silver, or a seeded sample of it, against its suite of expectations."""
-    events = lake.silver_table(spark, args.silver_path).required().read()
-    sample = sample_events(events, args.sample_fraction)
-    report = validate(sample)
-    failed = [check for check in SILVER_SUITE if check.check_name in report.failed]
-    if failed and args.examples:
-        examples = failure_examples(sample, failed).orderBy("check_name", "place")
-        examples.show(len(failed) * EXAMPLES_PER_CHECK, truncate=40)
-    if failed and not args.report_only:
+    events = layer(spark, args, "silver").required().read()
+    report = validate(sample_events(events, args.sample_fraction), with_offenders=args.examples)
+    print(report)
+    if not report.passed and not args.report_only:
         raise ValidationFailed(report)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both Gold tables from Silver."""
-    events = lake.silver_table(spark, args.silver_path).required().read()
+    events = layer(spark, args, "silver").required().read()
     if args.gated:
-        validate(events, fail_on_error=True)
-    gold.refresh(
-        events,
-        lake.sales_table(spark, args.gold_sales_path),
-        lake.funnel_table(spark, args.gold_funnel_path),
-    )
+        validate(events, fail_on_error=True, with_offenders=True)
+    gold.refresh(events, layer(spark, args, "gold-sales"), layer(spark, args, "gold-funnel"))
 
 
 def _gold_changes(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite only the Gold sales days that gained purchases since the given time."""
-    events = lake.silver_table(spark, args.silver_path).required().read()
-    table = lake.sales_table(spark, args.gold_sales_path).required()
-    since = args.since if args.since.tzinfo else args.since.replace(tzinfo=UTC)
-    gold.refresh_changed_days(events, table, since, datetime.now(UTC))
+    """Rewrite only the Gold sales days that gained purchases since the last run."""
+    events = layer(spark, args, "silver").required()
+    gold.refresh_changed_days(events, layer(spark, args, "gold-sales"), args.checkpoint_path)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole chain to Gold: as streams if a topic is given, else in batch from Bronze."""
-    tables = lake.Lake.under(spark, args.lake_path)
+    tables = whole_lake(spark, args)
     options = {"gate": not args.no_gate, "quarantine_once": args.quarantine_once}
     if args.messages_path or args.bootstrap_servers:
         report = medallion.run_streams(topic_stream(spark, args), tables, **options)
@@ -195,13 +178,21 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from a stream of Bronze or Silver."""
-    source, layout, start = _LIVE_TABLES[args.table]
-    stream = stream_without_rewrites(
-        source(spark, args.source_path),
-        args.checkpoint_path,
-        maxBytesPerTrigger=args.max_bytes_per_batch,
-    )
-    query = start(stream, layout(spark, args.target_path), args.checkpoint_path, trigger(args))
+    source_layout, layout, start_job = _LIVE_TABLES[args.table]
+    # Under a watermark, the cuts between batches decide which rows are late.
+    has_watermark = start_job is dedup.start_dedup
+    if has_watermark and args.max_bytes_per_batch:
+        raise UsageError(f"{args.table} takes a backlog by load day, not by --max-bytes-per-batch")
+    source = source_layout(spark, args.source_path, args.table_format)
+    is_unseen, target = follow(source, args.checkpoint_path), layout(spark, args.target_path)
+
+    def start(rows: DataFrame, trigger_seconds: float | None) -> StreamingQuery:
+        return start_job(rows.where(is_unseen), target, args.checkpoint_path, trigger_seconds)
+
+    if has_watermark:
+        backlog = unread_by(source, args.checkpoint_path)
+        drain_day_by_day(source, lambda day: [start(day, DRAIN)], backlog)
+    query = start(source.stream(maxBytesPerTrigger=args.max_bytes_per_batch), trigger(args))
     _await(spark, {args.table: query}, args)
 
 

@@ -6,11 +6,16 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from assayline.cli.arguments import Commands, add_command, add_topic, topic_name
+from assayline.cli.arguments import Commands, add_command, add_topic, layer, topic_name, whole_lake
 from assayline.jobs import payloads, quarantine
 from assayline.jobs.compaction import compact
+from assayline.jobs.gate_repair import repair_silver
+from assayline.jobs.migration import migrate
 from assayline.jobs.replay import replay
-from assayline.sources.lake import bronze_table, quarantine_table, silver_table
+from assayline.jobs.restatement import restate, store_event_time
+from assayline.jobs.validation import ValidationFailed
+from assayline.sources.lake import Lake, bronze_table
+from assayline.sources.table import FORMATS
 from assayline.sources.topic import publish
 
 
@@ -35,22 +40,29 @@ def register(commands: Commands) -> None:
     parser = add_command(commands, "quarantine-expire", _expire, "quarantine", "audit")
     parser.add_argument("--keep-days", type=int, default=quarantine.RETENTION_DAYS)
 
+    add_command(commands, "silver-repair", _repair, "lake")
+    add_command(commands, "silver-restate", _restate, "lake")
+    add_command(commands, "silver-upgrade", _upgrade, "silver")
+
+    parser = add_command(commands, "migrate", _migrate, "lake", "target")
+    parser.add_argument("--target-format", choices=FORMATS, required=True)
+
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of Bronze's or Silver's past load days."""
     before = args.before or datetime.now(UTC).date() - timedelta(days=1)
-    table = bronze_table(spark, args.table_path).required()
+    table = bronze_table(spark, args.table_path, args.table_format).required()
     compact(table, F.col("ingest_date") < before, args.sort_by)
 
 
 def _reparse(spark: SparkSession, args: Namespace) -> None:
     """Read Bronze's raw payloads under the evolved schema into a table of their own."""
-    payloads.reparse(bronze_table(spark, args.bronze_path).required().read(), args.target_path)
+    payloads.reparse(layer(spark, args, "bronze").required().read(), args.target_path)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Turn Silver back into keyed JSON messages, in a new folder or on a broker."""
-    events = silver_table(spark, args.silver_path).required().read()
+    events = layer(spark, args, "silver").required().read()
     if args.messages_path:
         payloads.export(events, args.messages_path)
     else:
@@ -59,18 +71,47 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _dedupe(spark: SparkSession, args: Namespace) -> None:
     """Rewrite Quarantine with one row per message."""
-    quarantine.drop_repeats(quarantine_table(spark, args.quarantine_path).required())
+    quarantine.drop_repeats(layer(spark, args, "quarantine").required())
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Repair quarantined messages and merge the rescued events into Silver."""
-    rejected = quarantine_table(spark, args.quarantine_path).required().read()
-    outcomes = replay(rejected, silver_table(spark, args.silver_path).required())
+    rejected = layer(spark, args, "quarantine").required().read()
+    outcomes = replay(rejected, layer(spark, args, "silver").required())
     outcomes.groupBy("outcome").count().orderBy("outcome").show()
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Remove old rows from Quarantine and record how many in an audit table."""
-    table = quarantine_table(spark, args.quarantine_path).required()
+    table = layer(spark, args, "quarantine").required()
     audit = quarantine.expiry_audit_table(spark, args.audit_path)
     quarantine.expire(table, audit, datetime.now(UTC), args.keep_days)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Move Silver's bad and doubled rows to Quarantine, and refresh Gold if the rest is valid."""
+    lake = whole_lake(spark, args)
+    lake.silver.required()
+    report = repair_silver(lake).report
+    if not report.passed:
+        raise ValidationFailed(report)
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Fill Silver's missing numbers from the raw payloads, and rebuild Gold."""
+    lake = whole_lake(spark, args)
+    lake.silver.required()
+    restate(lake)
+
+
+def _upgrade(spark: SparkSession, args: Namespace) -> None:
+    """Store event_time on the Silver rows that were written without it."""
+    store_event_time(layer(spark, args, "silver").required())
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy Bronze, Silver and Quarantine into a new lake of another format, and compare them."""
+    lake = whole_lake(spark, args)
+    layers = (lake.bronze.required(), lake.silver, lake.quarantine)
+    target = Lake.under(spark, args.target_path, args.target_format)
+    migrate(*(table.read_evolved() for table in layers), target)

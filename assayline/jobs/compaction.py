@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.session import concurrently
+from assayline.sources.followers import unread_partitions
 from assayline.sources.rewrites import finish_rewrites, rewrite
 from assayline.sources.table import Partition, Table
 
@@ -36,8 +37,8 @@ def compact(
     skip most of its pages.
 
     Files are merged without a shuffle, and each partition is a rewrite of its own, so a stopped
-    run keeps what it finished. A stream over the table sees the merged files as new input,
-    unless it comes from ``stream_without_rewrites``.
+    run keeps what it finished. A stream over the table sees the merged files as new input, unless
+    it is a registered follower. A partition that a follower has yet to read is left for later.
     """
     finish_rewrites(table)
     layout = file_layout(table) if only is None else file_layout(table).where(only)
@@ -46,6 +47,9 @@ def compact(
         for partition, files, size in layout.collect()
         if ceil(size / target_bytes) < files
     }
+    for partition in unread_partitions(table, wanted):
+        log.warning("Partition %s of %s waits for a follower", partition, table.path)
+        del wanted[partition]
     stored = table.evolved(wanted)
 
     def merge(partition: Partition) -> None:

@@ -2,9 +2,9 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.clock import event_date, on_event_days
@@ -12,8 +12,9 @@ from assayline.functions.measures import is_purchase
 from assayline.jobs.validation import ValidationReport, validate
 from assayline.reports.funnel import build_funnel_conversion
 from assayline.reports.sales import build_sales_by_category
-from assayline.session import concurrently
+from assayline.sources.rewrites import finish_rewrites, replace_together
 from assayline.sources.table import Table
+from assayline.streaming.runner import DRAIN, start, supervise
 
 log = logging.getLogger(__name__)
 
@@ -28,22 +29,24 @@ class GoldCounts:
 
 def refresh_sales(silver: DataFrame, sales: Table) -> int:
     """Rebuild the whole sales table, leaving nothing of an earlier refresh."""
-    written = sales.overwrite(_sales_to_store(silver))
+    (written,) = replace_together([(sales, _sales_to_store(silver))])
     log.info("Gold sales rebuilt with %d rows", written)
     return written
 
 
 def refresh_funnel(silver: DataFrame, funnel: Table) -> int:
     """Rebuild the whole funnel table, leaving nothing of an earlier refresh."""
-    written = funnel.overwrite(build_funnel_conversion(silver))
+    (written,) = replace_together([(funnel, build_funnel_conversion(silver))])
     log.info("Gold funnel rebuilt with %d rows", written)
     return written
 
 
 def refresh(silver: DataFrame, sales: Table, funnel: Table) -> GoldCounts:
-    """Rebuild both Gold tables."""
-    rebuilds = [lambda: refresh_sales(silver, sales), lambda: refresh_funnel(silver, funnel)]
-    return GoldCounts(*concurrently(sales.spark, rebuilds))
+    """Rebuild both Gold tables. If either cannot be computed or written, both stay as they are."""
+    contents = [(sales, _sales_to_store(silver)), (funnel, build_funnel_conversion(silver))]
+    counts = GoldCounts(*replace_together(contents))
+    log.info("Gold rebuilt: %s", counts)
+    return counts
 
 
 def refresh_if_valid(silver: DataFrame, sales: Table, funnel: Table) -> ValidationReport:
@@ -51,7 +54,7 @@ def refresh_if_valid(silver: DataFrame, sales: Table, funnel: Table) -> Validati
 
     ``silver`` is one listing of files, so Gold is built from exactly the rows that were checked.
     """
-    report = validate(silver)
+    report = validate(silver, with_offenders=True)
     if report.passed:
         refresh(silver, sales, funnel)
     else:
@@ -69,26 +72,25 @@ def totals(sales: Table, funnel: Table) -> DataFrame:
     )
 
 
-def loaded_between(start: datetime, end: datetime) -> Column:
-    """Whether a Silver row was written in the given period, both ends included."""
-    return F.col("silver_load_ts").between(F.lit(start), F.lit(end))
+def refresh_changed_days(silver: Table, sales: Table, checkpoint: str) -> set[date | None]:
+    """Recompute only the sales days that gained a purchase since the last call, and return them.
 
-
-def refresh_changed_days(
-    silver: DataFrame, sales: Table, since: datetime, until: datetime
-) -> list[date | None]:
-    """Recompute only the sales days that gained a purchase in the period, and return them.
-
-    The days are found in stored Silver, so the job can be repeated for the same period after
-    a failure. Each is recomputed from all its purchases, as distinct buyers do not add up.
+    The days are those in Silver's files that the ``checkpoint`` has not seen, so no clock is
+    involved, and a merge that commits during one call is found by the next. The first call builds
+    every day. Each is recomputed from all its purchases, as distinct buyers do not add up.
     """
-    added = silver.where(is_purchase() & loaded_between(since, until))
-    days = [row[0] for row in added.select(event_date()).distinct().collect()]
-    if days:
-        changed = silver.where(on_event_days(days))
-        sales.replace_partitions(_sales_to_store(changed))
-    log.info("Gold sales rewritten for %d days", len(days))
-    return days
+    finish_rewrites(sales)
+    rewritten = set()
+
+    def recompute(added: DataFrame, batch_id: int) -> None:
+        if days := [row[0] for row in added.distinct().collect()]:
+            sales.replace_partitions(_sales_to_store(silver.read().where(on_event_days(days))))
+            rewritten.update(days)
+
+    added = silver.stream().where(is_purchase()).select(event_date())
+    supervise(start(added, recompute, checkpoint, DRAIN))
+    log.info("Gold sales rewritten for %d days", len(rewritten))
+    return rewritten
 
 
 def _sales_to_store(silver: DataFrame) -> DataFrame:

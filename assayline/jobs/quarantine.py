@@ -11,6 +11,7 @@ from assayline.functions.clock import utc_date
 from assayline.operators.dedup import absent_from, first_per_message, narrow_to
 from assayline.operators.gate import ROW_RULES, Rule, rejected_rows
 from assayline.schemas import DATE, LONG, POSITION, STRING, record
+from assayline.sources import storage
 from assayline.sources.rewrites import finish_rewrites, rewrite
 from assayline.sources.scratch import cached, materialize
 from assayline.sources.table import Table
@@ -18,6 +19,7 @@ from assayline.sources.table import Table
 log = logging.getLogger(__name__)
 
 RETENTION_DAYS = 180
+_CUTOFF_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -66,22 +68,33 @@ def expire(
 ) -> DataFrame:
     """Remove the rows quarantined more than ``keep_days`` before ``as_of``.
 
-    The audit table is written first, so no removal goes unrecorded. Only the month around the
-    cutoff is rewritten. Returns, per day of quarantine, the rows there were, those removed, and
-    those found in the table afterwards.
+    The audit table is written first, so no removal goes unrecorded. Rows that an interrupted
+    expiry has recorded are not recorded again, so the audit adds up to the rows removed. Only the
+    month around the cutoff is rewritten. Returns, per day of quarantine, the rows there were,
+    those removed, and those found in the table afterwards.
     """
     finish_rewrites(quarantine)
     cutoff = as_of.astimezone(UTC) - timedelta(days=keep_days)
     expired = F.col("quarantined_ts") < F.lit(cutoff)
     day = utc_date("quarantined_ts").alias("quarantined_date")
+    name = cutoff.strftime(_CUTOFF_FORMAT)
+    interrupted = _unfinished_cutoffs(audit)
+    recorded = F.lit(False)
+    if interrupted:
+        latest = datetime.strptime(max(interrupted), _CUTOFF_FORMAT).replace(tzinfo=UTC)
+        recorded = F.col("quarantined_ts") < F.lit(latest)
 
     counts = materialize(
         quarantine.read()
         .groupBy("quarantined_month", day)
-        .agg(F.count("*").alias("rows_before"), F.count_if(expired).alias("rows_removed"))
+        .agg(
+            F.count("*").alias("rows_before"),
+            F.count_if(expired).alias("rows_removed"),
+            F.count_if(expired & ~recorded).alias("unrecorded"),
+        )
     )
-    removals = counts.where(F.col("rows_removed") > 0).drop("quarantined_month")
-    audit.replace_partitions(removals.withColumn("cutoff", F.lit(f"{cutoff:%Y%m%dT%H%M%S.%f}")))
+    removals = counts.select("quarantined_date", "rows_before", "unrecorded", F.lit(name))
+    audit.append(removals.where(F.col("unrecorded") > 0).toDF(*audit.schema.names))
 
     months = (
         counts.groupBy("quarantined_month")
@@ -94,7 +107,20 @@ def expire(
             quarantine.empty_partition(month.quarantined_month)
         else:
             rewrite(quarantine, quarantine.read_evolved([month.quarantined_month]).where(~expired))
+    for finished in _unfinished_cutoffs(audit):
+        if finished <= name:
+            storage.touch(audit.spark, _finish_mark(audit, finished))
     log.info("Quarantine lost %d expired rows", sum(month.removed for month in months))
 
     kept = quarantine.read().groupBy(day).agg(F.count("*").alias("rows_kept"))
-    return counts.drop("quarantined_month").join(kept, "quarantined_date", "left").fillna(0)
+    days = counts.drop("quarantined_month", "unrecorded")
+    return days.join(kept, "quarantined_date", "left").fillna(0)
+
+
+def _unfinished_cutoffs(audit: Table) -> list[str]:
+    names = audit.partitions()
+    return [name for name in names if not storage.exists(audit.spark, _finish_mark(audit, name))]
+
+
+def _finish_mark(audit: Table, cutoff: str) -> str:
+    return f"{audit.path}/cutoff={cutoff}/_FINISHED"

@@ -7,12 +7,13 @@ load can be run again, also after it stopped in the middle of a write.
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from assayline.functions.clock import event_time
 from assayline.jobs.quarantine import append_all, append_new, rejects
 from assayline.operators.dedup import absent_from, earliest_copies, narrow_to
 from assayline.operators.gate import ROW_RULES, Rule, valid_rows
@@ -44,29 +45,31 @@ class LoadCounts(MergeCounts):
 
 
 def with_load_time(events: DataFrame) -> DataFrame:
-    """Stamp Bronze rows with the time of their write, which makes them Silver rows."""
-    return events.withColumn("silver_load_ts", F.current_timestamp())
+    """Make Bronze rows Silver rows: add the time of their write, and their own as a timestamp."""
+    return events.withColumns({"silver_load_ts": F.current_timestamp(), "event_time": event_time()})
 
 
 def merge(
     bronze: DataFrame,
     silver: Table,
     rules: Sequence[Rule] = ROW_RULES,
-    lookback_days: int | None = None,
+    stored_among: Callable[[DataFrame], DataFrame] | None = None,
 ) -> MergeCounts:
     """Insert the earliest valid copy of each event that Silver lacks, creating Silver if absent.
 
     Choosing the copy and checking it against Silver share one shuffle of the new rows. Of Silver
-    only the ids are read, by default from every load day. A caller who knows that no event is
-    sent again after more than ``lookback_days`` can keep that cost from growing with history.
+    only the ids are read, from every load day. A caller who merges often can pass a cheaper way
+    to find the ids that are ``stored_among`` some rows.
     """
     stored = None
     if silver.exists():
-        size, first_day = bronze.select(F.count("*"), F.min("ingest_date")).first()
+        size = bronze.count()
         if size == 0:
             return MergeCounts(0, 0)
-        searched = _days_to_search(silver, first_day, lookback_days)
-        stored = narrow_to(silver.read(searched), bronze, EVENT_KEY, size)
+        if stored_among:
+            stored = stored_among(bronze)
+        else:
+            stored = narrow_to(silver.read(), bronze, EVENT_KEY, size)
     return _insert_absent(valid_rows(bronze, rules), stored, silver.append)
 
 
@@ -77,7 +80,6 @@ def load(
     rules: Sequence[Rule] = ROW_RULES,
     *,
     quarantine_once: bool = False,
-    lookback_days: int | None = None,
 ) -> LoadCounts:
     """Merge the valid rows of ``bronze`` into Silver and append the others to Quarantine.
 
@@ -88,7 +90,7 @@ def load(
     merged, quarantined = concurrently(
         silver.spark,
         [
-            lambda: merge(bronze, _with_few_files(silver, bronze), rules, lookback_days),
+            lambda: merge(bronze, _with_few_files(silver, bronze), rules),
             lambda: append(rejects(bronze, rules), quarantine),
         ],
     )
@@ -156,13 +158,6 @@ def _with_few_files(silver: Table, bronze: DataFrame) -> Table:
     return replace(silver, rebalance=bronze.select("ingest_date").distinct().count() > 2)
 
 
-def _days_to_search(silver: Table, first_day: date, lookback_days: int | None) -> list[str] | None:
-    if lookback_days is None:
-        return None
-    earliest = str(first_day - timedelta(days=lookback_days))
-    return [day for day in silver.partitions() if day >= earliest]
-
-
 def _taken_ids(valid: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids that load days from ``taken_from`` to ``last_day`` bring but must not insert."""
     stored_ids = stored.select("event_id", F.lit(True).alias("stored"))

@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import HOUR_MS, utc_date
+from assayline.functions.clock import DAY_MS, HOUR_MS
 from assayline.functions.integers import floor_div
 from assayline.jobs.compaction import compact, file_layout
 from assayline.jobs.payloads import reparse
@@ -42,8 +42,8 @@ def bronze_backfill_once(spark: SparkSession, folder: str) -> DataFrame:
     first run, and nothing after the second.
     """
     messages = Snapshot(spark, folder).topic.read()
-    latest_day = messages.select(utc_date(F.max("msg_timestamp"))).first()[0]
-    is_early = utc_date("msg_timestamp") < latest_day
+    latest = messages.select(F.unix_millis(F.max("msg_timestamp"))).first()[0] or 0
+    is_early = F.col("msg_timestamp") < F.timestamp_millis(F.lit(latest - latest % DAY_MS))
     lake = scratch_lake(spark)
     topic = message_table(spark, *scratch_paths(spark, "topic"))
 

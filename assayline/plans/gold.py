@@ -1,14 +1,21 @@
 """Refreshing Gold, alone or as the end of the whole chain."""
 
 from dataclasses import replace
-from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.clock import on_any_of
+from assayline.functions.clock import event_date, on_any_of
+from assayline.functions.measures import is_purchase
 from assayline.jobs import gold, medallion, silver
-from assayline.plans.rehearsal import scratch_lake
+from assayline.jobs.migration import migrate
+from assayline.jobs.quarantine import with_month
+from assayline.jobs.restatement import corrected_rows, restate
+from assayline.jobs.validation import offending_rows
+from assayline.plans.rehearsal import scratch_lake, scratch_paths
+from assayline.schemas import POSITION
+from assayline.sources.lake import Lake
 from assayline.sources.scratch import materialize
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.topic import folder_stream
@@ -64,6 +71,42 @@ def gold_gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return attempt(1, complete).unionByName(attempt(2, events))
 
 
+def gate_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempt a gated refresh with Bronze standing in for Silver; list the rows that block it.
+
+    Bronze is what a load without rules would leave. Each row comes with the check that it broke
+    and its offending value, so the cause can be mended without another look at the table.
+    """
+    events, lake = Snapshot(spark, folder).bronze.read(), scratch_lake(spark)
+    report = gold.refresh_if_valid(events, lake.sales, lake.funnel)
+    return offending_rows(events, report, ["event_id", *POSITION]).drop("check_name")
+
+
+def silver_restate_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill Silver's missing numbers from the raw payloads; compare Gold before and after, by day.
+
+    Numbers that senders put in quotes were stored as nulls. Their purchases then gain a value, and
+    events without a time move to their day.
+    """
+    lake = scratch_lake(spark, silver=Snapshot(spark, folder).silver)
+    gold.refresh(lake.silver.read(), lake.sales, lake.funnel)
+
+    def figures(when: str) -> list[DataFrame]:
+        events = F.col("page_views") + F.col("add_to_carts") + F.col("purchases")
+        return [
+            lake.funnel.read().select("event_date", events.alias(f"events_{when}")),
+            lake.sales.read().select("event_date", F.col("revenue").alias(f"revenue_{when}")),
+        ]
+
+    by_day = corrected_rows(lake.silver.read()).groupBy(event_date().alias("event_date"))
+    corrections = by_day.agg(F.count("*").alias("corrected_rows"))
+    before = materialize(_stacked([corrections, *figures("before")]))
+    restate(lake)
+    counts = ["corrected_rows", "events_before", "events_after"]
+    sums = (F.sum(name).alias(name) for name in [*counts, "revenue_before", "revenue_after"])
+    return _stacked([before, *figures("after")]).groupBy("event_date").agg(*sums).fillna(0, counts)
+
+
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold sales, merge Bronze into Silver, and rewrite only the days that changed.
 
@@ -72,10 +115,9 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark, silver=snapshot.silver)
-    gold.refresh_sales(lake.silver.read(), lake.sales)
-    started = datetime.now(UTC)
+    gold.refresh_changed_days(lake.silver, lake.sales, lake.checkpoints)
     silver.merge(snapshot.bronze.read(), lake.silver)
-    days = gold.refresh_changed_days(lake.silver.read(), lake.sales, started, datetime.now(UTC))
+    days = gold.refresh_changed_days(lake.silver, lake.sales, lake.checkpoints)
     stored = lake.sales.read().drop("avg_order_value")
     return stored.withColumn("rewritten", on_any_of(F.col("event_date"), days))
 
@@ -99,3 +141,47 @@ def medallion_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     lake = scratch_lake(spark)
     medallion.run_streams(folder_stream(spark, Snapshot(spark, folder).topic.path), lake)
     return lake.sales.read()
+
+
+def lake_format_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the tables into an ORC lake and run Silver and Gold there; count each table by day.
+
+    Each copy is checked against its source before anything else happens. The figures are the same
+    in any format.
+    """
+    snapshot = Snapshot(spark, folder)
+    lake = Lake.under(spark, *scratch_paths(spark, "lake"), "orc")
+    rejected = with_month(snapshot.quarantine.read())
+    migrate(snapshot.bronze.read(), snapshot.silver.read(), rejected, lake)
+    copied = materialize(_contents(lake, "copied_rows").drop("raw_bytes", "purchases"))
+    silver.load(lake.bronze.read(), lake.silver, lake.quarantine)
+    gold.refresh(lake.silver.read(), lake.sales, lake.funnel)
+    both = _stacked([copied, _contents(lake, "final_rows")])
+    sums = (F.sum(name).alias(name) for name in both.columns[2:])
+    return both.groupBy("table_name", "row_date").agg(*sums).fillna(0)
+
+
+def _contents(lake: Lake, rows: str) -> DataFrame:
+    """Per table and day, the number of ``rows``, their raw payloads' bytes and their purchases."""
+
+    def of(name: str, table: DataFrame, day: str, size: Column, purchases: Column) -> DataFrame:
+        return table.groupBy(F.lit(name).alias("table_name"), F.col(day).alias("row_date")).agg(
+            F.count("*").alias(rows),
+            F.sum(size).alias("raw_bytes"),
+            F.sum(purchases.cast("long")).alias("purchases"),
+        )
+
+    events = ("ingest_date", F.octet_length("event_raw"), is_purchase())
+    return _stacked(
+        [
+            of("bronze", lake.bronze.read(), *events),
+            of("silver", lake.silver.read(), *events),
+            of("quarantine", lake.quarantine.read(), *events),
+            of("gold_sales", lake.sales.read(), "event_date", F.lit(0), F.col("orders")),
+            of("gold_funnel", lake.funnel.read(), "event_date", F.lit(0), F.col("purchases")),
+        ]
+    )
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

@@ -79,10 +79,10 @@ def watermark_sizing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_lookback_sizing(spark: SparkSession, folder: str) -> DataFrame:
-    """The re-sent events that each candidate lookback of the Silver merge would miss.
+    """How many stored events are sent again after more than a day, a week or a month.
 
-    Searching all of Silver is the dearest part of a small merge. This shows how much history is
-    enough.
+    The merge here searches all history. A consumer that remembers ids only for a while can read
+    off what each length of memory would let through.
     """
     snapshot = Snapshot(spark, folder)
     return resends.lookback_misses(snapshot.bronze.read(), snapshot.silver.read())

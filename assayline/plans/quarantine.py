@@ -15,7 +15,7 @@ from assayline.jobs.quarantine import (
     rejects,
 )
 from assayline.jobs.replay import replay
-from assayline.plans.rehearsal import scratch_lake, scratch_paths
+from assayline.plans.rehearsal import scratch_lake, scratch_paths, with_is_new
 from assayline.reports.rejects import lost_orders, newest_per_reason
 from assayline.schemas import POSITION, QUARANTINE, TIMESTAMP, record
 from assayline.sources.snapshot import Snapshot
@@ -106,13 +106,10 @@ def quarantine_rerun_safe_append(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     quarantine = scratch_lake(spark, quarantine=snapshot.quarantine).quarantine
     drop_repeats(quarantine)
-    started = datetime.now(UTC)
     for _ in range(2):
         append_new(rejects(snapshot.bronze.read()), quarantine)
-    is_new = F.col("quarantined_ts").between(started, datetime.now(UTC))
-    return quarantine.read().select(
-        *POSITION, "event_id", "bronze_load_ts", "_reject_reasons", is_new.alias("is_new")
-    )
+    messages = quarantine.read().select(*POSITION, "event_id", "bronze_load_ts", "_reject_reasons")
+    return with_is_new(messages, snapshot.quarantine.read(), POSITION)
 
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:

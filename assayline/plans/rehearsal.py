@@ -1,17 +1,16 @@
 """Setting the stage for running a job against a snapshot."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.jobs.quarantine import with_month
-from assayline.session import temporary_settings
+from assayline.operators.skew import never_broadcast
 from assayline.sources.lake import Lake
 from assayline.sources.scratch import scratch_folder
 from assayline.sources.table import Table
-from assayline.streaming import state
 
 
 def scratch_lake(
@@ -38,13 +37,6 @@ def scratch_paths(spark: SparkSession, *names: str) -> list[str]:
     return [f"{root}/{name}" for name in names]
 
 
-def state_sized_for(source: Table, *, day_by_day: bool = False) -> AbstractContextManager:
-    """Fit the state of the streams started in the block to ``source``, whose size is known."""
-    batches = [[day] for day in source.partitions()] if day_by_day else [None]
-    largest = max(map(source.size_in_bytes, batches), default=0)
-    return temporary_settings(source.spark, state.for_known_input(source.spark, largest))
-
-
 def load_days(bronze: DataFrame) -> list[date]:
     """The load days that have rows, in order."""
     return sorted(row[0] for row in bronze.select("ingest_date").distinct().collect())
@@ -53,3 +45,9 @@ def load_days(bronze: DataFrame) -> list[date]:
 def rows_per(table: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows for each value of ``key``, in a column called ``name``."""
     return table.groupBy(key).agg(F.count("*").alias(name))
+
+
+def with_is_new(rows: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_new`` to rows with distinct keys: whether the table lacked the key ``before``."""
+    known = before.select(*keys, F.lit(False).alias("is_new")).distinct()
+    return rows.join(never_broadcast(known), list(keys), "left").fillna({"is_new": True})

@@ -1,31 +1,33 @@
 """Loading Silver, in batch mode and as a stream."""
 
-from datetime import UTC, datetime
+import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.clock import event_time
-from assayline.jobs.gold import loaded_between
 from assayline.jobs.payloads import export
-from assayline.jobs.silver import backfill, load
-from assayline.plans.rehearsal import (
-    load_days,
-    rows_per,
-    scratch_lake,
-    scratch_paths,
-    state_sized_for,
-)
+from assayline.jobs.restatement import store_event_time
+from assayline.jobs.silver import EVENT_KEY, backfill, load
+from assayline.operators.dedup import absent_from
+from assayline.plans.rehearsal import load_days, rows_per, scratch_lake, scratch_paths, with_is_new
 from assayline.reports.lateness import account_for_stream
-from assayline.schemas import EVENT, POSITION
+from assayline.reports.resends import merge_outcomes
+from assayline.schemas import EVENT, POSITION, SILVER, TIMESTAMP, record
 from assayline.sources.lake import Lake
+from assayline.sources.scratch import materialize
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table
 from assayline.streaming.catchup import drain_day_by_day
 from assayline.streaming.runner import DRAIN, supervise
 from assayline.streaming.silver import SilverStreams, start_silver
 
+log = logging.getLogger(__name__)
+
+RECENT_DAYS = 2
+
 _EVENT_AND_ORIGIN = (*EVENT.names, *POSITION, "ingest_date")
 
 
@@ -52,6 +54,30 @@ def silver_batch_merge(spark: SparkSession, folder: str) -> DataFrame:
     return lake.silver.read()
 
 
+def silver_merge_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge Bronze into Silver, and tell for each event whether and how long ago it was stored.
+
+    The merge always searches all history. The events marked ``stored_older`` are those that a
+    search of only the last two load days would have stored twice.
+    """
+    snapshot = Snapshot(spark, folder)
+    lake = scratch_lake(spark, silver=snapshot.silver)
+    outcomes = materialize(merge_outcomes(snapshot.bronze.read(), lake.silver.read(), RECENT_DAYS))
+    load(snapshot.bronze.read(), lake.silver, lake.quarantine)
+    log.info("Merge outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
+    return outcomes
+
+
+def silver_event_time_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    """Store ``event_time`` on every row of a Silver table written without it, and return the table.
+
+    Loads store that column on new rows. After the upgrade, a reader gets it on the old ones too.
+    """
+    silver = scratch_lake(spark, silver=Snapshot(spark, folder).silver).silver
+    store_event_time(silver)
+    return replace(silver, schema=record(SILVER, event_time=TIMESTAMP)).read()
+
+
 def silver_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Merge Bronze one load day at a time, replay the first day, and return the new events.
 
@@ -62,11 +88,10 @@ def silver_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     lake = scratch_lake(spark, silver=snapshot.silver)
     bronze = snapshot.bronze.read()
     days = load_days(bronze)
-    started = datetime.now(UTC)
     for merged_days in (days, days[:1]):
         backfill(bronze, lake.silver, lake.quarantine, merged_days)
-    inserted = lake.silver.read(days).where(loaded_between(started, datetime.now(UTC)))
-    return inserted.select(*_EVENT_AND_ORIGIN)
+    events = lake.silver.read(days).select(*_EVENT_AND_ORIGIN)
+    return absent_from(events, snapshot.silver.read(), EVENT_KEY)
 
 
 def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,13 +102,9 @@ def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, folder)
     lake = scratch_lake(spark, silver=snapshot.silver)
-    started = datetime.now(UTC)
     _drain(snapshot.bronze, lake)
-    return lake.silver.read().select(
-        *_EVENT_AND_ORIGIN,
-        event_time().alias("event_time"),
-        loaded_between(started, datetime.now(UTC)).alias("is_new"),
-    )
+    events = lake.silver.read().select(*_EVENT_AND_ORIGIN, event_time().alias("event_time"))
+    return with_is_new(events, snapshot.silver.read(), EVENT_KEY)
 
 
 def silver_stream_restarts(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,8 +114,7 @@ def silver_stream_restarts(spark: SparkSession, folder: str) -> DataFrame:
     late, inserted and duplicate rows, so the loss can be seen.
     """
     lake = scratch_lake(spark, bronze=Snapshot(spark, folder).bronze)
-    with state_sized_for(lake.bronze, day_by_day=True):
-        watermarks = drain_day_by_day(lake.bronze, partial(_start_draining, lake))
+    watermarks = drain_day_by_day(lake.bronze, partial(_start_draining, lake))
     return account_for_stream(
         lake.bronze.read(), lake.silver.read(), lake.quarantine.read(), watermarks
     )
@@ -139,5 +159,4 @@ def _start_draining(lake: Lake, bronze: DataFrame) -> SilverStreams:
 
 
 def _drain(bronze: Table, lake: Lake) -> None:
-    with state_sized_for(bronze):
-        supervise(*_start_draining(lake, bronze.stream()))
+    supervise(*_start_draining(lake, bronze.stream()))

@@ -75,3 +75,15 @@ SELECT event_id, IF(user_id = '', 'unknown', user_id) AS msg_key,
        list_count([{EVENT_COLUMNS.replace(",", "::VARCHAR,")}::VARCHAR]) AS member_count
 FROM silver_history
 """
+
+MERGE_OUTCOMES = f"""
+SELECT event_id, kafka_partition, kafka_offset, ingest_date, stored_date,
+       CASE WHEN stored_date IS NULL THEN 'inserted'
+            WHEN stored_date + 2 > (SELECT max(ingest_date) FROM silver_history)
+                THEN 'stored_recent'
+            ELSE 'stored_older' END AS outcome
+FROM {winners("bronze_events")}
+LEFT JOIN (SELECT event_id, ingest_date AS stored_date FROM silver_history) USING (event_id)
+"""
+
+EVENTS_WITH_TIMES = f"SELECT *, {EVENT_TIME} AS event_time FROM silver_history"

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.operators.dedup import narrow_to
+from assayline.operators.dedup import earliest_copies, narrow_to
 from assayline.operators.gate import valid_rows
 from assayline.operators.skew import never_broadcast
+from assayline.schemas import POSITION
 
 CANDIDATE_LOOKBACK_DAYS = (0, 1, 3, 7, 14, 30, 90)
 
@@ -15,7 +16,7 @@ CANDIDATE_LOOKBACK_DAYS = (0, 1, 3, 7, 14, 30, 90)
 def lookback_misses(
     bronze: DataFrame, silver: DataFrame, candidates: Sequence[int] = CANDIDATE_LOOKBACK_DAYS
 ) -> DataFrame:
-    """For each candidate lookback of a merge, the stored events that it could insert again.
+    """For each candidate number of days, the stored events that were re-sent later than that.
 
     ``resent_events`` are the events of ``silver`` with a valid copy in ``bronze``. Of these,
     ``missed_events`` have a copy loaded more than ``lookback_days`` after the stored one.
@@ -35,3 +36,21 @@ def lookback_misses(
     ]
     resent = latest.join(never_broadcast(stored), "event_id")
     return resent.agg(F.array(*misses).alias("misses")).select(F.inline("misses"))
+
+
+def merge_outcomes(bronze: DataFrame, silver: DataFrame, recent_days: int) -> DataFrame:
+    """The copy of each event that a merge chooses, with its ``stored_date`` and ``outcome``.
+
+    That is ``inserted`` for an event that ``silver`` lacks, ``stored_recent`` if it lies in the
+    last ``recent_days`` up to Silver's latest load day, and otherwise ``stored_older``.
+    """
+    latest = silver.select(F.max("ingest_date")).first()[0]
+    stored = narrow_to(silver, bronze, ["event_id"], bronze.count())
+    dates = never_broadcast(stored.select("event_id", F.col("ingest_date").alias("stored_date")))
+    outcome = (
+        F.when(F.col("stored_date").isNull(), "inserted")
+        .when(F.datediff(F.lit(latest), "stored_date") < recent_days, "stored_recent")
+        .otherwise("stored_older")
+    )
+    winners = earliest_copies(valid_rows(bronze)).select("event_id", *POSITION, "ingest_date")
+    return winners.join(dates, "event_id", "left").withColumn("outcome", outcome)

@@ -8,30 +8,30 @@ from assayline import schemas
 from assayline.sources.table import Table
 
 
-def bronze_table(spark: SparkSession, path: str) -> Table:
+def bronze_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
     """Everything that arrived, one row per message, by load day."""
-    return Table(spark, path, schemas.BRONZE, ("ingest_date",))
+    return Table(spark, path, schemas.BRONZE, ("ingest_date",), format=table_format)
 
 
-def silver_table(spark: SparkSession, path: str) -> Table:
+def silver_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
     """The valid events, each once, by load day."""
-    return Table(spark, path, schemas.SILVER, ("ingest_date",))
+    return Table(spark, path, schemas.SILVER, ("ingest_date",), format=table_format)
 
 
-def quarantine_table(spark: SparkSession, path: str) -> Table:
+def quarantine_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
     """The rejected rows with their reasons and raw payloads, by month of rejection."""
     schema = schemas.record(schemas.QUARANTINE, quarantined_month=schemas.DATE)
-    return Table(spark, path, schema, ("quarantined_month",), rebalance=True)
+    return Table(spark, path, schema, ("quarantined_month",), rebalance=True, format=table_format)
 
 
-def sales_table(spark: SparkSession, path: str) -> Table:
+def sales_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
     """Sales per event day and category, by event day."""
-    return Table(spark, path, schemas.GOLD_SALES, ("event_date",))
+    return Table(spark, path, schemas.GOLD_SALES, ("event_date",), format=table_format)
 
 
-def funnel_table(spark: SparkSession, path: str) -> Table:
+def funnel_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
     """The funnel per event day."""
-    return Table(spark, path, schemas.GOLD_FUNNEL, rebalance=True)
+    return Table(spark, path, schemas.GOLD_FUNNEL, rebalance=True, format=table_format)
 
 
 def reach_table(spark: SparkSession, path: str) -> Table:
@@ -51,14 +51,14 @@ class Lake:
     checkpoints: str
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "Lake":
+    def under(cls, spark: SparkSession, root: str, table_format: str = "parquet") -> "Lake":
         """The usual layout. Use ``dataclasses.replace`` for a table that lives elsewhere."""
         return cls(
-            bronze=bronze_table(spark, f"{root}/bronze"),
-            silver=silver_table(spark, f"{root}/silver"),
-            quarantine=quarantine_table(spark, f"{root}/quarantine"),
-            sales=sales_table(spark, f"{root}/gold/sales"),
-            funnel=funnel_table(spark, f"{root}/gold/funnel"),
+            bronze=bronze_table(spark, f"{root}/bronze", table_format),
+            silver=silver_table(spark, f"{root}/silver", table_format),
+            quarantine=quarantine_table(spark, f"{root}/quarantine", table_format),
+            sales=sales_table(spark, f"{root}/gold/sales", table_format),
+            funnel=funnel_table(spark, f"{root}/gold/funnel", table_format),
             checkpoints=f"{root}/checkpoints",
         )
 

@@ -1,29 +1,38 @@
-"""Replacing a table's rows with rows that derive from the table itself.
+"""Replacing a table's rows so that a failure costs neither the old rows nor the new.
 
 The new rows are staged beside the table first. Whenever the job stops, either the old files are
 untouched or a complete copy exists, which ``finish_rewrites`` publishes.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayline.sources import storage
+from assayline.session import concurrently
+from assayline.sources.followers import rewritten_prefix, unread_partitions
 from assayline.sources.staging import Stage, new_stage, pending_stages
 from assayline.sources.table import Table
 
-# How the name of a data file starts if its rows were in the table before.
-_REWRITTEN = "rewritten"
+
+class UnreadRows(RuntimeError):
+    """Raised instead of rewriting rows that a follower of the table has yet to read."""
 
 
 def rewrite(table: Table, rows: DataFrame, *, whole: bool = False) -> int:
-    """Replace the partitions that ``rows`` fall in, or the ``whole`` table; count the rows."""
+    """Replace the partitions that ``rows`` fall in, or the ``whole`` table; count the rows.
+
+    The rows may derive from the table itself.
+    """
     with new_stage(table.spark, table.path, whole, partial(_copy, table, rows.schema)) as stage:
-        return replace(table, path=stage.path).save(rows, "append")
+        staged = replace(table, path=stage.path)
+        written = staged.save(rows, "append")
+        if unread := unread_partitions(table, None if whole else staged.partitions()):
+            raise UnreadRows(f"Let the followers of {table.path} read {len(unread)} partitions.")
+    return written
 
 
 def finish_rewrites(table: Table) -> None:
@@ -33,38 +42,23 @@ def finish_rewrites(table: Table) -> None:
         stage.publish(partial(_copy, table, schema))
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
-    """Update or insert ``rows`` by key, rewriting only the partitions they fall in.
-
-    A key must always lie in the same partition. ``rows`` is computed only once.
-    """
-    finish_rewrites(table)
-    if not table.exists():
-        return table.append(rows)
-    with new_stage(table.spark, table.path, False, partial(_copy, table, table.schema)) as stage:
-        staged = replace(table, path=stage.path)
-        written = staged.save(rows, "append")
-        changed, stored = staged.read(), table.read(staged.partitions())
-        same_key = [stored[key].eqNullSafe(changed[key]) for key in keys]
-        staged.save(stored.join(changed, same_key, "left_anti"), "append")
-    return written
-
-
-def stream_without_rewrites(table: Table, checkpoint: str, **options) -> DataFrame:
-    """Like ``Table.stream``, for jobs that would count a row again if compaction moved it.
-
-    Files rewritten since ``checkpoint`` was first used are skipped, so compaction must spare the
-    partitions that the stream has yet to read.
-    """
-    first_use = f"{checkpoint}/first_used"
-    storage.touch(table.spark, first_use)
-    since = F.timestamp_millis(F.lit(storage.modified_ms(table.spark, first_use)))
-    rewritten = F.col("_metadata.file_name").startswith(_REWRITTEN)
-    recent = F.col("_metadata.file_modification_time") > since
-    return table.stream(**options).where(~(rewritten & recent))
+def replace_together(contents: Sequence[tuple[Table, DataFrame]]) -> list[int]:
+    """Give each table new rows, and count them. None loses its old rows until all are written."""
+    with ExitStack() as stages:
+        writes = []
+        for table, rows in contents:
+            finish_rewrites(table)
+            if table.exists():
+                stage = new_stage(table.spark, table.path, True, partial(_copy, table, rows.schema))
+                table = replace(table, path=stages.enter_context(stage).path)
+            writes.append(partial(table.save, rows, "append"))
+        return concurrently(table.spark, writes)
 
 
 def _copy(table: Table, schema: StructType, stage: Stage) -> None:
-    staged = replace(table, path=stage.path, schema=schema).read()
-    scope = "static" if stage.whole else "dynamic"
-    replace(table, rebalance=False).save(staged, "overwrite", scope, _REWRITTEN)
+    staged = replace(table, path=stage.path, schema=schema)
+    # A dynamic overwrite keeps the old files until the new ones are complete, but it cannot
+    # make a partition disappear.
+    is_covered = table.partition_by and set(table.partitions()) <= set(staged.partitions())
+    scope = "static" if stage.whole and not is_covered else "dynamic"
+    replace(table, rebalance=False).save(staged.read(), "overwrite", scope, rewritten_prefix(table))

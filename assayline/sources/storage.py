@@ -23,16 +23,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The spelling of ``path`` that means the same to every application."""
     store, location = _locate(spark, path)
-    return store.getContentSummary(location).getLength()
-
-
-def modified_ms(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in epoch milliseconds by the store's own clock."""
-    store, location = _locate(spark, path)
-    return store.getFileStatus(location).getModificationTime()
+    return store.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -48,8 +42,10 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a short text the content of a file."""
-    spark._jvm.org.apache.hadoop.fs.FileUtil.write(*_locate(spark, path), text.encode())
+    """Make a short text the content of a file, creating its folder if need be."""
+    store, location = _locate(spark, path)
+    with closing(store.create(location)) as file:
+        file.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

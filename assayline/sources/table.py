@@ -24,6 +24,8 @@ type Partition = date | int | str | None
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+FORMATS = ("parquet", "orc")
+
 # The columns of Spark's binary file source.
 _BINARY_FILE = record(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
@@ -34,6 +36,9 @@ _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "
 # one, and a write would publish the tasks of a killed predecessor along with its own.
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
+# Spark would otherwise skip a file that is over a week older than the newest it has seen.
+_EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 class UnfinishedRewrite(RuntimeError):
     """Raised instead of writing rows that a pending rewrite of the table would discard."""
@@ -70,10 +75,6 @@ class Table:
         names = storage.children(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def size_in_bytes(self, partitions: Collection[Partition] | None = None) -> int:
-        """The stored size of the table, or of some values of its first partition column."""
-        return sum(storage.size_in_bytes(self.spark, path) for path in self._paths(partitions))
-
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The declared columns of the rows stored now; no rows if the table is absent.
 
@@ -97,12 +98,12 @@ class Table:
         return self.evolved(partitions).read(partitions)
 
     def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """One row per data file, with its partition values and ``length``. None is opened."""
+        """One row per data file, with its partition values, ``path`` and ``length``."""
         keys = StructType([self.schema[name] for name in self.partition_by])
         listing = replace(self, schema=record(_BINARY_FILE, keys), format="binaryFile")
         if self.partition_by and not self.partitions():
             partitions = []
-        return listing.read(partitions).select(*self.partition_by, "length")
+        return listing.read(partitions).select(*self.partition_by, "path", "length")
 
     def stream(self, **options) -> DataFrame:
         """The table's files, present and future, as a stream with the given source options.
@@ -117,9 +118,7 @@ class Table:
 
     def stream_partition(self, value: Partition) -> DataFrame:
         """One partition as a stream. One checkpoint can be taken from partition to partition."""
-        folder = _as_pattern(self._folder(value))
-        # Spark would otherwise skip files written over a week before the newest it has seen.
-        return self._stream(folder, basePath=self.path, maxFileAge="36500d")
+        return self._stream(_as_pattern(self._folder(value)), basePath=self.path)
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, creating the table if it is absent. New columns are accepted."""
@@ -193,7 +192,7 @@ class Table:
         fields = sorted(self.schema, key=lambda field: field.name in self.partition_by)
         reader = self.spark.readStream.format(self.format).schema(StructType(fields))
         given = {name: value for name, value in options.items() if value is not None}
-        return reader.load(path, **given).select(*self.schema.names)
+        return reader.load(path, **_EVERY_FILE, **given).select(*self.schema.names)
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.format)

@@ -1,8 +1,7 @@
-"""Live tables whose state is just their own rows, kept by Spark's streaming aggregation.
+"""Live tables of running totals: the sliding funnel and the users' profiles.
 
-There is no watermark, so no event is too late. Rows are pre-aggregated before the shuffle, and
-each batch hands over the new totals of the keys it changed. Writing totals, not increments,
-makes a retried batch harmless.
+There is no watermark, so no event is too late. Rows are pre-aggregated before the shuffle.
+Writing totals, not increments, makes a retried batch harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.functions.clock import MIN_EVENT_MS, date_of_ms, event_ms, event_time, has_event_time
 from assayline.functions.measures import conversion_rate, finite_amount, is_purchase, step_counts
 from assayline.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
-from assayline.sources.rewrites import upsert
 from assayline.sources.table import Table
 from assayline.streaming.batches import batch_table, current_rows, upsert_batch
+from assayline.streaming.journal import Journal
 from assayline.streaming.runner import start
 
+_WINDOW = ("window_day", "window_start", "device")
+
 
 def sliding_funnel_table(spark: SparkSession, path: str) -> Table:
-    """The funnel per device and one-hour window, by the month in which the window starts."""
+    """The funnel per device and one-hour window, by the day on which the window starts."""
     schema = record(
         window_start=TIMESTAMP,
         device=STRING,
@@ -27,41 +28,48 @@ def sliding_funnel_table(spark: SparkSession, path: str) -> Table:
         add_to_carts=LONG,
         purchases=LONG,
         overall_conversion_rate=DOUBLE,
-        window_month=DATE,
+        window_day=DATE,
     )
-    return Table(spark, path, schema, ("window_month",), rebalance=True)
+    return Table(spark, path, schema, ("window_day",), rebalance=True)
 
 
-def sliding_funnel(events: DataFrame) -> DataFrame:
-    """The funnel per device over windows of an hour that start every 15 minutes."""
+def _window_counts(events: DataFrame) -> DataFrame:
+    """The steps per device in windows of an hour that start every 15 minutes."""
     window_start = F.col("window.start")
     # The earliest windows start before the year 1, where no date can name their partition.
     first_day = date_of_ms(F.greatest(F.unix_millis(window_start), F.lit(MIN_EVENT_MS)))
     return (
-        events.where(has_event_time())
-        .select(event_time().alias("event_time"), "device", "event_type")
+        events.select(event_time().alias("event_time"), "device", "event_type")
         .groupBy(F.window("event_time", "60 minutes", "15 minutes"), "device")
         .agg(*step_counts())
-        .withColumns(
-            {
-                "window_start": window_start,
-                "overall_conversion_rate": conversion_rate("purchases", "page_views"),
-                "window_month": F.trunc(first_day, "month"),
-            }
-        )
+        .withColumns({"window_start": window_start, "window_day": first_day})
         .drop("window")
     )
 
 
+def _summed_windows(counts: DataFrame) -> DataFrame:
+    steps = counts.drop(*_WINDOW).columns
+    return counts.groupBy(*_WINDOW).agg(*(F.sum(step).alias(step) for step in steps))
+
+
 def start_sliding_funnel(
     silver: DataFrame, funnel: Table, checkpoint: str, trigger_seconds: float | None
 ) -> StreamingQuery:
-    """Keep ``funnel`` current, windows that are still open included."""
+    """Keep ``funnel`` current, windows that are still open included.
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert(funnel, changed, ["window_start", "device"])
+    A batch writes the days that it touches once; a day has 96 rows for each device at most.
+    """
+    journal = Journal(funnel.spark, f"{checkpoint}/windows", ["window_day"], _summed_windows)
+
+    def store(days: DataFrame) -> None:
+        rate = conversion_rate("purchases", "page_views")
+        funnel.replace_partitions(days.withColumn("overall_conversion_rate", rate))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        journal.update(_window_counts(batch), batch_id, store)
 
-    return start(sliding_funnel(silver), handle, checkpoint, trigger_seconds, output_mode="update")
+    events = silver.where(has_event_time()).select("event_ts", "device", "event_type")
+    return start(events, handle, checkpoint, trigger_seconds)
 
 
 def profiles_table(spark: SparkSession, path: str) -> Table:

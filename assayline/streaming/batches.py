@@ -4,8 +4,7 @@ The same layout makes an upsert cheap. A batch stores the new version of each ke
 touches nothing else; the newest version of a key is its current row.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,24 +39,18 @@ def write_batch(table: Table, rows: DataFrame, batch_id: int) -> int:
     return table.replace_partitions(_in_batch(rows, batch_id))
 
 
-def earlier_rows(table: Table, batch_id: int) -> DataFrame:
-    """The rows of all batches before this one."""
-    return table.read([number for number in stored_batches(table) if number < batch_id])
-
-
-def fold_earlier(table: Table, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Once they are many, replace the earlier batches by one that holds their combined rows.
+def upsert_batch(table: Table, changed: DataFrame, keys: Sequence[str], batch_id: int) -> int:
+    """Update or insert rows by key, at a cost that follows the batch and not the table.
 
-    Call it before writing the batch, as rows of an earlier attempt at it are dropped too.
+    Now and then the earlier batches are folded into one with only the newest versions. That waits
+    until an eighth of all batches are unfolded, so its cost per batch does not grow with history.
     """
     finish_rewrites(table)
-    if len(stored_batches(table)) > BATCHES_BETWEEN_FOLDS:
-        rewrite(table, _in_batch(combine(earlier_rows(table, batch_id)), batch_id - 1), whole=True)
-
-
-def upsert_batch(table: Table, changed: DataFrame, keys: Sequence[str], batch_id: int) -> int:
-    """Update or insert rows by key, at a cost that follows the batch and not the table."""
-    fold_earlier(table, batch_id, partial(_newest_versions, keys=keys))
+    if batch_id % BATCHES_BETWEEN_FOLDS == 0:
+        earlier = [number for number in stored_batches(table) if number < batch_id]
+        if len(earlier) > max(1, batch_id // 8):
+            newest = _newest_versions(table.read(earlier), keys)
+            rewrite(table, _in_batch(newest, batch_id - 1), whole=True)
     return write_batch(table, changed, batch_id)
 
 

@@ -6,7 +6,7 @@ are the order in which the rows arrived, so they keep the state small and only l
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,16 +19,18 @@ log = logging.getLogger(__name__)
 
 
 def drain_day_by_day(
-    bronze: Table, start_draining: Callable[[DataFrame], Sequence[StreamingQuery]]
+    bronze: Table,
+    start_draining: Callable[[DataFrame], Sequence[StreamingQuery]],
+    days: Iterable[date] | None = None,
 ) -> dict[date, str | None]:
-    """Run a job over each load day, oldest first, stopping and resuming between days.
+    """Run a job over each load day, or the given ones, oldest first, stopping between days.
 
     ``start_draining`` starts the job's queries on a stream, always with the same checkpoints,
     which can afterwards follow the whole table. Returns the watermark, as ISO text, under which
     the first of the queries began each day.
     """
     watermarks = {}
-    for day in map(date.fromisoformat, bronze.partitions()):
+    for day in sorted(map(date.fromisoformat, bronze.partitions()) if days is None else days):
         queries = start_draining(bronze.stream_partition(day))
         supervise(*queries)
         batches = queries[0].recentProgress

@@ -1,25 +1,24 @@
 """Matching cart additions with the purchases that follow within an hour, in any arrival order."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayline.functions.clock import HOUR_MS, event_date, has_event_time
+from assayline.functions.clock import HOUR_MS, has_event_time
 from assayline.functions.integers import floor_div
 from assayline.functions.measures import is_cart, is_purchase
-from assayline.operators.dedup import narrow_to
-from assayline.operators.skew import never_broadcast
+from assayline.operators.skew import join_in_tiles
 from assayline.schemas import LONG, STRING, record
+from assayline.sources.scratch import cached
 from assayline.sources.table import Table
 from assayline.streaming.batches import batch_table, write_batch
-from assayline.streaming.journal import file_batch
+from assayline.streaming.journal import Journal
 from assayline.streaming.runner import start
 
 CHECKOUT_WITHIN_MS = HOUR_MS
 
 _ITEM = ["session_id", "product_id"]
+_KEY = [*_ITEM, "hour"]
 
 
 def checkouts_table(spark: SparkSession, path: str) -> Table:
@@ -34,25 +33,32 @@ def checkouts_table(spark: SparkSession, path: str) -> Table:
     return batch_table(spark, path, schema)
 
 
-def match_checkouts(carts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each cart with the purchases of its session and product from 0 to 60 minutes later.
+def new_checkouts(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The pairs of a cart and a purchase from 0 to 60 minutes later, of which one is ``new``.
 
-    The hour is part of the join key, so a session that lasts for weeks is spread over tasks
-    and a cart is compared only with the purchases of its own hour and the next.
+    Both have the same session and product. The hour is part of the join key, so a cart is compared
+    only with the purchases of its own hour and the next, and a crowded hour is joined in tiles.
     """
-    hour = floor_div(F.col("event_ts"), CHECKOUT_WITHIN_MS)
-    carted = carts.select(
+    steps = new.selectExpr("*", "true AS is_new").unionByName(
+        old.selectExpr("*", "false AS is_new")
+    )
+    carted = steps.where(is_cart()).select(
         *_ITEM,
-        F.explode(F.array(hour, hour + 1)).alias("hour"),
+        F.explode(F.array("hour", F.col("hour") + 1)).alias("hour"),
+        F.col("is_new").alias("cart_is_new"),
         F.col("event_id").alias("cart_event_id"),
         F.col("event_ts").alias("cart_ts"),
     )
-    bought = purchases.select(
-        *_ITEM, hour.alias("hour"), F.col("event_id").alias("purchase_event_id"), "event_ts"
+    partners = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    bought = steps.where(is_purchase()).select(
+        *_KEY,
+        F.explode(partners).alias("cart_is_new"),
+        F.col("event_id").alias("purchase_event_id"),
+        "event_ts",
     )
     lag = F.col("event_ts") - F.col("cart_ts")
     return (
-        carted.join(never_broadcast(bought), [*_ITEM, "hour"])
+        join_in_tiles(carted, bought, [*_KEY, "cart_is_new"])
         .where(lag.between(0, CHECKOUT_WITHIN_MS))
         .select("cart_event_id", "purchase_event_id", *_ITEM, lag.alias("lag_ms"))
     )
@@ -62,27 +68,20 @@ def start_checkouts(
     silver: DataFrame, checkouts: Table, checkpoint: str, trigger_seconds: float | None
 ) -> StreamingQuery:
     """Append each pair once: in the batch that brings whichever of its events arrives last."""
+    journal = Journal(checkouts.spark, f"{checkpoint}/steps", _KEY)
+    partner_hours = F.array("hour", F.col("hour") + F.when(is_cart(), 1).otherwise(-1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        filed = file_batch(batch, checkpoint, batch_id)
-        if not filed.days:
-            return
-        nearby = filed.journal.read(_with_neighbours(filed.days))
-        new = nearby.where(F.col("batch_id") == batch_id)
-        old = narrow_to(nearby.where(F.col("batch_id") < batch_id), new, _ITEM, filed.entries)
-        pairs = match_checkouts(
-            new.where(is_cart()), new.unionByName(old).where(is_purchase())
-        ).unionByName(match_checkouts(old.where(is_cart()), new.where(is_purchase())))
-        write_batch(checkouts, pairs, batch_id)
+        with cached(batch):
+            journal.file(batch, batch_id)
+            wanted = batch.withColumn("hour", F.explode(partner_hours))
+            with cached(journal.find(wanted, batch_id)) as earlier:
+                write_batch(checkouts, new_checkouts(batch, earlier), batch_id)
 
+    hour = floor_div(F.col("event_ts"), CHECKOUT_WITHIN_MS).alias("hour")
     steps = (
         silver.where((is_cart() | is_purchase()) & has_event_time())
         .dropna(subset=_ITEM)
-        .select(*_ITEM, "event_id", "event_type", "event_ts", event_date().alias("event_date"))
+        .select(*_ITEM, hour, "event_id", "event_type", "event_ts")
     )
     return start(steps, handle, checkpoint, trigger_seconds)
-
-
-def _with_neighbours(days: list[date]) -> set[date]:
-    ordinals = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
-    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}

@@ -1,64 +1,114 @@
-"""Stream state kept in a table, for results that must accept an event however late it is.
+"""Stream state kept in tables, for results that must accept an event however late it is.
 
-Without a watermark, Spark's state stores would grow for ever, and a busy key would pin one
-task. A journal instead files a summary of each micro-batch under its event days. A batch then
-reads back only the days it touches, and a retried batch replaces its own entries. The journal
-lives inside the checkpoint folder, so the two are kept, or lost and rebuilt, together.
+Without a watermark, Spark's state stores would grow for ever, and a busy key would pin one task.
+A journal instead files a summary of each micro-batch, bucketed by the hash of its keys, and a
+later batch reads only the buckets of its own keys. The journal lives inside the checkpoint
+folder, so the two are kept, or lost and rebuilt, together.
+
+Filings are folded like the digits of a counter: every eighth takes in the seven before it, every
+64th the seven folds before it, and so on. Which folders are current follows from the number of
+filings alone, so a retried batch just writes its own folder again.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from assayline.functions.clock import EPOCH_DAY
+from assayline.operators import dedup
+from assayline.operators.skew import never_broadcast
+from assayline.schemas import LONG, record
+from assayline.sources import storage
+from assayline.sources.scratch import cached
 from assayline.sources.table import Table
-from assayline.streaming.runner import start
+
+FOLD_EVERY = 8
+ROWS_PER_BUCKET = 1 << 17
+# Bounds the bucket numbers that a search collects.
+MAX_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)
-class Filed:
-    """The journal after a batch, with the number and event days of that batch's entries."""
-
-    journal: Table
-    entries: int
-    days: list[date]
-
-
-def file_batch(entries: DataFrame, checkpoint: str, batch_id: int) -> Filed:
-    """Store a batch's entries, each with a non-null ``event_date``, in the stream's journal."""
-    entries = entries.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    journal = Table(
-        entries.sparkSession,
-        f"{checkpoint}/journal",
-        entries.schema,
-        ("event_date", "batch_id"),
-        rebalance=True,
-    )
-    seen = Observation()
-    # Day numbers, because an observed date before 1583 would pass through the Julian calendar.
-    numbers = F.collect_set(F.unix_date("event_date")).alias("days")
-    written = journal.replace_partitions(entries.observe(seen, numbers))
-    days = [EPOCH_DAY + timedelta(days=number) for number in seen.get["days"]] if written else []
-    return Filed(journal, written, days)
-
-
-def start_daily_view(
-    events: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-    view: Table,
-    checkpoint: str,
-    trigger_seconds: float | None,
-) -> StreamingQuery:
-    """Keep ``view``, partitioned by event day, equal to ``combine`` over all batch summaries."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        filed = file_batch(summarize(batch), checkpoint, batch_id)
-        if filed.days:
-            view.replace_partitions(combine(filed.journal.read(filed.days)))
-
-    return start(events, handle, checkpoint, trigger_seconds)
+class Journal:
+    """Entries under ``keys``. A fold passes them through ``combine``, which may merge some."""
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] = lambda entries: entries
+
+    def file(self, entries: DataFrame, number: int, sources: Iterable[str] = ()) -> None:
+        """Store filing ``number``, counted from 0, and the names of any ``sources`` it covers.
+
+        No number may be skipped. ``entries`` is read twice.
+        """
+        folded = set(self._folders(number)) - set(self._folders(number + 1))
+        rows = entries.count() + sum(self._rows_in(folder) for folder in folded)
+        if folded:
+            parts = [self._table(folder, entries).read().drop("bucket") for folder in folded]
+            entries = self.combine(reduce(DataFrame.unionByName, parts, entries))
+        target = self._table(self._folders(number + 1)[0], entries)
+        target.overwrite(entries.withColumn("bucket", self._bucket(_buckets_for(rows))))
+        covered = [*sources, *self._sources_in(folded)]
+        storage.write_text(self.spark, f"{target.path}/_sources", json.dumps(covered))
+        storage.write_text(self.spark, f"{target.path}/_rows", str(rows))
+
+    def find(self, wanted: DataFrame, filings: int) -> DataFrame:
+        """All entries of the first ``filings`` for the keys of ``wanted``, which has their columns.
+
+        Keys are matched by hash, so in rare cases all entries of another key come along.
+        """
+        buckets = {folder: _buckets_for(self._rows_in(folder)) for folder in self._folders(filings)}
+        if not buckets:
+            return wanted.limit(0)
+        sizes = dict(wanted.groupBy(self._bucket(max(buckets.values()))).count().collect())
+        parts = [
+            self._table(folder, wanted).read({bucket % modulus for bucket in sizes}).drop("bucket")
+            for folder, modulus in buckets.items()
+        ]
+        send = F.broadcast if sum(sizes.values()) <= dedup.MAX_BROADCAST_KEYS else never_broadcast
+        hashes = send(wanted.select(F.xxhash64(*self.keys).alias("_wanted")).distinct())
+        is_wanted = F.xxhash64(*self.keys) == F.col("_wanted")
+        return reduce(DataFrame.unionByName, parts).join(hashes, is_wanted, "left_semi")
+
+    def update(self, entries: DataFrame, number: int, use: Callable[[DataFrame], object]) -> None:
+        """File ``entries``, and ``use`` the combination of all entries that their keys now have."""
+        with cached(entries):
+            self.file(entries, number)
+            use(self.combine(entries.unionByName(self.find(entries, number))))
+
+    def sources(self, filings: int) -> set[str]:
+        """The sources that the first ``filings`` cover."""
+        return set(self._sources_in(self._folders(filings)))
+
+    def _folders(self, filings: int) -> list[str]:
+        """The folders that hold the first ``filings``, the latest first."""
+        folders = []
+        for level in count():
+            if not filings:
+                return folders
+            filings, digit = divmod(filings, FOLD_EVERY)
+            folders += [f"{self.path}/{level}-{place}" for place in range(digit, 0, -1)]
+
+    def _table(self, folder: str, like: DataFrame) -> Table:
+        return Table(self.spark, folder, record(like.schema, bucket=LONG), ("bucket",), True)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+
+    def _rows_in(self, folder: str) -> int:
+        """How many entries went into a folder, before any were combined."""
+        return int(storage.read_text(self.spark, f"{folder}/_rows"))
+
+    def _sources_in(self, folders: Iterable[str]) -> list[str]:
+        lists = (storage.read_text(self.spark, f"{folder}/_sources") for folder in folders)
+        return [name for names in lists for name in json.loads(names)]
+
+
+def _buckets_for(rows: int) -> int:
+    """A power of two, so that a key's bucket among many tells its bucket among fewer."""
+    return min(1 << (rows // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)

@@ -46,31 +46,13 @@ def supervise_and_log(
 
     A batch that takes longer than ``trigger_seconds`` is flagged: the stream is falling behind.
     """
-    logged = dict.fromkeys(queries, -1)
+    names = {query: name for name, query in queries.items()}
 
-    def log_finished_batches() -> None:
-        for name, query in queries.items():
-            reports = [
-                report
-                for report in _reports_after(query, logged[name])
-                # An idle stream reports too, but without having run a batch.
-                if "addBatch" in report.durationMs
-            ]
-            if reports:
-                texts = [report.json for report in reports]
-                progress.append(_log_rows(progress.spark, name, texts, trigger_seconds))
-                logged[name] = reports[-1].batchId
+    def log_batches(query: StreamingQuery, reports: list[StreamingQueryProgress]) -> None:
+        texts = [report.json for report in reports]
+        progress.append(_log_rows(progress.spark, names[query], texts, trigger_seconds))
 
-    supervise(*queries.values(), on_poll=log_finished_batches)
-
-
-def _reports_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
-    """The reports on later batches. The long history is fetched only if one was missed."""
-    latest = query.lastProgress
-    if latest is None:
-        return []
-    reports = query.recentProgress if latest.batchId > batch_id + 1 else [latest]
-    return [report for report in reports if report.batchId > batch_id]
+    supervise(*queries.values(), on_batches=log_batches)
 
 
 def _log_rows(

@@ -1,13 +1,17 @@
 """Starting and watching streaming queries."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from assayline.session import temporary_settings
 from assayline.streaming import state
 
+log = logging.getLogger(__name__)
+
 # In place of a trigger interval: process what the source holds now, then stop.
 DRAIN = None
 
@@ -31,17 +35,46 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    with temporary_settings(spark, state.for_any_input(spark, trigger_seconds is not DRAIN)):
+    with temporary_settings(spark, state.on_disk(spark, trigger_seconds is not DRAIN)):
         return writer.start(checkpointLocation=checkpoint)
 
 
-def supervise(*queries: StreamingQuery, on_poll: Callable[[], None] = lambda: None) -> None:
-    """Wait for all queries. If one fails, stop the others and raise its error."""
+def supervise(
+    *queries: StreamingQuery,
+    on_batches: Callable[[StreamingQuery, list[StreamingQueryProgress]], object] = lambda *_: None,
+) -> None:
+    """Wait for all queries. If one fails, stop the others and raise its error.
+
+    The reports of finished batches go to ``on_batches``. A batch that drops late rows is logged
+    as a warning, since those rows leave no other trace.
+    """
+    reported = dict.fromkeys(queries, -1)
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            on_poll()
+            for query in queries:
+                if reports := _batches_after(query, reported[query]):
+                    reported[query] = reports[-1].batchId
+                    _warn_of_late_rows(reports)
+                    on_batches(query, reports)
     finally:
         for query in queries:
             query.stop()
+
+
+def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """The reports on later batches. The long history is fetched only if one was missed."""
+    latest = query.lastProgress
+    if latest is None:
+        return []
+    reports = query.recentProgress if latest.batchId > batch_id + 1 else [latest]
+    # An idle stream reports too, but without having run a batch.
+    return [one for one in reports if one.batchId > batch_id and "addBatch" in one.durationMs]
+
+
+def _warn_of_late_rows(reports: list[StreamingQueryProgress]) -> None:
+    for report in reports:
+        if dropped := sum(step.numRowsDroppedByWatermark for step in report.stateOperators):
+            batch, watermark = report.batchId, report.eventTime.get("watermark")
+            log.warning("Batch %d dropped %d rows as late for %s", batch, dropped, watermark)

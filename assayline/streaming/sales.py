@@ -6,11 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayline.functions.clock import event_date, has_event_time, hour_start
 from assayline.functions.measures import amount, is_purchase
+from assayline.operators.skew import never_broadcast
 from assayline.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
+from assayline.sources.scratch import cached
 from assayline.sources.table import Table
-from assayline.streaming.journal import start_daily_view
+from assayline.streaming.journal import Journal
+from assayline.streaming.runner import start
 
 _HOUR = ("event_date", "hour_start", "category")
+_BUYER = (*_HOUR, "user_id")
 
 
 def hourly_sales_table(spark: SparkSession, path: str) -> Table:
@@ -29,7 +33,22 @@ def hourly_sales_table(spark: SparkSession, path: str) -> Table:
 def start_hourly_sales(
     silver: DataFrame, sales: Table, checkpoint: str, trigger_seconds: float | None
 ) -> StreamingQuery:
-    """Update ``sales`` after each batch. Journaling per buyer keeps the buyer count exact."""
+    """Update ``sales`` after each batch, with exact counts of buyers.
+
+    A batch looks up only its own buyers, to see which are new to their hour and category, and adds
+    its counts to the totals. It then writes the totals of its days, whose number of rows does not
+    depend on the traffic.
+    """
+    buyers = Journal(sales.spark, f"{checkpoint}/buyers", _BUYER, DataFrame.distinct)
+    totals = Journal(sales.spark, f"{checkpoint}/totals", ["event_date"], _per_hour)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(_per_buyer(batch)) as bought:
+            buyers.file(bought.select(*_BUYER), batch_id)
+            known = buyers.find(bought.select(*_BUYER), batch_id)
+            added = _per_hour(_with_novelty(bought, known))
+            totals.update(added, batch_id, sales.replace_partitions)
+
     purchases = silver.where(is_purchase() & has_event_time()).select(
         event_date().alias("event_date"),
         hour_start(F.col("event_ts")).alias("hour_start"),
@@ -37,7 +56,7 @@ def start_hourly_sales(
         "user_id",
         amount().alias("amount"),
     )
-    return start_daily_view(purchases, _per_buyer, _per_hour, sales, checkpoint, trigger_seconds)
+    return start(purchases, handle, checkpoint, trigger_seconds)
 
 
 def _per_buyer(purchases: DataFrame) -> DataFrame:
@@ -46,9 +65,17 @@ def _per_buyer(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _per_hour(buyers: DataFrame) -> DataFrame:
-    return buyers.groupBy(*_HOUR).agg(
+def _with_novelty(bought: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``distinct_buyers``: 1 for a buyer who is not ``known`` yet, else 0."""
+    seen = never_broadcast(known.select(F.struct(*_BUYER).alias("seen")).distinct())
+    is_new = F.col("seen").isNull() & F.col("user_id").isNotNull()
+    joined = bought.join(seen, F.struct(*_BUYER) == F.col("seen"), "left")
+    return joined.withColumn("distinct_buyers", is_new.cast("long"))
+
+
+def _per_hour(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_HOUR).agg(
         F.sum("orders").alias("orders"),
-        F.count_distinct("user_id").alias("distinct_buyers"),
+        F.sum("distinct_buyers").alias("distinct_buyers"),
         F.sum("revenue").alias("revenue"),
     )

@@ -26,6 +26,7 @@ from assayline.sources.table import Table
 from assayline.streaming.appends import AppendOnce
 from assayline.streaming.dedup import drop_nearby_resends
 from assayline.streaming.runner import start
+from assayline.streaming.stored_ids import StoredIds
 
 log = logging.getLogger(__name__)
 
@@ -76,19 +77,20 @@ def start_silver(
     late_events: LateEvents = LateEvents.DROP,
     rules: Sequence[Rule] = ROW_RULES,
     quarantine_once: bool = False,
-    lookback_days: int | None = None,
 ) -> SilverStreams:
     """Merge a Bronze stream's valid rows into Silver and append the others to Quarantine.
 
     Each batch goes through the same merge as a batch load. That keeps out a repeat whose state
     has expired, and makes a retried batch, or a replay with a new checkpoint, harmless. The first
-    batch creates Silver if it is absent, and later empty ones are skipped.
+    batch creates Silver if it is absent, and later empty ones are skipped. A batch looks its ids up
+    in a journal of Silver's ids, and reads only the buckets that they fall in.
     """
     if late_events == LateEvents.QUARANTINE:
         rules = (*rules, lateness_rule(rules, watermark_minutes))
+    stored_ids = StoredIds(silver, f"{checkpoints}/silver/stored_ids")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = merge(batch, silver, rules, lookback_days)
+        counts = merge(batch, silver, rules, stored_ids.among)
         log.info("Silver batch %d finished: %s", batch_id, counts)
 
     def merge_from_shuffle(batch: DataFrame, batch_id: int) -> None:

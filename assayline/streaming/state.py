@@ -1,47 +1,17 @@
 """Session settings for the state of a stream. Those that the session makes itself always win."""
 
-from math import ceil
-
 from pyspark.sql import SparkSession
 
-from assayline.session import shuffle_partitions
-
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
-_LEAST_INPUT_BYTES_PER_STORE = 1 << 20
-# A key on the heap takes about five times what its row takes in a file. The rest is margin.
-_HEAP_BYTES_PER_INPUT_BYTE = 40
-
 
-def for_any_input(spark: SparkSession, long_running: bool) -> dict[str, str]:
+def on_disk(spark: SparkSession, long_running: bool) -> dict[str, str]:
     """Keep state on disk, so that it can outgrow the heap.
 
     A long-running query checkpoints only its changes, which keeps commits short. One that exits
     when drained checkpoints whole files, or each run would replay all earlier runs' changes.
     """
-    return _unless_set(spark, {_PROVIDER: _ON_DISK, _CHANGES_ONLY: str(long_running)})
-
-
-def for_known_input(spark: SparkSession, batch_bytes: int) -> dict[str, str]:
-    """Fit the state to a finite input whose largest batch has ``batch_bytes`` in its files.
-
-    A stream pays for each of its state stores in every batch, so a small input gets fewer than
-    the session's number. If the state is sure to fit, it stays on the heap, which is faster.
-    """
-    stores = min(ceil(batch_bytes / _LEAST_INPUT_BYTES_PER_STORE), shuffle_partitions(spark))
-    fits = batch_bytes * _HEAP_BYTES_PER_INPUT_BYTE <= _storage_memory(spark)
-    provider = _unless_set(spark, {_PROVIDER: _ON_HEAP if fits else _ON_DISK})
-    return {"spark.sql.shuffle.partitions": str(max(stores, 1)), **provider}
-
-
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    settings = {_PROVIDER: _ON_DISK, _CHANGES_ONLY: str(long_running)}
     return {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
-
-
-def _storage_memory(spark: SparkSession) -> int:
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    sizes = [executor.totalOnHeapStorageMemory() for executor in executors]
-    return len(sizes) * min(sizes, default=0)

@@ -1,19 +1,20 @@
 """A suite's verdict over everything a stream has delivered, brought up to date per batch."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.operators import expectations
-from assayline.operators.dedup import narrow_to
 from assayline.operators.expectations import SILVER_SUITE, Expectation, RowExpectation, Unique
 from assayline.operators.skew import never_broadcast
 from assayline.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
 from assayline.sources.scratch import cached
 from assayline.sources.table import Table
 from assayline.streaming import batches
+from assayline.streaming.journal import Journal
 from assayline.streaming.runner import start
 
 
@@ -47,8 +48,9 @@ def start_validation(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            tallies = _tallies(batch, suite, checkpoint, batch_id)
+        with ExitStack() as caches:
+            caches.enter_context(cached(batch))
+            tallies = _tallies(batch, suite, checkpoint, batch_id, caches)
             counts = record(**{name: LONG for tally in tallies for name in tally.columns})
             totals = batches.batch_table(batch.sparkSession, f"{checkpoint}/totals", counts)
             before = totals.read([batch_id - 1]).drop("batch_id")
@@ -66,7 +68,7 @@ def latest_verdicts(verdicts: Table) -> DataFrame:
 
 
 def _tallies(
-    batch: DataFrame, suite: Sequence[Expectation], checkpoint: str, batch_id: int
+    batch: DataFrame, suite: Sequence[Expectation], folder: str, batch_id: int, caches: ExitStack
 ) -> list[DataFrame]:
     """What one batch adds to the counts of each check."""
     tallies = [expectations.tally_rows(batch, suite)]
@@ -74,14 +76,16 @@ def _tallies(
         if isinstance(check, RowExpectation):
             continue
         if isinstance(check, Unique):
-            added = _newly_repeated(batch, check, f"{checkpoint}/keys_{index}", batch_id)
+            arrivals = batch.where(check.present(batch)).groupBy(*check.columns).count()
+            caches.enter_context(cached(arrivals))
+            added = _newly_repeated(arrivals, check, f"{folder}/keys_{index}", batch_id)
         else:
             added = check.offenders(batch).select("count")
         tallies.append(added.toDF(expectations.unexpected_column(index)))
     return tallies
 
 
-def _newly_repeated(batch: DataFrame, check: Unique, path: str, batch_id: int) -> DataFrame:
+def _newly_repeated(arrivals: DataFrame, check: Unique, path: str, batch_id: int) -> DataFrame:
     """Per key, the rows that this batch makes unexpected, an earlier single row included."""
 
     def per_key(counts: DataFrame) -> DataFrame:
@@ -90,14 +94,9 @@ def _newly_repeated(batch: DataFrame, check: Unique, path: str, batch_id: int) -
     def repeated(rows: Column) -> Column:
         return F.when(rows > 1, rows).otherwise(0)
 
-    arrivals = batch.where(check.present(batch)).groupBy(*check.columns).count()
-    seen = batches.batch_table(batch.sparkSession, path, arrivals.schema)
-    batches.fold_earlier(seen, batch_id, per_key)
-    size = batches.write_batch(seen, arrivals, batch_id)
-
-    new = seen.read([batch_id])
-    earlier = narrow_to(batches.earlier_rows(seen, batch_id), new, check.columns, size)
-    known = never_broadcast(per_key(earlier).withColumnRenamed("count", "before"))
+    seen = Journal(arrivals.sparkSession, path, check.columns, per_key)
+    seen.file(arrivals, batch_id)
+    known = per_key(seen.find(arrivals, batch_id)).withColumnRenamed("count", "before")
     before = F.zeroifnull("before")
     added = repeated(before + F.col("count")) - repeated(before)
-    return new.join(known, check.columns, "left").select(added)
+    return arrivals.join(never_broadcast(known), check.columns, "left").select(added)

@@ -2,8 +2,8 @@
 
 Events within the same half hour always belong to one visit, so they are merged into a span
 before anything is sorted. What one task sees of a user is then bounded by elapsed time, not by
-traffic, even for a shared guest account. Visits are stored cut at midnight, so that a late
-event changes one day's partition; ``read_visits`` joins the pieces.
+traffic, even for a shared guest account. Visits are stored cut at midnight, so that an event
+changes only the row of its own user and day; ``read_visits`` joins the pieces.
 """
 
 from collections.abc import Sequence
@@ -11,41 +11,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from assayline.functions.clock import DAY_MS, MINUTE_MS, event_date, has_event_time
 from assayline.functions.integers import floor_div
 from assayline.functions.measures import is_purchase
 from assayline.schemas import DATE, LONG, STRING, record
 from assayline.sources.table import Table
-from assayline.streaming.journal import start_daily_view
+from assayline.streaming.batches import batch_table, current_rows, upsert_batch
+from assayline.streaming.journal import Journal
+from assayline.streaming.runner import start
 
 VISIT_GAP_MS = 30 * MINUTE_MS
 
+_USER_DAY = ("event_date", "user_id")
+_VISIT = record(start_ts=LONG, end_ts=LONG, event_count=LONG, purchases=LONG)
+
 
 def visits_table(spark: SparkSession, path: str) -> Table:
-    """Each user's visits, cut at midnight, by event day."""
-    schema = record(
-        user_id=STRING,
-        start_ts=LONG,
-        end_ts=LONG,
-        event_count=LONG,
-        purchases=LONG,
-        event_date=DATE,
-    )
-    return Table(spark, path, schema, ("event_date",), rebalance=True)
+    """Each user's visits per day, by the batch that wrote them. Read it with ``read_visits``."""
+    columns = record(event_date=DATE, user_id=STRING, visits=ArrayType(_VISIT))
+    return batch_table(spark, path, columns)
 
 
 def start_visits(
     silver: DataFrame, visits: Table, checkpoint: str, trigger_seconds: float | None
 ) -> StreamingQuery:
     """Update ``visits`` after each batch. Open visits are included; a late event may join two."""
+    journal = Journal(visits.spark, f"{checkpoint}/spans", _USER_DAY, _daily_visits)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def store(changed: DataFrame) -> None:
+            days = changed.groupBy(*_USER_DAY)
+            pieces = F.collect_list(F.struct(*_VISIT.names)).alias("visits")
+            upsert_batch(visits, days.agg(pieces), _USER_DAY, batch_id)
+
+        journal.update(_spans(batch), batch_id, store)
+
     events = silver.where(has_event_time()).select("user_id", "event_ts", "event_type")
-    return start_daily_view(events, _spans, _daily_visits, visits, checkpoint, trigger_seconds)
+    return start(events, handle, checkpoint, trigger_seconds)
 
 
 def read_visits(visits: Table) -> DataFrame:
-    """Whole visits. Only the pieces that come within one gap of midnight are shuffled."""
-    pieces = visits.read().drop("event_date")
+    """Whole visits. Only the pieces that come within one gap of midnight are joined up."""
+    pieces = current_rows(visits, _USER_DAY).select("user_id", F.inline("visits"))
     near_midnight = (F.pmod("start_ts", F.lit(DAY_MS)) <= VISIT_GAP_MS) | (
         F.pmod("end_ts", F.lit(DAY_MS)) >= DAY_MS - VISIT_GAP_MS
     )
@@ -68,7 +77,7 @@ def _spans(events: DataFrame) -> DataFrame:
 
 
 def _daily_visits(spans: DataFrame) -> DataFrame:
-    return _join_spans(spans, ["event_date", "user_id"])
+    return _join_spans(spans, _USER_DAY)
 
 
 def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import math
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from assayline.jobs import gold, medallion, quarantine, silver
@@ -16,6 +18,7 @@ from assayline.reports.funnel import build_funnel_conversion
 from assayline.reports.sales import build_sales_by_category
 from assayline.schemas import QUARANTINE, SILVER
 from assayline.session import temporary_settings
+from assayline.sources.table import Table
 from tests.faults import Crash, crash_in_publish, crash_in_write
 from tests.rows import DAY_ONE, START, at, event, frame, values
 
@@ -82,11 +85,10 @@ def test_a_load_of_nothing_but_rejects_inserts_nothing(spark, lake):
     assert lake.silver.read().isEmpty()
 
 
-@pytest.mark.parametrize(("lookback_days", "inserted"), [(None, 0), (3, 0), (2, 1)])
-def test_a_merge_searches_only_as_far_back_as_it_is_told(spark, lake, lookback_days, inserted):
+def test_a_merge_finds_an_id_however_long_ago_it_was_stored(spark, lake):
     silver.merge(frame(spark, [event("a")]), lake.silver)
-    resent = frame(spark, [event("a", ingest_date=DAY_ONE + timedelta(days=3))])
-    assert silver.merge(resent, lake.silver, lookback_days=lookback_days).inserted == inserted
+    resent = frame(spark, [event("a", ingest_date=DAY_ONE + timedelta(days=3000))])
+    assert silver.merge(resent, lake.silver).inserted == 0
 
 
 def test_a_backfill_that_lost_an_early_day_ends_as_if_it_had_not(spark, lake):
@@ -141,6 +143,23 @@ def test_expiry_rewrites_only_the_month_it_cuts_and_keeps_its_audit(spark, lake,
     assert values(audit.read(), "quarantined_date", "rows_removed") == [(times[0].date(), 1)]
 
 
+@pytest.mark.parametrize("resumed_after", [timedelta(0), timedelta(hours=1)])
+def test_the_audit_of_an_interrupted_expiry_adds_up(spark, lake, tmp_path, resumed_after):
+    store_rejects(lake, [event(quarantined_ts=START + timedelta(days=days)) for days in (0, 40)])
+    audit = quarantine.expiry_audit_table(spark, str(tmp_path / "audit"))
+    now, empty_partition = START + timedelta(days=999), Table.empty_partition
+
+    def empty_and_crash(table: Table, month) -> None:
+        empty_partition(table, month)
+        raise Crash
+
+    with patch.object(Table, "empty_partition", empty_and_crash), pytest.raises(Crash):
+        quarantine.expire(lake.quarantine, audit, now)
+    assert lake.quarantine.read().count() == 1
+    quarantine.expire(lake.quarantine, audit, now + resumed_after)
+    assert lake.quarantine.read().isEmpty() and sum(values(audit.read(), "rows_removed")) == 2
+
+
 def test_expiry_can_empty_the_table(spark, lake, tmp_path):
     store_rejects(lake, [event()])
     audit = quarantine.expiry_audit_table(spark, str(tmp_path / "audit"))
@@ -202,22 +221,37 @@ def test_funnel_rates_are_null_where_nothing_started(spark):
     ]
 
 
-def test_an_incremental_refresh_leaves_the_files_of_other_days_alone(spark, lake):
+def test_an_incremental_refresh_finds_late_commits_and_leaves_other_days_alone(spark, lake):
     old = [event("a"), event("b", event_ts=at(days=1)), event("c", event_ts=None)]
     lake.silver.append(frame(spark, old, SILVER))
-    gold.refresh_sales(lake.silver.read(), lake.sales)
+    gold.refresh_changed_days(lake.silver, lake.sales, lake.checkpoints)
     untouched = lake.sales.read([DAY_TWO]).inputFiles()
 
-    since = datetime.now(UTC)
+    # These rows bear a load time from before the refresh, as those of a slow merge would.
     new = [event("d"), event("e", event_ts=None), event("f", event_ts=at(days=1), event_type=None)]
-    silver.merge(frame(spark, new), lake.silver)
-    days = gold.refresh_changed_days(lake.silver.read(), lake.sales, since, datetime.now(UTC))
-    assert set(days) == {DAY_ONE, None}
+    lake.silver.append(frame(spark, new, SILVER))
+    assert gold.refresh_changed_days(lake.silver, lake.sales, lake.checkpoints) == {DAY_ONE, None}
+    assert not gold.refresh_changed_days(lake.silver, lake.sales, lake.checkpoints)
     assert lake.sales.read([DAY_TWO]).inputFiles() == untouched
     rebuilt = build_sales_by_category(lake.silver.read())
     assert values(lake.sales.read(), "*") == values(rebuilt, "*")
 
 
+def test_a_failure_in_the_write_stage_leaves_both_gold_tables(spark, lake):
+    def stored_days() -> list:
+        return [values(table.read(), "event_date") for table in (lake.sales, lake.funnel)]
+
+    gold.refresh(frame(spark, [event("a")]), lake.sales, lake.funnel)
+    later = frame(spark, [event("b", event_ts=at(days=1))])
+    fails = F.when(F.spark_partition_id() >= 0, F.raise_error("full disk")).otherwise(F.lit(1))
+    failing = gold._sales_to_store(later).withColumn("orders", fails)
+    with patch.object(gold, "_sales_to_store", lambda _: failing), pytest.raises(PySparkException):
+        gold.refresh(later, lake.sales, lake.funnel)
+    assert stored_days() == [[DAY_ONE], [DAY_ONE]]
+    gold.refresh(later, lake.sales, lake.funnel)
+    assert stored_days() == [[DAY_TWO], [DAY_TWO]]
+
+
 def test_the_gate_keeps_the_last_good_gold_tables(spark, lake):
     lake.bronze.append(frame(spark, [event("a")]))
     assert medallion.run_batch(lake).passed

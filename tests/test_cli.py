@@ -7,7 +7,9 @@ import pytest
 from assayline import cli
 from assayline.jobs.compaction import file_layout
 from assayline.schemas import SILVER
-from tests.rows import event, frame, values
+from assayline.sources.lake import Lake
+from assayline.streaming.visits import read_visits, visits_table
+from tests.rows import DAY_ONE, at, event, frame, values
 
 
 @pytest.fixture
@@ -28,7 +30,7 @@ def test_events_travel_from_the_generator_to_gold(spark, run, lake, tmp_path):
     sales = lake.sales.path
     gold = {"gold_sales": sales, "gold_funnel": lake.funnel.path}
     profiles = {"source": silver, "target": tmp_path / "users", "checkpoint": tmp_path / "c"}
-    catch_up = ["--mode=streaming", "--catch-up", "--once", "--lookback-days=1"]
+    catch_up = ["--mode=streaming", "--catch-up", "--once"]
     statuses = []
     for seed in ("--seed=1", "--seed=2"):
         statuses += [
@@ -44,7 +46,7 @@ def test_events_travel_from_the_generator_to_gold(spark, run, lake, tmp_path):
         run("quarantine-dedupe", quarantine=quarantine),
         run("gold", "--gated", silver=silver, **gold),
         run("quarantine-replay", quarantine=quarantine, silver=silver),
-        run("gold-changes", f"--since={now.isoformat()}", silver=silver, gold_sales=sales),
+        run("gold-changes", silver=silver, gold_sales=sales, checkpoint=tmp_path / "e"),
         run("quarantine-expire", quarantine=quarantine, audit=tmp_path / "audit"),
         run("reparse", bronze=bronze, target=tmp_path / "reparsed"),
         run("export", silver=silver, messages=tmp_path / "export"),
@@ -68,7 +70,6 @@ def test_events_travel_from_the_generator_to_gold(spark, run, lake, tmp_path):
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
-        ("deduplicated", 2),
         ("verdicts", 16),
         ("hourly-sales", 1),
         ("funnel", 4),
@@ -81,7 +82,42 @@ def test_a_live_table_takes_a_backlog_in_parts(spark, run, lake, tmp_path, name,
         lake.silver.append(frame(spark, [event(step, event_type=step)], SILVER))
     paths = {"source": lake.silver.path, "target": tmp_path / name, "checkpoint": lake.checkpoints}
     assert run("follow", name, "--once", "--max-bytes-per-batch=1", **paths) == 0
-    assert spark.read.parquet(str(paths["target"])).count() == rows
+    stored = spark.read.parquet(str(paths["target"]))
+    if name == "visits":
+        stored = read_visits(visits_table(spark, str(paths["target"])))
+    assert stored.count() == rows
+
+
+def test_deduplication_takes_a_backlog_by_load_day_and_never_by_bytes(spark, run, lake, tmp_path):
+    for day in (2, 1, 0):
+        loaded = {"ingest_date": DAY_ONE + timedelta(days=day), "event_ts": at(days=day)}
+        lake.bronze.append(frame(spark, [event(str(day), **loaded)]))
+    paths = {"source": lake.bronze.path, "target": tmp_path / "out", "checkpoint": lake.checkpoints}
+    with pytest.raises(SystemExit):
+        run("follow", "deduplicated", "--once", "--max-bytes-per-batch=1", **paths)
+    assert run("follow", "deduplicated", "--once", **paths) == 0
+    emitted = values(spark.read.parquet(str(paths["target"])), "batch_id", "event_id")
+    assert list(dict(emitted).values()) == ["0", "1", "2"]
+
+
+def test_a_lake_moves_to_orc_and_is_run_and_kept_there(spark, run, lake, tmp_path):
+    lake.bronze.append(frame(spark, [event("a"), event(None)]))
+    root, orc = tmp_path / "orc", "--table-format=orc"
+    moved = Lake.under(spark, str(root), "orc")
+    assert run("migrate", "--target-format=orc", lake=tmp_path / "lake", target=root) == 0
+    for command in ("run", "silver-repair", "silver-restate"):
+        assert run(command, orc, lake=root) == 0
+    for command in ("silver-upgrade", "validate"):
+        assert run(command, orc, silver=moved.silver.path) == 0
+    for table in (moved.bronze, moved.silver, moved.quarantine, moved.sales, moved.funnel):
+        assert spark.read.orc(table.path).count() == (2 if table is moved.bronze else 1)
+
+
+def test_a_blocked_refresh_reports_the_offending_values(spark, run, lake, caplog):
+    lake.silver.append(frame(spark, [event("twice"), event("twice", product_id=None)], SILVER))
+    gold = {"gold_sales": lake.sales.path, "gold_funnel": lake.funnel.path}
+    assert run("gold", "--gated", silver=lake.silver.path, **gold) == 1
+    assert "2 x 'twice'" in caplog.text and "1 x no value" in caplog.text
 
 
 def test_a_failed_validation_exits_with_1_unless_only_reporting(spark, run, lake, capsys):

@@ -1,5 +1,7 @@
 """Live tables end up the same however their input is ordered, batched or interrupted."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,14 +10,15 @@ from assayline.jobs.compaction import compact
 from assayline.plans import live_sql, quality_sql
 from assayline.plans.live import stream_progress_log
 from assayline.schemas import SILVER
-from assayline.sources.rewrites import stream_without_rewrites
+from assayline.sources import followers
+from assayline.sources.rewrites import UnreadRows, rewrite
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table
-from assayline.streaming import aggregates, batches, checkouts, sales, validation, visits
+from assayline.streaming import aggregates, batches, checkouts, journal, sales, validation, visits
 from assayline.streaming.runner import DRAIN, supervise
 from tests.compare import assert_matches_sql
 from tests.faults import crash_in_write
-from tests.rows import event, frame, values
+from tests.rows import at, event, frame, values
 
 
 def deliver_with_a_crash(source: Table, inbox: Table, target: Table, start, checkpoint) -> None:
@@ -30,7 +33,10 @@ def deliver_with_a_crash(source: Table, inbox: Table, target: Table, start, chec
 
 
 @pytest.fixture
-def follow(spark, tmp_path):
+def follow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "FOLD_EVERY", 2)
+    monkeypatch.setattr(journal, "ROWS_PER_BUCKET", 100)
+
     def run(source: Table, define_table, start) -> Table:
         inbox = Table(spark, str(tmp_path / "inbox"), source.schema)
         target = define_table(spark, str(tmp_path / "target"))
@@ -67,7 +73,7 @@ def test_compaction_makes_a_live_table_neither_miss_nor_recount_rows(spark, lake
     profiles = aggregates.profiles_table(spark, str(tmp_path / "profiles"))
 
     def events_counted() -> list[int]:
-        silver = stream_without_rewrites(lake.silver, lake.checkpoints)
+        silver = lake.silver.stream().where(followers.follow(lake.silver, lake.checkpoints))
         supervise(aggregates.start_profiles(silver, profiles, lake.checkpoints, DRAIN))
         return values(aggregates.read_profiles(profiles), "event_count")
 
@@ -83,6 +89,45 @@ def test_compaction_makes_a_live_table_neither_miss_nor_recount_rows(spark, lake
     load("d")
     assert events_counted() == [4]
 
+    load("e", "f")
+    assert not compact(lake.silver)
+    with pytest.raises(UnreadRows):
+        rewrite(lake.silver, lake.silver.read())
+    load("g")
+    assert events_counted() == [7]
+    assert compact(lake.silver)
+
+
+@pytest.mark.parametrize(
+    ("define_table", "start", "most_rows"),
+    [
+        (visits.visits_table, visits.start_visits, 1),
+        (sales.hourly_sales_table, sales.start_hourly_sales, 1),
+        (aggregates.sliding_funnel_table, aggregates.start_sliding_funnel, 4),
+        (checkouts.checkouts_table, checkouts.start_checkouts, 1),
+    ],
+    ids=["visits", "sales", "funnel", "checkouts"],
+)
+def test_one_new_event_writes_only_its_own_rows(
+    spark, lake, tmp_path, define_table, start, most_rows
+):
+    def step(number: int, event_type: str) -> dict:
+        own = {"user_id": f"u{number}", "session_id": f"s{number}", "event_type": event_type}
+        return event(f"{event_type}{number}", event_ts=at(days=number % 3, hours=3), **own)
+
+    def save_and_count(*args, **options) -> int:
+        written.append(save(*args, **options))
+        return written[-1]
+
+    table, save, written = define_table(spark, str(tmp_path / "table")), Table.save, []
+    history = [step(n, kind) for n in range(300) for kind in ("add_to_cart", "purchase")]
+    for rows in (history[:-1], history[-1:]):
+        lake.silver.append(frame(spark, rows, SILVER))
+        written.clear()
+        with patch.object(Table, "save", save_and_count):
+            supervise(start(lake.silver.stream(), table, lake.checkpoints, DRAIN))
+    assert max(written) == most_rows
+
 
 def test_a_new_checkpoint_is_refused_a_table_with_later_batches(spark, tmp_path):
     rows = spark.range(1)
@@ -99,11 +144,11 @@ def test_late_events_join_visits(spark, awkward_dir, follow):
     assert_matches_sql(visits.read_visits(table), live_sql.USER_VISITS, awkward_dir)
 
 
-@pytest.mark.parametrize("fold_after", [1, 100])
+@pytest.mark.parametrize("fold_after", [2, 100])
 def test_running_validation_finds_repeats_across_batches(
     spark, awkward_dir, follow, monkeypatch, fold_after
 ):
-    monkeypatch.setattr(batches, "BATCHES_BETWEEN_FOLDS", fold_after)
+    monkeypatch.setattr(journal, "FOLD_EVERY", fold_after)
     bronze = Snapshot(spark, awkward_dir).bronze
     table = follow(bronze, validation.verdicts_table, validation.start_validation)
     assert table.partitions() == ["0", "1", "2"]

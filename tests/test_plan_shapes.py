@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from datetime import date, timedelta
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.clock import event_date, on_event_days
 from assayline.jobs.silver import merge
+from assayline.operators import skew
 from assayline.operators.dedup import narrow_to
 from assayline.operators.expectations import SILVER_SUITE, evaluate
 from assayline.operators.gate import rejected_rows
@@ -22,6 +24,7 @@ from assayline.session import temporary_settings
 from assayline.sources.snapshot import Snapshot
 from assayline.sources.table import Table
 from assayline.streaming import state
+from assayline.streaming.checkouts import new_checkouts
 from assayline.streaming.runner import DRAIN, supervise
 from assayline.streaming.silver import start_silver
 from tests.rows import DAY_ONE, values
@@ -112,10 +115,8 @@ def test_runs_of_event_days_reach_the_scan(spark, awkward_dir, step, pushed, odd
     assert ("PushedFilters" in plan_of(chosen)) == pushed
 
 
-def test_state_is_kept_on_the_heap_only_for_a_known_small_input(spark):
-    small, large = (str(state.for_known_input(spark, size)) for size in (1 << 10, 1 << 40))
-    assert "RocksDB" in large and "RocksDB" in str(state.for_any_input(spark, long_running=True))
-    assert "RocksDB" not in small
+def test_state_is_kept_on_disk(spark):
+    assert all("RocksDB" in str(state.on_disk(spark, endless)) for endless in (False, True))
 
 
 def test_the_suite_scans_once_for_all_row_checks_and_once_for_ids(snapshot):
@@ -145,3 +146,19 @@ def test_a_key_on_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_huge,
         joined = lookup(rows, table, ["key"]).select(F.spark_partition_id().alias("task"))
         loads = [row["count"] for row in joined.groupBy("task").count().collect()]
     assert sum(loads) == 30_000 and max(loads) < 30_000 / 5
+
+
+def test_a_crowded_checkout_is_paired_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 25)
+    steps = spark.range(400).selectExpr(
+        "'' AS session_id",
+        "'p' AS product_id",
+        "0L AS hour",
+        "string(id) AS event_id",
+        "IF(id < 200, 'add_to_cart', 'purchase') AS event_type",
+        "id AS event_ts",
+    )
+    matched = new_checkouts(steps, steps.limit(0))
+    pairs = matched.withColumn("task", F.spark_partition_id()).collect()
+    assert len({pair[:2] for pair in pairs}) == len(pairs) == 40_000
+    assert max(Counter(pair.task for pair in pairs).values()) < 40_000 / 3

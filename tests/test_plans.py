@@ -37,6 +37,8 @@ STATED_RESULTS = {
     silver.silver_daily_backfill: silver_sql.BACKFILLED_EVENTS,
     silver.silver_stream_restarts: silver_sql.STREAMED_ROWS_PER_DAY,
     silver.silver_backfill_then_stream: silver_sql.STORED_ROWS_AFTER_HANDOVER,
+    silver.silver_merge_lookback: silver_sql.MERGE_OUTCOMES,
+    silver.silver_event_time_upgrade: silver_sql.EVENTS_WITH_TIMES,
     quarantine.quarantine_batch_append: quarantine_sql.STORED_AND_REJECTED_ROWS,
     quarantine.quarantine_stream_append: quarantine_sql.STORED_AND_STREAMED_REJECTS,
     quarantine.stream_late_event_routing: quarantine_sql.LATE_ROWS,
@@ -58,6 +60,9 @@ STATED_RESULTS = {
     gold.gold_funnel_conversion_daily: gold_sql.DAILY_FUNNEL,
     gold.gold_gated_refresh: gold_sql.GATED_ATTEMPTS,
     gold.gold_incremental_refresh: gold_sql.SALES_AFTER_MERGE,
+    gold.gate_failure_report: gold_sql.BLOCKING_ROWS,
+    gold.silver_restate_from_raw: gold_sql.RESTATED_DAYS,
+    gold.lake_format_migration: gold_sql.MIGRATED_CONTENTS,
     gold.medallion_batch_run: gold_sql.BATCH_RUN_SUMMARY,
     gold.medallion_stream_run: gold_sql.GATED_SALES_FROM_TOPIC,
     monitoring.load_reconciliation_daily: monitoring_sql.ROW_FATES_PER_DAY,
@@ -176,6 +181,9 @@ def test_sampled_validation_sees_about_a_fifth_of_every_count(spark, snapshot_di
     sampled = {row[:2]: row[2:5] for row in results}
     whole = connect(snapshot_dir).sql(quality_sql.SILVER_VERDICTS).fetchall()
     assert len(sampled) == len(whole)
+    for row in results:
+        tolerated = row.considered_count // 100 if row.expectation == "between" else 0
+        assert row.success == (row.unexpected_count <= tolerated)
     for row in whole:
         for part, total in zip(sampled[row[:2]], row[2:5]):
             assert part <= total

@@ -1,7 +1,9 @@
 """The Bronze and Silver streams across restarts, crashes and lost checkpoints."""
 
 import json
+import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from assayline.jobs import medallion, silver
 from assayline.jobs.compaction import compact
 from assayline.schemas import MESSAGE
+from assayline.sources.rewrites import rewrite
 from assayline.sources.topic import broker_options, folder_stream, message_table
 from assayline.streaming.bronze import start_ingest
 from assayline.streaming.catchup import drain_day_by_day
@@ -65,6 +68,31 @@ def test_an_ingest_that_died_in_mid_write_resumes_without_loss_or_repeats(topic,
     assert ingest(topic, lake) == [0, 1, 2, 3]
 
 
+def test_a_file_is_ingested_however_old_it_is(topic, lake):
+    send(topic, 0)
+    assert ingest(topic, lake) == [0]
+    known = set(Path(topic.path).iterdir())
+    send(topic, 1)
+    for file in set(Path(topic.path).iterdir()) - known:
+        os.utime(file, (0, file.stat().st_mtime - timedelta(days=8).total_seconds()))
+    assert ingest(topic, lake) == [0, 1]
+
+
+def test_the_stream_knows_every_stored_id_after_crashes_loads_and_upkeep(spark, lake):
+    def stream(*event_ids: str) -> None:
+        supervise(*silver_streams(lake, *map(event, event_ids), late_events=LateEvents.KEEP))
+
+    silver.merge(frame(spark, [event("a", ingest_date=DAY_ONE - timedelta(days=900))]), lake.silver)
+    with crash_in_write(lake.silver, after_rows=1), pytest.raises(StreamingQueryException):
+        stream("a", "b", "c")
+    silver.merge(frame(spark, [event("d")]), lake.silver)
+    stream("b", "c", "d")
+    assert values(lake.silver.read(), "event_id") == ["a", "b", "c", "d"]
+    rewrite(lake.silver, lake.silver.read().where("event_id <> 'b'"))
+    stream("a", "b")
+    assert values(lake.silver.read(), "event_id") == ["a", "b", "c", "d"]
+
+
 def test_a_new_checkpoint_skips_what_is_stored_and_fills_gaps(spark, topic, lake, at_any_size):
     lake.bronze.append(frame(spark, [event(offset=n) for n in (0, 0, 2, 5)]))
     send(topic, 0, 1, 2, 6)
@@ -103,7 +131,9 @@ def test_a_failed_quarantine_write_ends_the_job_and_is_completed_on_restart(spar
     assert values(from_stream, "*") == [False, True, True]
 
 
-def test_silver_keeps_out_repeats_whose_state_has_expired_and_logs_late_rows(spark, lake, tmp_path):
+def test_silver_keeps_out_repeats_whose_state_has_expired_and_logs_late_rows(
+    spark, lake, tmp_path, caplog
+):
     log = progress_table(spark, str(tmp_path / "progress"))
     steps = [
         [event("a", 1), event("zero", 2, event_ts=0), event("b", 3, event_ts=at(hours=10))],
@@ -112,6 +142,7 @@ def test_silver_keeps_out_repeats_whose_state_has_expired_and_logs_late_rows(spa
     for arrivals in steps:
         supervise_and_log(silver_streams(lake, *arrivals)._asdict(), log, trigger_seconds=0)
     assert values(lake.silver.read(), "kafka_offset") == [1, 2, 3]
+    assert "dropped 1 rows as late" in caplog.text
 
     batches = log.read().where("stream = 'silver' AND input_rows > 0 AND overran_trigger")
     watermark = F.unix_millis("watermark")

@@ -4,8 +4,9 @@ Each category has a linear model that sees a document's markers and the probabil
 categories before it. In training those come from models that were fitted without the document,
 so a later model learns to trust them only as far as they hold for new documents.
 
-A feature is a word, or its first four or five bytes, which stand for its other inflections.
-Markers are the features that some category has markedly more often than the rest.
+A term is a word, or its first few bytes, which stand for its other inflections. A feature says
+that a text has a term, or has it densely, since some words offend only when they pile up. Markers
+are the features that some category has markedly more often than the rest.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from assayline.llm.arrays import from_binary, mix, owners_of, stable_order, to_binary
 from assayline.llm.corpus import Corpus, stored, wide_row_settings, workspace
 from assayline.llm.linear import LinearModel, Presence
-from assayline.llm.sets import Sets
 from assayline.llm.words import ALPHANUMERIC, Words, regrouped
 from assayline.operators.skew import lookup
 
-_STEM_BYTES = (4, 5)
-_LEAST_STANDARD_SCORE = 3.5
+_STEM_BYTES = range(4, 9)
+# The grades of a term: at least this many occurrences, and this share of the text's words. A
+# feature is its term's hash with the number of the grade in the two lowest bits.
+_GRADES = ((1, 0), (1, 0.005), (2, 0.003), (3, 0.002))
+_TERM_BITS = ~3
+# High enough that few of a million features reach it by chance.
+_LEAST_STANDARD_SCORE = 5
 
 
 @dataclass(frozen=True)
@@ -98,10 +103,7 @@ class ClassifierChain:
         return corpus.without(self.score(corpus).where(exceeds))
 
     def _score_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(self.markers)
-        for texts in regrouped(batches, "text"):
-            found = _markers_in(texts, index)
-            presence = Presence(owners_of(found.sizes), found.elements, texts.num_rows, len(index))
+        for texts, presence in _markers_in(self.markers, batches):
             chances = []
             for model in self.models:
                 chances.append(model.predict(presence, chances))
@@ -155,37 +157,44 @@ def _draw(corpus: Corpus, labels: DataFrame, columns: dict[str, str], limit: int
     )
 
 
-def _features(texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the number of the text and the hash of each occurrence."""
+def _features(texts: pa.Table, only: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text's number and one of its features, of all terms or ``only`` of some."""
     words = Words.of(texts["text"], ALPHANUMERIC)
-    owners = owners_of(words.counts)
-    yield owners, words.hashes()
-    for size in _STEM_BYTES:
+    text_of, occurrences = owners_of(words.counts), []
+    for size in (0, *_STEM_BYTES):
         longer = np.flatnonzero(words.lengths > size)
-        stems = replace(words, starts=words.starts[longer], lengths=np.full(len(longer), size))
-        yield owners[longer], stems.hashes() ^ size
-
-
-def _sets_per_text(found: Sequence[tuple[np.ndarray, np.ndarray]], texts: int) -> Sets:
-    owners, values = map(np.concatenate, zip(*found))
-    return Sets.of(values[stable_order(owners)], np.bincount(owners, minlength=texts))
-
-
-def _markers_in(texts: pa.Table, markers: pd.Index) -> Sets:
-    found = []
-    for owners, hashes in _features(texts):
-        numbers = markers.get_indexer(hashes)
-        found.append((owners[numbers >= 0], numbers[numbers >= 0]))
-    return _sets_per_text(found, texts.num_rows)
+        lengths = np.full(len(longer), size) if size else words.lengths
+        stems = replace(words, starts=words.starts[longer], lengths=lengths)
+        terms = (stems.hashes() ^ size << 2) & _TERM_BITS
+        wanted = ... if only is None else only.get_indexer(terms) >= 0
+        occurrences.append((text_of[longer[wanted]], terms[wanted]))
+
+    owners, terms = map(np.concatenate, zip(*occurrences))
+    numbers, terms = pd.factorize(terms)
+    pairs, counts = np.unique(numbers * texts.num_rows + owners, return_counts=True)
+    numbers, owners = np.divmod(pairs, texts.num_rows)
+    shares = counts / words.counts[owners]
+    grades, entries = np.nonzero([(counts >= n) & (shares >= share) for n, share in _GRADES])
+    return owners[entries], terms[numbers[entries]] | grades
+
+
+def _markers_in(
+    markers: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Table, Presence]]:
+    index, terms = pd.Index(markers), pd.Index(np.unique(markers & _TERM_BITS))
+    for texts in regrouped(batches, "text", 0.5):
+        owners, features = _features(texts, terms)
+        numbers = index.get_indexer(features)
+        found = numbers >= 0
+        yield texts, Presence(owners[found], numbers[found], texts.num_rows, len(markers))
 
 
 def _with_markers(
     markers: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(markers)
-    for texts in regrouped(batches, "text"):
-        found = _markers_in(texts, index)
-        column = to_binary(found.elements.astype(np.int32), found.sizes)
+    for texts, presence in _markers_in(markers, batches):
+        found = presence.markers[stable_order(presence.documents)].astype(np.int32)
+        column = to_binary(found, np.bincount(presence.documents, minlength=texts.num_rows))
         yield from texts.drop_columns("text").append_column("markers", column).to_batches()
 
 
@@ -193,11 +202,11 @@ def _count_features(
     names: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for texts in regrouped(batches, "text", 0.5):
-        found = _sets_per_text(list(_features(texts)), texts.num_rows)
-        numbers, features = pd.factorize(found.elements)
+        owners, found = _features(texts)
+        numbers, features = pd.factorize(found)
         counts = {"feature": features}
         for name in names:
-            labels = np.repeat(np.asarray(texts[name], float), found.sizes)
+            labels = np.asarray(texts[name], float)[owners]
             for kind, counted in (("positives", labels > 0), ("total", labels >= 0)):
                 counts[f"{name}_{kind}"] = np.bincount(numbers[counted], minlength=len(features))
         yield pa.record_batch(counts)

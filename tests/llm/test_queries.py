@@ -111,7 +111,7 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs, left = spark.read.parquet(f"{tmp_path}/{name}"), left - removed
         assert by_id(docs).keys() == left
-        assert set(docs.columns) == {*tables["documents"].columns, "n_chars"}
+        assert docs.columns == tables["documents"].columns
     assert by_id(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))).keys() == left
 
 

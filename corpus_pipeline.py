@@ -23,7 +23,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines similar to an earlier one, and documents that lose all their words that way."""
-    return without_similar_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return without_similar_lines(docs).withColumns(lengths)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

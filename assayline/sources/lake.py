@@ -31,7 +31,9 @@ def sales_table(spark: SparkSession, path: str, table_format: str = "parquet") -
 
 def funnel_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
     """The funnel per event day."""
-    return Table(spark, path, schemas.GOLD_FUNNEL, rebalance=True, format=table_format)
+    # ORC's calendar lacks ten days of 1582 that a wrong clock can name. A folder name has them.
+    by_day = ("event_date",) if table_format == "orc" else ()
+    return Table(spark, path, schemas.GOLD_FUNNEL, by_day, rebalance=True, format=table_format)
 
 
 def reach_table(spark: SparkSession, path: str) -> Table:

@@ -54,7 +54,7 @@ class _Index:
 
     def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each entry of the lines to one lane of its token."""
-        for lines in regrouped(batches, "tokens", 2):
+        for lines in regrouped(batches, "tokens"):
             entries = prefix_entries(lines, self.similarity)
             tokens, doc_ids, numbers = columns_of(entries, "token", *_LINE)
             lane = mix(mix(doc_ids) + numbers) % self.lanes_of(tokens)
@@ -155,7 +155,9 @@ def _original_lines(corpus: Corpus, similarity: Similarity) -> DataFrame:
     codes = corpus.spark.sparkContext.broadcast(WordCodes.of(corpus))
     with workspace(corpus.spark) as keep:
         lines = corpus.texts.mapInArrow(partial(_token_sets, codes), f"{_LINES}, tokens binary")
-        sets = keep(first_per_key(lines, ["tokens"], _LINE))
+        # Most sets start with the same common words, so they sort much faster behind a hash.
+        hashed = lines.withColumn("hash", F.hash("tokens"))
+        sets = keep(first_per_key(hashed, ["hash", "tokens"], _LINE).drop("hash"))
         codes.unpersist()
         index = _plan_index(sets, similarity, Buckets.holding(corpus.bytes, TEXT_BYTES_PER_BUCKET))
         matched = reduce(DataFrame.unionByName, _matched_lines(sets, index, keep))
@@ -213,14 +215,14 @@ def _token_sets(codes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         rows = {
             "doc_id": np.repeat(np.asarray(texts["doc_id"]), per_text),
             "line": ranges(0, per_text).astype(np.int32),
-            "tokens": sets.to_column(),
+            "tokens": sets.to_compact(),
         }
         yield pa.record_batch(rows).filter(sets.sizes > 0)
 
 
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
-        sets = Sets.from_column(pa.chunked_array([pairs["tokens"], pairs["other_tokens"]]))
+        sets = Sets.from_compact(pa.chunked_array([pairs["tokens"], pairs["other_tokens"]]))
         one, other = np.arange(2 * pairs.num_rows).reshape(2, -1)
         allowed = similarity.most_differences(sets.sizes[one] + sets.sizes[other])
         yield pairs.select(_LINE).filter(sets.differences(one, other) <= allowed)

@@ -22,7 +22,7 @@ def prefix_entries(lines: pa.Table, similarity: Similarity) -> pa.Table:
     An entry's ``reach`` is the positional filter. If its token is the first that two sets share,
     they share at most the tokens from there on, which is too few for any larger partner.
     """
-    sets = Sets.from_column(lines["tokens"])
+    sets = Sets.from_compact(lines["tokens"])
     prefixes = sets.sizes - similarity.smallest_partner(sets.sizes) + 1
     owners, positions = owners_of(prefixes), ranges(0, prefixes)
     sizes = sets.sizes[owners]

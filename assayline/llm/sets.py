@@ -12,11 +12,15 @@ from assayline.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    run_starts,
     run_sums,
     to_binary,
 )
 
 _WORDS_AT_ONCE = 1 << 18
+# A compact column spells numbers in digits of this many bits. One more bit marks a later digit.
+_DIGIT_BITS = 15
+_LATER_DIGIT = 1 << _DIGIT_BITS
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,28 @@ class Sets:
         """A byte string for each set. Equal sets give equal strings."""
         return to_binary(self.elements, self.sizes)
 
+    @classmethod
+    def from_compact(cls, column: pa.ChunkedArray) -> "Sets":
+        """Read what ``to_compact`` wrote."""
+        digits, counts = from_binary(column, np.uint16)
+        is_first = digits < _LATER_DIGIT
+        elements, later = digits[is_first].astype(np.int64), np.flatnonzero(~is_first)
+        owners = later - np.arange(len(later)) - 1
+        places = ranges(1, np.diff(run_starts(owners), append=len(owners)))
+        values = (digits[later].astype(np.int64) - _LATER_DIGIT) << (_DIGIT_BITS * places)
+        np.add.at(elements, owners, values)
+        return cls(elements, counts - np.diff(later.searchsorted(offsets_of(counts))))
+
+    def to_compact(self) -> pa.Array:
+        """Like ``to_column`` for elements from 0, in a third of the space if most are small."""
+        large = np.flatnonzero(self.elements >= _LATER_DIGIT)
+        extra = np.where(self.elements[large] >> 2 * _DIGIT_BITS, 63 // _DIGIT_BITS, 1)
+        owners = np.repeat(large, extra)
+        later = (self.elements[owners] >> _DIGIT_BITS * ranges(1, extra)).astype(np.uint16)
+        firsts = self.elements.astype(np.uint16) & (_LATER_DIGIT - 1)
+        counts = self.sizes + np.diff(owners.searchsorted(offsets_of(self.sizes)))
+        return to_binary(np.insert(firsts, owners + 1, later | _LATER_DIGIT), counts)
+
     def differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of set numbers, how many elements are in only one of the two."""
         offsets, shared = offsets_of(self.sizes), []

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.dedup import first_per_key
 from assayline.operators.skew import lookup
-from assayline.session import temporary_settings
+from assayline.session import shuffle_partitions, temporary_settings
 from assayline.sources.scratch import materialize, scratch_folder
 from assayline.sources.storage import OwnFolder
 
@@ -19,6 +20,7 @@ CROWD_SAMPLE = 0.01
 CROWD_SAMPLE_HITS = 20
 MAX_CROWDED_KEYS = 100_000
 
+_TEXT_BYTES_PER_NARROW_FILE = 256 << 20
 _WIDE_ROW_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.sql.parquet.compression.codec": "zstd",
@@ -86,6 +88,13 @@ class Corpus:
         whole = self.rows.select("doc_id", F.struct("*").alias("row"))
         return lookup(whole, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
 
+    def in_few_files(self, keep: Keep) -> Keep:
+        """``keep`` for tables far smaller than the texts, which need no file per shuffle task."""
+        files = ceil((self.bytes + 64 * self.documents + 1) / _TEXT_BYTES_PER_NARROW_FILE)
+        if files >= shuffle_partitions(self.spark):
+            return keep
+        return lambda frame: keep(frame.repartition(files))
+
 
 def wide_row_settings(spark: SparkSession) -> AbstractContextManager:
     """Size the batches and files of the jobs in the block by bytes, since one row can be large."""

@@ -160,8 +160,10 @@ def _original_lines(corpus: Corpus, similarity: Similarity) -> DataFrame:
         sets = keep(first_per_key(hashed, ["hash", "tokens"], _LINE).drop("hash"))
         codes.unpersist()
         index = _plan_index(sets, similarity, Buckets.holding(corpus.bytes, TEXT_BYTES_PER_BUCKET))
-        matched = reduce(DataFrame.unionByName, _matched_lines(sets, index, keep))
-        return stored(
+        entries = keep(sets.mapInArrow(index.file, BLOCKS))
+        attempts = _matched_lines(sets, entries, index, corpus.in_few_files(keep))
+        matched = reduce(DataFrame.unionByName, attempts)
+        return corpus.in_few_files(stored)(
             sets.join(never_broadcast(matched), _LINE, "left_anti")
             .groupBy("doc_id")
             .agg(F.collect_list("line").alias("originals"))
@@ -179,9 +181,10 @@ def _plan_index(sets: DataFrame, similarity: Similarity, buckets: Buckets) -> _I
     return _Index(similarity, buckets, keys, np.minimum(lanes, buckets.count))
 
 
-def _matched_lines(sets: DataFrame, index: _Index, keep: Keep) -> Iterator[DataFrame]:
+def _matched_lines(
+    sets: DataFrame, entries: DataFrame, index: _Index, keep: Keep
+) -> Iterator[DataFrame]:
     """The lines that each attempt finds a match for, until no search is unfinished."""
-    entries = keep(sets.mapInArrow(index.file, BLOCKS))
     blocks = entries
     for attempt in count():
         partner = F.when(~F.col("unfinished"), F.struct("other_doc", "other_line"))

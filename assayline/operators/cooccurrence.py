@@ -31,7 +31,7 @@ def cooccurrence_counts(members: DataFrame) -> DataFrame:
     split = chunks.where(F.col("chunk_count") > 1)
     partners = split.select("set_id", "chunk", "items").toDF("set_id", "partner", "partners")
     tiles = split.withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("chunk_count") - 1))
+        "partner", F.explode(F.sequence("chunk", F.col("chunk_count") - 1))
     ).join(never_broadcast(partners), ["set_id", "partner"])
 
     units = (
@@ -43,9 +43,11 @@ def cooccurrence_counts(members: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(members.sparkSession), "items", "partners")
     )
     return (
-        units.withColumn("item_a", F.explode("items"))
-        .withColumn("item_b", F.explode("partners"))
-        .where(F.col("item_a") < F.col("item_b"))
+        units.withColumn("two_chunks", F.col("items")[0] != F.col("partners")[0])
+        .withColumn("one", F.explode("items"))
+        .withColumn("other", F.explode("partners"))
+        .where(F.col("two_chunks") | (F.col("one") < F.col("other")))
+        .withColumns({"item_a": F.least("one", "other"), "item_b": F.greatest("one", "other")})
         .groupBy("item_a", "item_b")
         .agg(F.sum("count").alias("sets"))
     )

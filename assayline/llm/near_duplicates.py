@@ -119,14 +119,15 @@ def near_duplicate_components(
     corpus, similarity = Corpus.of(docs), Similarity.at_least(threshold)
     shingling, digest = _Shingling(shingle_words, similarity), ["size", "digest1", "digest2"]
     with workspace(corpus.spark) as keep:
+        narrow = corpus.in_few_files(keep)
         profiles = keep(corpus.texts.mapInArrow(shingling.profiles, _PROFILES))
-        repeated = keep(
+        repeated = narrow(
             profiles.where(F.col("size") > 0)
             .groupBy(digest)
             .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
         )
-        documents = keep(
+        documents = narrow(
             lookup(profiles.drop("payload"), repeated, digest, "left").select(
                 "doc_id", "size", F.coalesce("original", "doc_id").alias("original")
             )
@@ -137,15 +138,15 @@ def near_duplicate_components(
         groups = _candidate_groups(originals, shingling, shingles)
 
         bitmaps = profiles.select("doc_id", "size", "payload")
-        families = Linker(bitmaps, shingling.family_test, similarity, keep).components(groups)
+        families = Linker(bitmaps, shingling.family_test, similarity, narrow).components(groups)
         related = lookup(corpus.texts, families.select("doc_id"), ["doc_id"], "left_semi")
         sets = keep(related.mapInArrow(shingling.whole_sets, bitmaps.schema))
-        linked = Linker(sets, shingling.exact_test, similarity, keep).components(families)
+        linked = Linker(sets, shingling.exact_test, similarity, narrow).components(families)
 
         lowest = linked.groupBy("leader").agg(F.min("doc_id").alias("component_id"))
         labels = lookup(linked.withColumnRenamed("doc_id", "original"), lowest, ["leader"])
         return stored(
-            lookup(documents, keep(labels.drop("leader")), ["original"], "left").select(
+            lookup(documents, narrow(labels.drop("leader")), ["original"], "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.coalesce("component_id", "original").alias("component_id"),

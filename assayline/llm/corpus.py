@@ -1,9 +1,11 @@
 """How operators read a table of documents, and where they keep what they compute from it."""
 
+import os
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from math import ceil
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +59,7 @@ class Corpus:
         """Measure ``docs`` in one scan. Texts are shuffled only if some id is repeated."""
         if isinstance(docs, Corpus):
             return docs
+        _let_workers_import(docs.sparkSession)
         rows = docs.where(F.col("doc_id").isNotNull())
         documents, size, copies = (
             rows.groupBy("doc_id")
@@ -96,6 +99,13 @@ class Corpus:
         return lambda frame: keep(frame.repartition(files))
 
 
+def _let_workers_import(spark: SparkSession) -> None:
+    """Let workers also look for this package where it lies here, so a checkout needs no install."""
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    folders = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), home]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))
+
+
 def wide_row_settings(spark: SparkSession) -> AbstractContextManager:
     """Size the batches and files of the jobs in the block by bytes, since one row can be large."""
     return temporary_settings(spark, _WIDE_ROW_SETTINGS)

@@ -12,8 +12,9 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest
 
 from assayline.llm.arrays import run_starts, stable_order
 
@@ -88,7 +89,9 @@ class Buckets:
         self, kind: str, records: pa.Table, keys: np.ndarray, ascending: Collection[str] = ()
     ) -> pa.Table:
         """In a task, the blocks that take each record to the bucket of its non-negative key."""
-        return self._split(kind, records, keys % self.count, self._widths()[0], ascending)
+        task = TaskContext.get()
+        sender = task.partitionId() if task else 0
+        return self._split(sender, kind, records, keys % self.count, self._widths()[0], ascending)
 
     def gather(
         self,
@@ -109,19 +112,26 @@ class Buckets:
 
     def _widths(self) -> list[int]:
         """How many buckets a block is for, in each grouping."""
-        widths = [1]
-        while widths[0] * self.fan_out < self.count:
-            widths.insert(0, widths[0] * self.fan_out)
-        return widths
+        groupings = 1
+        while self.fan_out**groupings < self.count:
+            groupings += 1
+        last = ceil(self.count / self.fan_out ** (groupings - 1))
+        return [*(last * self.fan_out**power for power in reversed(range(groupings - 1))), 1]
 
     def _splitter(self, width: int) -> Callable[[int, Received], pa.Table]:
-        return lambda _, received: pa.concat_tables(
-            self._split(kind, records.drop_columns("_to"), np.asarray(records["_to"]), width)
-            for kind, records in received.items()
+        return lambda bucket, received: pa.concat_tables(
+            self._split(bucket, kind, table.drop_columns("_to"), np.asarray(table["_to"]), width)
+            for kind, table in received.items()
         )
 
     def _split(
-        self, kind: str, records: pa.Table, to: np.ndarray, width: int, ascending: Collection = ()
+        self,
+        sender: int,
+        kind: str,
+        records: pa.Table,
+        to: np.ndarray,
+        width: int,
+        ascending: Collection[str] = (),
     ) -> pa.Table:
         if width > 1:
             records = records.append_column("_to", pa.array(to))
@@ -131,9 +141,8 @@ class Buckets:
         rows = []
         for start, size in zip(starts.tolist(), np.diff(starts, append=len(to)).tolist()):
             block, first = pack(records.slice(start, size), ascending), int(firsts[start])
-            # Any bucket of the range can split the block; a hash shares that work out.
-            lane = xxhash.xxh3_64_intdigest(block) % min(width, self.count - first)
-            rows.append((first + lane, kind, block))
+            # Any bucket of the range can split the block, but a retried sender must pick the same.
+            rows.append((first + sender % min(width, self.count - first), kind, block))
         return block_rows(*rows)
 
 
@@ -141,8 +150,9 @@ def _per_bucket(
     blocks: DataFrame, function: Callable[[int, Received], pa.Table], schema: str
 ) -> DataFrame:
     def on_group(rows: pa.Table) -> pa.Table:
-        parts = {}
-        for kind, block in zip(rows["kind"].to_pylist(), rows["block"]):
+        parts, arrived = {}, zip(rows["kind"].to_pylist(), rows["block"])
+        # Blocks arrive in any order. In a fixed one, a retried task gives the same rows again.
+        for kind, block in sorted(arrived, key=lambda row: xxh3_64_intdigest(row[1].as_buffer())):
             parts.setdefault(kind, []).append(unpack(block))
         received = {kind: pa.concat_tables(parts.pop(kind)).combine_chunks() for kind in [*parts]}
         return function(rows["bucket"][0].as_py(), received)

@@ -188,10 +188,11 @@ def _matched_lines(
     blocks = entries
     for attempt in count():
         partner = F.when(~F.col("unfinished"), F.struct("other_doc", "other_line"))
+        partners = F.array_sort(F.collect_set(partner)).alias("partners")
         searches = keep(
             index.buckets.gather(blocks, partial(index.candidates, attempt), _CANDIDATES)
             .groupBy(_LINE)
-            .agg(F.collect_set(partner).alias("partners"), F.max("unfinished").alias("unfinished"))
+            .agg(partners, F.max("unfinished").alias("unfinished"))
         )
         pairs = searches.select(*_LINE, F.inline("partners"))
         named = searches.select(_LINE).union(pairs.select("other_doc", "other_line")).distinct()

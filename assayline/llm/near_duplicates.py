@@ -189,7 +189,7 @@ def _scatter_signatures(
         is_led = places >= 0
         led = {"leader": crowded["leader"].take(places[is_led]), "doc_id": doc_ids[is_led]}
         members = summed(pa.table(led), ["leader", "doc_id"])
-        anywhere = np.repeat(mix(doc_ids[:1]), members.num_rows)
+        anywhere = mix(np.asarray(members["doc_id"]))
         yield from buckets.scatter("members", members, anywhere).to_batches()
 
         keys, doc_ids = keys[~is_led], doc_ids[~is_led]

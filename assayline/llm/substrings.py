@@ -71,7 +71,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     )
     minimisers = _Minimisers(window, np.asarray(crowded["key"], np.int64))
     buckets = Buckets.holding(corpus.bytes, TEXT_BYTES_PER_BUCKET)
-    blocks = corpus.texts.mapInArrow(partial(_scatter, minimisers, buckets), BLOCKS)
+    # What a task settles itself depends on its batches, which a retry must therefore repeat.
+    in_order = corpus.texts.sortWithinPartitions("doc_id")
+    blocks = in_order.mapInArrow(partial(_scatter, minimisers, buckets), BLOCKS)
     repeats = stored(
         buckets.gather(blocks, partial(_repeated_spans, window), _SPANS)
         .groupBy("doc_id")

@@ -12,7 +12,8 @@ from assayline.llm.corpus import Corpus, stored, workspace
 from assayline.llm.decontamination import drop_contaminated
 from assayline.llm.lines import without_similar_lines
 from assayline.llm.near_duplicates import drop_near_duplicates
-from assayline.llm.queries import packing_manifest, read_table, toxicity_chain
+from assayline.llm.packing import pack_pieces
+from assayline.llm.queries import SEQUENCE_TOKENS, read_table, token_pieces, toxicity_chain
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
-    return packing_manifest(docs)
+    """The token ids of each piece of each document, with its place in a training sequence."""
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from assayline.llm import __main__ as command_line
 from assayline.llm import queries, queries_sql
 from tests.compare import assert_matches_sql
 from tests.llm.test_near_duplicates import plain_components
@@ -55,6 +56,12 @@ def test_shards_are_nearly_equal_in_size(spark, data_dir):
     assert sizes.keys() == set(range(24)) and max(sizes.values()) < 1.01 * min(sizes.values())
 
 
+def test_the_command_line_writes_a_result(spark, folder, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["shard_assignment", folder, f"{tmp_path}/shards"])
+    assert by_id(spark.read.parquet(f"{tmp_path}/shards")).keys() == sample.keys()
+
+
 def test_packing_wastes_little(spark, data_dir):
     rows = queries.packed_sequences(spark, f"{data_dir}/sf0.01").collect()
     assert len({row.sequence_id for row in rows}) < 1.02 * sum(row.length for row in rows) / 2048

@@ -66,10 +66,11 @@ class Journal:
         if not buckets:
             return wanted.limit(0)
         sizes = dict(wanted.groupBy(self._bucket(max(buckets.values()))).count().collect())
-        parts = [
-            self._table(folder, wanted).read({bucket % modulus for bucket in sizes}).drop("bucket")
-            for folder, modulus in buckets.items()
-        ]
+        parts = []
+        for folder, modulus in buckets.items():
+            needed = {bucket % modulus for bucket in sizes}
+            some = None if len(needed) == modulus else needed
+            parts.append(self._table(folder, wanted).read(some).drop("bucket"))
         send = F.broadcast if sum(sizes.values()) <= dedup.MAX_BROADCAST_KEYS else never_broadcast
         hashes = send(wanted.select(F.xxhash64(*self.keys).alias("_wanted")).distinct())
         is_wanted = F.xxhash64(*self.keys) == F.col("_wanted")

@@ -14,11 +14,9 @@ import pyarrow as pa
 
 from assayline.llm.arrays import columns_of, offsets_of, owners_of, ranges, run_starts
 
-BLOCK_DOCUMENTS = 32
+BLOCK_DOCUMENTS = 8
 # A list with one document in this many has block maxima and can be entered anywhere.
 _LONG_LIST_ONE_IN = 8
-# With more lag, so many pivots arise that checking them costs more than the skipped postings.
-_LAG_SHARE = 0.5
 _GRAIN = 2.0**-18
 
 
@@ -123,7 +121,7 @@ class Shard:
         bounds = weights * self._list_max[lists]
         if bounds.sum() < top.threshold:
             return 0
-        lags = (rows >= 0) & ((bounds * (rows >= 0)).cumsum() < _LAG_SHARE * top.threshold)
+        lags = (rows >= 0) & ((bounds * (rows >= 0)).cumsum() < top.threshold)
         rows, lagging, leading = rows[lags], weights[lags], lists[~lags]
 
         sizes = self._sizes[leading]

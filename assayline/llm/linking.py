@@ -21,10 +21,10 @@ from assayline.llm.corpus import Keep
 from assayline.llm.sets import Similarity
 from assayline.operators.graph import connected_components
 from assayline.operators.skew import lookup, never_broadcast
-from assayline.session import shuffle_partitions
 
 SLICE_BYTES = 4 << 20
-_BYTES_PER_MEMBER = 256
+# Counted for each member besides its payload, which bounds the pairs in a slice as well.
+_BYTES_PER_MEMBER = 8 << 10
 _PAIRS_AT_ONCE = 1 << 18
 
 # Tells for pairs of row numbers which are linked.
@@ -79,7 +79,7 @@ class Linker:
         columns = ["leader", "doc_id", "slices", "weight", "label"]
         copies = members.select(*columns, F.explode(tiles).alias("tile"))
         total = copies.agg(F.sum("weight")).first()[0] or 0
-        tasks = max(ceil(total / SLICE_BYTES), shuffle_partitions(members.sparkSession))
+        tasks = max(1, ceil(total / SLICE_BYTES))
 
         def resolve(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([(name, "ascending") for name in ("leader", "tile", "size")])

@@ -1,6 +1,7 @@
 """Inputs for the corpus operators, and limits so low that they take the paths for huge corpora."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from assayline.llm import (
     blocks,
@@ -16,6 +17,10 @@ from assayline.llm import (
 )
 from tests.llm.texts import awkward_texts
 
+# Spark keeps the cores busy in the background, so no example can be held to a time.
+settings.register_profile("unhurried", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("unhurried")
+
 
 @pytest.fixture
 def as_if_huge_corpus(as_if_huge, monkeypatch) -> None:
@@ -29,7 +34,7 @@ def as_if_huge_corpus(as_if_huge, monkeypatch) -> None:
         monkeypatch.setattr(module, "TEXT_BYTES_PER_BUCKET", 30_000)
     monkeypatch.setattr(lines, "ENTRIES_PER_LANE", 8)
     monkeypatch.setattr(near_duplicates, "SIGNATURES_PER_BUCKET", 5_000)
-    monkeypatch.setattr(linking, "SLICE_BYTES", 6_000)
+    monkeypatch.setattr(linking, "SLICE_BYTES", 60_000)
     monkeypatch.setattr(packing, "ITEMS_PER_PARTITION", 40)
     monkeypatch.setattr(search, "TERMS_PER_QUERY_BLOCK", 100)
     monkeypatch.setattr(search, "SCOUTS_ONE_IN", 2)

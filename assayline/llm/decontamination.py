@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from assayline.llm.corpus import Corpus, Keep, stored, with_findings, workspace
 from assayline.operators.skew import lookup
 
-# Letters, digits and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are letters, digits and everything beyond ASCII. Java looks listed characters up in a
+# table, which is much faster than testing ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _PLACE_BITS = 32
 
 

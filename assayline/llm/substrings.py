@@ -117,6 +117,8 @@ def _keys(minimisers: _Minimisers, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _scatter(
     minimisers: _Minimisers, buckets: Buckets, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Send off the strings of texts that come in the order of their ids."""
+    recent_repeats = pa.array([], pa.binary())
     for texts in regrouped(batches, "text"):
         words = Words.of(texts["text"], lower=False)
         keys, owners, firsts, sizes = minimisers.runs(words)
@@ -124,9 +126,11 @@ def _scatter(
         starts = firsts - offsets_of(words.counts)[owners]
         spans = _span_rows(doc_ids, starts, starts + sizes)
 
-        # A string that an earlier document of this batch has too is a repeat, and no better
+        # A string that an earlier document of this task has too is a repeat, and no better
         # witness than that one. Only its verdict travels, so copies cannot flood a bucket.
         is_repeat = doc_ids > _lowest_per_class(passages.dictionary_encode().indices, doc_ids)
+        is_repeat |= np.asarray(pc.is_in(passages, recent_repeats))
+        recent_repeats = passages.filter(is_repeat).unique()
         records = spans.drop_columns("end").append_column("passage", passages)
         records, keys = records.filter(~is_repeat), keys[~is_repeat]
         yield from buckets.scatter("open", records, keys).to_batches()

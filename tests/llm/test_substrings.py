@@ -1,9 +1,13 @@
 """Substring deduplication against a set of all earlier windows."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assayline.llm import substrings
+from assayline.llm.blocks import Buckets, unpack
 from assayline.llm.substrings import equal_windows, remove_repeated_passages
 from assayline.llm.words import window_hashes
 from tests.llm.texts import by_id, documents, spaced_words, windows
@@ -29,3 +33,14 @@ def test_windows_with_the_same_hash_are_still_told_apart(monkeypatch):
     monkeypatch.setattr(substrings, "window_hashes", lambda *given: next(attempts)(*given))
     first, second, third, fourth = equal_windows(np.array([1, 2, 1, 2, 3]), np.arange(4), 2)
     assert first == third and len({first, second, fourth}) == 3
+
+
+def test_a_task_sends_a_passage_that_all_its_documents_have_only_once(monkeypatch):
+    monkeypatch.setattr("assayline.llm.words.BATCH_BYTES", 500)
+    texts = pa.record_batch({"doc_id": range(100), "text": [" ".join("abcdefghijklm")] * 100})
+    minimisers = substrings._Minimisers(13, np.empty(0, np.int64))
+    sent = Counter()
+    for blocks in substrings._scatter(minimisers, Buckets(3), [texts]):
+        for kind, block in zip(blocks["kind"].to_pylist(), blocks["block"]):
+            sent[kind] += unpack(block).num_rows
+    assert sent == {"open": 1, "repeats": 99}

@@ -2,27 +2,34 @@
 
 Each quoted passage is traced to the message that first wrote it, which tells who replied to whom.
 The quotes are then dropped, so that a model does not learn to repeat its partner. All of it is
-Spark SQL functions, and no step puts a whole conversation into one task.
+Spark SQL functions. A message is parsed where it is read, so its quotes travel only as digests,
+and no step puts a whole conversation into one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayline.functions.integers import floor_div
 from assayline.llm.corpus import Keep, stored, workspace
 from assayline.operators.dedup import first_per_key
 from assayline.operators.ordered import running
 from assayline.operators.skew import never_broadcast
 
+# How many consecutive turns of a conversation one task puts in order.
+TURNS_PER_BLOCK = 4096
+
 _MESSAGE = ["conv_id", "turn"]
 _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 # The line by which a mail program introduces a quote.
 _ATTRIBUTION = r"(?i)\b(wrote|writes|said):\s*$"
+# Any white space other than a single blank.
+_ODD_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """Put messages (``conv_id``, ``turn``, ``role``, ``text``) into threads, without their quotes.
 
-    ``turn`` orders the messages of a conversation by time. A quoted paragraph or line, whatever
+    ``turn`` numbers the messages of a conversation by time. A quoted paragraph or line, whatever
     its case and line breaks, comes from the latest earlier message that has it as its own text.
     A message's ``parent_turn`` is, in this order: the one it quotes most, or the latest of those
     it quotes equally; the one that nested quotes in other messages show it replied to; the one it
@@ -33,21 +40,19 @@ def link_replies(messages: DataFrame) -> DataFrame:
     quotes, their attribution lines and the blank lines at either end.
 
     A null text is empty, and a null role stays null. Rows without ``conv_id`` or ``turn`` are left
-    out. Of rows that share both, the greatest text and then role counts. Other columns are ignored.
+    out. Of rows that share both, the one with the greatest text of its own and then role counts.
+    Other columns are ignored, and no messages give no rows.
     """
     rows = messages.select(*_MESSAGE, "role", F.coalesce("text", F.lit("")).alias("text"))
-    rows = first_per_key(rows.dropna(subset=_MESSAGE), _MESSAGE, [F.desc("text"), F.desc("role")])
     with workspace(messages.sparkSession) as keep:
-        lines = keep(_parsed_lines(rows))
-        parents = keep(_parents(keep(_sources(keep(_passages(lines))))))
-        own = F.when((F.col("level") == 0) & ~F.col("introduces"), F.struct("number", "body"))
-        text = F.array_join(F.array_sort(F.collect_list(own))["body"], "\n")
+        parsed = keep(_parsed(rows.dropna(subset=_MESSAGE)))
+        if not parsed.groupBy(_MESSAGE).count().where("count > 1").isEmpty():
+            order = [F.desc("text"), F.desc("role"), F.desc("passages")]
+            parsed = keep(first_per_key(parsed, _MESSAGE, order))
+        parents = keep(_parents(_sources(parsed.select(*_MESSAGE, F.inline("passages")))))
+        replies = parents.join(never_broadcast(_threads(parents, keep)), _MESSAGE, "left")
         return stored(
-            lines.groupBy(*_MESSAGE, "role")
-            .agg(F.btrim(text, F.lit("\n")).alias("text"))
-            .join(never_broadcast(parents), _MESSAGE, "left")
-            .join(never_broadcast(_threads(parents, keep)), _MESSAGE, "left")
-            .select(
+            parsed.join(replies.hint("shuffle_hash"), _MESSAGE, "left").select(
                 "conv_id",
                 F.coalesce("thread", "turn").alias("thread"),
                 F.coalesce("position", F.lit(0)).alias("position"),
@@ -70,53 +75,71 @@ def as_chats(linked: DataFrame, messages_per_row: int = 256) -> DataFrame:
     return linked.groupBy("conv_id", "thread", part).agg(in_order.alias("messages"))
 
 
-def _parsed_lines(messages: DataFrame) -> DataFrame:
-    """Each line's quote ``level``, ``body``, ``normal`` form and ``paragraph``."""
-    in_order = Window.partitionBy(_MESSAGE).orderBy("number")
-    marks = F.regexp_extract("line", _QUOTE_MARKS, 0)
-    normal = F.trim(F.regexp_replace(F.lower("body"), r"\s+", " "))
-    next_level = F.last(F.when(F.col("normal") != "", F.col("level")), ignorenulls=True).over(
-        Window.partitionBy(_MESSAGE)
-        .orderBy(F.desc("number"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    introduces = F.col("body").rlike(_ATTRIBUTION) & (next_level > F.col("level"))
-    is_break = (
-        (F.col("normal") == "")
-        | F.col("introduces")
-        | (F.col("level") != F.lag("level").over(in_order))
-    )
-    return (
-        messages.select(*_MESSAGE, "role", F.posexplode(F.split("text", r"\r?\n")))
-        .toDF(*_MESSAGE, "role", "number", "line")
-        .withColumn("level", F.regexp_count(marks, F.lit(">")))
-        .withColumn("body", F.regexp_replace("line", _QUOTE_MARKS, ""))
-        .withColumn("normal", normal)
-        .withColumn("introduces", F.coalesce(introduces, F.lit(False)))
-        .withColumn("is_break", is_break)
-        .withColumn("paragraph", F.count_if("is_break").over(in_order))
-        .drop("line", "is_break")
-    )
-
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message with only its own ``text``, and the ``passages`` of all its quote levels.
 
-def _passages(lines: DataFrame) -> DataFrame:
-    """The ``digest`` and ``length`` of each paragraph, and of each line for partial quotes."""
-    parts = F.array_sort(F.collect_list(F.struct("number", "normal")))["normal"]
-    passages = F.array_union(F.array(F.array_join("parts", " ")), "parts")
+    Each array is a column that the next step names more than once. Spark would otherwise compute
+    it anew for every element.
+    """
+    lines, filled, content = map(F.col, ("lines", "filled", "content"))
+
+    def unmarked(line: Column, number: Column) -> Column:
+        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
+        level = F.regexp_count(marks, F.lit(">")).alias("level")
+        body = F.regexp_replace(line, _QUOTE_MARKS, "").alias("body")
+        return F.struct(number.alias("number"), level, body)
+
+    def is_content(line: Column, place: Column) -> Column:
+        deeper = F.get(filled, place + 1)["level"] > line["level"]
+        return F.when(deeper, ~line["body"].rlike(_ATTRIBUTION)).otherwise(True)
+
+    def opening(line: Column, place: Column) -> Column:
+        before = F.get(content, place - 1)
+        goes_on = (before["number"] + 1 == line["number"]) & (before["level"] == line["level"])
+        return F.when(goes_on, None).otherwise(place)
+
+    def paragraph(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.size(content))
+        parts = F.transform(F.sequence(start, end - 1), lambda at: _normal(content[at]["body"]))
+        return F.struct(content[start]["level"].alias("level"), parts.alias("parts"))
+
+    unquoted = F.filter(lines, lambda line: line["level"] == 0)["number"]
+    attributions = F.array_except(filled["number"], content["number"])
+    own = F.transform(F.array_except(unquoted, attributions), lambda at: lines[at]["body"])
     return (
-        lines.where((F.col("normal") != "") & ~F.col("introduces"))
-        .groupBy(*_MESSAGE, "level", "paragraph")
-        .agg(parts.alias("parts"))
-        .withColumn("passage", F.explode(passages))
+        messages.withColumn("lines", F.transform(_lines_of(F.col("text")), unmarked))
+        .withColumn("filled", F.filter(lines, lambda line: line["body"].rlike(r"\S")))
+        .withColumn("content", F.filter(filled, is_content))
+        .withColumn("starts", F.array_compact(F.transform(content, opening)))
+        .withColumn("paragraphs", F.transform("starts", paragraph))
         .select(
             *_MESSAGE,
-            "level",
-            F.unhex(F.md5("passage")).alias("digest"),
-            F.length("passage").alias("length"),
+            "role",
+            F.btrim(F.array_join(own, "\n"), F.lit("\n")).alias("text"),
+            F.flatten(F.transform("paragraphs", _passages)).alias("passages"),
         )
     )
 
 
+def _lines_of(text: Column) -> Column:
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _normal(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(line), _ODD_SPACE, " "))
+
+
+def _passages(paragraph: Column) -> Column:
+    """The ``digest`` and ``length`` of a paragraph, and of each line of it for partial quotes."""
+
+    def digested(passage: Column) -> Column:
+        digest, length = F.xxhash64(passage).alias("digest"), F.length(passage).alias("length")
+        return F.struct(paragraph["level"].alias("level"), digest, length)
+
+    whole = F.array(F.array_join(paragraph["parts"], " "))
+    return F.transform(F.array_union(whole, paragraph["parts"]), digested)
+
+
 def _sources(passages: DataFrame) -> DataFrame:
     """For each message and quote level, the ``source`` that most of its quoted text comes from.
 
@@ -127,6 +150,7 @@ def _sources(passages: DataFrame) -> DataFrame:
     traced = running(marked, ["conv_id", "digest"], ["turn", F.desc("level")], {"source": F.max})
     return (
         traced.where((F.col("level") > 0) & F.col("source_before").isNotNull())
+        .repartition(*_MESSAGE)
         .groupBy(*_MESSAGE, "level", F.col("source_before").alias("source"))
         .agg(F.sum("length").alias("length"))
         .groupBy(*_MESSAGE, "level")
@@ -155,14 +179,41 @@ def _parents(sources: DataFrame) -> DataFrame:
 def _threads(parents: DataFrame, keep: Keep) -> DataFrame:
     """The ``thread`` and ``position`` of each first reply.
 
-    Each points to an earlier message of its thread, and in every pass takes over that message's
-    pointer, so a thread of n messages takes log n passes. No two unfinished pointers are alike.
+    First replies that follow one another within a block of turns form a run, which is named by
+    the ``anchor`` that it hangs from. Most threads are a single run.
     """
-    pointers = keep(
-        parents.groupBy("conv_id", F.col("parent_turn").alias("thread"))
+    block = Window.partitionBy("conv_id", floor_div(F.col("turn"), TURNS_PER_BLOCK)).orderBy("turn")
+    opens = ~F.col("parent_turn").eqNullSafe(F.lag("turn").over(block))
+    members = keep(
+        parents.groupBy("conv_id", "parent_turn")
         .agg(F.min("turn").alias("turn"))
-        .withColumns({"position": F.lit(1).cast("long"), "done": F.lit(False)})
+        .withColumn("place", F.row_number().over(block))
+        .withColumn("opener", F.when(opens, F.struct("parent_turn", "place")))
+        .withColumn("opener", F.last("opener", ignorenulls=True).over(block))
+        .select(
+            *_MESSAGE,
+            F.col("opener.parent_turn").alias("anchor"),
+            (F.col("place") - F.col("opener.place") + 1).cast("long").alias("steps"),
+        )
     )
+    anchors = members.where("steps = 1").select("conv_id", F.col("anchor").alias("turn"))
+    joints = members.join(never_broadcast(anchors), _MESSAGE, "left_semi")
+    placed = _followed_up(joints.toDF(*_MESSAGE, "thread", "position"), keep)
+    placed = never_broadcast(placed.withColumnRenamed("turn", "anchor"))
+    return members.join(placed, ["conv_id", "anchor"], "left").select(
+        *_MESSAGE,
+        F.coalesce("thread", "anchor").alias("thread"),
+        (F.zeroifnull("position") + F.col("steps")).alias("position"),
+    )
+
+
+def _followed_up(pointers: DataFrame, keep: Keep) -> DataFrame:
+    """Move each pointer, to the turn ``thread`` that lies ``position`` replies back, to the start.
+
+    In every pass a message takes over the pointer of the one it points to, so a chain of n takes
+    log n passes. No two unfinished pointers are alike.
+    """
+    pointers = keep(pointers.withColumn("done", F.lit(False)))
     while not (moving := pointers.where(~F.col("done"))).isEmpty():
         ahead = pointers.select(
             "conv_id",

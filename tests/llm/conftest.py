@@ -11,6 +11,7 @@ from assayline.llm import (
     linking,
     near_duplicates,
     packing,
+    quotations,
     search,
     substrings,
     vocabulary,
@@ -36,6 +37,7 @@ def as_if_huge_corpus(as_if_huge, monkeypatch) -> None:
     monkeypatch.setattr(near_duplicates, "SIGNATURES_PER_BUCKET", 5_000)
     monkeypatch.setattr(linking, "SLICE_BYTES", 60_000)
     monkeypatch.setattr(packing, "ITEMS_PER_PARTITION", 40)
+    monkeypatch.setattr(quotations, "TURNS_PER_BLOCK", 4)
     monkeypatch.setattr(search, "TERMS_PER_QUERY_BLOCK", 100)
     monkeypatch.setattr(search, "SCOUTS_ONE_IN", 2)
 

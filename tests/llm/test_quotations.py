@@ -1,5 +1,7 @@
 """Quotation linking. All messages here are made up for the tests."""
 
+import random
+
 from assayline.llm.quotations import as_chats, link_replies
 
 MESSAGES = "conv_id long, turn long, role string, text string, level string, position string"
@@ -41,13 +43,31 @@ def test_quotes_decide_the_reply_order_and_are_removed(spark, at_any_size):
     ]
 
 
-def test_a_long_thread_that_repeats_one_passage_stays_in_order(spark, as_if_huge):
+def test_a_long_thread_that_repeats_one_passage_stays_in_order(spark, as_if_huge_corpus):
     rows = linked(spark, [(1, turn, None, "> again\nagain") for turn in range(100)]).collect()
     assert sorted((row.thread, row.position, row.turn) for row in rows) == [
         (0, turn, turn) for turn in range(100)
     ]
 
 
+def test_a_random_tree_of_replies_is_recovered_from_its_quotes(spark, as_if_huge_corpus):
+    chance, texts, expected, answered = random.Random(0), [], [], set()
+    for turn in range(300):
+        own = f"Point {turn}\nand its reason {turn}\n\nRegards"
+        parent = max(0, turn - chance.choice([1, 1, 1, 2, 3, 9])) if turn % 50 else None
+        thread, position, quote = turn, 0, ""
+        if parent is not None:
+            quote = "\n\nAl wrote:\n\n> " + texts[parent].upper().replace("\n", "\n> ")
+            if parent not in answered:
+                thread, position = expected[parent][2], expected[parent][3] + 1
+            answered.add(parent)
+        texts.append(own + quote)
+        expected.append((turn, parent, thread, position, own))
+    result = linked(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)])
+    found = result.select("turn", "parent_turn", "thread", "position", "text").collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     long = "\n".join(f"line {number}" for number in range(20_000))
     rows = [(1, 0, None, None), (1, 0, None, None), (1, 1, "a", "lesser"), (1, 1, "b", long)]

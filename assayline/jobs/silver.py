@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assayline.functions.clock import event_time
-from assayline.jobs.quarantine import append_all, append_new, rejects
+from assayline.jobs.quarantine import append_new, rejects
 from assayline.operators.dedup import absent_from, earliest_copies, narrow_to
-from assayline.operators.gate import ROW_RULES, Rule, valid_rows
+from assayline.operators.gate import ROW_RULES, Rule, is_valid, valid_rows
 from assayline.operators.skew import never_broadcast
 from assayline.session import concurrently, shuffle_partitions
 from assayline.sources.scratch import materialize
@@ -54,16 +54,18 @@ def merge(
     silver: Table,
     rules: Sequence[Rule] = ROW_RULES,
     stored_among: Callable[[DataFrame], DataFrame] | None = None,
+    size: int | None = None,
 ) -> MergeCounts:
     """Insert the earliest valid copy of each event that Silver lacks, creating Silver if absent.
 
     Choosing the copy and checking it against Silver share one shuffle of the new rows. Of Silver
     only the ids are read, from every load day. A caller who merges often can pass a cheaper way
-    to find the ids that are ``stored_among`` some rows.
+    to find the ids that are ``stored_among`` some rows, and one who has counted ``bronze`` its
+    ``size``.
     """
     stored = None
     if silver.exists():
-        size = bronze.count()
+        size = bronze.count() if size is None else size
         if size == 0:
             return MergeCounts(0, 0)
         if stored_among:
@@ -86,12 +88,15 @@ def load(
     Quarantine records each rejection, so a re-run appends its rejects again. With
     ``quarantine_once`` it takes only messages that it does not hold yet.
     """
-    append = append_new if quarantine_once else append_all
+    size, rejected, days = bronze.agg(
+        F.count("*"), F.count_if(~is_valid(rules)), F.count_distinct("ingest_date")
+    ).first()
+    append = partial(append_new, quarantine=quarantine) if quarantine_once else quarantine.append
     merged, quarantined = concurrently(
         silver.spark,
         [
-            lambda: merge(bronze, _with_few_files(silver, bronze), rules),
-            lambda: append(rejects(bronze, rules), quarantine),
+            lambda: merge(bronze, _with_few_files(silver, days), rules, size=size),
+            lambda: append(rejects(bronze, rules)) if rejected else 0,
         ],
     )
     counts = LoadCounts(merged.clean, merged.inserted, quarantined)
@@ -147,15 +152,15 @@ def _insert_absent(
     return MergeCounts(clean.get["rows"], inserted)
 
 
-def _with_few_files(silver: Table, bronze: DataFrame) -> Table:
-    """Silver, set to regroup rows by load day if merging ``bronze`` would litter it with files.
+def _with_few_files(silver: Table, days: int) -> Table:
+    """Silver, set to regroup rows by load day if merging these ``days`` would litter it with files.
 
     After the shuffle by id, every task writes a file into every day. With many tasks and more
     than the two days around a midnight, a second shuffle costs less than those files would.
     """
     if shuffle_partitions(silver.spark) <= MAX_SMALL_FILES_PER_DAY:
         return silver
-    return replace(silver, rebalance=bronze.select("ingest_date").distinct().count() > 2)
+    return replace(silver, rebalance=days > 2)
 
 
 def _taken_ids(valid: DataFrame, stored: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ from assayline.jobs.validation import ValidationFailed, sample_events, validate
 from assayline.operators.gate import ROW_RULES, STRICT_RULES
 from assayline.sources import lake
 from assayline.sources.followers import follow, unread_by
-from assayline.streaming import aggregates, checkouts, dedup, sales, validation, visits
+from assayline.sources.storage import qualified
+from assayline.streaming import aggregates, batches, checkouts, dedup, sales, validation, visits
 from assayline.streaming.bronze import INGEST_TRIGGER_SECONDS, start_ingest
 from assayline.streaming.catchup import drain_day_by_day
 from assayline.streaming.progress import progress_table, supervise_and_log
@@ -45,6 +46,8 @@ _LIVE_TABLES = {
     "visits": (lake.silver_table, visits.visits_table, visits.start_visits),
     "checkouts": (lake.silver_table, checkouts.checkouts_table, checkouts.start_checkouts),
 }
+# The live tables that keep several versions of a row, and how to read the current ones.
+_VERSIONED = {"profiles": aggregates.read_profiles, "visits": visits.read_visits}
 
 
 def register(commands: Commands) -> None:
@@ -92,6 +95,9 @@ def register(commands: Commands) -> None:
     )
     add_trigger(parser, _FOLLOW_TRIGGER_SECONDS)
 
+    parser = add_command(commands, "publish", _publish, "source", "target")
+    parser.add_argument("table", choices=_VERSIONED)
+
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic into Bronze; with a new checkpoint, skip what Bronze already holds."""
@@ -196,6 +202,16 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     _await(spark, {args.table: query}, args)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write the current profiles or visits as a plain table with one row for each."""
+    source, target = (f"{qualified(spark, path)}/" for path in (args.source_path, args.target_path))
+    if source.startswith(target) or target.startswith(source):
+        raise UsageError("--target-path must lie apart from the live table")
+    _, layout, _ = _LIVE_TABLES[args.table]
+    current = _VERSIONED[args.table](layout(spark, args.source_path).required())
+    batches.publish(current, args.target_path, args.table_format)
+
+
 def _await(spark: SparkSession, queries: Mapping[str, StreamingQuery], args: Namespace) -> None:
     if args.progress_path:
         supervise_and_log(queries, progress_table(spark, args.progress_path), args.trigger_seconds)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from assayline.operators.dedup import first_per_key
 from assayline.schemas import LONG, record
-from assayline.sources.rewrites import finish_rewrites, rewrite
+from assayline.sources.rewrites import finish_rewrites, replace_together, rewrite
 from assayline.sources.table import Table
 
 BATCHES_BETWEEN_FOLDS = 100
@@ -61,6 +61,15 @@ def current_rows(table: Table, keys: Sequence[str]) -> DataFrame:
     return (_newest_versions(rows, keys) if len(batches) > 1 else rows).drop("batch_id")
 
 
+def publish(current: DataFrame, path: str, table_format: str = "parquet") -> int:
+    """Store a live table's ``current`` rows as a plain table, for readers that know no versions.
+
+    What was published before stays until the new rows are all written.
+    """
+    plain = Table(current.sparkSession, path, current.schema, format=table_format)
+    return replace_together([(plain, current)])[0]
+
+
 def _newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, [F.desc("batch_id")])
 

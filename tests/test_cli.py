@@ -85,9 +85,24 @@ def test_a_live_table_takes_a_backlog_in_parts(spark, run, lake, tmp_path, name,
     stored = spark.read.parquet(str(paths["target"]))
     if name == "visits":
         stored = read_visits(visits_table(spark, str(paths["target"])))
+        assert run("publish", name, source=paths["target"], target=tmp_path / "plain") == 0
+        assert spark.read.parquet(str(tmp_path / "plain")).collect() == stored.collect()
     assert stored.count() == rows
 
 
+def test_published_profiles_have_one_row_per_user(spark, run, lake, tmp_path):
+    live, plain = tmp_path / "live", tmp_path / "plain"
+    paths = {"source": lake.silver.path, "target": live, "checkpoint": lake.checkpoints}
+    for events in (1, 2):
+        lake.silver.append(frame(spark, [event(str(events))], SILVER))
+        assert run("follow", "profiles", "--once", **paths) == 0
+        assert run("publish", "profiles", source=live, target=plain) == 0
+        assert values(spark.read.parquet(str(plain)), "event_count") == [events]
+    for overlapping in (live, tmp_path, live / "inner"):
+        with pytest.raises(SystemExit):
+            run("publish", "profiles", source=live, target=overlapping)
+
+
 def test_deduplication_takes_a_backlog_by_load_day_and_never_by_bytes(spark, run, lake, tmp_path):
     for day in (2, 1, 0):
         loaded = {"ingest_date": DAY_ONE + timedelta(days=day), "event_ts": at(days=day)}

@@ -99,13 +99,16 @@ class Buckets:
         function: Callable[[int, Received], pa.Table],
         schema: str,
         stored: DataFrame | None = None,
+        adding: Collection[str] = (),
     ) -> DataFrame:
         """The rows that ``function`` makes of each bucket's number and records.
 
         ``blocks`` come from ``scatter``. ``stored`` blocks are each for one bucket already.
+        Records that differ only in the columns named by ``adding`` are summed on their way, so
+        that a key which every task sends does not arrive once for each.
         """
         for width in self._widths()[1:]:
-            blocks = _per_bucket(blocks, self._splitter(width), BLOCKS)
+            blocks = _per_bucket(blocks, self._splitter(width, adding), BLOCKS)
         if stored is not None:
             blocks = blocks.unionByName(stored)
         return _per_bucket(blocks, function, schema)
@@ -118,10 +121,16 @@ class Buckets:
         last = ceil(self.count / self.fan_out ** (groupings - 1))
         return [*(last * self.fan_out**power for power in reversed(range(groupings - 1))), 1]
 
-    def _splitter(self, width: int) -> Callable[[int, Received], pa.Table]:
+    def _splitter(self, width: int, adding: Collection[str]) -> Callable[[int, Received], pa.Table]:
+        def pass_on(bucket: int, kind: str, records: pa.Table) -> pa.Table:
+            if adding:
+                names = records.column_names
+                records = summed(records, [key for key in names if key not in adding]).select(names)
+            to = np.asarray(records["_to"])
+            return self._split(bucket, kind, records.drop_columns("_to"), to, width)
+
         return lambda bucket, received: pa.concat_tables(
-            self._split(bucket, kind, table.drop_columns("_to"), np.asarray(table["_to"]), width)
-            for kind, table in received.items()
+            pass_on(bucket, kind, records) for kind, records in received.items()
         )
 
     def _split(

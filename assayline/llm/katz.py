@@ -41,6 +41,7 @@ TEXT_BYTES_PER_CHUNK = 5 << 20
 # What is stored of a context: how often it was followed by a word, the discounted counts of
 # those n-grams, and the discounted counts of the same words after the next shorter context.
 _CONTEXT_SUMS = ("total", "kept", "covered")
+_TOTALS = f"{BLOCKS}, sum long, having array<long>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -101,7 +102,7 @@ class KatzModel:
             ranked = pa.table({"ranked": [words.ranked.tobytes()]})
             spark.createDataFrame(ranked).write.parquet(f"{path}/words")
             found = corpus.texts.mapInArrow(partial(_count, route, codes, order), BLOCKS)
-            totals = homes.gather(found, _sum_counts, f"{BLOCKS}, sum long, having array<long>")
+            totals = homes.gather(found, _sum_counts, _TOTALS, adding=["count"])
             totals.write.partitionBy("kind").parquet(f"{path}/counts")
             counts = spark.read.schema(totals.schema).parquet(f"{path}/counts")
             model = cls(spark, path, _summarize(counts, order, homes.count), codes)
@@ -163,7 +164,7 @@ class KatzModel:
         questions = longer.mapInArrow(partial(_ask_for_endings, route), BLOCKS)
         answers = homes.gather(questions, partial(_answer, route, summary), BLOCKS, shorter)
         sums = homes.gather(answers, partial(_add_to_contexts, route, summary), BLOCKS, longer)
-        return homes.gather(sums, _sum_contexts, BLOCKS)
+        return homes.gather(sums, _sum_contexts, BLOCKS, adding=_CONTEXT_SUMS)
 
 
 def _count(

@@ -34,9 +34,9 @@ class WordCodes:
         """Count every word of every document, and rank up to ``RANKED_WORDS`` of them."""
         buckets = Buckets.holding(corpus.bytes, _TEXT_BYTES_PER_BUCKET)
         blocks = corpus.texts.mapInArrow(partial(_batch_counts, buckets), BLOCKS)
+        totals = buckets.gather(blocks, _total_counts, "word long, count long", adding=["count"])
         with workspace(corpus.spark) as keep:
-            counts = keep(buckets.gather(blocks, _total_counts, "word long, count long"))
-            counts = counts.withColumn("grade", F.floor(8 * F.log2("count")))
+            counts = keep(totals).withColumn("grade", F.floor(8 * F.log2("count")))
             grades, room = [], RANKED_WORDS
             for grade, words in sorted(counts.groupBy("grade").count().collect(), reverse=True):
                 room -= words

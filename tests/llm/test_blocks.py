@@ -23,3 +23,20 @@ def test_every_record_reaches_its_bucket_in_few_blocks(spark, count):
     blocks = spark.range(500, numPartitions=7).mapInArrow(scatter, BLOCKS)
     arrived = buckets.gather(blocks, label, "id long, bucket long").collect()
     assert sorted(arrived) == [(number, number % count) for number in range(500)]
+
+
+def test_a_key_that_every_batch_sends_is_summed_on_its_way(spark):
+    buckets, keys = Buckets(16, fan_out=4), np.arange(20)
+
+    def scatter(_):
+        counts = pa.table({"count": keys + 1, "key": keys})
+        for _ in range(50):
+            yield from buckets.scatter("counts", counts, keys).to_batches()
+
+    blocks = spark.range(6, numPartitions=6).mapInArrow(scatter, BLOCKS)
+    arrived = buckets.gather(
+        blocks, lambda _, received: received["counts"], "count long, key long", adding=["count"]
+    ).collect()
+    for key in keys:
+        totals = [row["count"] for row in arrived if row.key == key]
+        assert len(totals) <= 4 and sum(totals) == 300 * (key + 1)

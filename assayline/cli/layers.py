@@ -26,8 +26,8 @@ from assayline.jobs.validation import ValidationFailed, sample_events, validate
 from assayline.operators.gate import ROW_RULES, STRICT_RULES
 from assayline.sources import lake
 from assayline.sources.followers import follow, unread_by
-from assayline.sources.storage import qualified
-from assayline.streaming import aggregates, batches, checkouts, dedup, sales, validation, visits
+from assayline.sources.table import Table
+from assayline.streaming import aggregates, checkouts, dedup, sales, validation, visits
 from assayline.streaming.bronze import INGEST_TRIGGER_SECONDS, start_ingest
 from assayline.streaming.catchup import drain_day_by_day
 from assayline.streaming.progress import progress_table, supervise_and_log
@@ -203,13 +203,13 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Write the current profiles or visits as a plain table with one row for each."""
-    source, target = (f"{qualified(spark, path)}/" for path in (args.source_path, args.target_path))
-    if source.startswith(target) or target.startswith(source):
-        raise UsageError("--target-path must lie apart from the live table")
+    """Write the current profiles or visits to a new folder, as a plain table without versions."""
     _, layout, _ = _LIVE_TABLES[args.table]
     current = _VERSIONED[args.table](layout(spark, args.source_path).required())
-    batches.publish(current, args.target_path, args.table_format)
+    target = Table(spark, args.target_path, current.schema, format=args.table_format)
+    if target.exists():
+        raise UsageError(f"--target-path must be a new folder, but {target.path} exists")
+    target.save(current, "errorifexists")
 
 
 def _await(spark: SparkSession, queries: Mapping[str, StreamingQuery], args: Namespace) -> None:

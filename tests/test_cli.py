@@ -91,16 +91,17 @@ def test_a_live_table_takes_a_backlog_in_parts(spark, run, lake, tmp_path, name,
 
 
 def test_published_profiles_have_one_row_per_user(spark, run, lake, tmp_path):
-    live, plain = tmp_path / "live", tmp_path / "plain"
+    live = tmp_path / "live"
     paths = {"source": lake.silver.path, "target": live, "checkpoint": lake.checkpoints}
     for events in (1, 2):
+        plain = tmp_path / f"plain{events}"
         lake.silver.append(frame(spark, [event(str(events))], SILVER))
         assert run("follow", "profiles", "--once", **paths) == 0
         assert run("publish", "profiles", source=live, target=plain) == 0
         assert values(spark.read.parquet(str(plain)), "event_count") == [events]
-    for overlapping in (live, tmp_path, live / "inner"):
+    for taken in (plain, live, tmp_path):
         with pytest.raises(SystemExit):
-            run("publish", "profiles", source=live, target=overlapping)
+            run("publish", "profiles", source=live, target=taken)
 
 
 def test_deduplication_takes_a_backlog_by_load_day_and_never_by_bytes(spark, run, lake, tmp_path):

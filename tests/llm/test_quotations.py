@@ -78,3 +78,11 @@ def test_odd_rows_have_defined_results(spark):
         (1, 1, 1, 2, 1, "a", ""),
     ]
     assert linked(spark, []).isEmpty()
+
+
+def test_a_reply_between_thousands_of_quoted_paragraphs_keeps_all_its_own(spark):
+    points = range(20_000)
+    asked = "\n\n".join(f"question {n}" for n in points)
+    reply = "\n".join(f"Al wrote:\n> question {n}\nanswer {n}" for n in points)
+    row = linked(spark, [(1, 0, "a", asked), (1, 1, "b", reply)]).where("turn = 1").first()
+    assert (row.parent_turn, row.text) == (0, "\n".join(f"answer {n}" for n in points))

@@ -3,11 +3,12 @@
 Lines with equal token sets are reduced to the first. The others meet through the rarest tokens
 of their sets, pass the filters in ``prefixes``, and are verified on the whole sets. One match
 settles a line, so each first tries its few best candidates, and only the lines that these fail
-ask for more. Nothing is given up before its last candidate is tried.
+ask for more, from the lists that they have not read to the end. Nothing is given up before its
+last candidate is tried.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import count
 
@@ -31,22 +32,35 @@ from assayline.operators.skew import lookup, never_broadcast
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 ENTRIES_PER_LANE = 2_000
+# Bounds what is sent to every task to 8 MB. With more lists left to search, all are filed again.
+MAX_WANTED_TOKENS = 1 << 20
 _QUOTA_GROWTH = 32
 
 _LINE = ["doc_id", "line"]
 _LINES = "doc_id long, line int"
-_CANDIDATES = f"{_LINES}, other_doc long, other_line int, unfinished boolean"
+_CANDIDATES = f"{_LINES}, other_doc long, other_line int, unfinished long"
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 @dataclass(frozen=True)
 class _Index:
-    """Where prefix entries go. The list of a ``crowded`` token is cut into several ``lanes``."""
+    """Where prefix entries go. The list of a ``crowded`` token is cut into several ``lanes``.
+
+    With ``wanted`` tokens, the index holds only their lists.
+    """
 
     similarity: Similarity
     buckets: Buckets
     crowded: np.ndarray
     lanes: np.ndarray
+    wanted: pd.Index | None = None
+
+    def narrowed_to(self, tokens: DataFrame) -> "_Index":
+        """The index of just these tokens, or this one if they are too many to name."""
+        named = tokens.distinct().limit(MAX_WANTED_TOKENS + 1).toArrow()["token"]
+        if len(named) > MAX_WANTED_TOKENS:
+            return self
+        return replace(self, wanted=pd.Index(np.asarray(named)))
 
     def lanes_of(self, tokens: np.ndarray) -> np.ndarray:
         """Over how many consecutive buckets each token's list is spread."""
@@ -55,7 +69,7 @@ class _Index:
     def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each entry of the lines to one lane of its token."""
         for lines in regrouped(batches, "tokens"):
-            entries = prefix_entries(lines, self.similarity)
+            entries = prefix_entries(lines, self.similarity, self.wanted)
             tokens, doc_ids, numbers = columns_of(entries, "token", *_LINE)
             lane = mix(mix(doc_ids) + numbers) % self.lanes_of(tokens)
             yield from self.buckets.scatter("index", entries, mix(tokens) // 2 + lane).to_batches()
@@ -63,14 +77,14 @@ class _Index:
     def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each entry of the lines to every lane of its token."""
         for lines in regrouped(batches, "tokens", 1 / self.lanes.max(initial=1)):
-            entries = prefix_entries(lines, self.similarity)
+            entries = prefix_entries(lines, self.similarity, self.wanted)
             lanes = self.lanes_of(np.asarray(entries["token"]))
             entries = entries.take(owners_of(lanes))
             keys = mix(np.asarray(entries["token"])) // 2 + ranges(0, lanes)
             yield from self.buckets.scatter("probes", entries, keys).to_batches()
 
     def candidates(self, attempt: int, _: int, received: Received) -> pa.Table:
-        """A bucket's pairs to verify, and a row without partner for each unfinished search.
+        """A bucket's pairs to verify, and for each ``unfinished`` search a row with its token.
 
         In the first attempt every entry searches its own lane. Later, only the probes search.
         """
@@ -80,6 +94,7 @@ class _Index:
         if attempt:
             is_wanted = pd.Index(tokens).isin(tokens[indexed:])
             entries, indexed = entries.filter(is_wanted), int(is_wanted[:indexed].sum())
+            tokens = tokens[is_wanted]
         probing = np.arange(entries.num_rows) >= (indexed if attempt else 0)
         one, other, unfinished = earlier_candidates(
             entries, indexed, probing, self.similarity, _QUOTA_GROWTH**attempt
@@ -87,11 +102,11 @@ class _Index:
         if not attempt:
             unfinished = np.union1d(unfinished, np.flatnonzero(self.lanes_of(tokens) > 1))
         lacks_partner = np.arange(len(one) + len(unfinished)) >= len(one)
-        lines = entries.select(_LINE)
-        own = lines.take(np.concatenate((one, unfinished)))
+        lines, asking = entries.select(_LINE), np.concatenate((one, unfinished))
+        own, lists = lines.take(asking), pa.array(tokens[asking], mask=~lacks_partner)
         partners = lines.take(pa.array(np.concatenate((other, unfinished)), mask=lacks_partner))
         names = [*_LINE, "other_doc", "other_line", "unfinished"]
-        return pa.table([*own.columns, *partners.columns, lacks_partner], names)
+        return pa.table([*own.columns, *partners.columns, lists], names)
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -103,18 +118,12 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     stay. ``n_lines`` counts all lines, and ``removed_lines`` numbers the ``n_removed`` from 0.
     Odd rows are read as ``Corpus`` says, but a null text stays null and has no lines.
     """
-    numbers = F.transform("lines", lambda _, number: number)
-    removed = F.coalesce(F.array_except(numbers, "kept"), F.array())
-    return (
-        _judged(Corpus.of(docs), threshold)
-        .withColumn("removed_lines", removed)
-        .select(
-            "doc_id",
-            F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-            F.size("removed_lines").cast("long").alias("n_removed"),
-            "removed_lines",
-            "text",
-        )
+    return _judged(Corpus.of(docs), threshold).select(
+        "doc_id",
+        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "removed_lines",
+        "text",
     )
 
 
@@ -132,19 +141,21 @@ def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _judged(corpus: Corpus, threshold: float) -> DataFrame:
-    """Each ``row`` with its ``lines``, the numbers of the ``kept`` ones, and their ``text``."""
+    """Each ``row`` with its ``lines``, its ``removed_lines`` by number, and the ``text`` left."""
     originals = _original_lines(corpus, Similarity.at_least(threshold))
-    blank = F.transform("lines", lambda line, number: F.when(~line.rlike(_HAS_WORD), number))
-    kept = F.sort_array(F.concat(F.coalesce("originals", F.array()), F.array_compact(blank)))
+    lines, numbers = F.col("lines"), F.transform("lines", lambda _, number: number)
+    others = F.array_except(numbers, F.coalesce("originals", F.array()))
+    removed = F.filter(others, lambda number: lines[number].rlike(_HAS_WORD))
+    kept = F.transform(F.array_except(numbers, "removed_lines"), lambda number: lines[number])
     return (
         with_findings(corpus.rows.select("doc_id", F.struct("*").alias("row")), originals)
-        .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("kept", kept)
         # Naming the lines twice keeps Spark from splitting the text again for each line.
+        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("removed_lines", F.coalesce(removed, F.array()))
         .withColumn(
             "text",
-            F.when(F.size("kept") == F.size("lines"), F.col("row.text")).otherwise(
-                F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n")
+            F.when(F.size("removed_lines") == 0, F.col("row.text")).otherwise(
+                F.array_join(kept, "\n")
             ),
         )
     )
@@ -160,13 +171,17 @@ def _original_lines(corpus: Corpus, similarity: Similarity) -> DataFrame:
         sets = keep(first_per_key(hashed, ["hash", "tokens"], _LINE).drop("hash"))
         codes.unpersist()
         index = _plan_index(sets, similarity, Buckets.holding(corpus.bytes, TEXT_BYTES_PER_BUCKET))
-        entries = keep(sets.mapInArrow(index.file, BLOCKS))
-        attempts = _matched_lines(sets, entries, index, corpus.in_few_files(keep))
-        matched = reduce(DataFrame.unionByName, attempts)
+        attempts = _matched_lines(sets, index, corpus.in_few_files(keep))
+        matched = reduce(DataFrame.unionByName, attempts).toDF("doc_id", "matched")
+        originals = F.array_except(F.collect_list("line"), F.collect_set("matched"))
         return corpus.in_few_files(stored)(
-            sets.join(never_broadcast(matched), _LINE, "left_anti")
+            sets.select(_LINE)
+            .unionByName(matched, allowMissingColumns=True)
+            # A document's lines lie far apart, so collecting before the shuffle gains nothing.
+            .repartition("doc_id")
             .groupBy("doc_id")
-            .agg(F.collect_list("line").alias("originals"))
+            .agg(originals.alias("originals"))
+            .where(F.size("originals") > 0)
         )
 
 
@@ -181,18 +196,16 @@ def _plan_index(sets: DataFrame, similarity: Similarity, buckets: Buckets) -> _I
     return _Index(similarity, buckets, keys, np.minimum(lanes, buckets.count))
 
 
-def _matched_lines(
-    sets: DataFrame, entries: DataFrame, index: _Index, keep: Keep
-) -> Iterator[DataFrame]:
+def _matched_lines(sets: DataFrame, index: _Index, keep: Keep) -> Iterator[DataFrame]:
     """The lines that each attempt finds a match for, until no search is unfinished."""
-    blocks = entries
+    blocks = entries = sets.mapInArrow(index.file, BLOCKS)
     for attempt in count():
-        partner = F.when(~F.col("unfinished"), F.struct("other_doc", "other_line"))
+        partner = F.when(F.isnull("unfinished"), F.struct("other_doc", "other_line"))
         partners = F.array_sort(F.collect_set(partner)).alias("partners")
         searches = keep(
             index.buckets.gather(blocks, partial(index.candidates, attempt), _CANDIDATES)
             .groupBy(_LINE)
-            .agg(partners, F.max("unfinished").alias("unfinished"))
+            .agg(partners, F.array_sort(F.collect_set("unfinished")).alias("unfinished"))
         )
         pairs = searches.select(*_LINE, F.inline("partners"))
         named = searches.select(_LINE).union(pairs.select("other_doc", "other_line")).distinct()
@@ -204,11 +217,17 @@ def _matched_lines(
         matched = keep(loaded.mapInArrow(partial(_verify, index.similarity), _LINES))
         yield matched
 
-        unsettled = searches.where("unfinished").join(never_broadcast(matched), _LINE, "left_anti")
-        probes = keep(involved.join(never_broadcast(unsettled), _LINE, "left_semi"))
+        unfinished = searches.where(F.size("unfinished") > 0).drop("partners")
+        unsettled = unfinished.join(never_broadcast(matched), _LINE, "left_anti")
+        probes = keep(involved.join(never_broadcast(unsettled), _LINE))
         if probes.isEmpty():
             return
-        blocks = entries.unionByName(probes.mapInArrow(index.probe, BLOCKS))
+        # Each attempt searches some of the lists of the one before, so these are filed only once.
+        is_whole = index.wanted is None
+        index = index.narrowed_to(probes.select(F.explode("unfinished").alias("token")))
+        if is_whole and index.wanted is not None:
+            entries = keep(sets.mapInArrow(index.file, BLOCKS))
+        blocks = entries.unionByName(probes.drop("unfinished").mapInArrow(index.probe, BLOCKS))
 
 
 def _token_sets(codes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

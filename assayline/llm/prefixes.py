@@ -16,20 +16,29 @@ _PAIRS_AT_ONCE = 1 << 19
 _MOST_BITMAP_WORDS = 64
 
 
-def prefix_entries(lines: pa.Table, similarity: Similarity) -> pa.Table:
+def prefix_entries(
+    lines: pa.Table, similarity: Similarity, wanted: pd.Index | None = None
+) -> pa.Table:
     """The entries of lines (``doc_id``, ``line``, ``tokens``), whose codes rise with rarity.
 
     An entry's ``reach`` is the positional filter. If its token is the first that two sets share,
     they share at most the tokens from there on, which is too few for any larger partner.
+    With ``wanted``, only the entries of those tokens are made.
     """
     sets = Sets.from_compact(lines["tokens"])
     prefixes = sets.sizes - similarity.smallest_partner(sets.sizes) + 1
-    owners, positions = owners_of(prefixes), ranges(0, prefixes)
+    owners, positions, offsets = owners_of(prefixes), ranges(0, prefixes), offsets_of(sets.sizes)
+    tokens = sets.elements[offsets[owners + 1] - 1 - positions]
+    if wanted is not None:
+        chosen = np.flatnonzero(wanted.get_indexer(tokens) >= 0)
+        used, owners = np.unique(owners[chosen], return_inverse=True)
+        lines, tokens, positions = lines.take(used), tokens[chosen], positions[chosen]
+        sets = Sets(sets.elements[ranges(offsets[used], sets.sizes[used])], sets.sizes[used])
     sizes = sets.sizes[owners]
     reach = (sizes - positions) * (similarity.of + similarity.shared) // similarity.shared - sizes
     return pa.table(
         {
-            "token": sets.elements[offsets_of(sets.sizes)[owners + 1] - 1 - positions],
+            "token": tokens,
             "doc_id": lines["doc_id"].take(owners),
             "line": lines["line"].take(owners),
             "size": sizes.astype(np.int32),
@@ -51,31 +60,44 @@ def earlier_candidates(
     sizes, bitmaps = np.asarray(entries["size"], np.int64), Bitmaps.from_column(entries["bitmap"])
     lists = pd.factorize(tokens)[0] << 32
     order = np.argsort(lists + sizes)
-    index, probes = order[order < indexed], order[probing[order]]
-    keys = (lists + sizes)[index]
-    cursors = keys.searchsorted(lists[probes] + similarity.smallest_partner(sizes[probes]))
-    ends = keys.searchsorted(lists[probes] + reach[probes], "right")
+    keys = (lists + sizes)[order]
+    # An entry that is alone in its list meets nobody.
+    lengths = np.diff(run_starts(keys >> 32), append=len(keys))
+    has_company = np.repeat(lengths > 1, lengths)
+    is_indexed = has_company & (order < indexed)
+    index, keys, probes = order[is_indexed], keys[is_indexed], order[has_company & probing[order]]
+    # Most pairs fail on these columns, so they are laid out in the order in which they are read.
+    own_lists, own_sizes, own_docs = lists[probes], sizes[probes], doc_ids[probes]
+    listed_reach, listed_docs = reach[index], doc_ids[index]
+    cursors = keys.searchsorted(own_lists + similarity.smallest_partner(own_sizes))
+    ends = keys.searchsorted(own_lists + reach[probes], "right")
 
-    found, counts = [np.empty((3, 0), np.int64)], np.zeros(len(tokens), np.int64)
+    found, counts = [np.empty((3, 0), np.int64)], np.zeros(len(probes), np.int64)
     active, step = np.flatnonzero(cursors < ends), 4
     while len(active):
         for part in np.array_split(active, 1 + len(active) * step // _PAIRS_AT_ONCE):
-            steps = np.minimum(ends[part] - cursors[part], step)
-            one, other = np.repeat(probes[part], steps), index[ranges(cursors[part], steps)]
-            cursors[part] += steps
-            same = doc_ids[other] == doc_ids[one]
-            is_earlier = np.where(same, lines[other] < lines[one], doc_ids[other] < doc_ids[one])
-            fits = np.flatnonzero(is_earlier & (sizes[one] <= reach[other]))
-            one, other = one[fits], other[fits]
+            starts = cursors[part]
+            steps = np.minimum(ends[part] - starts, step)
+            asking, places = np.repeat(part, steps), ranges(starts, steps)
+            cursors[part] = starts + steps
+            is_in_reach = own_sizes[asking] <= listed_reach[places]
+            fits = np.flatnonzero(is_in_reach & (listed_docs[places] <= own_docs[asking]))
+            asking, other = asking[fits], index[places[fits]]
+            apart = np.flatnonzero(probes[asking] != other)
+            asking, other = asking[apart], other[apart]
+            one = probes[asking]
             least = bitmaps.least_differences(one, other)
-            close = least <= similarity.most_differences(sizes[one] + sizes[other])
+            allowed = similarity.most_differences(own_sizes[asking] + sizes[other])
+            close = np.flatnonzero(least <= allowed)
+            left, right = one[close], other[close]
+            close = close[(doc_ids[right] < doc_ids[left]) | (lines[right] < lines[left])]
             found.append(np.stack((one[close], other[close], least[close])))
-            np.add.at(counts, one[close], 1)
-        active = active[(cursors[active] < ends[active]) & (counts[probes[active]] < quota)]
+            np.add.at(counts, asking[close], 1)
+        active = active[(cursors[active] < ends[active]) & (counts[active] < quota)]
         step = min(2 * step, _PAIRS_AT_ONCE)
 
     one, other, least = np.concatenate(found, axis=1)
     nearest_first = np.lexsort((least, one))
     firsts = run_starts(one[nearest_first])
     chosen = nearest_first[ranges(firsts, np.minimum(np.diff(firsts, append=len(one)), quota))]
-    return one[chosen], other[chosen], probes[(cursors < ends) | (counts[probes] > quota)]
+    return one[chosen], other[chosen], probes[(cursors < ends) | (counts > quota)]

@@ -7,15 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from assayline.llm.arrays import (
-    from_binary,
-    mix,
-    offsets_of,
-    ranges,
-    run_starts,
-    run_sums,
-    to_binary,
-)
+from assayline.llm.arrays import from_binary, mix, offsets_of, ranges, run_starts, to_binary
 
 _WORDS_AT_ONCE = 1 << 18
 # A compact column spells numbers in digits of this many bits. One more bit marks a later digit.
@@ -66,7 +58,8 @@ class Sets:
         is_new = np.ones(len(values) + 1, bool)
         is_new[1:-1] = values[1:] != values[:-1]
         is_new[offsets] = True
-        return cls(values[is_new[:-1]], run_sums(is_new[:-1], counts))
+        places = np.flatnonzero(is_new[:-1])
+        return cls(values[places], np.diff(places.searchsorted(offsets)))
 
     @classmethod
     def from_column(cls, column: pa.ChunkedArray) -> "Sets":
@@ -124,12 +117,14 @@ class Bitmaps:
         """Summarise each set in a power of two of 64-bit words."""
         wanted = np.clip(sets.sizes * bits_per_element / 64, 1, most_words)
         widths = 1 << np.ceil(np.log2(wanted)).astype(np.int64)
-        offsets = offsets_of(widths)
-        bits = mix(sets.elements) & np.repeat(64 * widths - 1, sets.sizes)
-        words = np.zeros(offsets[-1], np.int64)
-        places = np.repeat(offsets[:-1], sets.sizes) + (bits >> 6)
-        np.bitwise_xor.at(words, places, 1 << (bits & 63))
-        return cls(words.view(np.uint64), widths)
+        offsets = offsets_of(64 * widths)
+        bits = mix(sets.elements)
+        bits &= np.repeat(64 * widths - 1, sets.sizes)
+        bits += np.repeat(offsets[:-1], sets.sizes)
+        # Numpy adds at given places much faster than it flips there. A count may wrap around.
+        flips = np.zeros(offsets[-1], np.uint8)
+        np.add.at(flips, bits, np.uint8(1))
+        return cls(np.packbits(flips & 1, bitorder="little").view(np.uint64), widths)
 
     @classmethod
     def from_column(cls, column: pa.ChunkedArray) -> "Bitmaps":

@@ -17,6 +17,7 @@ from assayline.llm.words import Words, regrouped
 RANKED_WORDS = 1 << 20
 _TEXT_BYTES_PER_BUCKET = 32 << 20
 _UNRANKED = 1 << 62
+_SLOTS_PER_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,32 @@ class WordCodes:
     def _ranks(self) -> pd.Index:
         return pd.Index(self.ranked)
 
+    @cached_property
+    def _guesses(self) -> np.ndarray:
+        """For each value of a hash's last bits, the rank of the commonest word that ends so."""
+        slots = 1 << (_SLOTS_PER_WORD * len(self.ranked) - 1).bit_length()
+        ranks = np.arange(len(self.ranked), dtype=np.int32)
+        guesses = np.full(slots, ranks[-1])
+        np.minimum.at(guesses, self.ranked & (slots - 1), ranks)
+        return guesses
+
     def encode(self, words: Words) -> np.ndarray:
         """The code of each word; none is negative."""
         hashes = words.hashes()
-        ranks = self._ranks.get_indexer(hashes)
-        return np.where(ranks >= 0, ranks, hashes | _UNRANKED)
+        if not len(self.ranked):
+            return hashes | _UNRANKED
+        # Checking a guess costs far less than a lookup, which only the wrong ones then need.
+        codes = self._guesses[hashes & (len(self._guesses) - 1)].astype(np.int64)
+        wrong = np.flatnonzero(self.ranked[codes] != hashes)
+        ranks = self._ranks.get_indexer(hashes[wrong])
+        codes[wrong] = np.where(ranks >= 0, ranks, hashes[wrong] | _UNRANKED)
+        return codes
 
 
 def _batch_counts(buckets: Buckets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in regrouped(batches, "text"):
-        numbers, words = pd.factorize(Words.of(texts["text"]).hashes())
-        counts = pa.table({"word": words, "count": np.bincount(numbers)})
+        words, times = np.unique(Words.of(texts["text"]).hashes(), return_counts=True)
+        counts = pa.table({"word": words, "count": times})
         yield from buckets.scatter("words", counts, words).to_batches()
 
 

@@ -22,6 +22,8 @@ ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(8)] + [-1])
 _LONG_WORD_BYTES = 32
+# Hashing makes many passes over its arrays, which at this length stay in the processor's cache.
+_WORDS_AT_ONCE = 1 << 15
 
 
 def regrouped(
@@ -72,18 +74,24 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A hash of each whole word."""
+        hashes = np.empty(len(self.starts), np.int64)
+        for first in range(0, len(hashes), _WORDS_AT_ONCE):
+            part = slice(first, first + _WORDS_AT_ONCE)
+            hashes[part] = self._hashes(self.starts[part], self.lengths[part])
+        return hashes
+
+    def _hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         eights = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=1)
-        first = eights[self.starts] & _LOW_BYTES[np.minimum(self.lengths, 8)]
-        hashes = mix(first + self.lengths * STRIDE)
-        longer = np.flatnonzero(self.lengths > 8)
+        hashes = mix((eights[starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths * STRIDE)
+        longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
-            left = self.lengths[longer] - done
-            piece = eights[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            left = lengths[longer] - done
+            piece = eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
             hashes[longer] = mix(hashes[longer] ^ piece)
-            longer = longer[left > 8]
+            longer = longer.compress(left > 8)
         hashes[longer] = [
             xxhash.xxh3_64_intdigest(self.data[start : start + length]) >> 1
-            for start, length in zip(self.starts[longer].tolist(), self.lengths[longer].tolist())
+            for start, length in zip(starts[longer].tolist(), lengths[longer].tolist())
         ]
         return hashes
 

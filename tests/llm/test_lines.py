@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from assayline.llm.blocks import Buckets, unpack
 from assayline.llm.lines import remove_similar_lines, without_similar_lines
 from tests.llm.texts import by_id, documents, edited, lowered, prose, spaced_words
 
@@ -40,6 +41,37 @@ def test_no_match_is_lost_in_a_crowd_of_near_misses(spark, as_if_huge_corpus, th
     assert_matches_all_pairs(spark, texts, threshold)
 
 
+def hidden_matches() -> dict[int, str]:
+    """Unrelated lines, and line 61, whose only match is listed behind sixty near misses."""
+    shared = [f"shared{n}" for n in range(53)]
+    misses = [[f"own{line}-{n}" for n in range(7)] for line in range(60)]
+    matches = [["both", "have", *(f"own{line}-{n}" for n in range(6))] for line in (60, 61)]
+    # Repeating the words that differ makes them the commonest, so that all prefixes are equal.
+    crowd = [shared + 100 * own for own in misses + matches]
+    unrelated = [[f"other{line}-{n}" for n in range(60)] for line in range(300)]
+    return {doc_id: " ".join(words) for doc_id, words in enumerate(crowd + unrelated)}
+
+
+def test_later_attempts_shuffle_only_the_lists_left_to_search(spark, monkeypatch):
+    gather, shuffled = Buckets.gather, []
+
+    def counting(buckets, blocks, *args, **options):
+        if filed := blocks.where("kind = 'index'").toArrow()["block"]:
+            shuffled.append(sum(unpack(block).num_rows for block in filed))
+        return gather(buckets, blocks, *args, **options)
+
+    monkeypatch.setattr(Buckets, "gather", counting)
+    assert_matches_all_pairs(spark, hidden_matches(), 0.8)
+    first, *later = shuffled
+    assert later and max(later) < first / 4
+
+
+def test_no_match_is_lost_if_too_many_lists_are_left_to_name(spark, monkeypatch):
+    monkeypatch.setattr("assayline.llm.lines.MAX_WANTED_TOKENS", 0)
+    found = remove_similar_lines(documents(spark, hidden_matches()))
+    assert [row.doc_id for row in found.where("n_removed > 0").collect()] == [61]
+
+
 def test_documents_keep_their_columns_and_go_when_no_word_is_left(spark):
     texts = {1: "a b c d\nx", 2: "D c b a e\n\nx", 3: "a b c d e f\nnew\n", 4: None, 5: " "}
     docs = documents(spark, texts)

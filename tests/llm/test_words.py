@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from assayline.llm.blocks import pack, unpack
 from assayline.llm.sets import Bitmaps, Sets
+from assayline.llm.vocabulary import WordCodes
 from assayline.llm.words import ALPHANUMERIC, BATCH_BYTES, Words, regrouped
 from tests.llm.texts import lowered, plain_words, spaced_words
 
@@ -33,6 +34,20 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
         assert len(set(flat)) == len(set(hashes)) == len(set(zip(flat, hashes)))
 
 
+def test_a_word_has_the_same_hash_anywhere_in_a_long_text():
+    text = "".join(f"{'w' * length} " for length in range(1, 42))
+    once, often = (Words.of(pa.array([text * times])).hashes() for times in (1, 2_000))
+    assert np.array_equal(often, np.tile(once, 2_000))
+
+
+@given(st.integers(0, 500))
+def test_ranked_words_get_their_rank_and_others_a_higher_code_of_their_own(ranked):
+    words = Words.of(pa.array([f"w{n}" for n in range(500)]))
+    codes = WordCodes(words.hashes()[:ranked]).encode(words).tolist()
+    assert codes[:ranked] == list(range(ranked))
+    assert len(set(codes)) == 500 and all(code >= ranked for code in codes[ranked:])
+
+
 @given(TEXTS, st.integers(1, 5))
 def test_regrouping_keeps_every_text_in_order(texts, batch_rows):
     batches = pa.table({"text": pa.array(texts, pa.string())}).to_batches(batch_rows)

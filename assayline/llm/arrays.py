@@ -53,6 +53,12 @@ def stable_order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """The integers in the smallest signed type that holds them all."""
+    lowest = min(int(numbers.min(initial=0)), ~int(numbers.max(initial=0)))
+    return numbers.astype(np.min_scalar_type(lowest))
+
+
 def columns_of(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """The named columns, which must have no nulls."""
     return [np.asarray(table[name]) for name in names]

@@ -1,8 +1,8 @@
 """Grouping billions of tiny records by bucket, many records to a Spark row.
 
 A record per word costs Spark's shuffle more time and space than the text it came from. So a task
-packs all its records for one bucket into a block, a small Parquet file in a binary column, and
-Spark groups the blocks. Callers choose the number of buckets so that each fits a task.
+packs all its records for one bucket into a block, a small Parquet file or Arrow stream in a binary
+column, and Spark groups the blocks. Callers choose the number of buckets so that each fits a task.
 """
 
 from collections.abc import Callable, Collection
@@ -20,6 +20,7 @@ from assayline.llm.arrays import run_starts, stable_order
 
 BLOCKS = "bucket long, kind string, block binary"
 _BLOCKS = pa.schema({"bucket": pa.int64(), "kind": pa.string(), "block": pa.binary()})
+_PARQUET_MARK = b"PAR1"
 
 # A task makes at most this many blocks of a batch, so that blocks never get too small to pay.
 FAN_OUT = 512
@@ -52,9 +53,20 @@ def pack(records: pa.Table, ascending: Collection[str] = ()) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def pack_plain(records: pa.Table) -> bytes:
+    """Like ``pack``, but with the records as they lie in memory, which takes next to no time."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, records.schema) as stream:
+        stream.write_table(records)
+    return sink.getvalue().to_pybytes()
+
+
 def unpack(block: pa.Scalar) -> pa.Table:
     """The records in one value of a column of blocks."""
-    return pq.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False)
+    data = block.as_buffer()
+    if data[:4].to_pybytes() != _PARQUET_MARK:
+        return pa.ipc.open_stream(data).read_all()
+    return pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False)
 
 
 def block_rows(*rows: tuple[int, str, bytes]) -> pa.Table:
@@ -62,6 +74,11 @@ def block_rows(*rows: tuple[int, str, bytes]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(_BLOCKS.names, row)) for row in rows], _BLOCKS)
 
 
+def stacked(tables: list[pa.Table]) -> pa.Table:
+    """The records of all tables in one piece, each column in the widest of its types."""
+    return pa.concat_tables(tables, promote_options="permissive").combine_chunks()
+
+
 def summed(records: pa.Table, keys: list[str]) -> pa.Table:
     """One record for each value of ``keys``, with the sums of the other columns."""
     others = [name for name in records.column_names if name not in keys]
@@ -75,15 +92,19 @@ class Buckets:
 
     With more buckets than ``fan_out``, a block is for a range of buckets, and is split on its
     way in one more grouping for each further factor of ``fan_out``.
+
+    ``plain`` is for records of mostly random bits, which compression hardly shrinks. They are
+    compressed only for those further groupings, whose files share the disk with the last one's.
     """
 
     count: int
     fan_out: int = FAN_OUT
+    plain: bool = False
 
     @classmethod
-    def holding(cls, total: float, each: float) -> "Buckets":
+    def holding(cls, total: float, each: float, plain: bool = False) -> "Buckets":
         """As many buckets as hold ``total`` with ``each`` in one."""
-        return cls(max(1, ceil(total / each)), FAN_OUT)
+        return cls(max(1, ceil(total / each)), FAN_OUT, plain)
 
     def scatter(
         self, kind: str, records: pa.Table, keys: np.ndarray, ascending: Collection[str] = ()
@@ -149,7 +170,8 @@ class Buckets:
         starts = run_starts(firsts)
         rows = []
         for start, size in zip(starts.tolist(), np.diff(starts, append=len(to)).tolist()):
-            block, first = pack(records.slice(start, size), ascending), int(firsts[start])
+            part, first = records.slice(start, size), int(firsts[start])
+            block = pack_plain(part) if self.plain and width == 1 else pack(part, ascending)
             # Any bucket of the range can split the block, but a retried sender must pick the same.
             rows.append((first + sender % min(width, self.count - first), kind, block))
         return block_rows(*rows)
@@ -163,7 +185,7 @@ def _per_bucket(
         # Blocks arrive in any order. In a fixed one, a retried task gives the same rows again.
         for kind, block in sorted(arrived, key=lambda row: xxh3_64_intdigest(row[1].as_buffer())):
             parts.setdefault(kind, []).append(unpack(block))
-        received = {kind: pa.concat_tables(parts.pop(kind)).combine_chunks() for kind in [*parts]}
+        received = {kind: stacked(parts.pop(kind)) for kind in [*parts]}
         return function(rows["bucket"][0].as_py(), received)
 
     return blocks.groupBy("bucket").applyInArrow(on_group, schema)

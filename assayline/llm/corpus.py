@@ -32,6 +32,11 @@ _WIDE_ROW_SETTINGS = {
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_PLAIN_FILE_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 
 # Stores a frame and returns the stored rows.
 type Keep = Callable[[DataFrame], DataFrame]
@@ -111,18 +116,22 @@ def wide_row_settings(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, _WIDE_ROW_SETTINGS)
 
 
-def stored(frame: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
-    """Compute ``frame`` once into the shared checkpoint folder, which outlives any executor."""
-    with wide_row_settings(frame.sparkSession):
+def stored(frame: DataFrame, folder: OwnFolder | None = None, plain: bool = False) -> DataFrame:
+    """Compute ``frame`` once into the shared checkpoint folder, which outlives any executor.
+
+    ``plain`` files are not compressed, which suits hashes and codes.
+    """
+    spark = frame.sparkSession
+    with wide_row_settings(spark), temporary_settings(spark, _PLAIN_FILE_SETTINGS if plain else {}):
         return materialize(frame, folder)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Keep]:
+def workspace(spark: SparkSession, plain: bool = False) -> Iterator[Keep]:
     """A function like ``stored`` for intermediate tables, which are removed after the block."""
     folder = scratch_folder(spark, "work")
     try:
-        yield lambda frame: stored(frame, OwnFolder(spark, folder.path, "step"))
+        yield lambda frame: stored(frame, OwnFolder(spark, folder.path, "step"), plain)
     finally:
         folder.remove()
 

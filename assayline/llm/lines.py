@@ -21,24 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.llm.arrays import columns_of, mix, owners_of, ranges
-from assayline.llm.blocks import BLOCKS, Buckets, Received
+from assayline.llm.blocks import BLOCKS, Buckets, Received, stacked
 from assayline.llm.corpus import Corpus, Keep, crowded_keys, stored, with_findings, workspace
 from assayline.llm.prefixes import earlier_candidates, prefix_entries
 from assayline.llm.sets import Sets, Similarity
 from assayline.llm.vocabulary import WordCodes
-from assayline.llm.words import Words, regrouped
-from assayline.operators.dedup import first_per_key
+from assayline.llm.words import IN_CACHE, Words, regrouped
 from assayline.operators.skew import lookup, never_broadcast
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 ENTRIES_PER_LANE = 2_000
-# Bounds what is sent to every task to 8 MB. With more lists left to search, all are filed again.
+# Bounds what is sent to every task to 4 MB. With more lists left to search, all are filed again.
 MAX_WANTED_TOKENS = 1 << 20
 _QUOTA_GROWTH = 32
 
 _LINE = ["doc_id", "line"]
 _LINES = "doc_id long, line int"
-_CANDIDATES = f"{_LINES}, other_doc long, other_line int, unfinished long"
+_LINE_TYPES = pa.schema({"doc_id": pa.int64(), "line": pa.int32()})
+_CANDIDATES = f"{_LINES}, other_doc long, other_line int, unfinished int"
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -71,8 +71,10 @@ class _Index:
         for lines in regrouped(batches, "tokens"):
             entries = prefix_entries(lines, self.similarity, self.wanted)
             tokens, doc_ids, numbers = columns_of(entries, "token", *_LINE)
-            lane = mix(mix(doc_ids) + numbers) % self.lanes_of(tokens)
-            yield from self.buckets.scatter("index", entries, mix(tokens) // 2 + lane).to_batches()
+            keys, lanes = mix(tokens) // 2, self.lanes_of(tokens)
+            spread = np.flatnonzero(lanes > 1)
+            keys[spread] += mix(mix(doc_ids[spread]) + numbers[spread]) % lanes[spread]
+            yield from self.buckets.scatter("index", entries, keys).to_batches()
 
     def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each entry of the lines to every lane of its token."""
@@ -89,7 +91,7 @@ class _Index:
         In the first attempt every entry searches its own lane. Later, only the probes search.
         """
         indexed = received["index"].num_rows if "index" in received else 0
-        entries = pa.concat_tables(received[kind] for kind in sorted(received)).combine_chunks()
+        entries = stacked([received[kind] for kind in sorted(received)])
         tokens = np.asarray(entries["token"])
         if attempt:
             is_wanted = pd.Index(tokens).isin(tokens[indexed:])
@@ -102,7 +104,7 @@ class _Index:
         if not attempt:
             unfinished = np.union1d(unfinished, np.flatnonzero(self.lanes_of(tokens) > 1))
         lacks_partner = np.arange(len(one) + len(unfinished)) >= len(one)
-        lines, asking = entries.select(_LINE), np.concatenate((one, unfinished))
+        lines, asking = entries.select(_LINE).cast(_LINE_TYPES), np.concatenate((one, unfinished))
         own, lists = lines.take(asking), pa.array(tokens[asking], mask=~lacks_partner)
         partners = lines.take(pa.array(np.concatenate((other, unfinished)), mask=lacks_partner))
         names = [*_LINE, "other_doc", "other_line", "unfinished"]
@@ -143,7 +145,7 @@ def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _judged(corpus: Corpus, threshold: float) -> DataFrame:
     """Each ``row`` with its ``lines``, its ``removed_lines`` by number, and the ``text`` left."""
     originals = _original_lines(corpus, Similarity.at_least(threshold))
-    lines, numbers = F.col("lines"), F.transform("lines", lambda _, number: number)
+    lines, numbers = F.col("lines"), F.sequence(F.lit(0), F.array_size("lines") - 1)
     others = F.array_except(numbers, F.coalesce("originals", F.array()))
     removed = F.filter(others, lambda number: lines[number].rlike(_HAS_WORD))
     kept = F.transform(F.array_except(numbers, "removed_lines"), lambda number: lines[number])
@@ -164,13 +166,14 @@ def _judged(corpus: Corpus, threshold: float) -> DataFrame:
 def _original_lines(corpus: Corpus, similarity: Similarity) -> DataFrame:
     """For each document that has any, the numbers of the lines that match no earlier one."""
     codes = corpus.spark.sparkContext.broadcast(WordCodes.of(corpus))
-    with workspace(corpus.spark) as keep:
+    with workspace(corpus.spark, plain=True) as keep:
         lines = corpus.texts.mapInArrow(partial(_token_sets, codes), f"{_LINES}, tokens binary")
-        # Most sets start with the same common words, so they sort much faster behind a hash.
-        hashed = lines.withColumn("hash", F.hash("tokens"))
-        sets = keep(first_per_key(hashed, ["hash", "tokens"], _LINE).drop("hash"))
+        # A document gives each of its sets once, so its id alone decides which line is the first.
+        firsts = [F.min("doc_id").alias("doc_id"), F.min_by("line", "doc_id").alias("line")]
+        sets = keep(lines.groupBy("tokens").agg(*firsts))
         codes.unpersist()
-        index = _plan_index(sets, similarity, Buckets.holding(corpus.bytes, TEXT_BYTES_PER_BUCKET))
+        buckets = Buckets.holding(corpus.bytes, TEXT_BYTES_PER_BUCKET, plain=True)
+        index = _plan_index(sets, similarity, buckets)
         attempts = _matched_lines(sets, index, corpus.in_few_files(keep))
         matched = reduce(DataFrame.unionByName, attempts).toDF("doc_id", "matched")
         originals = F.array_except(F.collect_list("line"), F.collect_set("matched"))
@@ -190,9 +193,9 @@ def _plan_index(sets: DataFrame, similarity: Similarity, buckets: Buckets) -> _I
         for lines in regrouped(batches, "tokens"):
             yield pa.record_batch({"key": np.asarray(prefix_entries(lines, similarity)["token"])})
 
-    crowded = crowded_keys(sets, lambda sample: sample.mapInArrow(tokens, "key long"))
+    crowded = crowded_keys(sets, lambda sample: sample.mapInArrow(tokens, "key int"))
     lanes = np.ceil(np.asarray(crowded["estimate"]) / ENTRIES_PER_LANE).astype(np.int64)
-    keys = np.asarray(crowded["key"], np.int64)
+    keys = np.asarray(crowded["key"], np.int32)
     return _Index(similarity, buckets, keys, np.minimum(lanes, buckets.count))
 
 
@@ -231,16 +234,19 @@ def _matched_lines(sets: DataFrame, index: _Index, keep: Keep) -> Iterator[DataF
 
 
 def _token_sets(codes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in regrouped(batches, "text"):
+    """Each document's distinct sets of words, each with the first line that has it."""
+    for texts in regrouped(batches, "text", IN_CACHE):
         lines = pc.split_pattern(texts["text"].combine_chunks(), "\n")
         per_text, words = np.asarray(lines.value_lengths()), Words.of(lines.flatten())
-        sets = Sets.of(codes.value.encode(words), words.counts)
+        sets = Sets.of_codes(codes.value.encode(words), words.counts)
         rows = {
             "doc_id": np.repeat(np.asarray(texts["doc_id"]), per_text),
             "line": ranges(0, per_text).astype(np.int32),
             "tokens": sets.to_compact(),
         }
-        yield pa.record_batch(rows).filter(sets.sizes > 0)
+        equal = pa.table(rows).filter(sets.sizes > 0).group_by(["doc_id", "tokens"], False)
+        firsts = equal.aggregate([("line", "min")]).rename_columns({"line_min": "line"})
+        yield from firsts.select([*rows]).to_batches()
 
 
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

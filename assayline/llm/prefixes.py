@@ -8,7 +8,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from assayline.llm.arrays import columns_of, offsets_of, owners_of, ranges, run_starts
+from assayline.llm.arrays import (
+    columns_of,
+    narrowed,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    stable_order,
+)
 from assayline.llm.sets import Bitmaps, Sets, Similarity
 
 _PAIRS_AT_ONCE = 1 << 19
@@ -23,12 +31,13 @@ def prefix_entries(
 
     An entry's ``reach`` is the positional filter. If its token is the first that two sets share,
     they share at most the tokens from there on, which is too few for any larger partner.
-    With ``wanted``, only the entries of those tokens are made.
+    Its ``token`` is the last 32 bits of the code; codes that agree there share a list, which can
+    only add candidates. With ``wanted``, only the entries of those tokens are made.
     """
     sets = Sets.from_compact(lines["tokens"])
     prefixes = sets.sizes - similarity.smallest_partner(sets.sizes) + 1
     owners, positions, offsets = owners_of(prefixes), ranges(0, prefixes), offsets_of(sets.sizes)
-    tokens = sets.elements[offsets[owners + 1] - 1 - positions]
+    tokens = sets.elements[offsets[owners + 1] - 1 - positions].astype(np.int32)
     if wanted is not None:
         chosen = np.flatnonzero(wanted.get_indexer(tokens) >= 0)
         used, owners = np.unique(owners[chosen], return_inverse=True)
@@ -39,10 +48,10 @@ def prefix_entries(
     return pa.table(
         {
             "token": tokens,
-            "doc_id": lines["doc_id"].take(owners),
-            "line": lines["line"].take(owners),
-            "size": sizes.astype(np.int32),
-            "reach": np.minimum(reach, np.iinfo(np.int32).max).astype(np.int32),
+            "doc_id": narrowed(np.asarray(lines["doc_id"])).take(owners),
+            "line": narrowed(np.asarray(lines["line"])).take(owners),
+            "size": narrowed(sets.sizes).take(owners),
+            "reach": narrowed(np.minimum(reach, np.iinfo(np.int32).max)),
             "bitmap": Bitmaps.of(sets, 1, _MOST_BITMAP_WORDS).to_column().take(owners),
         }
     )
@@ -56,41 +65,40 @@ def earlier_candidates(
     Returns pairs of entry numbers, up to ``quota`` for each probe, and the probes that may have
     more. The search of a list stops at its quota, so many near copies cost no more than a few.
     """
-    tokens, doc_ids, lines, reach = columns_of(entries, "token", "doc_id", "line", "reach")
-    sizes, bitmaps = np.asarray(entries["size"], np.int64), Bitmaps.from_column(entries["bitmap"])
-    lists = pd.factorize(tokens)[0] << 32
-    order = np.argsort(lists + sizes)
-    keys = (lists + sizes)[order]
-    # An entry that is alone in its list meets nobody.
-    lengths = np.diff(run_starts(keys >> 32), append=len(keys))
-    has_company = np.repeat(lengths > 1, lengths)
-    is_indexed = has_company & (order < indexed)
-    index, keys, probes = order[is_indexed], keys[is_indexed], order[has_company & probing[order]]
+    tokens, doc_ids, lines = columns_of(entries, "token", "doc_id", "line")
+    sizes, reach = columns_of(entries, "size", "reach")
+    bitmaps, listed = Bitmaps.from_column(entries["bitmap"]), _in_company(tokens, sizes)
     # Most pairs fail on these columns, so they are laid out in the order in which they are read.
-    own_lists, own_sizes, own_docs = lists[probes], sizes[probes], doc_ids[probes]
-    listed_reach, listed_docs = reach[index], doc_ids[index]
-    cursors = keys.searchsorted(own_lists + similarity.smallest_partner(own_sizes))
-    ends = keys.searchsorted(own_lists + reach[probes], "right")
+    lists, short = tokens.take(listed).astype(np.int64) << 32, bitmaps.in_one_word().take(listed)
+    sizes, reach = sizes.take(listed).astype(np.int64), reach.take(listed)
+    index = np.flatnonzero(listed < indexed)
+    keys, indexed_short = (lists + sizes).take(index), short.take(index)
+    cursors = keys.searchsorted(lists + similarity.smallest_partner(sizes))
+    ends = keys.searchsorted(lists + reach, "right")
+    # What a probe's largest partner may differ by. No two words differ in more than 64 bits.
+    leeway = np.minimum(similarity.most_differences(sizes + reach), 64).astype(np.uint8)
 
-    found, counts = [np.empty((3, 0), np.int64)], np.zeros(len(probes), np.int64)
-    active, step = np.flatnonzero(cursors < ends), 4
+    found, counts = [np.empty((3, 0), np.int64)], np.zeros(len(listed), np.int64)
+    is_probe = probing.take(listed)
+    active, step = np.flatnonzero(is_probe & (cursors < ends)), 4
     while len(active):
         for part in np.array_split(active, 1 + len(active) * step // _PAIRS_AT_ONCE):
             starts = cursors[part]
             steps = np.minimum(ends[part] - starts, step)
             asking, places = np.repeat(part, steps), ranges(starts, steps)
             cursors[part] = starts + steps
-            is_in_reach = own_sizes[asking] <= listed_reach[places]
-            fits = np.flatnonzero(is_in_reach & (listed_docs[places] <= own_docs[asking]))
-            asking, other = asking[fits], index[places[fits]]
-            apart = np.flatnonzero(probes[asking] != other)
-            asking, other = asking[apart], other[apart]
-            one = probes[asking]
+            flipped = np.bitwise_count(short.take(asking) ^ indexed_short.take(places))
+            near = np.flatnonzero(flipped <= leeway.take(asking))
+            asking, asked = asking[near], index[places[near]]
+            fits = np.flatnonzero((asking != asked) & (sizes[asking] <= reach[asked]))
+            asking, asked = asking[fits], asked[fits]
+            one, other = listed[asking], listed[asked]
+            is_above = (doc_ids[other] == doc_ids[one]) & (lines[other] < lines[one])
+            earlier = np.flatnonzero((doc_ids[other] < doc_ids[one]) | is_above)
+            asking, one, other = asking[earlier], one[earlier], other[earlier]
             least = bitmaps.least_differences(one, other)
-            allowed = similarity.most_differences(own_sizes[asking] + sizes[other])
+            allowed = similarity.most_differences(sizes[asking] + sizes[asked[earlier]])
             close = np.flatnonzero(least <= allowed)
-            left, right = one[close], other[close]
-            close = close[(doc_ids[right] < doc_ids[left]) | (lines[right] < lines[left])]
             found.append(np.stack((one[close], other[close], least[close])))
             np.add.at(counts, asking[close], 1)
         active = active[(cursors[active] < ends[active]) & (counts[active] < quota)]
@@ -100,4 +108,15 @@ def earlier_candidates(
     nearest_first = np.lexsort((least, one))
     firsts = run_starts(one[nearest_first])
     chosen = nearest_first[ranges(firsts, np.minimum(np.diff(firsts, append=len(one)), quota))]
-    return one[chosen], other[chosen], probes[(cursors < ends) | (counts > quota)]
+    return one[chosen], other[chosen], listed[is_probe & ((cursors < ends) | (counts > quota))]
+
+
+def _in_company(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The entries by token and then by size, without those that are alone and so meet nobody."""
+    by_size = stable_order(sizes)
+    # Numpy sorts values much faster than it finds their order, so each carries its place along.
+    keys = (tokens.take(by_size).astype(np.int64) << 32) + np.arange(len(tokens))
+    keys.sort()
+    lists, continues = keys >> 32, np.zeros(len(keys) + 1, bool)
+    continues[1:-1] = lists[1:] == lists[:-1]
+    return by_size.take(keys.compress(continues[1:] | continues[:-1]) & 0xFFFFFFFF)

@@ -6,13 +6,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from assayline.llm.arrays import from_binary, mix, offsets_of, ranges, run_starts, to_binary
+from assayline.llm.arrays import STRIDE, from_binary, offsets_of, ranges, to_binary
 
 _WORDS_AT_ONCE = 1 << 18
-# A compact column spells numbers in digits of this many bits. One more bit marks a later digit.
-_DIGIT_BITS = 15
-_LATER_DIGIT = 1 << _DIGIT_BITS
+_FEW_ONE_IN = 16
+# A compact set has a part for each of these types, behind the byte lengths of the first two.
+_PART_TYPES = (np.uint16, np.uint32, np.int64)
+_HEADER_BYTES = 8
+# A 32-bit sorting key holds a code in this many bits, and above them the number of its run.
+_CODE_BITS = 27
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,30 @@ class Sets:
         offsets = offsets_of(counts)
         for start, end in pairwise(offsets.tolist()):
             values[start:end].sort()
+        return cls._of_sorted(values, offsets)
+
+    @classmethod
+    def of_codes(cls, codes: np.ndarray, counts: np.ndarray) -> "Sets":
+        """Like ``of`` for values from 0, and faster if most are small: runs are sorted together."""
+        small, together = 1 << _CODE_BITS - 1, 1 << 32 - _CODE_BITS
+        large = np.flatnonzero(codes >= small)
+        if len(large) > small:
+            return cls.of(codes, counts)
+        # Large codes are replaced by their places among themselves, which keeps their order.
+        replaced, places = np.unique(codes[large], return_inverse=True)
+        keys, offsets = codes.astype(np.uint32), offsets_of(counts)
+        keys[large] = small + places
+        keys |= np.repeat(np.arange(len(counts), dtype=np.uint32) << _CODE_BITS, counts)
+        for start, end in pairwise([*offsets[::together].tolist(), len(keys)]):
+            keys[start:end].sort()
+        sets = cls._of_sorted(keys, offsets)
+        elements = (sets.elements & 2 * small - 1).astype(np.int64)
+        large = np.flatnonzero(elements >= small)
+        elements[large] = replaced[elements[large] - small]
+        return cls(elements, sets.sizes)
+
+    @classmethod
+    def _of_sorted(cls, values: np.ndarray, offsets: np.ndarray) -> "Sets":
         is_new = np.ones(len(values) + 1, bool)
         is_new[1:-1] = values[1:] != values[:-1]
         is_new[offsets] = True
@@ -73,24 +101,28 @@ class Sets:
     @classmethod
     def from_compact(cls, column: pa.ChunkedArray) -> "Sets":
         """Read what ``to_compact`` wrote."""
-        digits, counts = from_binary(column, np.uint16)
-        is_first = digits < _LATER_DIGIT
-        elements, later = digits[is_first].astype(np.int64), np.flatnonzero(~is_first)
-        owners = later - np.arange(len(later)) - 1
-        places = ranges(1, np.diff(run_starts(owners), append=len(owners)))
-        values = (digits[later].astype(np.int64) - _LATER_DIGIT) << (_DIGIT_BITS * places)
-        np.add.at(elements, owners, values)
-        return cls(elements, counts - np.diff(later.searchsorted(offsets_of(counts))))
+        data, lengths = from_binary(column, np.uint8)
+        headers, _ = from_binary(pc.binary_slice(column, 0, _HEADER_BYTES), np.uint32)
+        spans = np.full((len(lengths), 1 + len(_PART_TYPES)), _HEADER_BYTES)
+        spans[:, 1:-1] = headers.reshape(-1, 2)
+        spans[:, -1] = lengths - spans[:, :-1].sum(axis=1)
+        pieces, parts = to_binary(data, spans.ravel()), []
+        for dtype, places in zip(_PART_TYPES, np.arange(spans.size).reshape(spans.shape).T[1:]):
+            values, counts = from_binary(pieces.take(places), dtype)
+            parts.append(to_binary(values.astype(np.int64), counts))
+        return cls.from_column(pc.binary_join_element_wise(*parts, b""))
 
     def to_compact(self) -> pa.Array:
         """Like ``to_column`` for elements from 0, in a third of the space if most are small."""
-        large = np.flatnonzero(self.elements >= _LATER_DIGIT)
-        extra = np.where(self.elements[large] >> 2 * _DIGIT_BITS, 63 // _DIGIT_BITS, 1)
-        owners = np.repeat(large, extra)
-        later = (self.elements[owners] >> _DIGIT_BITS * ranges(1, extra)).astype(np.uint16)
-        firsts = self.elements.astype(np.uint16) & (_LATER_DIGIT - 1)
-        counts = self.sizes + np.diff(owners.searchsorted(offsets_of(self.sizes)))
-        return to_binary(np.insert(firsts, owners + 1, later | _LATER_DIGIT), counts)
+        offsets, parts = offsets_of(self.sizes), []
+        grades = (self.elements >= 1 << 16).view(np.uint8) + (self.elements >= 1 << 32)
+        for grade, dtype in enumerate(_PART_TYPES):
+            places = np.flatnonzero(grades == grade)
+            counts = np.diff(places.searchsorted(offsets))
+            parts.append(to_binary(self.elements.take(places).astype(dtype), counts))
+        spans = np.column_stack([pc.binary_length(part) for part in parts[:2]]).astype(np.uint32)
+        headers = to_binary(spans.ravel(), np.full(len(spans), 2))
+        return pc.binary_join_element_wise(headers, *parts, b"")
 
     def differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of set numbers, how many elements are in only one of the two."""
@@ -111,6 +143,7 @@ class Bitmaps:
 
     def __init__(self, words: np.ndarray, widths: np.ndarray):
         self._words, self._widths, self._folded = words, widths, {}
+        self._starts = offsets_of(widths)[:-1]
 
     @classmethod
     def of(cls, sets: Sets, bits_per_element: int, most_words: int = 1 << 20) -> "Bitmaps":
@@ -118,7 +151,8 @@ class Bitmaps:
         wanted = np.clip(sets.sizes * bits_per_element / 64, 1, most_words)
         widths = 1 << np.ceil(np.log2(wanted)).astype(np.int64)
         offsets = offsets_of(64 * widths)
-        bits = mix(sets.elements)
+        bits = sets.elements * STRIDE
+        bits >>= 32
         bits &= np.repeat(64 * widths - 1, sets.sizes)
         bits += np.repeat(offsets[:-1], sets.sizes)
         # Numpy adds at given places much faster than it flips there. A count may wrap around.
@@ -135,26 +169,33 @@ class Bitmaps:
         """A byte string for each summary."""
         return to_binary(self._words, self._widths)
 
+    def in_one_word(self) -> np.ndarray:
+        """Each summary folded to 64 bits, whose differing bits give a weaker bound of that kind."""
+        return np.bitwise_xor.reduceat(self._words, self._starts)
+
     def least_differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """A lower bound of ``Sets.differences``."""
         widths = np.minimum(self._widths[left], self._widths[right])
         present = int(np.bitwise_or.reduce(widths))
         bounds = np.zeros(len(left), np.int64)
         for width in (1 << bit for bit in range(present.bit_length()) if present >> bit & 1):
-            matrix, row_of = self._at_width(width)
             pairs = np.flatnonzero(widths == width)
             for part in np.array_split(pairs, 1 + len(pairs) * width // _WORDS_AT_ONCE):
-                flipped = matrix.take(row_of[left[part]], 0) ^ matrix.take(row_of[right[part]], 0)
+                flipped = self._at_width(left[part], width) ^ self._at_width(right[part], width)
                 bounds[part] = np.bitwise_count(flipped).sum(axis=1)
         return bounds
 
-    def _at_width(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The summaries that are at least this wide, folded to it, and each set's row there."""
+    def _at_width(self, numbers: np.ndarray, width: int) -> np.ndarray:
+        """These summaries folded to ``width``. If many are asked for, all are folded and kept."""
         if width not in self._folded:
+            if len(numbers) * _FEW_ONE_IN < len(self._widths):
+                return self._fold(numbers, width)
             is_wide = self._widths >= width
-            widths = self._widths[is_wide]
-            words = self._words[ranges(offsets_of(self._widths)[:-1][is_wide], widths)]
-            firsts = offsets_of(widths // width)[:-1]
-            matrix = np.bitwise_xor.reduceat(words.reshape(-1, width), firsts)
-            self._folded[width] = matrix, np.cumsum(is_wide) - 1
-        return self._folded[width]
+            self._folded[width] = self._fold(np.flatnonzero(is_wide), width), np.cumsum(is_wide) - 1
+        matrix, row_of = self._folded[width]
+        return matrix.take(row_of[numbers], 0)
+
+    def _fold(self, numbers: np.ndarray, width: int) -> np.ndarray:
+        widths = self._widths[numbers]
+        words = self._words[ranges(self._starts[numbers], widths)]
+        return np.bitwise_xor.reduceat(words.reshape(-1, width), offsets_of(widths // width)[:-1])

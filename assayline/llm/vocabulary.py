@@ -3,21 +3,25 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from assayline.llm.arrays import narrowed
 from assayline.llm.blocks import BLOCKS, Buckets, Received, summed
 from assayline.llm.corpus import Corpus, workspace
-from assayline.llm.words import Words, regrouped
+from assayline.llm.words import IN_CACHE, Words, regrouped
 
 # Bounds what is sent to every executor to 8 MB.
 RANKED_WORDS = 1 << 20
 _TEXT_BYTES_PER_BUCKET = 32 << 20
 _UNRANKED = 1 << 62
 _SLOTS_PER_WORD = 4
+# A word is sent once for this many megabytes of text, whose hashes take at most four times that.
+_PARTS_COUNTED_TOGETHER = 16
 
 
 @dataclass(frozen=True)
@@ -33,10 +37,10 @@ class WordCodes:
     @classmethod
     def of(cls, corpus: Corpus) -> "WordCodes":
         """Count every word of every document, and rank up to ``RANKED_WORDS`` of them."""
-        buckets = Buckets.holding(corpus.bytes, _TEXT_BYTES_PER_BUCKET)
+        buckets = Buckets.holding(corpus.bytes, _TEXT_BYTES_PER_BUCKET, plain=True)
         blocks = corpus.texts.mapInArrow(partial(_batch_counts, buckets), BLOCKS)
         totals = buckets.gather(blocks, _total_counts, "word long, count long", adding=["count"])
-        with workspace(corpus.spark) as keep:
+        with workspace(corpus.spark, plain=True) as keep:
             counts = keep(totals).withColumn("grade", F.floor(8 * F.log2("count")))
             grades, room = [], RANKED_WORDS
             for grade, words in sorted(counts.groupBy("grade").count().collect(), reverse=True):
@@ -53,11 +57,15 @@ class WordCodes:
 
     @cached_property
     def _guesses(self) -> np.ndarray:
-        """For each value of a hash's last bits, the rank of the commonest word that ends so."""
-        slots = 1 << (_SLOTS_PER_WORD * len(self.ranked) - 1).bit_length()
-        ranks = np.arange(len(self.ranked), dtype=np.int32)
-        guesses = np.full(slots, ranks[-1])
-        np.minimum.at(guesses, self.ranked & (slots - 1), ranks)
+        """For each value of a hash's last bits, hash XOR rank of the commonest word that ends so.
+
+        XOR with that word's hash leaves its rank, and with any other a number that is no rank.
+        """
+        guesses = np.full(1 << (_SLOTS_PER_WORD * len(self.ranked) - 1).bit_length(), -1)
+        slots = self.ranked & (len(guesses) - 1)
+        np.minimum.at(guesses.view(np.uint64), slots, np.arange(len(slots), dtype=np.uint64))
+        ranks = guesses[slots]
+        guesses[slots] = self.ranked[ranks] ^ ranks
         return guesses
 
     def encode(self, words: Words) -> np.ndarray:
@@ -66,17 +74,18 @@ class WordCodes:
         if not len(self.ranked):
             return hashes | _UNRANKED
         # Checking a guess costs far less than a lookup, which only the wrong ones then need.
-        codes = self._guesses[hashes & (len(self._guesses) - 1)].astype(np.int64)
-        wrong = np.flatnonzero(self.ranked[codes] != hashes)
+        codes = self._guesses.take(hashes & (len(self._guesses) - 1)) ^ hashes
+        wrong = np.flatnonzero(codes.view(np.uint64) >= len(self.ranked))
         ranks = self._ranks.get_indexer(hashes[wrong])
         codes[wrong] = np.where(ranks >= 0, ranks, hashes[wrong] | _UNRANKED)
         return codes
 
 
 def _batch_counts(buckets: Buckets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in regrouped(batches, "text"):
-        words, times = np.unique(Words.of(texts["text"]).hashes(), return_counts=True)
-        counts = pa.table({"word": words, "count": times})
+    hashes = (Words.of(texts["text"]).hashes() for texts in regrouped(batches, "text", IN_CACHE))
+    for together in batched(hashes, _PARTS_COUNTED_TOGETHER):
+        words, times = np.unique(np.concatenate(together), return_counts=True)
+        counts = pa.table({"word": words, "count": narrowed(times)})
         yield from buckets.scatter("words", counts, words).to_batches()
 
 

@@ -3,7 +3,7 @@
 Words are compared by 63-bit hashes unless an operator says otherwise.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +15,13 @@ from assayline.llm.arrays import STRIDE, from_binary, mix, offsets_of, ranges, r
 
 # A task works on this much text at a time, however large its partition is.
 BATCH_BYTES = 4 << 20
+# The share of a batch that stays in the processor's cache while it is cut into words.
+IN_CACHE = 1 / 4
 
-# Tables for ``bytes.translate`` that give 1 for each byte that is part of a word.
-NOT_WHITESPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
-ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
+# The first and last of each range of bytes that are part of a word.
+type Letters = Sequence[bytes]
+NOT_WHITESPACE = (b"\x00\x08", b"\x0e\x1f", b"\x21\xff")
+ALPHANUMERIC = (b"09", b"AZ", b"az", b"\x80\xff")
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(8)] + [-1])
 _LONG_WORD_BYTES = 32
@@ -58,18 +61,21 @@ class Words:
 
     @classmethod
     def of(
-        cls, texts: pa.Array | pa.ChunkedArray, letters: bytes = NOT_WHITESPACE, lower: bool = True
+        cls,
+        texts: pa.Array | pa.ChunkedArray,
+        letters: Letters = NOT_WHITESPACE,
+        lower: bool = True,
     ) -> "Words":
         """Take the longest runs of ``letters`` for words, with A-Z in ``lower`` case."""
         nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
         data, sizes = from_binary(pc.binary_join_element_wise(texts, nothing, space), np.uint8)
         # The padding lets eight bytes be read at once from the start of any word.
-        padded = b"".join((data, b" " * 8))
-        is_letter = np.frombuffer(padded.translate(letters), bool)
-        edges = np.flatnonzero(np.diff(is_letter, prepend=False))
+        data = np.concatenate((data, np.frombuffer(b" " * 8, np.uint8)))
+        edges = np.flatnonzero(np.diff(_is_among(data, letters), prepend=False))
         starts = edges[::2].copy()
         counts = np.diff(np.searchsorted(starts, offsets_of(sizes)))
-        data = np.frombuffer(padded.lower() if lower else padded, np.uint8)
+        if lower:
+            data += _is_among(data, [b"AZ"]).view(np.uint8) * (ord("a") - ord("A"))
         return cls(data, starts, edges[1::2] - starts, counts)
 
     def hashes(self) -> np.ndarray:
@@ -104,6 +110,14 @@ class Words:
         return to_binary(data, run_sums(lengths, sizes))
 
 
+def _is_among(data: np.ndarray, letters: Letters) -> np.ndarray:
+    # A byte below a range wraps around to above it, so one comparison tests both ends.
+    found, *others = (data - first <= last - first for first, last in letters)
+    for other in others:
+        found |= other
+    return found
+
+
 def window_starts(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word of every ``width`` words in a row of one text, and how many each text has."""
     windows = np.maximum(counts - width + 1, 0)

@@ -3,10 +3,15 @@
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from assayline.llm.blocks import Buckets, unpack
 from assayline.llm.lines import remove_similar_lines, without_similar_lines
+from assayline.llm.prefixes import earlier_candidates, prefix_entries
+from assayline.llm.sets import Sets, Similarity
+from assayline.sources.scratch import materialize
 from tests.llm.texts import by_id, documents, edited, lowered, prose, spaced_words
 
 
@@ -72,6 +77,42 @@ def test_no_match_is_lost_if_too_many_lists_are_left_to_name(spark, monkeypatch)
     assert [row.doc_id for row in found.where("n_removed > 0").collect()] == [61]
 
 
+def test_equal_lines_are_reduced_without_sorting_their_sets(spark, monkeypatch):
+    plans = []
+
+    def recording(frame, folder):
+        if "tokens" in frame.columns:
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame, folder)
+
+    monkeypatch.setattr("assayline.llm.corpus.materialize", recording)
+    rows = [(3, "b a\nc"), (2, "x\na b\nB a a\nx\na b"), (7, "c\na b")]
+    found = by_id(remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {n: row.removed_lines for n, row in found.items()} == {2: [2, 3, 4], 3: [0], 7: [0, 1]}
+    assert "Sort" not in plans[0]
+
+
+@pytest.mark.parametrize("paths", ["as_if_huge", "as_if_huge_corpus"])
+def test_ids_line_numbers_and_sizes_of_any_width_meet(spark, request, paths):
+    request.getfixturevalue(paths)
+    words = [f"w{n}" for n in range(160)]
+    sizes = {-(2**63): 80, -129: 100, 0: 125, 127: 127, 128: 128, 2**31: 160, 2**63 - 1: 63}
+    texts = {doc_id: "\n" * size + " ".join(words[:size]) for doc_id, size in sizes.items()}
+    assert_matches_all_pairs(spark, texts, 0.8)
+
+
+def test_tokens_that_share_a_list_lose_no_candidate():
+    codes = np.array([*range(1, 11), *range(21, 31), *range(1, 10)]) << 32
+    tokens = Sets.of_codes(codes, np.array([10, 10, 9])).to_compact()
+    lines = pa.table({"doc_id": [1, 2, 3], "line": [0, 0, 0], "tokens": tokens})
+    similarity = Similarity.at_least(0.8)
+    entries = prefix_entries(lines, similarity)
+    doc_ids, everyone = np.asarray(entries["doc_id"]), np.ones(entries.num_rows, bool)
+    one, other, unfinished = earlier_candidates(entries, len(entries), everyone, similarity, 9)
+    assert len(entries["token"].unique()) == 1 and not len(unfinished)
+    assert (3, 1) in zip(doc_ids[one], doc_ids[other]) and (doc_ids[other] < doc_ids[one]).all()
+
+
 def test_documents_keep_their_columns_and_go_when_no_word_is_left(spark):
     texts = {1: "a b c d\nx", 2: "D c b a e\n\nx", 3: "a b c d e f\nnew\n", 4: None, 5: " "}
     docs = documents(spark, texts)

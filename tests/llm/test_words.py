@@ -5,14 +5,15 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from assayline.llm.blocks import pack, unpack
+from assayline.llm.blocks import Buckets, pack, unpack
 from assayline.llm.sets import Bitmaps, Sets
-from assayline.llm.vocabulary import WordCodes
+from assayline.llm.vocabulary import WordCodes, _batch_counts
 from assayline.llm.words import ALPHANUMERIC, BATCH_BYTES, Words, regrouped
 from tests.llm.texts import lowered, plain_words, spaced_words
 
 TEXTS = st.lists(st.lists(st.sampled_from([*"aA \t\n\x0b\x1c\x00.É😀", "b" * 15])).map("".join))
 CODES = st.integers(0, 2**63 - 1) | st.sampled_from([2**15, 2**30, 2**30 - 1])
+RUNS = st.lists(st.lists(CODES | st.integers(2**26 - 2, 2**26 + 1)), min_size=1)
 SETS = st.lists(st.sets(st.integers(0, 300), min_size=1, max_size=200), min_size=2, max_size=5)
 
 
@@ -48,6 +49,13 @@ def test_ranked_words_get_their_rank_and_others_a_higher_code_of_their_own(ranke
     assert len(set(codes)) == 500 and all(code >= ranked for code in codes[ranked:])
 
 
+def test_a_word_is_counted_over_several_batches_before_it_is_sent():
+    times = BATCH_BYTES // 8
+    batches = pa.table({"text": ["one two " * times] * 3}).to_batches(1)
+    (block,) = pa.Table.from_batches(_batch_counts(Buckets(1), batches))["block"]
+    assert unpack(block)["count"].to_pylist() == [3 * times] * 2
+
+
 @given(TEXTS, st.integers(1, 5))
 def test_regrouping_keeps_every_text_in_order(texts, batch_rows):
     batches = pa.table({"text": pa.array(texts, pa.string())}).to_batches(batch_rows)
@@ -65,6 +73,29 @@ def test_differences_are_exact_and_bitmaps_never_exceed_them(plain):
     assert (bitmaps.least_differences(one, other) <= expected).all()
 
 
+@given(SETS)
+def test_bitmaps_give_the_same_bounds_for_few_pairs_as_for_many(plain):
+    one, other = np.triu_indices(len(plain))
+    alone, among_many = (Bitmaps.of(sets_of(plain * times), 1) for times in (1, 100))
+    bounds, short = alone.least_differences(one, other), alone.in_one_word()
+    assert np.array_equal(among_many.least_differences(one, other), bounds)
+    assert (np.bitwise_count(short[one] ^ short[other]) <= bounds).all()
+
+
+@given(RUNS, st.integers(1, 70))
+def test_runs_of_codes_stay_apart_when_sorted_together(runs, times):
+    runs = runs * times
+    codes = np.array([code for run in runs for code in run], np.int64)
+    sets = Sets.of_codes(codes, np.array([len(run) for run in runs]))
+    assert sets.sizes.tolist() == [len(set(run)) for run in runs]
+    assert sets.elements.tolist() == [code for run in runs for code in sorted(set(run))]
+
+
+def test_compact_sets_keep_the_values_at_the_edges_of_their_parts():
+    edges = [0, 2**16 - 1, 2**16, 2**32 - 1, 2**32, 2**63 - 1]
+    assert Sets.from_compact(sets_of([set(edges)]).to_compact()).elements.tolist() == edges
+
+
 def test_a_block_returns_its_records():
     records = pa.table({"id": [-(2**63), 2**63 - 1, 0], "n": [3, 2, 1], "b": [b"", b"\0", b"x"]})
     assert unpack(pa.scalar(pack(records, ["id"]))).equals(records)
